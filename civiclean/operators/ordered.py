@@ -23,7 +23,7 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate whose results over two parts of a group can be combined."""
+    """An aggregate, and how to combine what is carried into a slice with its result inside the slice."""
 
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
@@ -57,7 +57,8 @@ def min_before(value: ColumnOrName) -> Measure:
 
 
 def group_sum(value: ColumnOrName) -> Measure:
-    return Measure(value, F.sum, _add, Window.unboundedFollowing)
+    """The sum over the whole group. What is carried in already includes the slice's own rows."""
+    return Measure(value, F.sum, F.coalesce, Window.unboundedFollowing)
 
 
 def running(

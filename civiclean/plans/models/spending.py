@@ -43,6 +43,11 @@ def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _damped(ratio: Column) -> Column:
+    """About the ratio itself near zero and its logarithm far out. Spark's asinh fails on large negatives."""
+    return F.signum(ratio) * F.asinh(F.abs(ratio))
+
+
 def _signals() -> dict[str, Column]:
     """The budget against its expected size, and the share of it that each other column says was spent."""
     budget, per_head = F.col("budget"), F.col("spend_per_capita_gbp")
@@ -51,10 +56,10 @@ def _signals() -> dict[str, Column]:
     telling = F.greatest(F.abs(per_head), F.abs(budget_per_head)) >= 1
     return {
         "budget_size": F.col("size") - F.col("fitted"),
-        "actual": F.asinh(share("actual_spend_gbp", budget)),
-        "variance": F.asinh(1 + share("variance_gbp", budget)),
-        "utilisation": F.asinh(F.col("pct_budget_utilised") / 100.0),
-        "per_capita": F.when(telling, F.asinh(share(per_head, budget_per_head))),
+        "actual": _damped(share("actual_spend_gbp", budget)),
+        "variance": _damped(1 + share("variance_gbp", budget)),
+        "utilisation": _damped(F.col("pct_budget_utilised") / 100.0),
+        "per_capita": F.when(telling, _damped(share(per_head, budget_per_head))),
     }
 
 

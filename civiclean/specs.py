@@ -6,7 +6,7 @@ the job with. Two placeholders keep the files short:
 ``${name}``
     the result of the file ``name.sql``, as a table;
 ``${name: a, b}``
-    the expression in ``name.sql`` with ``$1`` and ``$2`` filled in.
+    the expression or query in ``name.sql``, in brackets and with ``$1`` and ``$2`` filled in.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 from pathlib import Path
 
 _TABLE = re.compile(r"\$\{(\w+)\}")
-_EXPRESSION = re.compile(r"\$\{(\w+): ([^{}]+)\}")
+_TEMPLATE = re.compile(r"\$\{(\w+): ([^{}]+)\}")
 
 
 class Specs:
@@ -32,17 +32,18 @@ class Specs:
         """A single SELECT, with everything that it builds on as common table expressions."""
         tables: dict[str, str] = {}
 
+        def expand(file: str, *arguments: str) -> str:
+            text = self._files[file].read_text(encoding="utf-8")
+            for position, argument in enumerate(arguments, 1):
+                text = text.replace(f"${position}", argument)
+            text = _TABLE.sub(lambda use: include(use[1]), text)
+            return _TEMPLATE.sub(lambda use: f"({expand(use[1], *use[2].split(', '))})", text)
+
         def include(table: str) -> str:
             if table not in tables:
-                tables[table] = _TABLE.sub(lambda use: include(use[1]), self._text(table))
+                tables[table] = expand(table)
             return table
 
         include(name)
-        definitions = ",\n".join(f"{table} AS (\n{body}\n)" for table, body in tables.items())
+        definitions = ",\n".join(f"{table} AS (\n{body})" for table, body in tables.items())
         return f"WITH {definitions}\nSELECT * FROM {name}"
-
-    def _text(self, name: str, *arguments: str) -> str:
-        text = self._files[name].read_text(encoding="utf-8")
-        for position, argument in enumerate(arguments, 1):
-            text = text.replace(f"${position}", argument)
-        return _EXPRESSION.sub(lambda use: f"({self._text(use[1], *use[2].split(', '))})", text)

@@ -1,0 +1,28 @@
+"""Every job that SQL can state is compared with its specification, and every job copes with empty tables."""
+
+import pytest
+
+from civiclean.catalog import batch_jobs
+from tests.support import SPECS, assert_as_specified
+
+JOBS = batch_jobs()
+SPECIFIED = [name for name in JOBS if name in SPECS]
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_typical_tables(spark, typical_source, name):
+    assert_as_specified(JOBS[name](spark, typical_source), typical_source, name)
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_awkward_tables(spark, awkward_source, as_if_large, name):
+    assert_as_specified(JOBS[name](spark, awkward_source), awkward_source, name)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"load_raw_tables"}))
+def test_empty_tables(spark, empty_source, name):
+    result = JOBS[name](spark, empty_source)
+    if name in SPECS:
+        assert_as_specified(result, empty_source, name)
+    else:
+        assert all(not isinstance(value, int) or value == 0 for row in result.collect() for value in row)
