@@ -25,16 +25,8 @@ def first_match(rules: Sequence[tuple[Column, Any]], default: Any = None) -> Col
     return chain if default is None else chain.otherwise(default)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def all_present(*values: ColumnOrName) -> Column:
-    return all_of(F.isnotnull(value) for value in values)
+    return reduce(operator.and_, map(F.isnotnull, values))
 
 
 def add_up(values: Iterable[ColumnOrName]) -> Column:

@@ -3,57 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import ColumnOrName, as_column, first_match
 
-MONTH_NAMES = (
-    "January February March April May June July August September October November December".split()
-)
-
-_YEAR = "(?<year>(?!0000)[0-9]{4})"
-_DAY = "(?<day>[0-9]{1,2})"
-_MONTH = "(?<month>0?[1-9]|1[0-2])"
-_SEPARATOR = "(?<separator>[-/.])"
-_SAME_SEPARATOR = r"\k<separator>"
-# Matches a name in three letters or in full, and captures its first three letters.
-_MONTH_NAME = "(?=(?<month>[A-Za-z]{3}))(?i:" + "|".join(f"{m}|{m[:3]}" for m in MONTH_NAMES) + ")"
-
-_NUMERIC_STYLES = {
-    "iso": f"{_YEAR}-{_MONTH}-{_DAY}",
-    "day_first": f"{_DAY}{_SEPARATOR}{_MONTH}{_SAME_SEPARATOR}{_YEAR}",
-    "month_first": f"{_MONTH}{_SEPARATOR}{_DAY}{_SAME_SEPARATOR}{_YEAR}",
-}
-_NAMED_STYLES = {
-    "name_first": f"{_MONTH_NAME} {_DAY}, {_YEAR}",
-    "day_name": f"{_DAY} {_MONTH_NAME} {_YEAR}",
-}
-_STYLES = _NUMERIC_STYLES | _NAMED_STYLES
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 # In order of preference. The sources are British, so 03/04/2021 is 3 April.
-DATE_STYLES = tuple(_STYLES)
+_LAYOUTS = {
+    "iso": "{year}-{month}-{day}",
+    "day_first": "{day}{separator}{month}{same_separator}{year}",
+    "month_first": "{month}{separator}{day}{same_separator}{year}",
+    "name_first": "{name} {day}, {year}",
+    "day_name": "{day} {name} {year}",
+}
+DATE_STYLES = tuple(_LAYOUTS)
 
 FIRST_YEAR, LAST_YEAR = 1, 9999
 
 
-def parse_date_style(text: ColumnOrName, style: str) -> Column:
-    """The real calendar date that the whole text, spaces around it aside, gives in one style; else null."""
-    pattern = rf"\A *+{_STYLES[style]} *+\z"
-    year_first = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    date = F.try_to_date(year_first, "yyyy-MMM-d") if style in _NAMED_STYLES else year_first.try_cast("date")
+def _style_pattern(style: str, number: int) -> str:
+    """A regular expression for the style, whose groups year, month and day have the number appended."""
+    names = "|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES)
+    return _LAYOUTS[style].format(
+        year=f"(?<year{number}>(?!0000)[0-9]{{4}})",
+        month=f"(?<month{number}>0?[1-9]|1[0-2])",
+        name=f"(?=(?<month{number}>[A-Za-z]{{3}}))(?i:{names})",
+        day=f"(?<day{number}>[0-9]{{1,2}})",
+        separator=f"(?<separator{number}>[-/.])",
+        same_separator=rf"\k<separator{number}>",
+    )
+
+
+def _parse_alike(text: ColumnOrName, styles: Sequence[str], named: bool) -> Column:
+    """Rewrite the first style that matches as year-month-day, and read that. The others' groups are empty.
+
+    Matching is enough to choose: a date whose month is in range but whose day isn't fits no other style.
+    """
+    pattern = rf"\A *+(?:{'|'.join(_style_pattern(style, n) for n, style in enumerate(styles))}) *+\z"
+    parts = ["".join(f"${{{part}{n}}}" for n in range(len(styles))) for part in ("year", "month", "day")]
+    year_first = F.regexp_replace(text, pattern, "-".join(parts))
+    date = F.try_to_date(year_first, "yyyy-MMM-d") if named else year_first.try_cast("date")
     return F.when(F.rlike(text, F.lit(pattern)), date)
 
 
 def parse_mixed_date(text: ColumnOrName, styles: Sequence[str] = DATE_STYLES) -> Column:
-    """The date in the first style that fits; null if none does."""
-    return F.coalesce(*[parse_date_style(text, style) for style in styles])
+    """The real date that the whole text, spaces around it aside, gives in the first style that fits; else null."""
+    families = groupby(styles, lambda style: "{name}" in _LAYOUTS[style])
+    return F.coalesce(*[_parse_alike(text, list(family), named) for named, family in families])
 
 
 def date_style(text: ColumnOrName, styles: Sequence[str] = DATE_STYLES) -> Column:
     """The name of the style that ``parse_mixed_date`` applies."""
-    return first_match([(F.isnotnull(parse_date_style(text, style)), style) for style in styles])
+    return first_match([(F.isnotnull(parse_mixed_date(text, [style])), style) for style in styles])
 
 
 def _month_number(date: ColumnOrName) -> Column:

@@ -59,8 +59,9 @@ def parse_currency(text: ColumnOrName, symbols: str = "£") -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, target: DecimalType) -> Column:
     """The exact quotient, rounded half away from zero; null for a zero divisor or too large a result.
 
-    Decimal division rounds by itself, and rounding twice can carry a value over a tie. So the quotient
-    is first cut off, exactly, one digit past the target's scale.
+    Decimal division keeps enough digits to be rounded again safely, unless the operands are so wide that it
+    runs into Spark's limit of 38, as two amounts of money do. So the quotient is cut off exactly instead,
+    one digit past the target's scale.
     """
     digits = target.scale + 1
     shifted = numerator * Decimal(10**digits)

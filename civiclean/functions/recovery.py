@@ -29,6 +29,16 @@ class Finance(NamedTuple):
     variance: Column
     utilisation: Column
 
+    # These aren't rounded yet. Their divisors are narrow, so they keep all the digits that rounding needs.
+    def budget_by_actual(self) -> Column:
+        return F.try_divide(self.actual * 100, self.utilisation)
+
+    def budget_by_variance(self) -> Column:
+        return F.try_divide(self.variance * 100, self.utilisation - 100)
+
+    def actual_by_budget(self) -> Column:
+        return self.budget * self.utilisation * PER_CENT
+
 
 def fill_missing(recorded: ColumnOrName, *fallbacks: ColumnOrName) -> Column:
     """The recorded value where there is one, even if it is wrong; else the first fallback present."""
@@ -36,19 +46,20 @@ def fill_missing(recorded: ColumnOrName, *fallbacks: ColumnOrName) -> Column:
 
 
 def _first_formula(*formulas: tuple[Column, Column, Column], default: Column | None = None) -> Column:
-    """The result of the first (input, input, result) whose inputs are both present.
+    """The amount from the first (input, input, result) whose inputs are both present, rounded to pence.
 
     Choosing by inputs matters: a formula that divides by zero gives null and doesn't yield to the next.
     """
-    return first_match([(all_present(first, second), result) for first, second, result in formulas], default)
+    rules = [(all_present(first, second), fit(result, MONEY)) for first, second, result in formulas]
+    return first_match(rules, default)
 
 
 def impute_budget(finance: Finance) -> Column:
     budget, actual, variance, utilisation = finance
     candidate = _first_formula(
-        (actual, variance, fit(actual - variance, MONEY)),
-        (actual, utilisation, rounded_ratio(actual * 100, utilisation, MONEY)),
-        (variance, utilisation, rounded_ratio(variance * 100, utilisation - 100, MONEY)),
+        (actual, variance, actual - variance),
+        (actual, utilisation, finance.budget_by_actual()),
+        (variance, utilisation, finance.budget_by_variance()),
     )
     return fill_missing(budget, candidate)
 
@@ -57,9 +68,9 @@ def candidate_actual(finance: Finance) -> Column:
     """The actual spend that the other measures imply; the recorded one where they imply none."""
     budget, actual, variance, utilisation = finance
     return _first_formula(
-        (budget, variance, fit(budget + variance, MONEY)),
-        (budget, utilisation, fit(budget * utilisation * PER_CENT, MONEY)),
-        (variance, utilisation, rounded_ratio(variance * utilisation, utilisation - 100, MONEY)),
+        (budget, variance, budget + variance),
+        (budget, utilisation, finance.actual_by_budget()),
+        (variance, utilisation, finance.budget_by_variance() + variance),
         default=actual,
     )
 
@@ -70,11 +81,10 @@ def impute_actual(finance: Finance) -> Column:
 
 def impute_variance(finance: Finance) -> Column:
     budget, actual, variance, utilisation = finance
-    overspend_pct = utilisation - 100
     candidate = _first_formula(
-        (actual, budget, fit(actual - budget, MONEY)),
-        (actual, utilisation, rounded_ratio(actual * overspend_pct, utilisation, MONEY)),
-        (budget, utilisation, fit(budget * overspend_pct * PER_CENT, MONEY)),
+        (actual, budget, actual - budget),
+        (actual, utilisation, actual - finance.budget_by_actual()),
+        (budget, utilisation, finance.actual_by_budget() - budget),
     )
     return fill_missing(variance, candidate)
 
@@ -87,20 +97,21 @@ def impute_utilisation(finance: Finance) -> Column:
 
 
 def per_capita(amount: Column, population: Column) -> Column:
-    return rounded_ratio(amount, population, PER_CAPITA)
+    return fit(F.try_divide(amount, population), PER_CAPITA)
 
 
 def impute_per_capita(recorded: Column, amount: Column, population: Column) -> Column:
     return fill_missing(recorded, per_capita(amount, population))
 
 
-def impute_weighted_score(recorded: Column, weights: Mapping[str, Decimal], target: DecimalType) -> Column:
-    """The recorded score, else the weighted sum of percentage shares, rounded to the target type.
+def weighted_score(weights: Mapping[str, Decimal]) -> Column:
+    """The weighted sum of percentage shares. It is null if any share is, even one whose weight is zero."""
+    return add_up(F.col(name) * weight for name, weight in weights.items()) * PER_CENT
 
-    A missing share leaves the score missing even if its weight is zero.
-    """
-    weighted = add_up(F.col(name) * weight for name, weight in weights.items())
-    return fit(fill_missing(recorded, weighted * PER_CENT), target)
+
+def impute_weighted_score(recorded: ColumnOrName, weights: Mapping[str, Decimal], target: DecimalType) -> Column:
+    """The recorded score, else the weighted one, either rounded to the target type."""
+    return fit(fill_missing(recorded, weighted_score(weights)), target)
 
 
 def reconcile_durations(planned: str, actual: str, delay: str) -> dict[str, Column]:

@@ -37,6 +37,11 @@ def trim_text(text: ColumnOrName) -> Column:
     return F.trim(text)
 
 
+def trim_whitespace(text: ColumnOrName) -> Column:
+    """Without any kind of white space at either end, tabs, line breaks and no-break spaces included."""
+    return F.btrim(text, F.lit(" \t\r\n\u00a0"))
+
+
 def to_bounded_text(text: ColumnOrName, length: int) -> Column:
     """Cut text to the width of a bounded field. Spark's own cast to varchar doesn't."""
     return F.substring(text, 1, length)

@@ -24,6 +24,16 @@ def derive_in_stages(rows: DataFrame, *stages: Mapping[str, Column]) -> DataFram
     return reduce(lambda derived, stage: derived.withColumns(dict(stage)), stages, rows)
 
 
+def filter_rows(rows: DataFrame, condition: Column | str, *columns: ColumnOrName) -> DataFrame:
+    """Select the columns, then keep the rows for which a condition on them is true.
+
+    Spark pushes an ordinary filter below the projection by repeating every expression it mentions, so a
+    parsed column is parsed once more for each mention. Here the columns pass through a generator first,
+    which no filter can cross. Use this when most rows pass, and a plain ``where`` when few do.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns)))).where(condition)
+
+
 def insert_after(rows: DataFrame, **additions: Column) -> DataFrame:
     """Add each aliased column right behind the existing column that its keyword names."""
     return rows.select(

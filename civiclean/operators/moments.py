@@ -7,7 +7,7 @@ that the models need, so fitting one never reads the rows again, however many it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ from civiclean.operators.joins import lookup_join
 MAX_COLUMNS = 12
 TOLERANCE = 1e-7
 MAX_ITERATIONS = 1000
+# Rows further out than this are left out when the model is fitted again.
+ORDINARY_DISTANCE = 2.0
+REFITS = 2
 
 
 def _pattern(columns: Sequence[str]) -> Column:
@@ -154,3 +157,13 @@ class Gaussian:
         deviations = F.array(*[F.zeroifnull(F.col(name) - mean) for name, mean in zip(columns, self.mean.tolist())])
         described = rows.withColumns({"_pattern": _pattern(columns), "_deviations": deviations})
         return lookup_join(described, F.broadcast(by_pattern), ["_pattern"])
+
+
+def score_outliers(rows: DataFrame, columns: Sequence[str], noise: float, distance: str, cause: str) -> DataFrame:
+    """Measure each row against a joint model of the ordinary ones, so that errors don't set the norm."""
+    everything = Moments.of(rows, columns)
+    scored = Gaussian.fit(everything, noise).with_surprise(rows, distance, cause)
+    for _ in range(REFITS):
+        ordinary = Moments.of(scored.where(F.col(distance) <= ORDINARY_DISTANCE), columns)
+        scored = replace(Gaussian.fit(ordinary, noise), moments=everything).with_surprise(rows, distance, cause)
+    return scored

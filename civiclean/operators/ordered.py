@@ -67,16 +67,16 @@ def running(
     """Add a column per measure. Rows that tie in ``order_by`` come in any order."""
     sliced = _slice(rows, group_by, order_by)
     in_slice = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
-    carried = _carried_in(sliced, group_by, measures)
-    combined = {
-        name: measure.combine(F.col(f"_carried_{name}"), measure.over(measure.value, in_slice))
+    if len(sliced.inputFiles()) > 1:
+        carried = F.broadcast(_carried_in(sliced, group_by, measures))
+        sliced = lookup_join(sliced, carried, [_SLICE, *group_by], nulls_match=True)
+    else:
+        sliced = sliced.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
+    combined = [
+        measure.combine(F.col(f"_carried_{name}"), measure.over(measure.value, in_slice)).alias(name)
         for name, measure in measures.items()
-    }
-    return (
-        lookup_join(sliced, F.broadcast(carried), [_SLICE, *group_by], nulls_match=True)
-        .withColumns(combined)
-        .select(*rows.columns, *measures)
-    )
+    ]
+    return sliced.select(*rows.columns, *combined)
 
 
 def _slice(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:

@@ -28,7 +28,7 @@ class Cells:
             "column_no int, table_name string, column_name string",
         )
 
-    def summarise(self, cells: DataFrame, **aggregates: Column) -> DataFrame:
+    def summarise(self, cells: DataFrame, /, **aggregates: Column) -> DataFrame:
         """Aggregate rows made from ``values`` to one per table and column. Counts over no cells are 0."""
         totals = cells.groupBy("column_no").agg(*[value.alias(name) for name, value in aggregates.items()])
         counts = [name for name, data_type in totals.dtypes if data_type == "bigint"]

@@ -21,13 +21,17 @@ from civiclean.operators.sketches import THETA_BITS, TRACKED_VALUES
 
 MIN_CONFIDENCE = 0.9
 MIN_ROWS = 10
-# The share of values at either end that a suggested range leaves out.
-RANGE_TAIL = 0.01
+# A range reaches twice as far from the median as the middle 95% of the values do, but stops at a
+# natural limit that those values respect.
+RANGE_QUANTILES = [0.025, 0.5, 0.975]
+NATURAL_FLOORS = (0,)
+NATURAL_CEILINGS = (1, 100)
 # A column is a label if at most this many values, each with at least this share, make up most of it.
 MAX_LABELS = 20
 MIN_LABEL_SHARE = 0.005
 
 _ALL_ROWS = "true"
+_EPOCH = datetime.date(1970, 1, 1).toordinal()
 
 
 class Rule(NamedTuple):
@@ -54,7 +58,7 @@ def _sketch_columns(rows: DataFrame, segments: Sequence[str]) -> dict[tuple[str,
         .agg(
             F.count("*").alias("rows"),
             (F.count("number") + F.count("text")).alias("filled"),
-            F.percentile_approx("number", [RANGE_TAIL, 1 - RANGE_TAIL], 1000).alias("bounds"),
+            F.percentile_approx("number", RANGE_QUANTILES, 1000).alias("quantiles"),
             F.theta_sketch_estimate(F.theta_sketch_agg("text", THETA_BITS)).alias("distinct"),
             F.expr(f"approx_top_k(text, {MAX_LABELS + 1}, {TRACKED_VALUES})").alias("top"),
         )
@@ -66,12 +70,17 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _bound(value: float, kind: str, upper: bool) -> str:
-    """A bound as a SQL literal. Large amounts are widened to two significant digits, to read like a rule."""
+def _range(kind: str, quantiles: Sequence[float]) -> str:
+    """Bounds as SQL, widened to whole numbers and for large amounts to two digits, to read like a rule."""
+    lower, median, upper = quantiles
+    low, high = 2 * lower - median, 2 * upper - median
     if kind == "date":
-        return f"DATE '{datetime.date(1970, 1, 1) + datetime.timedelta(days=value)}'"
-    step = 10 ** (len(str(int(abs(value)))) - 2) if abs(value) >= 10_000 else 1
-    return str((math.ceil if upper else math.floor)(value / step) * step)
+        days = [min(max(_EPOCH + int(day), 1), datetime.date.max.toordinal()) for day in (low, high)]
+        return " AND ".join(f"DATE '{datetime.date.fromordinal(day)}'" for day in days)
+    low = max([low, *[floor for floor in NATURAL_FLOORS if floor <= lower]])
+    high = min([high, *[ceiling for ceiling in NATURAL_CEILINGS if ceiling >= upper]])
+    steps = [10 ** int(math.log10(abs(bound)) - 1) if abs(bound) >= 10_000 else 1 for bound in (low, high)]
+    return f"{math.floor(low / steps[0]) * steps[0]} AND {math.ceil(high / steps[1]) * steps[1]}"
 
 
 def _labels(summary: Row) -> list[str]:
@@ -90,8 +99,7 @@ def _column_rules(name: str, kind: str, summary: Row) -> Iterator[Rule]:
     if filled_share <= 1 - MIN_CONFIDENCE:
         yield Rule("forbidden", name, f"{name} IS NULL")
     elif kind != "string":
-        low, high = summary["bounds"]
-        yield Rule("range", name, f"{name} BETWEEN {_bound(low, kind, False)} AND {_bound(high, kind, True)}")
+        yield Rule("range", name, f"{name} BETWEEN {_range(kind, summary['quantiles'])}")
     elif 0 < len(labels := _labels(summary)) <= MAX_LABELS:
         yield Rule("labels", name, f"{name} IN ({', '.join(map(_quoted, labels))})")
 
@@ -99,7 +107,7 @@ def _column_rules(name: str, kind: str, summary: Row) -> Iterator[Rule]:
 def _says_more(rule: Rule, segment: Row, overall: Row, general: Sequence[Rule]) -> bool:
     """Whether a rule for one segment is stricter than what holds for the whole table anyway."""
     if rule.rule_kind == "range":
-        (low, high), (overall_low, overall_high) = segment["bounds"], overall["bounds"]
+        (low, _, high), (overall_low, _, overall_high) = segment["quantiles"], overall["quantiles"]
         return high - low < (overall_high - overall_low) / 2
     return all(rule.rule_kind != other.rule_kind for other in general)
 
@@ -129,9 +137,9 @@ def _group_rules(summaries: dict[tuple[str, str], Row]) -> Iterator[Rule]:
 
 
 def _test_row_rules(rows: DataFrame, rules: dict[int, Rule]) -> DataFrame:
-    outcomes = [f"struct({no} AS rule_no, IF({r.applies_to}, {r.rule}, NULL) AS holds)" for no, r in rules.items()]
+    outcomes = [F.expr(f"IF({rule.applies_to}, {rule.rule}, NULL)") for rule in rules.values()]
     return (
-        rows.selectExpr(f"inline(array({', '.join(outcomes)}))")
+        rows.select(F.posexplode(F.array(*outcomes)).alias("rule_no", "holds"))
         .groupBy("rule_no")
         .agg(F.count("holds").alias("rows_checked"), F.count_if("holds").alias("obeying"))
     )

@@ -9,7 +9,7 @@ from civiclean.functions.columns import all_present
 from civiclean.functions.numbers import MONEY_TOTAL, fit
 from civiclean.functions.text import canonicalize_region
 from civiclean.operators import duplicates
-from civiclean.operators.frames import one_row_each, stack
+from civiclean.operators.frames import filter_rows, one_row_each, stack
 from civiclean.operators.joins import audit_foreign_key, lookup_join
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, ranked_versions
 from civiclean.plans.cleaning.projects import PROJECT_KEY, orphan_projects, staged_projects
@@ -52,12 +52,12 @@ def double_counted_spending(spark: SparkSession, source: str) -> DataFrame:
     """Find spending lines that were sent again under a new id, and the amount counted too often."""
     line = ["council_id", "spend_year", "spend_category", "budget_gbp", "actual_spend_gbp"]
     excess = fit(F.col("actual_spend_gbp") * (F.col("id_count") - 1), MONEY_TOTAL)
+    finances = Dataset(spark, source).finances.withColumn("spend_id", F.trim("spend_id"))
     return (
-        Dataset(spark, source)
-        .finances.select(*line, F.trim("spend_id").alias("spend_id"))
-        .where(all_present("spend_id", *line))
+        filter_rows(finances, all_present(*line, "spend_id"), *line, "spend_id")
+        .distinct()
         .groupBy(*line)
-        .agg(F.count_distinct("spend_id").alias("id_count"), F.min("spend_id").alias("first_id"))
+        .agg(F.count("*").alias("id_count"), F.min("spend_id").alias("first_id"))
         .where("id_count > 1")
         .withColumn("excess_gbp", excess)
     )

@@ -11,7 +11,7 @@ from civiclean.operators.frames import one_row_each, union_all, with_raw_values
 from civiclean.operators.sampling import sample_per_stratum
 from civiclean.plans.cleaning.projects import duration_gaps, judged_projects, project_checks, staged_projects
 from civiclean.plans.dataset import Dataset
-from civiclean.sources.tables import Namespace
+from civiclean.sources.tables import Namespace, materialize_table
 from civiclean.workspace import stage_table
 
 
@@ -82,4 +82,4 @@ def duration_overwrites(spark: SparkSession, source: str, output: str | None = N
         .where(~F.equal_null("parsed_value", "staged_value"))
         .withColumn("change_kind", F.when(F.isnull("parsed_value"), "filled").otherwise("overwritten"))
     )
-    return Namespace(spark, output).table("duration_overwrites").write(trail)
+    return materialize_table(trail, output, "duration_overwrites")

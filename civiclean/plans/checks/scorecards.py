@@ -46,7 +46,7 @@ def council_quality_ranking(spark: SparkSession, source: str) -> DataFrame:
     faults = {
         "bad_spending": (data.finances, ~all_present(*FINANCE_COLUMNS)),
         "bad_surveys": (data.roads, F.col("survey_quality_flag") != GOOD_SURVEY),
-        "bad_projects": (data.projects, bad_project),
+        "bad_projects": (data.flagged_projects, bad_project),
     }
     counts = (
         union_all(rows.select("council_id", bad.alias(name)) for name, (rows, bad) in faults.items())

@@ -85,16 +85,19 @@ def judged_projects(staged: DataFrame, councils: DataFrame, exempt: Column | Non
     return checks.judge_rows(linked, failures).drop("council_fk_flag")
 
 
-def cleaned_projects(staged: DataFrame, councils: DataFrame) -> DataFrame:
-    """Flag the staged rows and derive end dates from the durations, as recorded ones are unreliable."""
-    linked = flag_foreign_key(staged, councils, COUNCIL_KEY, "council_fk_flag")
+def flagged_projects(staged: DataFrame) -> DataFrame:
+    """Flag contradictions, and derive end dates from the durations, as the recorded ones are unreliable."""
     planned_end = derive_end_date("start_date", "planned_duration_months")
     actual_end = derive_end_date("start_date", "actual_duration_months")
     consistency = flags.flag_status_consistency("status", "actual_duration_months", "actual_end_date")
     return insert_after(
-        linked.withColumn("status", canonicalize_status("status")),
+        staged.withColumn("status", canonicalize_status("status")),
         planned_end_date=planned_end.alias("derived_planned_end_date"),
         actual_end_date=actual_end.alias("derived_actual_end_date"),
         status=consistency.alias("status_duration_flag"),
         pct_complete=flags.flag_percent_complete("pct_complete").alias("pct_complete_flag"),
     )
+
+
+def cleaned_projects(staged: DataFrame, councils: DataFrame) -> DataFrame:
+    return flagged_projects(flag_foreign_key(staged, councils, COUNCIL_KEY, "council_fk_flag"))

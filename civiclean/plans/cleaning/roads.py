@@ -5,14 +5,13 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from civiclean.functions.dates import parse_mixed_date
 from civiclean.functions.flags import flag_parts_sum
 from civiclean.functions.numbers import MONEY, to_int
 from civiclean.functions.recovery import impute_weighted_score
-from civiclean.operators.frames import derive_in_stages, insert_after
+from civiclean.operators.frames import insert_after
 from civiclean.plans.cleaning.readings import as_decimal, read_columns
 from civiclean.sources.schemas import ROAD_COLUMNS
 
@@ -35,9 +34,12 @@ ROAD_READINGS = {
 }
 
 
+def typed_roads(raw: DataFrame) -> DataFrame:
+    return raw.withColumns(read_columns(ROAD_COLUMNS, ROAD_READINGS))
+
+
 def cleaned_roads(raw: DataFrame) -> DataFrame:
     """Type the records, fill missing scores from the condition shares, and flag shares that miss 100."""
-    score = impute_weighted_score(F.col("avg_condition_score"), CONDITION_WEIGHTS, CONDITION_SCORE)
-    scored = derive_in_stages(raw, read_columns(ROAD_COLUMNS, ROAD_READINGS), {"avg_condition_score": score})
+    score = impute_weighted_score("avg_condition_score", CONDITION_WEIGHTS, CONDITION_SCORE)
     flag = flag_parts_sum(CONDITION_WEIGHTS).alias("survey_quality_flag")
-    return insert_after(scored, pct_very_poor=flag)
+    return insert_after(typed_roads(raw).withColumn("avg_condition_score", score), pct_very_poor=flag)

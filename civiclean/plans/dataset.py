@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclean.plans.cleaning.councils import cleaned_councils
 from civiclean.plans.cleaning.deprivation import cleaned_deprivation
-from civiclean.plans.cleaning.projects import cleaned_projects, staged_projects
+from civiclean.plans.cleaning.projects import cleaned_projects, flagged_projects, staged_projects
 from civiclean.plans.cleaning.regions import cleaned_regions
 from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending, recorded_spending, recovered_spending
@@ -68,6 +68,11 @@ class Dataset:
     def staged_projects(self) -> DataFrame:
         return staged_projects(self.raw("projects_register"))
 
+    @cached_property
+    def flagged_projects(self) -> DataFrame:
+        """Clean projects without the foreign-key flag, the one column that needs the councils."""
+        return flagged_projects(self.staged_projects)
+
     @cached_property
     def projects(self) -> DataFrame:
         return cleaned_projects(self.staged_projects, self.councils)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclean.sources.tables import Table
@@ -14,10 +14,10 @@ def pending_months(feed: DataFrame, table: Table) -> dict[str, DataFrame]:
     The last finished month comes again, as it may have grown since. Merges must therefore be repeatable.
     """
 
-    def received_from(day: str, months_later: int = 0):
+    def received_from(day: str, months_later: int = 0) -> Column:
         return F.col("received_at") >= F.add_months(F.lit(day), months_later).cast("timestamp_ntz")
 
     finished = table.current().batch
     unmerged = feed.where(received_from(finished)) if finished else feed
-    months = unmerged.select(F.date_format("received_at", "yyyy-MM-01")).distinct().collect()
-    return {day: feed.where(received_from(day) & ~received_from(day, 1)) for (day,) in sorted(months)}
+    first_days = unmerged.select(F.trunc(F.to_date("received_at"), "month").cast("string")).distinct().collect()
+    return {day: feed.where(received_from(day) & ~received_from(day, 1)) for (day,) in sorted(first_days)}

@@ -13,7 +13,7 @@ from civiclean.plans.cleaning.projects import PROJECT_KEY, staged_projects
 from civiclean.plans.dataset import Dataset
 from civiclean.plans.incremental.batches import pending_months
 from civiclean.sources.schemas import PROJECT_COLUMNS
-from civiclean.sources.tables import Namespace, Table
+from civiclean.sources.tables import Namespace, Table, materialize_table
 
 # The order in which changes were made, which needn't be the order in which they arrive.
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -90,4 +90,4 @@ def status_periods(updates: DataFrame) -> DataFrame:
 def project_status_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the periods for which each project held a status, in the order the changes were made."""
     periods = status_periods(Dataset(spark, source).raw("project_updates"))
-    return Namespace(spark, output).table("project_status_history").write(periods)
+    return materialize_table(periods, output, "project_status_history")

@@ -10,7 +10,7 @@ from civiclean.operators.frames import union_all
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.profiling import most_frequent
 from civiclean.plans.dataset import Dataset
-from civiclean.sources.tables import Namespace
+from civiclean.sources.tables import materialize_table
 
 LABEL_COLUMNS = {
     "infrastructure_spending": ["spend_category", "funding_source"],
@@ -33,4 +33,4 @@ def standardize_labels(spark: SparkSession, source: str, output: str | None = No
     standards = spellings.groupBy(*alike).agg(most_frequent("spelling", "row_count").alias("standard"))
     mapped = lookup_join(spellings, standards, alike, nulls_match=True)
     label_map = mapped.select("column_name", "spelling", "standard", "row_count")
-    return Namespace(spark, output).table("label_map").write(label_map)
+    return materialize_table(label_map, output, "label_map")

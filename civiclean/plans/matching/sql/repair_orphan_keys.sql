@@ -3,7 +3,9 @@ listed AS (SELECT council_id, lower(trim(council_name, ' ')) AS name FROM ${clea
 closest AS (
     SELECT name, min(council_id) AS first_id, distance, count(*) AS councils
     FROM (
-        SELECT a.name, l.council_id, if(levenshtein(a.name, l.name) <= 8, ${edit_distance: a.name, l.name}, NULL) AS distance
+        SELECT
+            a.name, l.council_id,
+            if(levenshtein(a.name, l.name) <= 8, ${edit_distance: a.name, l.name}, NULL) AS distance
         FROM asked a JOIN listed l ON abs(length(a.name) - length(l.name)) <= 2
         WHERE a.name <> '' AND l.name <> '' AND l.council_id IS NOT NULL
     )

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclean.functions.text import equals_ignore_case, words
+from civiclean.functions.text import equals_ignore_case, firm_key, words
 from civiclean.operators.duplicates import rows_with_unique_key
+from civiclean.operators.joins import lookup_join
 from civiclean.operators.naive_bayes import predict_labels
 from civiclean.plans.cleaning.projects import PROJECT_KEY
 from civiclean.plans.dataset import Dataset
 from civiclean.workspace import materialize
 
+# Hashing keeps the delay model this size however many project types the register spells.
+FEATURE_SLOTS = 4096
+# Pulls a contractor's record towards the average. It counts half after about twenty projects.
+RECORD_SHRINKAGE = 5
+
 
 def _unambiguous_projects(spark: SparkSession, source: str) -> DataFrame:
     return rows_with_unique_key(Dataset(spark, source).staged_projects, PROJECT_KEY)
@@ -38,22 +44,36 @@ def learn_project_type(spark: SparkSession, source: str, train_before: int = 202
     return predicted.select("project_id", "known_type", "predicted_type")
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predict_project_delay(spark: SparkSession, source: str, train_before: int = 2022) -> DataFrame:
-    """Give recent projects a probability of finishing late, from what is known at their start."""
-    was_late = F.when(equals_ignore_case("status", "Completed"), F.col("delay_months") > 0)
+    """Give recent projects a probability of finishing late, from what is known at their start.
+
+    A logistic regression on type and budget sets the odds. They are then moved by the contractor's record:
+    how much more often its earlier projects were late than that regression expects.
+    """
     projects = materialize(
         _unambiguous_projects(spark, source).select(
             "project_id",
-            was_late.alias("was_late"),
+            F.when(equals_ignore_case("status", "Completed"), F.col("delay_months") > 0).alias("was_late"),
             (F.year("start_date") < train_before).alias("early"),
             F.lower("project_type").alias("kind"),
             F.log("budget_gbp").alias("log_budget"),
+            firm_key("contractor").alias("firm"),
         )
     ).dropna(subset=["early", "kind", "log_budget"])
-    described = FeatureHasher(numFeatures=4096, inputCols=["kind", "log_budget"], outputCol="features").transform(projects)
-    training = described.where("early AND was_late IS NOT NULL").withColumn("label", F.col("was_late").cast("double"))
-    recent = described.where("NOT early")
+    hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=["kind", "log_budget"], outputCol="features")
+    described = hasher.transform(projects).withColumn("label", F.col("was_late").cast("double"))
+    training, recent = described.where("early AND label IS NOT NULL"), described.where("NOT early")
     if training.select("label").distinct().count() < 2:
         return recent.select("project_id", "was_late", F.lit(None).cast("double").alias("risk"))
+
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-    return model.transform(recent).select("project_id", "was_late", vector_to_array("probability")[1].alias("risk"))
+    log_odds = vector_to_array("rawPrediction")[1]
+    expected = _probability(log_odds)
+    record = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + RECORD_SHRINKAGE)
+    records = model.transform(training).groupBy("firm").agg(record.alias("record"))
+    risk = _probability(log_odds + F.zeroifnull("record")).alias("risk")
+    return lookup_join(model.transform(recent), records, ["firm"]).select("project_id", "was_late", risk)

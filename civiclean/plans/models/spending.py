@@ -2,91 +2,107 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclean.functions.numbers import share
+from civiclean.functions.columns import add_up
+from civiclean.functions.numbers import MONEY, fit, share
 from civiclean.functions.recovery import impute_budget
 from civiclean.operators.effects import fit_additive
+from civiclean.operators.frames import derive_in_stages, one_row_each
 from civiclean.operators.joins import lookup_join
-from civiclean.operators.moments import Gaussian, Moments
+from civiclean.operators.moments import score_outliers
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, populations
 from civiclean.plans.cleaning.spending import FINANCE_COLUMNS, finance_columns
 from civiclean.plans.dataset import Dataset
 from civiclean.workspace import materialize
 
-# Signals that differ by less than this, about 3% of the budget, are put down to rounding.
+BUDGET_CELL = ["council_id", "spend_category", "spend_year"]
+
+SIGNALS = ("budget_size", "share_spent", "actual", "variance", "utilisation", "per_capita")
+# Figures that disagree by less than this, about 3% of the budget, are taken to agree.
 SIGNAL_NOISE = 0.02
-# Rows that score above this are left out of the next fit, so that errors don't set the norm.
-ORDINARY_SCORE = 2.0
-REFITS = 2
+
+# The units that amounts get entered in by mistake, each with its worth in pounds.
+WRONG_UNITS = {"pence": Decimal("0.01"), "thousands": Decimal("1000")}
+# A converted budget is believed if it is within this factor of the expected one.
+BELIEVABLE_FACTOR = 5
 
 
 def _cells(rows: DataFrame, factors: list[str], value: Column) -> DataFrame:
     return rows.groupBy(*factors).agg(F.count(value).alias("weight"), F.avg(value).alias("value")).where("weight > 0")
 
 
-def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
-    """Set each council's typical budget per category and year beside the one its size and peers imply.
+def _budget_fit(finances: DataFrame) -> DataFrame:
+    """Per council, category and year, the mean log budget and its fit as a sum of their three effects."""
+    return fit_additive(_cells(finances, BUDGET_CELL, F.log("budget_gbp")).dropna(), BUDGET_CELL[0], BUDGET_CELL[1:])
 
-    Log budgets are fitted as council + category + year. An amount in the wrong unit is far from the fit.
-    """
-    factors = ["council_id", "spend_category", "spend_year"]
-    cells = _cells(Dataset(spark, source).finances, factors, F.log("budget_gbp")).dropna()
-    return fit_additive(cells, factors[0], factors[1:]).select(
-        *factors,
+
+def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
+    """Set each council's typical budget per category and year beside the one to expect from all others."""
+    return _budget_fit(Dataset(spark, source).finances).select(
+        *BUDGET_CELL,
         F.col("weight").alias("row_count"),
         F.exp("value").alias("typical_budget"),
         F.exp("fitted").alias("expected_budget"),
     )
 
 
+def repair_budget_units(spark: SparkSession, source: str) -> DataFrame:
+    """Find budgets that only make sense as pence or as thousands of pounds, and convert them to pounds."""
+    lines = materialize(Dataset(spark, source).finances.select("spend_id", *BUDGET_CELL, "budget_gbp"))
+    expected = _budget_fit(lines).select(*BUDGET_CELL, F.exp("fitted").alias("expected_budget"))
+    conversions = {
+        unit: {"repaired_budget_gbp": fit(F.col("budget_gbp") * worth, MONEY)} for unit, worth in WRONG_UNITS.items()
+    }
+    return (
+        lookup_join(lines, expected, BUDGET_CELL, "inner")
+        .select("*", one_row_each("entered_in", **conversions))
+        .where(share("repaired_budget_gbp", "expected_budget").between(1 / BELIEVABLE_FACTOR, BELIEVABLE_FACTOR))
+    )
+
+
 def _damped(ratio: Column) -> Column:
     """About the ratio itself near zero and its logarithm far out. Spark's asinh fails on large negatives."""
     return F.signum(ratio) * F.asinh(F.abs(ratio))
 
 
-def _signals() -> dict[str, Column]:
-    """The budget against its expected size, and the share of it that each other column says was spent."""
+def _with_signals(lines: DataFrame) -> DataFrame:
+    """Four columns each imply what share of the budget was spent. Their median is taken to be right."""
     budget, per_head = F.col("budget"), F.col("spend_per_capita_gbp")
     budget_per_head = share(budget, "population_2021")
-    # Below a pound a head, rounding to pence says little about the amount.
+    # Below a pound a head, a figure rounded to pence says little about the amount.
     telling = F.greatest(F.abs(per_head), F.abs(budget_per_head)) >= 1
-    return {
-        "budget_size": F.col("size") - F.col("fitted"),
+    implied = {
         "actual": _damped(share("actual_spend_gbp", budget)),
         "variance": _damped(1 + share("variance_gbp", budget)),
         "utilisation": _damped(F.col("pct_budget_utilised") / 100.0),
         "per_capita": F.when(telling, _damped(share(per_head, budget_per_head))),
     }
+    known = add_up(F.isnotnull(name).cast("int") for name in implied)
+    median = F.get(F.sort_array(F.array(*implied), asc=False), F.shiftright(known, 1))
+    return derive_in_stages(
+        lines,
+        implied,
+        {"budget_size": F.col("size") - F.col("fitted"), "share_spent": median},
+        {name: F.col(name) - F.col("share_spent") for name in implied},
+    )
 
 
 def score_spending_anomalies(spark: SparkSession, source: str) -> DataFrame:
     """Score every spending line by how unlike other lines its figures are, taken together.
 
-    Ordinary lines score about 1. A high score means figures that disagree with each other, or a budget
-    out of scale for the council and category; ``oddest_signal`` says where to look. Lines with nothing
-    to judge by get null.
+    Ordinary lines score below 2, and lines with nothing to judge by get null. ``oddest_signal`` says what
+    stands out most: a ``budget_size`` out of scale for the council and category, an extreme ``share_spent``,
+    or an ``actual``, ``variance``, ``utilisation`` or ``per_capita`` figure that disagrees with the others.
     """
     data, cell = Dataset(spark, source), ["council_id", "spend_category"]
     shown = ["spend_id", *cell, "spend_year", *FINANCE_COLUMNS, "spend_per_capita_gbp"]
     lines = materialize(data.recorded_finances.select(*shown, impute_budget(finance_columns()).alias("budget")))
     lines = lines.withColumn("size", F.log1p(F.abs(F.coalesce("budget", "actual_spend_gbp"))))
-    usual = fit_additive(_cells(lines, cell, F.col("size")), cell[0], cell[1:]).select(*cell, "fitted")
-    context = lookup_join(usual, populations(data.councils), COUNCIL_KEY)
-
-    signals = _signals()
-    described = lookup_join(lines, context, cell, nulls_match=True).withColumns(signals)
-    described = materialize(described.select(*shown, *signals))
-    everything = Moments.of(described, list(signals))
-
-    def scored_against(moments: Moments) -> DataFrame:
-        model = replace(Gaussian.fit(moments, SIGNAL_NOISE), moments=everything)
-        return model.with_surprise(described, "anomaly_score", "oddest_signal")
-
-    scored = scored_against(everything)
-    for _ in range(REFITS):
-        scored = scored_against(Moments.of(scored.where(F.col("anomaly_score") <= ORDINARY_SCORE), list(signals)))
-    return scored.drop(*signals)
+    usual = fit_additive(_cells(lines, cell, F.col("size")).dropna(subset=COUNCIL_KEY), cell[0], cell[1:])
+    context = lookup_join(usual.select(*cell, "fitted"), populations(data.councils), COUNCIL_KEY)
+    signals = materialize(_with_signals(lookup_join(lines, context, cell, nulls_match=True)).select(*shown, *SIGNALS))
+    return score_outliers(signals, SIGNALS, SIGNAL_NOISE, "anomaly_score", "oddest_signal").drop(*SIGNALS)

@@ -6,12 +6,13 @@ from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclean.functions.dates import parse_mixed_date
 from civiclean.functions.numbers import MONEY, parse_currency, parse_grouped_int, to_int
-from civiclean.functions.text import STATUSES, canonicalize_status
+from civiclean.functions.text import STATUSES, canonicalize_status, trim_text, trim_whitespace
 from civiclean.operators.frames import preview, stack
-from civiclean.operators.profiling import infer_types, profile_columns
+from civiclean.operators.profiling import Cells, infer_types, profile_columns
 from civiclean.operators.rule_mining import suggest_rules
 from civiclean.plans.cleaning.councils import typed_councils
 from civiclean.plans.cleaning.readings import as_decimal
@@ -40,6 +41,13 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     return profile_columns(Dataset(spark, source).raw_tables())
 
 
+def profile_hidden_whitespace(spark: SparkSession, source: str) -> DataFrame:
+    """Count per raw column the values edged with tabs or no-break spaces, which trimming doesn't remove."""
+    cells = Cells(Dataset(spark, source).raw_tables())
+    edged = cells.values.where(trim_whitespace("value") != trim_text("value"))
+    return cells.summarise(edged, cells=F.count("*"), example=F.min("value")).where("cells > 0")
+
+
 def infer_column_types(spark: SparkSession, source: str) -> DataFrame:
     """Suggest for every raw column the narrowest type that 95% of its values can be read as."""
     return infer_types(Dataset(spark, source).raw_tables(), CANDIDATE_TYPES, TYPE_QUORUM)

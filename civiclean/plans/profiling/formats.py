@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from civiclean.functions import dates, numbers, text
 from civiclean.functions.columns import add_up, all_present
-from civiclean.operators.frames import one_row_each, stack, union_all
+from civiclean.operators.frames import stack, union_all
 from civiclean.plans.cleaning.projects import PROJECT_DATES, PROJECT_READINGS
 from civiclean.plans.cleaning.readings import Reading
 from civiclean.plans.cleaning.roads import ROAD_READINGS

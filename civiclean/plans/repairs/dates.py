@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import first_match
-from civiclean.functions.dates import parse_date_style
+from civiclean.functions.dates import parse_mixed_date
 from civiclean.operators.frames import one_row_each, stack
 from civiclean.operators.joins import matching_rows
 from civiclean.plans.cleaning.councils import COUNCIL_KEY
@@ -31,8 +31,8 @@ def _date_cells(data: Dataset) -> DataFrame:
 def _read_both_ways(cells: DataFrame) -> DataFrame:
     return cells.withColumns(
         {
-            "parsed_date": parse_date_style("raw_text", "day_first"),
-            "repaired_date": parse_date_style("raw_text", "month_first"),
+            "parsed_date": parse_mixed_date("raw_text", ["day_first"]),
+            "repaired_date": parse_mixed_date("raw_text", ["month_first"]),
         }
     )
 

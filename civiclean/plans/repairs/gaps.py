@@ -11,12 +11,13 @@ from civiclean.functions.columns import first_match
 from civiclean.functions.numbers import MONEY, fit
 from civiclean.functions.recovery import fill_missing
 from civiclean.operators.duplicates import merge_duplicates
-from civiclean.operators.frames import one_row_each
+from civiclean.operators.frames import one_row_each, with_raw_values
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import exact_quantiles
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, council_preference, typed_councils
-from civiclean.plans.cleaning.spending import FINANCE_COLUMNS
+from civiclean.plans.cleaning.spending import FINANCE_COLUMNS, recorded_spending, recovered_spending, with_per_capita
 from civiclean.plans.dataset import Dataset
+from civiclean.sources.tables import materialize_table
 from civiclean.workspace import materialize
 
 # Whom a council is compared with, from the most alike to the least.
@@ -29,6 +30,20 @@ def recover_finance(spark: SparkSession, source: str) -> DataFrame:
     return Dataset(spark, source).finances.select("spend_id", *FINANCE_COLUMNS, "candidate_actual_gbp")
 
 
+def recovery_trail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store every spending figure that cleaning worked out, since the clean table doesn't mark them."""
+    data, measures = Dataset(spark, source), [*FINANCE_COLUMNS, "spend_per_capita_gbp"]
+    recorded = recorded_spending(with_raw_values(data.raw("infrastructure_spending")))
+    filled = with_per_capita(recovered_spending(recorded.withColumn("recorded", F.struct(*measures))), data.councils)
+    cells = {
+        name: {"raw_text": f"raw.{name}", "recovered_value": name, "was_missing": F.isnull(f"recorded.{name}")}
+        for name in measures
+    }
+    trail = filled.select("spend_id", "council_id", one_row_each("column_name", **cells))
+    trail = trail.where("was_missing AND recovered_value IS NOT NULL").drop("was_missing")
+    return materialize_table(trail, output, "recovery_trail")
+
+
 def recover_project_costs(spark: SparkSession, source: str) -> DataFrame:
     """Work out a project's budget, cost or cost variance where it alone is missing, and name it."""
     budget, cost, variance = F.col("budget_gbp"), F.col("actual_cost_gbp"), F.col("cost_variance_gbp")

@@ -5,52 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import all_present
 from civiclean.functions.flags import GOOD_SURVEY, VALID
 from civiclean.functions.numbers import MONEY_TOTAL, fit, share
 from civiclean.functions.text import equals_ignore_case, firm_key
-from civiclean.operators.frames import one_row_each
+from civiclean.operators.frames import filter_rows, one_row_each
 from civiclean.operators.ordered import rank_largest_first
 from civiclean.plans.dataset import Dataset
-from civiclean.sources.tables import Namespace
+from civiclean.sources.tables import materialize_table
 
 
-def _sound_roads(data: Dataset) -> DataFrame:
-    return data.roads.where(F.col("survey_quality_flag") == GOOD_SURVEY)
+def _sound_roads(data: Dataset, *columns: str) -> DataFrame:
+    return filter_rows(data.roads, F.col("survey_quality_flag") == GOOD_SURVEY, "survey_quality_flag", *columns)
 
 
 def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
     """Track road condition, weighted by length, and the repair backlog, using only sound records."""
-    road, length = ["region_name", "road_type"], F.col("total_road_length_km")
+    road, year = ["region_name", "road_type"], "survey_year"
+    length, score, backlog = "total_road_length_km", "avg_condition_score", "maintenance_backlog_gbp"
     yearly = (
-        _sound_roads(Dataset(spark, source))
-        .where(length > 0)
-        .groupBy(*road, "survey_year")
+        _sound_roads(Dataset(spark, source), *road, year, length, score, backlog)
+        .where(all_present(*road, year) & (F.col(length) > 0))
+        .groupBy(*road, year)
         .agg(
             F.count("*").alias("surveys"),
-            share(F.sum(F.col("avg_condition_score") * length), F.sum(length)).alias("weighted_score"),
-            F.sum("maintenance_backlog_gbp").alias("backlog_gbp"),
+            share(F.sum(F.col(score) * F.col(length)), F.sum(length)).alias("weighted_score"),
+            F.sum(backlog).alias("backlog_gbp"),
         )
-        .dropna(subset=[*road, "survey_year"])
     )
-    year_before = Window.partitionBy(*road).orderBy(F.col("survey_year").cast("long")).rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*road).orderBy(F.col(year).cast("long")).rangeBetween(-1, -1)
     return yearly.withColumn("previous_score", F.max("weighted_score").over(year_before))
 
 
 def contractor_overrun_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank firms by how much their completed projects cost beyond budget, and count the late ones."""
+    completed = Dataset(spark, source).staged_projects.where(equals_ignore_case("status", "Completed"))
+    columns = firm_key("contractor").alias("firm_key"), "budget_gbp", "actual_cost_gbp", "delay_months"
     overrun = F.sum("actual_cost_gbp") - F.sum("budget_gbp")
     firms = (
-        Dataset(spark, source)
-        .staged_projects.where(equals_ignore_case("status", "Completed"))
-        .where("budget_gbp > 0 AND actual_cost_gbp IS NOT NULL")
-        .groupBy(firm_key("contractor").alias("firm_key"))
+        filter_rows(completed, all_present("firm_key", "actual_cost_gbp") & (F.col("budget_gbp") > 0), *columns)
+        .groupBy("firm_key")
         .agg(
             F.count("*").alias("projects"),
             F.count_if(F.col("delay_months") > 0).alias("late_projects"),
             fit(overrun, MONEY_TOTAL).alias("overrun_gbp"),
             share(overrun, F.sum("budget_gbp")).alias("overrun_share"),
         )
-        .dropna(subset="firm_key")
     )
     return rank_largest_first(firms, [], "overrun_gbp", "overrun_rank")
 
@@ -61,14 +61,11 @@ def open_projects_by_month(spark: SparkSession, source: str) -> DataFrame:
     Each project adds to the month it starts in and subtracts from the month it ends in, and the balance
     is carried forward, so long projects cost no more than short ones.
     """
-    events = one_row_each(
-        "event",
-        start={"day": "start_date", "change": F.lit(1)},
-        end={"day": "derived_planned_end_date", "change": F.lit(-1)},
-    )
+    start, end = "start_date", "derived_planned_end_date"
+    scheduled = F.isnotnull("region_name") & (F.col(end) > F.col(start))
+    events = one_row_each("event", start={"day": start, "change": F.lit(1)}, end={"day": end, "change": F.lit(-1)})
     months = (
-        Dataset(spark, source)
-        .projects.where("region_name IS NOT NULL AND derived_planned_end_date > start_date")
+        filter_rows(Dataset(spark, source).flagged_projects, scheduled, "region_name", "budget_gbp", start, end)
         .select("region_name", "budget_gbp", events)
         .groupBy("region_name", F.trunc("day", "month").alias("month_start"))
         .agg(
@@ -77,6 +74,7 @@ def open_projects_by_month(spark: SparkSession, source: str) -> DataFrame:
             F.sum(F.col("change") * F.zeroifnull("budget_gbp")).alias("budget_change"),
         )
     )
+    # With one row per month, the calendar bounds this window.
     to_date = Window.partitionBy("region_name").orderBy("month_start")
     return months.withColumns(
         {
@@ -92,23 +90,23 @@ def council_profile(spark: SparkSession, source: str, output: str | None = None)
     Every table is reduced to one row per council before the joins, so none can multiply another.
     """
     data = Dataset(spark, source)
-    latest_score = F.max_by("overall_imd_score", F.struct("reference_year", "overall_imd_score"))
-    summaries = [
-        data.finances.groupBy("council_id").agg(
-            F.count("*").alias("spending_rows"), F.sum("actual_spend_gbp").alias("actual_spend_gbp")
-        ),
-        _sound_roads(data)
-        .groupBy("council_id")
-        .agg(F.count("*").alias("good_surveys"), share(F.sum("avg_condition_score"), F.count("*")).alias("mean_road_score")),
-        data.deprivation.where(F.col("imd_score_quality_flag") == VALID)
-        .groupBy("council_id")
-        .agg(latest_score.alias("imd_score")),
-        data.projects.groupBy("council_id").agg(
-            F.count("*").alias("projects"), F.count_if(F.col("status") == "Delayed").alias("delayed_projects")
-        ),
-    ]
+    rows = F.count("*")
+    spending = data.finances.groupBy("council_id").agg(
+        rows.alias("spending_rows"), F.sum("actual_spend_gbp").alias("actual_spend_gbp")
+    )
+    sound_roads = _sound_roads(data, "council_id", "avg_condition_score")
+    roads = sound_roads.groupBy("council_id").agg(
+        rows.alias("good_surveys"), share(F.sum("avg_condition_score"), rows).alias("mean_road_score")
+    )
+    valid_scores = data.deprivation.where(F.col("imd_score_quality_flag") == VALID)
+    deprivation = valid_scores.groupBy("council_id").agg(
+        F.max_by("overall_imd_score", F.struct("reference_year", "overall_imd_score")).alias("imd_score")
+    )
+    projects = data.flagged_projects.groupBy("council_id").agg(
+        rows.alias("projects"), F.count_if(F.col("status") == "Delayed").alias("delayed_projects")
+    )
     profile = data.listed_councils.select("council_id", "region_name", "population_2021")
-    for summary in summaries:
+    for summary in (spending, roads, deprivation, projects):
         profile = profile.join(summary, "council_id", "left")
     counted = profile.fillna(0, ["spending_rows", "good_surveys", "projects", "delayed_projects"])
-    return Namespace(spark, output).table("council_profile").write(counted)
+    return materialize_table(counted, output, "council_profile")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import all_present
 from civiclean.functions.numbers import MONEY_TOTAL, clamp, fit, share
 from civiclean.operators.duplicates import dedup_keep_best, preference
+from civiclean.operators.frames import filter_rows
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import rows_before, running
 from civiclean.plans.cleaning.councils import COUNCIL_KEY
@@ -25,8 +27,7 @@ def regional_spending_rollup(spark: SparkSession, source: str) -> DataFrame:
     amounts = ["budget_gbp", "actual_spend_gbp"]
     # Summing the finest groups first spares the rollup from copying every row once per depth.
     finest = (
-        Dataset(spark, source)
-        .finances.dropna(subset=amounts)
+        filter_rows(Dataset(spark, source).finances, all_present(*amounts), *levels, *amounts)
         .groupBy(*levels)
         .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in amounts])
     )

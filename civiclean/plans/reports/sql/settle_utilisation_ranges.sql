@@ -4,7 +4,9 @@ WITH RECURSIVE steps AS (
     WHERE spend_category IS NOT NULL AND pct_budget_utilised IS NOT NULL
     GROUP BY spend_category
     UNION ALL
-    SELECT spend_category, rounds + 1, size, [x FOR x IN tenths IF (n * x - s) * (n * x - s) <= 9 * (n * q - s * s)] AS rest
+    SELECT
+        spend_category, rounds + 1, size,
+        [x FOR x IN tenths IF (n * x - s) * (n * x - s) <= 9 * (n * q - s * s)] AS rest
     FROM (SELECT *, len(tenths) AS n, list_sum(tenths) AS s, list_sum([x * x FOR x IN tenths]) AS q FROM steps)
     WHERE len(rest) < n
 )

@@ -6,7 +6,9 @@ SELECT
     actual_spend_gbp / population AS spend_per_head
 FROM ${yearly_spend}
 JOIN (
-    SELECT council_id, first(deprivation_band ORDER BY reference_year DESC NULLS LAST, deprivation_band) AS deprivation_band
+    SELECT
+        council_id,
+        first(deprivation_band ORDER BY reference_year DESC NULLS LAST, deprivation_band) AS deprivation_band
     FROM ${clean_deprivation}
     WHERE deprivation_band IS NOT NULL
     GROUP BY council_id

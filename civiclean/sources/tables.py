@@ -163,9 +163,6 @@ def scan_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return Namespace(spark, location).table(name).read()
 
 
-def materialize_table(rows: DataFrame, location: str | None, name: str, overwrite: bool = False) -> DataFrame:
-    """Store the rows as a table and return them as read back. An existing table stays unless told."""
-    table = Namespace(rows.sparkSession, location).table(name)
-    if not overwrite and table.exists():
-        raise FileExistsError(f"{table.location} already exists")
-    return table.write(rows)
+def materialize_table(rows: DataFrame, location: str | None, name: str) -> DataFrame:
+    """Store the rows as a table of the namespace, or as its next version, and return them as read back."""
+    return Namespace(rows.sparkSession, location).table(name).write(rows)

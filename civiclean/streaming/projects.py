@@ -43,15 +43,16 @@ def stream_validate_updates(
     return start_batches(staged, output, "validated_updates", route, interval)
 
 
-def changed_alerts(history: DataFrame, is_new: Column) -> DataFrame:
-    """The alerts that new readings raise or amend, given all readings of the projects they belong to.
+def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
+    """The alerts that the new readings raise or amend.
 
-    A project is summed up by when it first reported each percentage. That is at most 101 entries however
-    many readings it has, and the peak before any reading can be read off them.
+    Each project with a new reading is summed up by when it first reported each percentage. That is at most
+    101 entries however many readings it has, and the peak before any reading can be read off them.
     """
     position = F.struct(*CHANGE_ORDER)
     firsts = (
-        history.groupBy("project_id", "pct_complete")
+        matching_rows(readings, readings.where(is_new), PROJECT_KEY)
+        .groupBy("project_id", "pct_complete")
         .agg(F.min(position).alias("now"), F.min(F.when(~is_new, position)).alias("previously"))
         .groupBy("project_id")
         .agg(F.collect_list(F.struct("pct_complete", "now", "previously")).alias("firsts"))
@@ -61,7 +62,7 @@ def changed_alerts(history: DataFrame, is_new: Column) -> DataFrame:
         return F.array_max(F.filter("firsts", lambda first: first[known] < position)["pct_complete"])
 
     return (
-        lookup_join(history, firsts, PROJECT_KEY)
+        lookup_join(readings, firsts, PROJECT_KEY, "inner")
         .withColumn("earlier_peak", peak("now"))
         .where("pct_complete < earlier_peak")
         .where(is_new | ~F.equal_null("earlier_peak", peak("previously")))
@@ -81,8 +82,7 @@ def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None
     def raise_alerts(rows: DataFrame, batch: int) -> None:
         with stage_table(rows, spark) as arrived:
             append_once(readings, arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
-            history = matching_rows(readings.read(), arrived, PROJECT_KEY)
-            alerts.upsert(changed_alerts(history, F.col("batch") == batch), ["update_id"], batch)
+        alerts.upsert(changed_alerts(readings.read(), F.col("batch") == batch), ["update_id"], batch)
 
     progress = (
         updates.where(~is_delete())

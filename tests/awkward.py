@@ -34,11 +34,11 @@ REGIONS = ["London", " greater london ", "W MIDLANDS", "Yorkshire & Humber", "lo
 LABELS = ["Drainage", "drainage", " Drainage ", "Bus and Rail", "bus  and rail", "Café", "CAFÉ"]
 STATUSES = ["Planning", " planning ", "COMPLETED", "Completed", "Completed", "Delayed", "ongoing", "On Hold"]
 COUNCIL_NAMES = [
-    *["Avon Council", " avon council", "Avon Councl ", "Avün Council", "Avom Council", "Brill Council", "Br😀ll Council"],
+    *["Avon Council", " avon council", "Avon Councl ", "Avün Council", "Avom Council", "Av😀n Council", "Brill"],
     *["leicester city council  ", " LEICESTER CITY COUNCIL", "a", "ab", "Long Council " + "and more " * 300],
 ]
-FIRMS = ["Ash & Elm Ltd", "ash and elm", "Ash&Elm PLC", "Ash & Elms", "Asher & Elms", "Oak Ltd Ltd", "Ltd", "É", "x", "yz"]
-PROJECT_NAMES = ["Mill Lane Bridge Repairs", "MILL  LANE BRIDGE REPAIR", "Mill Lane Cycle Way", "ab", "abc", "Pont 😀 Neuf"]
+FIRMS = ["Ash & Elm Ltd", "ash and elm", "Ash&Elm PLC", "Ash & Elms", "Asher & Elms", "X Ltd Ltd", "Ltd", "É", "x"]
+PROJECT_NAMES = ["Mill Lane Bridge Repairs", "MILL  LANE BRIDGE REPAIR", "Mill Lane Cycle Way", "ab", "abc", "Pont 😀"]
 
 
 class _Maker:

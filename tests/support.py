@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,10 +18,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from civiclean.operators.frames import literal_rows
 from civiclean.sources.schemas import SCHEMAS
+from civiclean.sources.tables import Commit, Table
 from civiclean.specs import Specs
 
 SPECS = Specs()
 
+# Lets adaptive execution see a hot key in a table of test size, and only where that takes no extra shuffle.
+SPLIT_SMALL_SKEW = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
 
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
     """Write one file in the layout of a raw table. Columns that a row leaves out are null."""
@@ -55,6 +71,14 @@ def evaluate(spark: SparkSession, schema: str, inputs: Iterable, *columns: Colum
     return [row[1] if len(columns) == 1 else tuple(row[1:]) for row in results]
 
 
+def rounded(exact: Fraction | None, precision: int, scale: int) -> Decimal | None:
+    """Rounded half away from zero, or None if it doesn't fit the decimal type."""
+    if exact is None:
+        return None
+    units = math.floor(abs(exact) * 10**scale + Fraction(1, 2))
+    return Decimal(units if exact > 0 else -units).scaleb(-scale) if units < 10**precision else None
+
+
 def _tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, pa.Table):
         return [tuple(row.values()) for row in rows.to_pylist()]
@@ -92,6 +116,18 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stopping_before_commit(applies: Callable[[Table, Commit], bool]):
+    """Within this block, the chosen writes stop when their files are on disk but not yet recorded."""
+    publish = Table._publish
+
+    def stop_or_publish(table: Table, commit: Commit) -> None:
+        if applies(table, commit):
+            raise Stopped
+        publish(table, commit)
+
+    return mock.patch.object(Table, "_publish", stop_or_publish)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name) for name in settings}
