@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import add_up
-from civiclean.operators.frames import literal_rows, one_row_each
+from civiclean.operators.frames import derive_in_stages, literal_rows, one_row_each
 from civiclean.operators.joins import lookup_join
 from civiclean.workspace import materialize
 
@@ -21,22 +21,33 @@ MAX_DIRECT_LEVELS = 500
 TOLERANCE = 1e-10
 
 
-def _without_effect(cells: DataFrame, factor: str) -> DataFrame:
-    """Take the weighted mean of each of the factor's levels out of ``residual``."""
-    mean = F.sum(F.col("weight") * F.col("residual")) / F.sum("weight")
-    effects = cells.groupBy(factor).agg(mean.alias("_effect"))
-    joined = lookup_join(cells, effects, [factor], nulls_match=True)
-    return joined.withColumn("residual", F.col("residual") - F.col("_effect")).drop("_effect")
+def _with_level_means(cells: DataFrame, factors: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the sum, over the factors, of the column's weighted mean on the cell's level."""
+    mean = F.sum(F.col("weight") * F.col(column)) / F.sum("weight")
+    means, joined = [f"_{factor}_mean" for factor in factors], cells
+    for factor, alias in zip(factors, means):
+        joined = lookup_join(joined, cells.groupBy(factor).agg(mean.alias(alias)), [factor], nulls_match=True)
+    return joined.withColumn(name, add_up(means)).drop(*means)
 
 
-def _backfit(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Take out each factor's means in turn until the residuals stop moving. Works for any number of levels."""
+def _iterate(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Conjugate gradients, until no level has a mean residual. Works for any number of levels."""
+    gradient, direction, response = F.col("_gradient"), F.col("_direction"), F.col("_response")
+    pairs = [(gradient, gradient), (direction, response), (gradient, response), (response, response)]
+    products = [F.sum(F.col("weight") * first * second) for first, second in pairs]
+    cells = materialize(_with_level_means(cells, factors, "residual", "_gradient")).withColumn("_direction", gradient)
     while True:
-        cells = cells.withColumn("_before", F.col("residual"))
-        for factor in factors:
-            cells = materialize(_without_effect(cells, factor))
-        if cells.where(F.abs(F.col("residual") - F.col("_before")) > TOLERANCE).isEmpty():
+        cells = materialize(_with_level_means(cells, factors, "_direction", "_response"))
+        largest, size, curvature, overlap, response_size = cells.agg(F.max(F.abs(gradient)), *products).first()
+        if largest is None or largest <= TOLERANCE:
             return cells
+        step = size / curvature
+        next_size = size - 2 * step * overlap + step**2 * response_size
+        cells = derive_in_stages(
+            cells,
+            {"residual": F.col("residual") - step * direction, "_gradient": gradient - step * response},
+            {"_direction": gradient + next_size / size * direction},
+        )
 
 
 def _solve_levels(numbered: DataFrame, absorbed: str, numbers: Sequence[str], size: int) -> np.ndarray:
@@ -91,7 +102,9 @@ def _direct(cells: DataFrame, absorbed: str, factors: Sequence[str], levels: Seq
         cells = lookup_join(as_text, numbering, ["_level"], nulls_match=True)
     effects = F.lit(_solve_levels(cells, absorbed, numbers, len(levels)))
     explained = add_up(F.get(effects, number) for number in numbers)
-    return _without_effect(cells.withColumn("residual", F.col("residual") - explained), absorbed)
+    cells = cells.withColumn("residual", F.col("residual") - explained)
+    cells = _with_level_means(cells, [absorbed], "residual", "_effect")
+    return cells.withColumn("residual", F.col("residual") - F.col("_effect"))
 
 
 def fit_additive(
@@ -108,5 +121,5 @@ def fit_additive(
     if 0 < len(levels) <= max_direct_levels:
         unexplained = _direct(unexplained, absorbed, factors, levels)
     else:
-        unexplained = _backfit(unexplained, [absorbed, *factors])
+        unexplained = _iterate(unexplained, [absorbed, *factors])
     return unexplained.select(*cells.columns, (F.col("value") - F.col("residual")).alias("fitted"))

@@ -74,15 +74,15 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition, ahead of a step that costs far more than the rows' size suggests."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
 
 
 def preview(rows: DataFrame, size: int = 10) -> DataFrame:
-    """Any ``size`` rows, numbered and as JSON, so that tables of different shapes can be shown together."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return (
-        rows.limit(size)
-        .agg(F.collect_list(as_json).alias("shown"))
-        .select(F.posexplode("shown").alias("position", "row_json"))
-        .select((F.col("position") + 1).alias("row_no"), "row_json")
-    )
+    """Any ``size`` rows, numbered and as JSON, so that tables of different shapes can be shown together.
+
+    The rows are fetched at once. That reads only as many files as it takes; a limit inside a larger plan
+    would open every one.
+    """
+    shown = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(size)
+    numbered = [(number, text) for number, (text,) in enumerate(shown, 1)]
+    return literal_rows(rows.sparkSession, numbered, "row_no int, row_json string")

@@ -22,7 +22,7 @@ from civiclean.operators.frames import insert_after, literal_rows, one_row_each,
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
 ) -> DataFrame:
-    """Add the columns of ``lookup``, which has one row per key. By default unmatched rows stay."""
+    """Add the columns of ``lookup``, which has one row per key or very few. By default unmatched rows stay."""
     if not nulls_match:
         lookup = lookup.where(all_present(*keys))
     aliases = {key: f"_lookup_{key}" for key in keys}

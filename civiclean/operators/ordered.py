@@ -65,12 +65,15 @@ def running(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Measure
 ) -> DataFrame:
     """Add a column per measure. Rows that tie in ``order_by`` come in any order."""
+    if not group_by:
+        return running(rows.withColumn("_all", F.lit(0)), ["_all"], order_by, **measures).drop("_all")
     sliced = _slice(rows, group_by, order_by)
     in_slice = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
     if len(sliced.inputFiles()) > 1:
         carried = F.broadcast(_carried_in(sliced, group_by, measures))
         sliced = lookup_join(sliced, carried, [_SLICE, *group_by], nulls_match=True)
     else:
+        # One file is one slice, and nothing is carried into it.
         sliced = sliced.withColumns({f"_carried_{name}": F.lit(None) for name in measures})
     combined = [
         measure.combine(F.col(f"_carried_{name}"), measure.over(measure.value, in_slice)).alias(name)
@@ -88,11 +91,10 @@ def _slice(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOr
 
 def _carried_in(sliced: DataFrame, group_by: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What each slice needs to know about the rest of the groups that cross its edges."""
-    if group_by:
-        # A group that crosses an edge opens a slice, so there is at most one such group per slice.
-        opening = sliced.groupBy(_SLICE).agg(F.min(F.struct(*group_by)).alias("group")).select("group.*")
-        sliced = lookup_join(sliced, F.broadcast(opening), group_by, "left_semi", nulls_match=True)
-    totals = sliced.groupBy(_SLICE, *group_by).agg(
+    # A group that crosses an edge opens a slice, so there is at most one such group per slice.
+    opening = sliced.groupBy(_SLICE).agg(F.min(F.struct(*group_by)).alias("group")).select("group.*")
+    crossing = lookup_join(sliced, F.broadcast(opening), group_by, "left_semi", nulls_match=True)
+    totals = crossing.groupBy(_SLICE, *group_by).agg(
         *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     )
     across_slices = Window.partitionBy(*group_by).orderBy(_SLICE)

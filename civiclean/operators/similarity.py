@@ -1,7 +1,9 @@
 """Pairs of texts in one group that share at least 80% of their trigrams.
 
-MinHash bands propose the pairs, and each is then measured exactly, so no false pair appears. A pair right at
-the threshold is proposed with a probability of 99.7%, and one at 85% all but certainly.
+Texts meet only in buckets of bounded size. A small group is one bucket. A large group is divided by MinHash
+bands, and a band's bucket that is still crowded by rare trigrams. Only the MinHash step can lose a pair: one
+right at the threshold with a probability of 0.3%, one at 85% hardly ever. Pairs that meet are screened with a
+few bit operations and then measured exactly, so no false pair appears.
 """
 
 from __future__ import annotations
@@ -13,40 +15,66 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclean.operators.frames import spread
-from civiclean.operators.joins import lookup_join, matching_rows, tiled_join
+from civiclean.operators.frames import filter_rows, spread, union_all
+from civiclean.operators.joins import lookup_join, matching_rows, orphan_rows, tiled_join
 from civiclean.workspace import materialize
 
 THRESHOLD = Fraction(4, 5)
-GRAM_LENGTH = 3
 BANDS = 32
 HASHES_PER_BAND = 8
 # A bucket with more texts than this is divided further before any two of them are compared.
-CROWD = 64
+CROWD = 128
 
 
 def trigrams(text: str) -> Column:
-    """The set of all runs of three code points in the text."""
-    starts = F.sequence(F.lit(1), F.length(text) - GRAM_LENGTH + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, GRAM_LENGTH)))
+    """The set of all runs of three code points in a text that has at least three."""
+    starts = F.sequence(F.lit(1), F.length(text) - 2)
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+
+
+def _at_least(part: Column, fraction: Fraction, whole: Column) -> Column:
+    return part * fraction.denominator >= whole * fraction.numerator
+
+
+def _with_sketch(texts: DataFrame) -> DataFrame:
+    """Add a ``sketch`` to stand in for each text: an id, its number of trigrams, and 128 bits that they flip."""
+    flips = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(bigint(hash(gram) {} 0), hash(gram)))"
+    sketch = F.struct(
+        F.monotonically_increasing_id().alias("id"),
+        F.size("grams").alias("size"),
+        F.expr(flips.format("<")).alias("low_bits"),
+        F.expr(flips.format(">=")).alias("high_bits"),
+    )
+    return texts.withColumn("grams", trigrams("text")).withColumn("sketch", sketch).drop("grams")
+
+
+def _screened(met: DataFrame) -> DataFrame:
+    """The ids of the sketches ``a`` and ``b`` that could be alike, once, with the smaller set first.
+
+    Two texts differ in at least as many trigrams as their sketches do in bits.
+    """
+    differing = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    both_sizes = F.col("a.size") + F.col("b.size")
+    possible = _at_least(both_sizes - differing, THRESHOLD, both_sizes + differing)
+    in_order = F.expr("a.size < b.size OR (a.size = b.size AND a.id < b.id)")
+    return met.where(in_order & possible).selectExpr("a.id AS id_a", "b.id AS id_b")
 
 
 def _band_hashes(text: str) -> Column:
     """One number per band. A whole Arrow batch of texts is hashed at once, as a single run of code points."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
     def hash_batch(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
         points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        grams = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
         owners = np.repeat(np.arange(len(strings)), lengths)
-        grams = grams[owners[:-2] == owners[2:]]
-        starts = np.cumsum(lengths - 2) - (lengths - 2)
-
-        multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) | 1
+        grams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[owners[:-2] == owners[2:]]
         grams *= multipliers[0, 0]
         grams ^= grams >> 32
+        starts = np.cumsum(lengths - 2) - (lengths - 2)
+
         bands = np.zeros((len(strings), BANDS), np.uint64)
         for (band, _), multiplier in np.ndenumerate(multipliers):
             bands[:, band] = bands[:, band] * multiplier + np.minimum.reduceat(grams * multiplier, starts)
@@ -56,42 +84,62 @@ def _band_hashes(text: str) -> Column:
     return hash_batch(text)
 
 
+def _pairs_in_buckets(members: DataFrame, bucket: str) -> DataFrame:
+    a, b = (members.select(bucket, F.col("sketch").alias(side)) for side in "ab")
+    return _screened(a.join(b.hint("merge"), bucket))
+
+
 def _pairs_in_crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs in crowded buckets that also share a rare trigram, as every true pair must.
 
     With trigrams in order of rarity, two sets can reach the threshold only if the first few of the smaller
     one and of the larger one overlap (Xiao et al., "Efficient Similarity Joins", 2008).
     """
-    grams = (
-        matching_rows(texts, members, ["id"])
-        .withColumn("grams", trigrams("text"))
-        .select("id", "group", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    )
-    counted = lookup_join(grams, grams.groupBy("group", "gram").count().hint("merge"), ["group", "gram"])
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
-    ranked = materialize(counted.select("id", "gram", "size", (F.col("size") - rarity + 1).alias("remaining")))
+    members = members.withColumn("id", F.col("sketch.id"))
+    crowded_texts = matching_rows(texts.withColumn("id", F.col("sketch.id")), members, ["id"])
+    grams = materialize(crowded_texts.select("id", "group", F.explode(trigrams("text")).alias("gram")))
+    counted = lookup_join(grams, grams.groupBy("group", "gram").count(), ["group", "gram"])
+    # The window is over the trigrams of one text.
+    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "gram"))
+    ranked = materialize(counted.select("id", "gram", from_here_on.alias("remaining")))
 
-    def keyed(overlap: Fraction, side: str) -> DataFrame:
-        rare = ranked.where(F.col("remaining") * overlap.denominator >= F.col("size") * overlap.numerator)
-        ends = F.col("id").alias(f"id_{side}"), F.col("size").alias(f"size_{side}")
-        return members.join(rare, "id").select("bucket", "gram", *ends)
+    def by_rare_gram(overlap: Fraction, side: str) -> DataFrame:
+        rare = members.join(ranked, "id").where(_at_least(F.col("remaining"), overlap, F.col("sketch.size")))
+        return rare.select("bucket", "gram", F.col("sketch").alias(side))
 
-    met = tiled_join(keyed(2 * THRESHOLD / (1 + THRESHOLD), "a"), keyed(THRESHOLD, "b"), ["bucket", "gram"])
-    ordered = met.where("size_a < size_b OR (size_a = size_b AND id_a < id_b)")
-    return ordered.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+    smaller, larger = by_rare_gram(2 * THRESHOLD / (1 + THRESHOLD), "a"), by_rare_gram(THRESHOLD, "b")
+    return _screened(tiled_join(smaller, larger, ["bucket", "gram"]))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    members = texts.select("id", "group", F.explode("bands").alias("band"))
-    members = members.select("id", F.xxhash64("group", "band").alias("bucket"))
+    large = texts.groupBy("group").count().where(F.col("count") > CROWD)
+    in_large = spread(matching_rows(texts, large, ["group"]), "text")
+    banded = materialize(in_large.select("group", "sketch", _band_hashes("text").alias("bands")))
+    bucket = F.xxhash64("group", "band").alias("bucket")
+    members = banded.withColumn("band", F.explode("bands")).select(bucket, "sketch")
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = materialize(lookup_join(members, sizes.hint("merge"), ["bucket"], "inner"))
-    small, crowded = shared.where(F.col("count") <= CROWD), shared.where(F.col("count") > CROWD)
-    sides = [small.select("bucket", F.col("id").alias(name)) for name in ("id_a", "id_b")]
-    pairs = sides[0].join(sides[1], "bucket").where("id_a < id_b").drop("bucket")
+    pairs = [
+        _pairs_in_buckets(orphan_rows(texts, large, ["group"]), "group"),
+        _pairs_in_buckets(shared.where(F.col("count") <= CROWD), "bucket"),
+    ]
+    crowded = shared.where(F.col("count") > CROWD)
     if not crowded.isEmpty():
-        pairs = pairs.unionByName(_pairs_in_crowds(crowded, texts))
-    return pairs.distinct()
+        pairs.append(_pairs_in_crowds(crowded, texts))
+    return union_all(pairs).distinct()
+
+
+def _alike_texts(items: DataFrame) -> DataFrame:
+    """(``group``, ``text_a``, ``text_b``, ``similarity``), with a text and itself if several items have it."""
+    texts = materialize(_with_sketch(items.groupBy("group", "text").count()))
+    pairs = lookup_join(_candidates(texts), texts.selectExpr("sketch.id AS id_a", "text AS text_a", "group"), ["id_a"])
+    measured = (
+        lookup_join(pairs, texts.selectExpr("sketch.id AS id_b", "text AS text_b"), ["id_b"])
+        .withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
+        .withColumn("similarity", F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b")))
+    )
+    alike = filter_rows(measured, F.col("similarity") >= float(THRESHOLD), "group", "text_a", "text_b", "similarity")
+    return materialize(alike.union(texts.where("count > 1").select("group", "text", "text", F.lit(1.0))))
 
 
 def similar_rows(rows: DataFrame, key: str, group: str, text: str) -> DataFrame:
@@ -100,23 +148,11 @@ def similar_rows(rows: DataFrame, key: str, group: str, text: str) -> DataFrame:
     The similarity is the Jaccard index of the trigram sets. Equal texts are hashed and measured only once.
     """
     usable = rows.select(key, group, text).toDF("key", "group", "text").dropna()
-    items = materialize(usable.where(F.length("text") >= GRAM_LENGTH))
-    distinct = spread(items.groupBy("group", "text").count(), "text", "group")
-    texts = materialize(distinct.withColumns({"bands": _band_hashes("text"), "id": F.monotonically_increasing_id()}))
-
-    copied = texts.where("count > 1").select(F.col("id").alias("id_a"), F.col("id").alias("id_b"))
-    pairs = _candidates(texts).unionByName(copied)
-    pairs = lookup_join(pairs, texts.selectExpr("id AS id_a", "text AS text_a", "group"), ["id_a"])
-    pairs = lookup_join(pairs, texts.selectExpr("id AS id_b", "text AS text_b"), ["id_b"])
-    alike = materialize(
-        pairs.withColumns({"a": trigrams("text_a"), "b": trigrams("text_b")})
-        .withColumns({"both": F.size(F.array_intersect("a", "b")), "either": F.size(F.array_union("a", "b"))})
-        .where(F.col("both") * THRESHOLD.denominator >= F.col("either") * THRESHOLD.numerator)
-        .select("group", "text_a", "text_b", (F.col("both") / F.col("either")).alias("similarity"))
-    )
+    items = materialize(usable.where("length(text) >= 3"))
+    pairs = _alike_texts(items)
     for side in "ab":
-        alike = tiled_join(alike, items.toDF(f"key_{side}", "group", f"text_{side}"), ["group", f"text_{side}"])
-    return alike.where("text_a <> text_b OR key_a < key_b").select(
+        pairs = tiled_join(pairs, items.toDF(f"key_{side}", "group", f"text_{side}"), ["group", f"text_{side}"])
+    return pairs.where("text_a <> text_b OR key_a < key_b").select(
         F.least("key_a", "key_b").alias("key_a"),
         F.greatest("key_a", "key_b").alias("key_b"),
         F.col("group").alias(group),

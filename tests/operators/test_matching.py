@@ -93,9 +93,13 @@ def test_nearly_all_similar_texts_are_found_and_no_others(spark):
     assert len(expected - found) <= 0.01 * sum(pair[-1] < 1 for pair in expected)
 
 
-def test_dividing_crowded_buckets_loses_no_pair(spark, monkeypatch):
+def test_a_small_group_loses_no_pair(spark):
+    names = families("abcdefghijklmnoé😀 ", [*range(3, 90, 2), 3000], 12)
+    rows = [(number, str(number // similarity.CROWD), name) for number, name in enumerate(names)]
+    assert found_pairs(spark, rows) == true_pairs(rows)
+
+
+def test_dividing_a_crowded_bucket_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_band_hashes", lambda _: F.lit([0]))
     rows = [(number, "hot", f"mill lane bridge repairs, lot {number * 7}") for number in range(500)]
-    divided = found_pairs(spark, rows)
-    monkeypatch.setattr(similarity, "CROWD", len(rows))
-    assert divided == found_pairs(spark, rows)
-    assert len(divided) >= 0.99 * len(true_pairs(rows))
+    assert found_pairs(spark, rows) == true_pairs(rows)
