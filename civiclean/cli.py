@@ -24,6 +24,15 @@ STREAMS = {
     projects.stream_validate_updates: "project_updates",
 }
 
+OPTION_HELP = {
+    "output": "the folder for the job's tables; by default a new one under spark.checkpoint.dir",
+    "mode": "what to do about existing clean tables: error (the default), overwrite or resume",
+    "schema": "also offer the clean tables to SQL, as views in this catalog schema",
+    "size": "how many rows to draw from each group",
+    "seed": "fixes the random choices",
+    "train_before": "learn from the projects that start before this year",
+}
+
 
 def _run_batch(spark: SparkSession, job: Callable, save: str | None, show: int, **parameters) -> None:
     result = job(spark, **parameters)
@@ -54,8 +63,12 @@ def _parser() -> argparse.ArgumentParser:
         command = add_command(job, _run_batch)
         command.add_argument("source", help="the folder that holds the raw tables")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            kind = str if option.default is None else type(option.default)
-            command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
+            command.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=str if option.default is None else type(option.default),
+                default=option.default,
+                help=OPTION_HELP[option.name],
+            )
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
 
@@ -73,4 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
-    run(SparkSession.getActiveSession() or build_session(), **options)
+    try:
+        run(SparkSession.getActiveSession() or build_session(), **options)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"civiclean: {refusal}") from refusal

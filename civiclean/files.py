@@ -17,6 +17,10 @@ class Folder:
         self._path = self._path_type(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_name(self) -> str:
+        """The absolute location with its scheme, which means the same to every application."""
+        return self._system.makeQualified(self._path).toString()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

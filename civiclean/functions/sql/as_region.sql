@@ -1,14 +1,12 @@
-CASE lower(trim($1, ' '))
-    WHEN 'east midlands' THEN 'East Midlands'
-    WHEN 'east of england' THEN 'East of England' WHEN 'eastern england' THEN 'East of England'
-    WHEN 'london' THEN 'London' WHEN 'greater london' THEN 'London'
-    WHEN 'north east' THEN 'North East' WHEN 'ne england' THEN 'North East'
-    WHEN 'north west' THEN 'North West' WHEN 'nw england' THEN 'North West'
-    WHEN 'south east' THEN 'South East' WHEN 'se england' THEN 'South East'
-    WHEN 'south west' THEN 'South West' WHEN 'sw england' THEN 'South West'
-    WHEN 'west midlands' THEN 'West Midlands' WHEN 'w midlands' THEN 'West Midlands'
-    WHEN 'yorkshire and the humber' THEN 'Yorkshire and The Humber'
-    WHEN 'yorkshire & humber' THEN 'Yorkshire and The Humber'
-    -- Above: the nine regions and their other names. Below: what an unknown name becomes.
-    ELSE $2
-END
+-- The nine English regions by their names and aliases. An unknown name becomes $2.
+coalesce(MAP {
+    'east midlands': 'East Midlands',
+    'east of england': 'East of England', 'eastern england': 'East of England',
+    'london': 'London', 'greater london': 'London',
+    'north east': 'North East', 'ne england': 'North East',
+    'north west': 'North West', 'nw england': 'North West',
+    'south east': 'South East', 'se england': 'South East',
+    'south west': 'South West', 'sw england': 'South West',
+    'west midlands': 'West Midlands', 'w midlands': 'West Midlands',
+    'yorkshire and the humber': 'Yorkshire and The Humber', 'yorkshire & humber': 'Yorkshire and The Humber'
+}[lower(trim($1, ' '))], $2)

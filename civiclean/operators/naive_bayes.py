@@ -23,16 +23,18 @@ def predict_labels(training: DataFrame, rows: DataFrame, words: str, label: str,
     vocabulary_size = max(counts.where(real).select("word").distinct().count(), 1)
     smoothed_total = F.sum(F.when(real, F.col("count")).otherwise(0)) + vocabulary_size
     word_costs = counts.groupBy(label).agg(F.log(smoothed_total).alias("word_cost"))
-
-    # The window is over the words of one text.
-    known = matching_rows(rows.select(words).distinct().select(words, each_word), counts, ["word"])
-    known = known.withColumn("known_words", F.count_if(real).over(Window.partitionBy(words)))
-    # A word that a label never had adds log(0 + 1) = 0, so only the counts that exist are joined.
-    evidence = (
-        lookup_join(known, counts, ["word"])
-        .groupBy(words, "known_words", label)
-        .agg(F.sum(F.log(F.col("count") + real.cast("int"))).alias("evidence"))
+    # A word that a label never had would weigh log(0 + 1) = 0, so the model needs no row for it.
+    model = lookup_join(counts, word_costs, [label]).withColumn("weight", F.log(F.col("count") + real.cast("int")))
+
+    rows = rows.withColumn("_text", F.xxhash64(words))
+    known = matching_rows(rows.select("_text", words).distinct().select("_text", each_word), counts, ["word"])
+    known = known.withColumn("known_words", F.count_if(real).over(Window.partitionBy("_text")))
+    score = F.round(F.sum("weight") - F.first("known_words") * F.first("word_cost"), 9)
+    best = (
+        lookup_join(known, model, ["word"])
+        .groupBy("_text", label)
+        .agg(score.alias("score"))
+        .groupBy("_text")
+        .agg(F.min_by(label, F.struct(-F.col("score"), label)).alias(prediction))
     )
-    score = F.round(F.col("evidence") - F.col("known_words") * F.col("word_cost"), 9)
-    best = F.min_by(label, F.struct(-score, label)).alias(prediction)
-    return lookup_join(rows, lookup_join(evidence, word_costs, [label]).groupBy(words).agg(best), [words])
+    return lookup_join(rows, best, ["_text"]).drop("_text")

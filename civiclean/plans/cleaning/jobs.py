@@ -23,9 +23,7 @@ def _publish(spark: SparkSession, source: str, output: str | None, mode: str, ta
     return run.result(table).read()
 
 
-def clean_region(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
-) -> DataFrame:
+def clean_region(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
     """Publish the region list with bounded text and typed counts."""
     return _publish(spark, source, output, mode, "clean_region")
 
@@ -37,9 +35,7 @@ def clean_local_authorities(
     return _publish(spark, source, output, mode, "clean_local_authorities")
 
 
-def clean_spending(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
-) -> DataFrame:
+def clean_spending(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
     """Publish the spending returns with missing amounts, utilisation and spend per head recovered."""
     return _publish(spark, source, output, mode, "clean_spending")
 
@@ -51,16 +47,12 @@ def clean_road_conditions(
     return _publish(spark, source, output, mode, "clean_road_conditions")
 
 
-def clean_deprivation(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
-) -> DataFrame:
+def clean_deprivation(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
     """Publish the deprivation scores with missing or impossible overall scores and ranks flagged."""
     return _publish(spark, source, output, mode, "clean_deprivation")
 
 
-def clean_projects(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
-) -> DataFrame:
+def clean_projects(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
     """Stage and check the project register, then publish it with flags and derived end dates."""
     return _publish(spark, source, output, mode, "clean_projects")
 
@@ -74,10 +66,19 @@ def stage_projects(spark: SparkSession, source: str, output: str | None = None)
     )["staged_projects"]
 
 
-def clean_all(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
-    """Publish all six clean tables and thirteen check results, and count the rows of each as stored."""
+def clean_all(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
+) -> DataFrame:
+    """Publish all six clean tables and thirteen check results, and count the rows of each as stored.
+
+    With a ``schema`` such as ``clean``, the tables can then be queried as ``clean.spending`` and so on.
+    """
     run = CleaningRun(source, Namespace(spark, output), mode)
     run.publish()
+    if schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        for name in CLEAN_TABLES:
+            run.result(name).create_view(f"{schema}.{name.removeprefix('clean_')}")
     kinds = dict.fromkeys(CLEAN_TABLES, "table") | dict.fromkeys(CHECKS, "check")
     counts = {
         name: run.result(name).read().agg(F.lit(kind).alias("kind"), F.count("*").alias("row_count"))

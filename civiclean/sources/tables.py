@@ -105,6 +105,15 @@ class Table:
         commit = self.current()
         return [f"{self.location}/{name}" for name in (*commit.parts, *commit.patches)]
 
+    def create_view(self, name: str) -> None:
+        """Offer the table's current version to SQL as a catalog view, replacing an earlier view."""
+        commit = self.current()
+        if commit.patches:
+            raise ValueError(f"{self.location} is maintained by key; read it with scan_table")
+        root = Folder(self.spark, self.location).full_name().replace("`", "``")
+        query = f"SELECT * FROM parquet.`{root}/{{{','.join(commit.parts)}}}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def _next_commit(self, rows: DataFrame, batch: Batch | None) -> Commit:
         commit = self.current()
         schema = commit.schema or rows.schema.jsonValue()

@@ -66,6 +66,12 @@ def test_resuming_a_stopped_overwrite_doesnt_keep_the_old_table(spark, awkward_s
     assert_as_specified(resumed, typical_source, "clean_region")
 
 
+def test_clean_tables_can_be_queried_in_a_catalog_schema(spark, awkward_source, tmp_path):
+    jobs.clean_all(spark, awkward_source, str(tmp_path / "two words"), schema="clean")
+    assert len(spark.catalog.listTables("clean")) == len(CLEAN_TABLES)
+    assert_as_specified(spark.sql("SELECT * FROM clean.spending"), awkward_source, "clean_spending")
+
+
 def test_quarantine_keeps_every_row_once_and_the_raw_text_of_bad_ones(spark, awkward_source, tmp_path):
     quarantine_projects(spark, awkward_source, str(tmp_path))
     good, bad = (scan_table(spark, str(tmp_path), f"{kind}_projects") for kind in ("accepted", "quarantined"))
