@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,7 @@ OPTION_HELP = {
     "output": "the folder for the job's tables; by default a new one under spark.checkpoint.dir",
     "mode": "what to do about existing clean tables: error (the default), overwrite or resume",
     "schema": "also offer the clean tables to SQL, as views in this catalog schema",
+    "line_end": "how the lines of the files end: crlf (the default) or lf",
     "size": "how many rows to draw from each group",
     "seed": "fixes the random choices",
     "train_before": "learn from the projects that start before this year",
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in batch_jobs().values():
         command = add_command(job, _run_batch)
-        command.add_argument("source", help="the folder that holds the raw tables")
+        command.add_argument("source", help="the folder with the raw tables, the clean ones, or both")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -86,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("civiclean").setLevel(logging.INFO)
     try:
         run(SparkSession.getActiveSession() or build_session(), **options)
     except (FileExistsError, FileNotFoundError) as refusal:

@@ -25,8 +25,8 @@ REGIONS = {
     "Yorkshire and The Humber": ["Yorkshire & Humber"],
 }
 
-# The project statuses that have a standard spelling.
-STATUSES = ("Planning", "Ongoing", "Delayed", "Completed")
+# The project statuses that have a standard spelling. None has another name.
+STATUSES = {"Planning": [], "Ongoing": [], "Delayed": [], "Completed": []}
 
 # Legal forms that may end a firm's name without being part of its identity.
 LEGAL_FORMS = ("ltd", "limited", "plc", "llp")
@@ -77,7 +77,7 @@ def canonicalize_region(text: ColumnOrName) -> Column:
 
 
 def canonicalize_status(text: ColumnOrName) -> Column:
-    return canonicalize(text, dict.fromkeys(STATUSES, ()))
+    return canonicalize(text, STATUSES)
 
 
 def fold_spelling(text: ColumnOrName) -> Column:

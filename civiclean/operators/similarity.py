@@ -27,9 +27,8 @@ CROWD = 128
 
 
 def trigrams(text: str) -> Column:
-    """The set of all runs of three code points in a text that has at least three."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    """The set of all runs of three code points in the text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def _at_least(part: Column, fraction: Fraction, whole: Column) -> Column:

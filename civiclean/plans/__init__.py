@@ -1,5 +1,7 @@
 """The jobs. Each takes a session and the ``source`` location of the raw tables, and returns a DataFrame.
 
+Where ``source`` holds published clean tables, jobs read those instead of cleaning the raw ones again.
+
 A job that stores tables also takes ``output``, the folder for them. Without it they go to a new folder
 under ``spark.checkpoint.dir``.
 """

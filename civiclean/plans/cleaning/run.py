@@ -18,7 +18,7 @@ from civiclean.plans.cleaning.regions import cleaned_regions
 from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending
 from civiclean.session import run_concurrently
-from civiclean.sources.raw import read_raw
+from civiclean.sources.raw import read_verified_raw
 from civiclean.sources.schemas import RAW_KEYS
 from civiclean.sources.tables import Namespace, Table
 from civiclean.workspace import stage_table
@@ -69,7 +69,7 @@ class CleaningRun:
         self._spark = clean.spark
         self._clean = clean
         self._mode = mode
-        self._raw = partial(read_raw, clean.spark, raw_location)
+        self._raw = partial(read_verified_raw, clean.spark, raw_location)
         self._outdated: dict[str, int] = {}
 
     def result(self, name: str) -> Table:

@@ -1,8 +1,8 @@
-"""Lazy clean views of a raw location, for the jobs that report on it."""
+"""The raw and clean tables of one location, for the jobs that report on them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,14 @@ from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending, recorded_spending, recovered_spending
 from civiclean.sources.raw import read_raw
 from civiclean.sources.schemas import RAW_SCHEMAS
+from civiclean.sources.tables import Namespace
 
 
 class Dataset:
-    """Nothing is stored: Spark prunes each view, so a job reads and parses only the columns it uses."""
+    """A clean table is read as published if the location holds it, and is otherwise a view of the raw one.
+
+    Spark prunes such a view, so even then a job reads and parses only the columns it uses.
+    """
 
     def __init__(self, spark: SparkSession, source: str):
         self._spark = spark
@@ -30,13 +34,21 @@ class Dataset:
     def raw_tables(self, tables: Iterable[str] = tuple(RAW_SCHEMAS)) -> dict[str, DataFrame]:
         return {table: self.raw(table) for table in tables}
 
+    @cached_property
+    def recorded_finances(self) -> DataFrame:
+        return recorded_spending(self.raw("infrastructure_spending"))
+
+    @cached_property
+    def staged_projects(self) -> DataFrame:
+        return staged_projects(self.raw("projects_register"))
+
     @cached_property
     def regions(self) -> DataFrame:
-        return cleaned_regions(self.raw("raw_region"))
+        return self._clean("clean_region", lambda: cleaned_regions(self.raw("raw_region")))
 
     @cached_property
     def councils(self) -> DataFrame:
-        return cleaned_councils(self.raw("local_authorities"))
+        return self._clean("clean_local_authorities", lambda: cleaned_councils(self.raw("local_authorities")))
 
     @cached_property
     def listed_councils(self) -> DataFrame:
@@ -44,35 +56,34 @@ class Dataset:
         return self.councils.where("council_id IS NOT NULL")
 
     @cached_property
-    def recorded_finances(self) -> DataFrame:
-        return recorded_spending(self.raw("infrastructure_spending"))
+    def spending(self) -> DataFrame:
+        return self._clean(
+            "clean_spending", lambda: cleaned_spending(self.raw("infrastructure_spending"), self.councils)
+        )
 
     @cached_property
     def finances(self) -> DataFrame:
         """Clean spending without spend per head, the one column that needs the councils."""
-        return recovered_spending(self.recorded_finances).drop("spend_per_capita_gbp")
-
-    @cached_property
-    def spending(self) -> DataFrame:
-        return cleaned_spending(self.raw("infrastructure_spending"), self.councils)
+        rows = self._clean("clean_spending", lambda: recovered_spending(self.recorded_finances))
+        return rows.drop("spend_per_capita_gbp", "candidate_actual_gbp")
 
     @cached_property
     def roads(self) -> DataFrame:
-        return cleaned_roads(self.raw("road_conditions"))
+        return self._clean("clean_road_conditions", lambda: cleaned_roads(self.raw("road_conditions")))
 
     @cached_property
     def deprivation(self) -> DataFrame:
-        return cleaned_deprivation(self.raw("deprivation_score"))
+        return self._clean("clean_deprivation", lambda: cleaned_deprivation(self.raw("deprivation_score")))
 
     @cached_property
-    def staged_projects(self) -> DataFrame:
-        return staged_projects(self.raw("projects_register"))
+    def projects(self) -> DataFrame:
+        return self._clean("clean_projects", lambda: cleaned_projects(self.staged_projects, self.councils))
 
     @cached_property
     def flagged_projects(self) -> DataFrame:
         """Clean projects without the foreign-key flag, the one column that needs the councils."""
-        return flagged_projects(self.staged_projects)
+        return self._clean("clean_projects", lambda: flagged_projects(self.staged_projects)).drop("council_fk_flag")
 
-    @cached_property
-    def projects(self) -> DataFrame:
-        return cleaned_projects(self.staged_projects, self.councils)
+    def _clean(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        published = Namespace(self._spark, self._source).table(name)
+        return published.read() if published.exists() else derive()

@@ -19,7 +19,7 @@ from civiclean.workspace import materialize
 
 def _firms(data: Dataset) -> DataFrame:
     """Each contractor's ``firm_key`` with its number of ``projects``."""
-    spellings = data.raw("projects_register").groupBy("contractor").count()
+    spellings = data.flagged_projects.groupBy("contractor").count()
     firms = spellings.groupBy(firm_key("contractor").alias("firm_key")).agg(F.sum("count").alias("projects"))
     return materialize(firms).dropna()
 
@@ -47,7 +47,7 @@ def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """Suggest a council for each orphan project: the only one with the closest name, within two edits."""
     data = Dataset(spark, source)
     name = F.nullif(F.lower(F.trim("council_name")), F.lit("")).alias("name")
-    orphans = materialize(orphan_projects(data.staged_projects, data.councils).select("*", name))
+    orphans = materialize(orphan_projects(data.flagged_projects, data.councils).select("*", name))
     bearers = F.count("*").alias("councils"), F.min("council_id").alias("first_id")
     listed = materialize(data.listed_councils.groupBy(name).agg(*bearers)).dropna()
 
@@ -73,7 +73,7 @@ def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_projects(spark: SparkSession, source: str) -> DataFrame:
     """Find pairs of one council's projects whose names are so alike that they are probably the same."""
     columns = ["project_id", "council_id", "project_name"]
-    named = Dataset(spark, source).staged_projects.select(*columns).dropna()
+    named = Dataset(spark, source).flagged_projects.select(*columns).dropna()
     projects = dedup_keep_best(named, PROJECT_KEY, F.struct("council_id", "project_name"))
     pairs = similar_rows(projects.withColumn("project_name", fold_spelling("project_name")), *columns)
     return pairs.withColumnsRenamed({"key_a": "project_a", "key_b": "project_b"})

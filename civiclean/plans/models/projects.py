@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclean.functions.text import equals_ignore_case, firm_key, words
+from civiclean.functions.text import firm_key, words
 from civiclean.operators.duplicates import rows_with_unique_key
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.naive_bayes import predict_labels
@@ -23,7 +23,7 @@ RECORD_SHRINKAGE = 5
 
 
 def _unambiguous_projects(spark: SparkSession, source: str) -> DataFrame:
-    return rows_with_unique_key(Dataset(spark, source).staged_projects, PROJECT_KEY)
+    return rows_with_unique_key(Dataset(spark, source).flagged_projects, PROJECT_KEY)
 
 
 def learn_project_type(spark: SparkSession, source: str, train_before: int = 2023) -> DataFrame:
@@ -57,7 +57,7 @@ def predict_project_delay(spark: SparkSession, source: str, train_before: int =
     projects = materialize(
         _unambiguous_projects(spark, source).select(
             "project_id",
-            F.when(equals_ignore_case("status", "Completed"), F.col("delay_months") > 0).alias("was_late"),
+            F.when(F.col("status") == "Completed", F.col("delay_months") > 0).alias("was_late"),
             (F.year("start_date") < train_before).alias("early"),
             F.lower("project_type").alias("kind"),
             F.log("budget_gbp").alias("log_budget"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from civiclean.functions import dates, numbers, text
 from civiclean.functions.columns import add_up, all_present
-from civiclean.operators.frames import stack, union_all
+from civiclean.operators.frames import one_row_each, stack, union_all
 from civiclean.plans.cleaning.projects import PROJECT_DATES, PROJECT_READINGS
 from civiclean.plans.cleaning.readings import Reading
 from civiclean.plans.cleaning.roads import ROAD_READINGS
@@ -25,6 +25,12 @@ NUMBER_COLUMNS = {
 }
 DATE_COLUMNS = {"road_conditions": ("survey_date",), "projects_register": PROJECT_DATES}
 
+READINGS = {
+    "infrastructure_spending": SPENDING_READINGS,
+    "road_conditions": ROAD_READINGS,
+    "projects_register": PROJECT_READINGS,
+}
+
 # Characters that dress a number up without changing it.
 NUMBER_DECORATIONS = "£,%"
 
@@ -69,6 +75,16 @@ def canonicalize_region(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def canonicalize_status(spark: SparkSession, source: str) -> DataFrame:
+    """Show what each spelling of a project status becomes. No status check applies to an unknown one."""
+    spellings = Dataset(spark, source).raw("projects_register").select(F.col("status").alias("raw_status"))
+    return spellings.groupBy("raw_status").agg(
+        text.canonicalize_status("raw_status").alias("status"),
+        F.isnotnull(text.standard_label("raw_status", text.STATUSES)).alias("known"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def profile_value_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Count the formats in which the register's ids, dates and numbers are written, with an example each."""
     return (
@@ -96,12 +112,17 @@ def _cast_losses(raw: DataFrame, readings: Mapping[str, Reading]) -> DataFrame:
 def cast_loss_report(spark: SparkSession, source: str) -> DataFrame:
     """Count per column the values that cleaning can't read, and those that only a £, comma or % spoils."""
     data = Dataset(spark, source)
-    readings = {
-        "infrastructure_spending": SPENDING_READINGS,
-        "road_conditions": ROAD_READINGS,
-        "projects_register": PROJECT_READINGS,
-    }
-    return stack({table: _cast_losses(data.raw(table), readings[table]) for table in readings}, "table_name")
+    return stack({table: _cast_losses(data.raw(table), READINGS[table]) for table in READINGS}, "table_name")
+
+
+def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
+    """List per column the texts that cleaning turns into null, to see which deserve a rule of their own."""
+    data, cells = Dataset(spark, source), {}
+    for table, readings in READINGS.items():
+        lost = {name: {"raw_text": F.when(F.isnull(read(name)), F.col(name))} for name, read in readings.items()}
+        cells[table] = data.raw(table).select(one_row_each("column_name", **lost))
+    lost_cells = stack(cells, "table_name").dropna()
+    return lost_cells.groupBy("table_name", "column_name", "raw_text").agg(F.count("*").alias("cells"))
 
 
 def null_recovery_report(spark: SparkSession, source: str) -> DataFrame:

@@ -5,8 +5,6 @@ SELECT
     count(value) FILTER (NOT readable AND readable_bare AND column_name NOT LIKE '%date') AS recoverable
 FROM (
     SELECT *, ${is_readable: value} AS readable, ${is_readable: translate(value,'£,%','')} AS readable_bare
-    FROM ${raw_cells}
-    WHERE table_name IN ('infrastructure_spending', 'road_conditions', 'projects_register')
-        AND regexp_matches(column_name, '^pct_|_(year|date|gbp|months|km|score)$')
+    FROM ${typed_cells}
 )
 GROUP BY ALL

@@ -27,7 +27,8 @@ PEER_GROUPS = {"peers": PEER_COLUMNS, "region": ("region_name",), "all": ()}
 
 def recover_finance(spark: SparkSession, source: str) -> DataFrame:
     """Work out each spending line's missing budget, actual, variance or utilisation from two known ones."""
-    return Dataset(spark, source).finances.select("spend_id", *FINANCE_COLUMNS, "candidate_actual_gbp")
+    recovered = recovered_spending(Dataset(spark, source).recorded_finances)
+    return recovered.select("spend_id", *FINANCE_COLUMNS, "candidate_actual_gbp")
 
 
 def recovery_trail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclean.functions.columns import all_present
 from civiclean.functions.flags import GOOD_SURVEY, VALID
 from civiclean.functions.numbers import MONEY_TOTAL, fit, share
-from civiclean.functions.text import equals_ignore_case, firm_key
+from civiclean.functions.text import firm_key
 from civiclean.operators.frames import filter_rows, one_row_each
 from civiclean.operators.ordered import rank_largest_first
 from civiclean.plans.dataset import Dataset
@@ -39,7 +39,7 @@ def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def contractor_overrun_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank firms by how much their completed projects cost beyond budget, and count the late ones."""
-    completed = Dataset(spark, source).staged_projects.where(equals_ignore_case("status", "Completed"))
+    completed = Dataset(spark, source).flagged_projects.where("status = 'Completed'")
     columns = firm_key("contractor").alias("firm_key"), "budget_gbp", "actual_cost_gbp", "delay_months"
     overrun = F.sum("actual_cost_gbp") - F.sum("budget_gbp")
     firms = (

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-EXTRACT_LINE_END = "\r\n"
-EXPORT_LINE_END = "\n"
+LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
+EXTRACT_LINE_END = "crlf"
+EXPORT_LINE_END = "lf"
 EXPORT_NULL = "NULL"
 
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -38,7 +39,7 @@ def read_raw_csv(
         escape='"',
         multiLine=multiline,
         # Naming the line end stops the parser from rewriting line breaks inside quoted values.
-        lineSep=line_end if multiline else None,
+        lineSep=LINE_ENDS[line_end] if multiline else None,
     )
 
 
@@ -50,7 +51,7 @@ def write_clean_csv(rows: DataFrame, location: str) -> None:
         nullValue=EXPORT_NULL,
         dateFormat="yyyy-MM-dd",
         escape='"',
-        lineSep=EXPORT_LINE_END,
+        lineSep=LINE_ENDS[EXPORT_LINE_END],
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )

@@ -7,14 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclean.sources.schemas import SCHEMAS
 
 
+def _path(location: str, table: str) -> str:
+    return f"{location}/{table}.parquet"
+
+
 def read_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read a raw table or feed with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{location}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(_path(location, table))
+
+
+def read_verified_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """Like ``read_raw``, but refuse a table that lacks a declared column, which would read as all null."""
+    stored = {name.lower() for name in spark.read.parquet(_path(location, table)).columns}
+    if missing := [name for name in SCHEMAS[table].names if name not in stored]:
+        raise ValueError(f"{_path(location, table)} lacks the columns {missing}")
+    return read_raw(spark, location, table)
 
 
 def write_raw(rows: DataFrame, location: str, table: str) -> None:
     """Add a table to the raw layer. Raw tables are never replaced, so this fails if it exists."""
-    rows.write.parquet(f"{location}/{table}.parquet")
+    rows.write.parquet(_path(location, table))
 
 
 def stream_raw(

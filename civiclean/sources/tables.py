@@ -8,6 +8,7 @@ partly written folder is never taken for data, and nothing that was published is
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -22,6 +23,8 @@ from civiclean.operators.joins import lookup_join
 from civiclean.session import run_concurrently
 from civiclean.workspace import output_location
 
+logger = logging.getLogger(__name__)
+
 # Each pending patch makes reading a little dearer, so beyond this many the table is written out afresh.
 MAX_PATCHES = 32
 
@@ -130,6 +133,7 @@ class Table:
 
     def _publish(self, commit: Commit) -> None:
         self._commits.add(commit.version, json.dumps(asdict(commit)))
+        logger.info("published version %d of %s", commit.version, self.location)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[f"{self.location}/{name}" for name in names])

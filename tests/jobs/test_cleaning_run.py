@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from civiclean.catalog import batch_jobs
 from civiclean.plans.checks.projects import quarantine_projects
 from civiclean.plans.cleaning import jobs
 from civiclean.plans.cleaning.run import CHECKS, CLEAN_TABLES
-from civiclean.sources.raw import read_raw
+from civiclean.sources.raw import read_raw, write_raw
 from civiclean.sources.schemas import PROJECT_COLUMNS
 from civiclean.sources.tables import scan_table
 from civiclean.workspace import shared_folder
@@ -66,12 +67,29 @@ def test_resuming_a_stopped_overwrite_doesnt_keep_the_old_table(spark, awkward_s
     assert_as_specified(resumed, typical_source, "clean_region")
 
 
-def test_clean_tables_can_be_queried_in_a_catalog_schema(spark, awkward_source, tmp_path):
-    jobs.clean_all(spark, awkward_source, str(tmp_path / "two words"), schema="clean")
+@pytest.fixture(scope="module")
+def published(spark, awkward_source, tmp_path_factory) -> str:
+    location = str(tmp_path_factory.mktemp("published") / "two words")
+    jobs.clean_all(spark, awkward_source, location, schema="clean")
+    return location
+
+
+def test_clean_tables_can_be_queried_in_a_catalog_schema(spark, awkward_source, published):
     assert len(spark.catalog.listTables("clean")) == len(CLEAN_TABLES)
     assert_as_specified(spark.sql("SELECT * FROM clean.spending"), awkward_source, "clean_spending")
 
 
+@pytest.mark.parametrize("name", [name for name, job in batch_jobs().items() if ".reports." in job.__module__])
+def test_reports_need_only_the_published_tables(spark, awkward_source, published, name):
+    assert_as_specified(batch_jobs()[name](spark, published), awkward_source, name)
+
+
+def test_a_raw_table_without_a_declared_column_is_refused(spark, awkward_source, tmp_path):
+    write_raw(read_raw(spark, awkward_source, "raw_region").drop("country"), str(tmp_path), "raw_region")
+    with pytest.raises(ValueError, match="country"):
+        jobs.clean_region(spark, str(tmp_path))
+
+
 def test_quarantine_keeps_every_row_once_and_the_raw_text_of_bad_ones(spark, awkward_source, tmp_path):
     quarantine_projects(spark, awkward_source, str(tmp_path))
     good, bad = (scan_table(spark, str(tmp_path), f"{kind}_projects") for kind in ("accepted", "quarantined"))

@@ -45,8 +45,8 @@ def test_a_wrong_header_or_record_is_refused(spark, tmp_path, header, row):
 def test_loaded_tables_equal_their_extracts(spark, tmp_path):
     tables = {name: [list(row.values()) for row in awkward.tables(seed=2)[name]] for name in RAW_SCHEMAS}
     for name, rows in tables.items():
-        for part in range(2):
-            write_extract(tmp_path / "in" / name / f"{part}.csv", RAW_SCHEMAS[name].names, rows[part::2])
+        write_extract(tmp_path / "in" / f"{name}.csv", RAW_SCHEMAS[name].names, rows[:10])
+        write_extract(tmp_path / "in" / name / "more.csv", RAW_SCHEMAS[name].names, rows[10:])
     totals = load_raw_tables(spark, str(tmp_path / "in"), str(tmp_path / "raw"))
     expected = []
     for name, rows in tables.items():
