@@ -106,17 +106,22 @@ class Gaussian:
 
         ``noise`` is the least deviation believed in any direction, which keeps the covariance invertible.
         """
-        floor = noise**2 * np.eye(len(moments.columns))
         rows = max(moments.counts.sum(), 1)
-        model = cls(moments, moments.means, moments.around(moments.means)[1].sum(axis=0) / rows + floor)
+
+        def model_of(mean: np.ndarray, covariance: np.ndarray) -> Gaussian:
+            variances, directions = np.linalg.eigh(covariance)
+            return cls(moments, mean, directions * np.maximum(variances, noise**2) @ directions.T)
+
+        model = model_of(moments.means, moments.around(moments.means)[1].sum(axis=0) / rows)
         for _ in range(MAX_ITERATIONS):
             sums, products = moments.around(model.mean)
+            # Per pattern: the matrix that turns present deviations into expected ones, and what stays unknown.
             completers = model.covariance @ model.precisions
-            step = np.einsum("pij,pj->i", completers, sums) / rows
             unknown = moments.counts[:, None, None] * (model.covariance - completers @ model.covariance)
-            scatter = (completers @ products @ completers.transpose(0, 2, 1) + unknown).sum(axis=0)
-            previous, model = model, cls(moments, model.mean + step, scatter / rows - np.outer(step, step) + floor)
-            if np.allclose(step, 0, atol=TOLERANCE) and np.allclose(previous.covariance, model.covariance, TOLERANCE):
+            step = np.einsum("pij,pj->i", completers, sums) / rows
+            scatter = (completers @ products @ completers.mT + unknown).sum(axis=0)
+            previous, model = model, model_of(model.mean + step, scatter / rows - np.outer(step, step))
+            if max(abs(step).max(), abs(model.covariance - previous.covariance).max()) <= TOLERANCE:
                 break
         return model
 

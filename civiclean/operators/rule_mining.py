@@ -29,6 +29,8 @@ NATURAL_CEILINGS = (1, 100)
 # A column is a label if at most this many values, each with at least this share, make up most of it.
 MAX_LABELS = 20
 MIN_LABEL_SHARE = 0.005
+# Through misspellings, a column may have this many times the distinct values of one that determines it.
+SPELLINGS_PER_VALUE = 3
 
 _ALL_ROWS = "true"
 _EPOCH = datetime.date(1970, 1, 1).toordinal()
@@ -42,6 +44,12 @@ class Rule(NamedTuple):
     rule: str
     applies_to: str = _ALL_ROWS
     determinant: str | None = None
+    labels: Sequence[str] = ()
+
+    def outcome(self) -> Column:
+        """Whether a row obeys; null where the rule doesn't apply. Text from the data is never run as SQL."""
+        holds = F.col(self.column_name).isin(*self.labels) if self.labels else F.expr(self.rule)
+        return F.when(F.expr(self.applies_to), holds)
 
 
 def _sketch_columns(rows: DataFrame, segments: Sequence[str]) -> dict[tuple[str, str], Row]:
@@ -101,7 +109,7 @@ def _column_rules(name: str, kind: str, summary: Row) -> Iterator[Rule]:
     elif kind != "string":
         yield Rule("range", name, f"{name} BETWEEN {_range(kind, summary['quantiles'])}")
     elif 0 < len(labels := _labels(summary)) <= MAX_LABELS:
-        yield Rule("labels", name, f"{name} IN ({', '.join(map(_quoted, labels))})")
+        yield Rule("labels", name, f"{name} IN ({', '.join(map(_quoted, labels))})", labels=labels)
 
 
 def _says_more(rule: Rule, segment: Row, overall: Row, general: Sequence[Rule]) -> bool:
@@ -132,14 +140,14 @@ def _group_rules(summaries: dict[tuple[str, str], Row]) -> Iterator[Rule]:
             yield Rule("unique", name, f"{name} is unique", determinant=name)
     for (source, cause), (name, effect) in permutations(texts.items(), 2):
         varied = all(count < effect["filled"] / 2 for value, count in effect["top"] if value is not None)
-        if varied and effect["distinct"] <= 3 * cause["distinct"] <= 1.5 * cause["filled"]:
+        repeats = cause["distinct"] <= cause["filled"] / 2
+        if repeats and varied and effect["distinct"] <= SPELLINGS_PER_VALUE * cause["distinct"]:
             yield Rule("dependency", name, f"{source} determines {name}", determinant=source)
 
 
 def _test_row_rules(rows: DataFrame, rules: dict[int, Rule]) -> DataFrame:
-    outcomes = [F.expr(f"IF({rule.applies_to}, {rule.rule}, NULL)") for rule in rules.values()]
     return (
-        rows.select(F.posexplode(F.array(*outcomes)).alias("rule_no", "holds"))
+        rows.select(F.posexplode(F.array(*map(Rule.outcome, rules.values()))).alias("rule_no", "holds"))
         .groupBy("rule_no")
         .agg(F.count("holds").alias("rows_checked"), F.count_if("holds").alias("obeying"))
     )

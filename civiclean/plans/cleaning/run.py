@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ class CleaningRun:
         self._spark = clean.spark
         self._clean = clean
         self._mode = mode
-        self._raw = partial(read_verified_raw, clean.spark, raw_location)
+        self._raw = cache(partial(read_verified_raw, clean.spark, raw_location))
         self._outdated: dict[str, int] = {}
 
     def result(self, name: str) -> Table:
@@ -77,9 +77,9 @@ class CleaningRun:
         return self._clean.table(name if name in CLEAN_TABLES else f"checks/{name}")
 
     def publish(self, tables: Sequence[str] = tuple(CLEAN_TABLES)) -> None:
-        """Write the tables and their checks, and before them the councils if they are needed."""
+        """Write the tables and their checks, and before them the councils if they are needed and missing."""
+        self._begin(set(tables), [check for table in tables for check in CLEAN_TABLES[table]])
         targets = {*tables, COUNCILS} if _NEED_COUNCILS.intersection(tables) else set(tables)
-        self._begin(targets, [check for table in tables for check in CLEAN_TABLES[table]])
         lists = {
             "clean_region": self._regions,
             COUNCILS: partial(self._councils, with_checks=COUNCILS in tables),

@@ -58,6 +58,14 @@ def test_existing_tables_are_replaced_only_on_request(spark, awkward_source, typ
     assert_as_specified(replaced, typical_source, "clean_deprivation")
 
 
+def test_single_tables_build_on_the_published_councils(spark, awkward_source, tmp_path):
+    jobs.clean_local_authorities(spark, awkward_source, str(tmp_path))
+    councils = files(tmp_path)
+    assert_as_specified(jobs.clean_spending(spark, awkward_source, str(tmp_path)), awkward_source, "clean_spending")
+    assert councils.items() <= files(tmp_path).items()
+    assert len(list((tmp_path / "clean_local_authorities").glob("v*"))) == 1
+
+
 def test_resuming_a_stopped_overwrite_doesnt_keep_the_old_table(spark, awkward_source, typical_source, tmp_path):
     jobs.clean_region(spark, awkward_source, str(tmp_path))
     with pytest.raises(Stopped), stopping_before_commit(lambda *_: True):

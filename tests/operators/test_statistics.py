@@ -13,6 +13,7 @@ from civiclean.operators.clipping import sigma_clip
 from civiclean.operators.effects import MAX_DIRECT_LEVELS, fit_additive
 from civiclean.operators.frames import literal_rows
 from civiclean.operators.moments import Gaussian, Moments
+from civiclean.operators.rule_mining import suggest_rules
 from civiclean.operators.sampling import sample_per_stratum
 from tests.support import assert_same_rows
 
@@ -101,6 +102,12 @@ def test_samples_ignore_row_order_and_weigh_copies_like_any_other_rows(spark):
     assert all(160 <= thirds[third] <= 240 for third in (-1, 0, 1))
 
 
+def test_labels_that_look_like_sql_are_only_data(spark):
+    rows = literal_rows(spark, [("${env:HOME}",), ("') OR true --\\",)] * 10, "label string")
+    (rule,) = suggest_rules(rows).where("rule_kind = 'labels'").collect()
+    assert (rule.rows_checked, rule.violations) == (20, 0)
+
+
 def test_too_many_columns_are_refused_before_anything_is_collected(spark):
     wide = spark.range(1).select(*[F.lit(1.0).alias(f"c{n}") for n in range(13)])
     with pytest.raises(ValueError, match="at most 12"):
