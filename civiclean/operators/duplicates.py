@@ -60,7 +60,7 @@ def _keep_one(rows: DataFrame, keys: Sequence[str], chosen: Column, totals: dict
     return kept.select(*[name if name in keys else f"_row.{name}" for name in rows.columns], *totals)
 
 
-def dedup_keep_best(rows: DataFrame, keys: Sequence[str], preferred: Column, **totals: Column) -> DataFrame:
+def dedup_keep_best(rows: DataFrame, keys: Sequence[str], preferred: Column, /, **totals: Column) -> DataFrame:
     """The most preferred row of each key, whole, with any aggregates over all its rows. Works on streams."""
     return _keep_one(rows, keys, F.min_by(F.struct(*_other_columns(rows, keys)), preferred), totals)
 

@@ -34,7 +34,7 @@ def filter_rows(rows: DataFrame, condition: Column | str, *columns: ColumnOrName
     return rows.select(F.inline(F.array(F.struct(*columns)))).where(condition)
 
 
-def insert_after(rows: DataFrame, **additions: Column) -> DataFrame:
+def insert_after(rows: DataFrame, /, **additions: Column) -> DataFrame:
     """Add each aliased column right behind the existing column that its keyword names."""
     return rows.select(
         *[column for name in rows.columns for column in (name, additions.get(name)) if column is not None]
@@ -46,7 +46,7 @@ def with_raw_values(rows: DataFrame) -> DataFrame:
     return rows.withColumn("raw", F.struct(*rows.columns))
 
 
-def one_row_each(label: str, **cases: Mapping[str, ColumnOrName]) -> Column:
+def one_row_each(label: str, /, **cases: Mapping[str, ColumnOrName]) -> Column:
     """For ``select``: turn a row into one per case, with the case's name in ``label`` and its columns."""
     structs = [
         F.struct(F.lit(case).alias(label), *[as_column(value).alias(name) for name, value in columns.items()])

@@ -62,7 +62,7 @@ def group_sum(value: ColumnOrName) -> Measure:
 
 
 def running(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Measure
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], /, **measures: Measure
 ) -> DataFrame:
     """Add a column per measure. Rows that tie in ``order_by`` come in any order."""
     if not group_by:
@@ -111,7 +111,7 @@ def rank_largest_first(rows: DataFrame, group_by: Sequence[str], value: str, ran
     return lookup_join(rows, ranks, [*group_by, value], nulls_match=True)
 
 
-def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, **fractions: Fraction) -> DataFrame:
+def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, /, **fractions: Fraction) -> DataFrame:
     """Per group with n non-null values, the one at position ceil(fraction * n) for each named fraction."""
     counts = rows.groupBy(*group_by, value).agg(F.count(value).alias("_copies")).where("_copies > 0")
     placed = running(counts, group_by, [value], _below=sum_before("_copies"), _size=group_sum("_copies"))

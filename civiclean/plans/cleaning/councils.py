@@ -49,7 +49,7 @@ def typed_councils(raw: DataFrame) -> DataFrame:
     return project_columns(raw, read_columns(COUNCIL_COLUMNS, COUNCIL_READINGS))
 
 
-def cleaned_councils(raw: DataFrame, **totals: Column) -> DataFrame:
+def cleaned_councils(raw: DataFrame, /, **totals: Column) -> DataFrame:
     """The best version of each council, whole: its gaps aren't filled from the others."""
     return dedup_keep_best(typed_councils(raw), COUNCIL_KEY, council_preference(), **totals)
 

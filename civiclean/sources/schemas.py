@@ -123,7 +123,7 @@ PROJECT_COLUMNS = (
 )
 
 
-def text_schema(columns: Iterable[str], **leading: DataType) -> StructType:
+def text_schema(columns: Iterable[str], /, **leading: DataType) -> StructType:
     """A schema of text columns, after any typed ones that a feed puts in front of them."""
     types = leading | dict.fromkeys(columns, StringType())
     return StructType([StructField(name, data_type) for name, data_type in types.items()])

@@ -165,7 +165,7 @@ class Namespace:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}")
 
-    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+    def write_all(self, /, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side, and return each as read back."""
         writes = [partial(self.table(name).write, rows) for name, rows in tables.items()]
         return dict(zip(tables, run_concurrently(self.spark, writes)))
