@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from civiclean.catalog import batch_jobs
 from civiclean.plans.cleaning.run import COUNCILS
-from civiclean.session import build_session
+from civiclean.session import STREAM_SETTINGS, build_session
 from civiclean.sources.raw import stream_raw
 from civiclean.sources.tables import scan_table
 from civiclean.streaming import cleaning, projects
@@ -90,7 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = options.pop("run")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("civiclean").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=STREAM_SETTINGS if run is _run_stream else None)
     try:
-        run(SparkSession.getActiveSession() or build_session(), **options)
+        run(spark, **options)
     except (FileExistsError, FileNotFoundError) as refusal:
         raise SystemExit(f"civiclean: {refusal}") from refusal

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civiclean.operators.sampling import uniform_hash
 from civiclean.workspace import materialize
 
-SEED_POINTS = 4096
+SEED_POINTS = 1024
 STARTS = 10
 STEPS_PER_START = 30
 # Refining ends when no more than this share of the points would change group.

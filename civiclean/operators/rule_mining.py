@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import all_present
 from civiclean.functions.numbers import share
 from civiclean.operators.frames import literal_rows, one_row_each, union_all
 from civiclean.operators.sketches import THETA_BITS, TRACKED_VALUES
@@ -31,6 +32,8 @@ MAX_LABELS = 20
 MIN_LABEL_SHARE = 0.005
 # Through misspellings, a column may have this many times the distinct values of one that determines it.
 SPELLINGS_PER_VALUE = 3
+# More rules at once would generate a method too long for the JVM to compile.
+RULES_PER_SCAN = 40
 
 _ALL_ROWS = "true"
 _EPOCH = datetime.date(1970, 1, 1).toordinal()
@@ -145,26 +148,26 @@ def _group_rules(summaries: dict[tuple[str, str], Row]) -> Iterator[Rule]:
             yield Rule("dependency", name, f"{source} determines {name}", determinant=source)
 
 
-def _test_row_rules(rows: DataFrame, rules: dict[int, Rule]) -> DataFrame:
+def _test_row_rules(rows: DataFrame, rules: Sequence[Rule], first_no: int) -> DataFrame:
     return (
-        rows.select(F.posexplode(F.array(*map(Rule.outcome, rules.values()))).alias("rule_no", "holds"))
-        .groupBy("rule_no")
+        rows.select(F.posexplode(F.array(*map(Rule.outcome, rules))).alias("position", "holds"))
+        .groupBy((F.col("position") + first_no).alias("rule_no"))
         .agg(F.count("holds").alias("rows_checked"), F.count_if("holds").alias("obeying"))
     )
 
 
-def _test_group_rules(rows: DataFrame, rules: dict[int, Rule]) -> DataFrame:
+def _test_group_rules(rows: DataFrame, rules: Sequence[Rule], first_no: int) -> DataFrame:
     """Of the rows that share a determinant, those with the commonest value obey; under ``unique``, one."""
 
     def pair(number: int, rule: Rule) -> Column:
-        hashes = f"xxhash64({rule.determinant}) AS cause, xxhash64({rule.column_name}) AS effect"
-        present = f"{rule.determinant} IS NOT NULL AND {rule.column_name} IS NOT NULL"
-        return F.expr(f"struct({number} AS rule_no, {hashes}, {present} AS present)")
+        hashes = F.xxhash64(rule.determinant).alias("cause"), F.xxhash64(rule.column_name).alias("effect")
+        return F.struct(F.when(all_present(rule.determinant, rule.column_name), number).alias("rule_no"), *hashes)
 
-    unique = F.col("rule_no").isin([number for number, rule in rules.items() if rule.rule_kind == "unique"])
+    numbered = list(enumerate(rules, first_no))
+    unique = F.col("rule_no").isin([number for number, rule in numbered if rule.rule_kind == "unique"])
     return (
-        rows.select(F.inline(F.array(*[pair(number, rule) for number, rule in rules.items()])))
-        .where("present")
+        rows.select(F.inline(F.array(*[pair(number, rule) for number, rule in numbered])))
+        .dropna()
         .groupBy("rule_no", "cause", "effect")
         .count()
         .groupBy("rule_no", "cause")
@@ -175,21 +178,20 @@ def _test_group_rules(rows: DataFrame, rules: dict[int, Rule]) -> DataFrame:
 
 
 def suggest_rules(rows: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
-    """Rules that at least 90% of the rows they apply to obey. The table is read three times.
+    """Rules that at least 90% of the rows they apply to obey. The table is read several times.
 
     ``segments`` are SQL conditions, such as one per status, for whose rows stricter rules are sought.
     """
     summaries = _sketch_columns(rows, [_ALL_ROWS, *segments])
-    row_rules = dict(enumerate(_row_rules(dict(rows.dtypes), summaries)))
-    group_rules = dict(enumerate(_group_rules(summaries), len(row_rules)))
+    row_rules, group_rules = list(_row_rules(dict(rows.dtypes), summaries)), list(_group_rules(summaries))
     tests = [literal_rows(rows.sparkSession, [], "rule_no int, rows_checked long, obeying long")]
-    if row_rules:
-        tests.append(_test_row_rules(rows, row_rules))
+    for first in range(0, len(row_rules), RULES_PER_SCAN):
+        tests.append(_test_row_rules(rows, row_rules[first : first + RULES_PER_SCAN], first))
     if group_rules:
-        tests.append(_test_group_rules(rows, group_rules))
+        tests.append(_test_group_rules(rows, group_rules, len(row_rules)))
     described = literal_rows(
         rows.sparkSession,
-        [(number, *rule[:4]) for number, rule in (row_rules | group_rules).items()],
+        [(number, *rule[:4]) for number, rule in enumerate(row_rules + group_rules)],
         "rule_no int, rule_kind string, column_name string, rule string, applies_to string",
     )
     return (

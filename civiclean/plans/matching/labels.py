@@ -19,18 +19,22 @@ LABEL_COLUMNS = {
 }
 
 
-def standardize_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store a map from each spelling of a label to the commonest that differs only in case or spacing."""
-    data = Dataset(spark, source)
+def label_map(cells: DataFrame) -> DataFrame:
+    """From cells (``column_name``, ``value``), each trimmed spelling with the standard one among its like."""
     alike = ["column_name", "folded"]
     spellings = (
-        union_all(data.raw(table).unpivot([], names, "column_name", "value") for table, names in LABEL_COLUMNS.items())
-        .groupBy("column_name", F.trim("value").alias("spelling"))
+        cells.groupBy("column_name", F.trim("value").alias("spelling"))
         .agg(F.count("*").alias("row_count"))
         .where("spelling <> ''")
         .withColumn("folded", fold_spelling("spelling"))
     )
     standards = spellings.groupBy(*alike).agg(most_frequent("spelling", "row_count").alias("standard"))
     mapped = lookup_join(spellings, standards, alike, nulls_match=True)
-    label_map = mapped.select("column_name", "spelling", "standard", "row_count")
-    return materialize_table(label_map, output, "label_map")
+    return mapped.select("column_name", "spelling", "standard", "row_count")
+
+
+def standardize_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store a map from each spelling of a label to the commonest that differs only in case or spacing."""
+    data = Dataset(spark, source)
+    cells = [data.raw(table).unpivot([], names, "column_name", "value") for table, names in LABEL_COLUMNS.items()]
+    return materialize_table(label_map(union_all(cells)), output, "label_map")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import first_match
 from civiclean.functions.numbers import MONEY, fit
 from civiclean.functions.recovery import fill_missing
 from civiclean.operators.duplicates import merge_duplicates
-from civiclean.operators.frames import one_row_each, with_raw_values
+from civiclean.operators.frames import one_row_each, project_columns, with_raw_values
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import exact_quantiles
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, council_preference, typed_councils
@@ -45,17 +45,19 @@ def recovery_trail(spark: SparkSession, source: str, output: str | None = None)
     return materialize_table(trail, output, "recovery_trail")
 
 
+def filled_costs() -> dict[str, Column]:
+    """A project's three amounts, each as staged or else as the other two imply it."""
+    budget, cost, variance = F.col("budget_gbp"), F.col("actual_cost_gbp"), F.col("cost_variance_gbp")
+    implied = {"budget_gbp": cost - variance, "actual_cost_gbp": budget + variance, "cost_variance_gbp": cost - budget}
+    return {name: fill_missing(name, fit(value, MONEY)) for name, value in implied.items()}
+
+
 def recover_project_costs(spark: SparkSession, source: str) -> DataFrame:
     """Work out a project's budget, cost or cost variance where it alone is missing, and name it."""
-    budget, cost, variance = F.col("budget_gbp"), F.col("actual_cost_gbp"), F.col("cost_variance_gbp")
-    implied = {
-        "budget_gbp": fit(cost - variance, MONEY),
-        "actual_cost_gbp": fit(budget + variance, MONEY),
-        "cost_variance_gbp": fit(cost - budget, MONEY),
-    }
-    recovered = first_match([(F.isnull(name) & F.isnotnull(value), name) for name, value in implied.items()])
-    filled = [fill_missing(name, value).alias(name) for name, value in implied.items()]
-    return Dataset(spark, source).staged_projects.select("project_id", *filled, recovered.alias("recovered"))
+    filled = filled_costs()
+    recovered = first_match([(~F.equal_null(name, value), name) for name, value in filled.items()])
+    columns = {"project_id": "project_id", **filled, "recovered": recovered}
+    return project_columns(Dataset(spark, source).flagged_projects, columns)
 
 
 def merge_council_duplicates(spark: SparkSession, source: str) -> DataFrame:

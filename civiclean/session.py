@@ -21,13 +21,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never forget a key, so their state must be able to outgrow the heap.
+    # Recording the Python call site of every expression makes wide projections slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# The streams never forget a key, so in the long run their state must be able to outgrow the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression makes wide projections slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

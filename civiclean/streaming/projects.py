@@ -1,7 +1,7 @@
 """Streams that watch the project change feed.
 
 Spark turns adaptive execution off inside a stateful stream, and with it the splitting of hot keys. So these
-streams only drop redeliveries; each micro-batch is then staged and joined in the caller's session.
+streams store each micro-batch first, and join it in the caller's session.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclean.functions.flags import PERCENT_RANGE
-from civiclean.functions.numbers import to_int
 from civiclean.operators.checks import ACCEPTED
 from civiclean.operators.frames import with_raw_values
 from civiclean.operators.joins import lookup_join, matching_rows
@@ -21,6 +20,18 @@ from civiclean.sources.tables import Namespace
 from civiclean.streaming.sinks import append_once, start_batches
 from civiclean.workspace import stage_table
 
+SALTS = 64
+
+
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """Each update of a stream once, however far apart its deliveries are.
+
+    Dropping duplicates from a stream combines nothing before its shuffle. So copies are first thinned out in
+    several places, chosen by where they were read, and a flood of one update can't fall on a single task.
+    """
+    salted = updates.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
+
 
 def stream_validate_updates(
     updates: DataFrame, councils: DataFrame, output: str, interval: str | None = None
@@ -39,12 +50,12 @@ def stream_validate_updates(
             append_once(tables.table("accepted_updates"), judged.where(accepted).drop("raw"), batch)
             append_once(tables.table("quarantined_updates"), judged.where(~accepted), batch)
 
-    staged = staged_projects(with_raw_values(updates.dropDuplicates(["update_id"])))
+    staged = staged_projects(with_raw_values(first_deliveries(updates)))
     return start_batches(staged, output, "validated_updates", route, interval)
 
 
 def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
-    """The alerts that the new readings raise or amend.
+    """The alerts that the new readings raise or amend. A reading may be there several times.
 
     Each project with a new reading is summed up by when it first reported each percentage. That is at most
     101 entries however many readings it has, and the peak before any reading can be read off them.
@@ -67,6 +78,7 @@ def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
         .where("pct_complete < earlier_peak")
         .where(is_new | ~F.equal_null("earlier_peak", peak("previously")))
         .select("update_id", "project_id", "changed_at", "pct_complete", "earlier_peak")
+        .distinct()
     )
 
 
@@ -74,20 +86,18 @@ def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None
     """Keep in ``progress_alerts`` every update that reports less progress than an earlier one did.
 
     A late update can put earlier arrivals in the wrong, so all readings are kept in ``progress_readings``.
+    A redelivery moves no peak, and only stores its own alert again.
     """
-    spark = updates.sparkSession
-    tables = Namespace(spark, output)
+    tables = Namespace(updates.sparkSession, output)
     readings, alerts = tables.table("progress_readings"), tables.table("progress_alerts")
 
     def raise_alerts(rows: DataFrame, batch: int) -> None:
-        with stage_table(rows, spark) as arrived:
-            append_once(readings, arrived.withColumn("batch", F.lit(batch).cast("long")), batch)
+        append_once(readings, rows.distinct().withColumn("batch", F.lit(batch).cast("long")), batch)
         alerts.upsert(changed_alerts(readings.read(), F.col("batch") == batch), ["update_id"], batch)
 
     progress = (
-        updates.where(~is_delete())
-        .select(*CHANGE_ORDER, F.trim("project_id").alias("project_id"), to_int("pct_complete").alias("pct_complete"))
+        staged_projects(updates.where(~is_delete()))
+        .select("project_id", *CHANGE_ORDER, "pct_complete")
         .where(F.isnotnull("project_id") & F.col("pct_complete").between(*PERCENT_RANGE))
-        .dropDuplicates(["update_id"])
     )
     return start_batches(progress, output, "progress_alerts", raise_alerts, interval)
