@@ -90,7 +90,10 @@ def refresh_derived_values(table: Table, councils: DataFrame) -> DataFrame:
 
 
 def refresh_per_capita(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Update the stored spend per head for councils that were added late or whose population changed."""
+    """Update the stored spend per head for councils that were added late or whose population changed.
+
+    The populations are those of the council list with all submissions merged in, as ``upsert_councils`` ends.
+    """
     data = Dataset(spark, source)
     councils = cleaned_councils(union_all([data.raw("local_authorities"), data.raw("council_updates")]))
     return refresh_derived_values(_current_spending(data, Namespace(spark, output)), councils)
