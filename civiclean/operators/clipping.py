@@ -45,6 +45,7 @@ def _clip(blocks: DataFrame, group: str, sigmas: int) -> DataFrame:
         first, end, settled = 0, len(frame), False
         while not settled and low <= lows[first] and highs[end - 1] <= high:
             kept, total, squares = (running[end] - running[first] for running in sums)
+            # x stays if |kept * x - total| <= reach: the deviation rule, multiplied out to whole numbers.
             reach = isqrt(sigmas**2 * (kept * squares - total**2))
             low = max(lows[first], -((reach - total) // kept))
             high = min(highs[end - 1], (reach + total) // kept)

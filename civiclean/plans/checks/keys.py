@@ -24,7 +24,10 @@ def _repeated_raw_rows(data: Dataset, table: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
-    """List the ids that occur more than once in each raw table that is meant to have a key."""
+    """List the ids that occur more than once in each raw table that is meant to have a key.
+
+    Ids are compared without their padding, and a table's null ids count as one id.
+    """
     tables = Dataset(spark, source).raw_tables(RAW_KEYS)
     return stack({table: repeated_keys(raw, table) for table, raw in tables.items()}, "table_name")
 
@@ -49,7 +52,11 @@ def duplicate_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def double_counted_spending(spark: SparkSession, source: str) -> DataFrame:
-    """Find spending lines that were sent again under a new id, and the amount counted too often."""
+    """Find spending lines that were sent again under a new id, and the amount counted too often.
+
+    Lines are the same if council, year, category, budget and actual all agree. The key check can't see these,
+    and exact copies under one id, which it can, add nothing here.
+    """
     line = ["council_id", "spend_year", "spend_category", "budget_gbp", "actual_spend_gbp"]
     excess = fit(F.col("actual_spend_gbp") * (F.col("id_count") - 1), MONEY_TOTAL)
     finances = Dataset(spark, source).finances.withColumn("spend_id", F.trim("spend_id"))
@@ -70,7 +77,10 @@ def orphan_rows(spark: SparkSession, source: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count the null, broken and unused keys on each of the five links between the raw tables."""
+    """Count the null, broken and unused keys on each of the five links between the raw tables.
+
+    Orphans are child rows whose key no parent has; childless parents are keys that the child never uses.
+    """
     data = Dataset(spark, source)
 
     def audit(parent: str, key: str, children: tuple[str, ...]) -> DataFrame:
@@ -82,7 +92,10 @@ def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def council_attribute_mismatches(spark: SparkSession, source: str) -> DataFrame:
-    """Find council names and regions in other tables that differ from the council list in more than case."""
+    """Find council names and regions in other tables that differ from the council list in more than case.
+
+    Gives each stated value beside the listed one, with the number of rows that state it.
+    """
     data = Dataset(spark, source)
     copied = ["council_id", "council_name", "region_name"]
     children = {
@@ -108,7 +121,10 @@ def council_attribute_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def region_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each region's declared council count and population with the councils listed in it."""
+    """Compare each region's declared council count and population with the councils listed in it.
+
+    Where the region list repeats an id, its largest figures count. The gap is listed minus declared.
+    """
     data = Dataset(spark, source)
     declared = data.regions.select("region_id", "num_local_authorities", "total_population_2021")
     listed = data.councils.select("region_id", "population_2021", F.lit(True).alias("listed"))

@@ -40,7 +40,10 @@ def check_out_of_range(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_required_in_status(spark: SparkSession, source: str) -> DataFrame:
-    """Find completed projects without an actual end date or without a planned duration."""
+    """Find completed projects without an actual end date or without a planned duration.
+
+    The duration shown is the actual one, although it is the planned one that must be present.
+    """
     return _findings(spark, source, "check_required_in_status")
 
 
@@ -50,7 +53,10 @@ def flag_duration_gap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def review_sample(spark: SparkSession, source: str, size: int = 100, seed: int = 0) -> DataFrame:
-    """Draw the same number of projects at random from each duration grade, for inspection by hand."""
+    """Draw the same number of projects at random from each duration grade, for inspection by hand.
+
+    Rare grades are covered as well as common ones. The same rows and seed always give the same sample.
+    """
     return sample_per_stratum(flag_duration_gap(spark, source), "duration_diff_flag", size, seed)
 
 

@@ -40,7 +40,11 @@ def quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
 
 
 def council_quality_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each region's councils by the share of their rows that are faulty, worst first."""
+    """Rank each region's councils by the share of their rows that are faulty, worst first.
+
+    A row is faulty if it is a spending line that recovery can't complete, a road record with unsound shares, or
+    a project with a status or progress flag. A council that sent nothing gets no rank.
+    """
     data = Dataset(spark, source)
     bad_project = (F.col("status_duration_flag") != VALID) | (F.col("pct_complete_flag") != VALID)
     faults = {

@@ -50,7 +50,10 @@ def deprivation_subscore_check(spark: SparkSession, source: str) -> DataFrame:
 
 
 def finance_contradictions(spark: SparkSession, source: str) -> DataFrame:
-    """Find recorded variances and utilisations that don't follow from the row's own budget and actual."""
+    """Find recorded variances and utilisations that don't follow from the row's own budget and actual.
+
+    Cleaning never corrects a recorded value, so these stay in the clean table. A row can break both rules.
+    """
     budget, actual, variance, utilisation = finance_columns()
     rules = one_row_each(
         "rule_name",

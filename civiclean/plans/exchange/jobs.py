@@ -78,7 +78,10 @@ def parsed_spending_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Parse delivered spending lines into a raw table, and quarantine malformed ones with their origin."""
+    """Parse delivered spending lines into a raw table, and quarantine malformed ones with their origin.
+
+    Headers and empty lines are skipped. Each line is judged alone, so a bad one never spoils the next.
+    """
     parsed = parsed_spending_lines(read_raw(spark, source, "spending_csv_lines"))
     stored = Namespace(spark, output).write_all(
         delivered_spending=parsed.where("well_formed").select("line_id", *SPENDING_COLUMNS),

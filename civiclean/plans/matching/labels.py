@@ -34,7 +34,10 @@ def label_map(cells: DataFrame) -> DataFrame:
 
 
 def standardize_labels(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store a map from each spelling of a label to the commonest that differs only in case or spacing."""
+    """Store a map from each spelling of a label to the commonest that differs only in case or spacing.
+
+    A column's rows can be used as the overrides of ``override_values``, or joined to the table.
+    """
     data = Dataset(spark, source)
     cells = [data.raw(table).unpivot([], names, "column_name", "value") for table, names in LABEL_COLUMNS.items()]
     return materialize_table(label_map(union_all(cells)), output, "label_map")

@@ -44,7 +44,10 @@ def cluster_contractor_names(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest a council for each orphan project: the only one with the closest name, within two edits."""
+    """Suggest a council for each orphan project: the only one with the closest name, within two edits.
+
+    ``candidates`` counts the councils at that distance. If there are several, none is suggested.
+    """
     data = Dataset(spark, source)
     name = F.nullif(F.lower(F.trim("council_name")), F.lit("")).alias("name")
     orphans = materialize(orphan_projects(data.flagged_projects, data.councils).select("*", name))
@@ -71,7 +74,11 @@ def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_projects(spark: SparkSession, source: str) -> DataFrame:
-    """Find pairs of one council's projects whose names are so alike that they are probably the same."""
+    """Find pairs of one council's projects whose names are so alike that they are probably the same.
+
+    ``similarity`` is the share of three-character runs that the two names have in common, case and spacing
+    aside, and is at least 0.8.
+    """
     columns = ["project_id", "council_id", "project_name"]
     named = Dataset(spark, source).flagged_projects.select(*columns).dropna()
     projects = dedup_keep_best(named, PROJECT_KEY, F.struct("council_id", "project_name"))

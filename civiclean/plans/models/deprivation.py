@@ -58,10 +58,14 @@ def impute_subscores_jointly(spark: SparkSession, source: str) -> DataFrame:
 
 
 def cluster_deprivation_profiles(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
-    """Put councils with similar sub-scores into five peer groups. Councils with several rows are left out."""
+    """Put councils with similar sub-scores into five peer groups. Councils with several rows are left out.
+
+    A missing sub-score counts as the average one. ``distance`` is how far a council is from its group's mean.
+    """
     scores = rows_with_unique_key(Dataset(spark, source).deprivation, COUNCIL_KEY)
     features = materialize(_with_features(scores).select("council_id", *_FEATURES))
-    means = features.agg(*[F.zeroifnull(F.avg(name)).alias(name) for name in _FEATURES]).first().asDict()
+    # Rounded, the mean of equal scores is that score again, and not a second point a hair away from it.
+    means = features.agg(*[F.zeroifnull(F.round(F.avg(name), 10)).alias(name) for name in _FEATURES]).first().asDict()
     points = features.fillna(means).select("council_id", F.array(*_FEATURES).alias("point"))
     clustered = cluster_points(points, "point", PEER_GROUPS, seed)
     return clustered.select("council_id", F.col("cluster").alias("peer_group"), "distance")

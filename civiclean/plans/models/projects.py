@@ -27,7 +27,11 @@ def _unambiguous_projects(spark: SparkSession, source: str) -> DataFrame:
 
 
 def learn_project_type(spark: SparkSession, source: str, train_before: int = 2023) -> DataFrame:
-    """Predict each project's type from the words of its name, for recent projects and untyped ones."""
+    """Predict each project's type from the words of its name, for recent projects and untyped ones.
+
+    The model is naive Bayes, trained on typed projects that start before ``train_before``. ``known_type`` lets
+    its accuracy be checked on the later ones.
+    """
     training = F.isnotnull("project_type") & (F.year("start_date") < train_before)
     projects = materialize(
         _unambiguous_projects(spark, source)

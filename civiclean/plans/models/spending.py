@@ -41,7 +41,11 @@ def _budget_fit(finances: DataFrame) -> DataFrame:
 
 
 def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
-    """Set each council's typical budget per category and year beside the one to expect from all others."""
+    """Set each council's typical budget per category and year beside the one to expect from all others.
+
+    Log budgets are fitted by least squares as a council effect plus a category effect plus a year effect. The
+    typical budget is the geometric mean; an amount in the wrong unit pulls it far from the expected one.
+    """
     return _budget_fit(Dataset(spark, source).finances).select(
         *BUDGET_CELL,
         F.col("weight").alias("row_count"),

@@ -57,6 +57,7 @@ def suggest_quality_rules(spark: SparkSession, source: str) -> DataFrame:
     """Suggest checks that nearly all rows obey: presence, ranges, labels, keys, dependencies, per status.
 
     Rules are stated over the typed columns, with the exact number of rows that would break them today.
+    ``applies_to`` is the SQL condition for the rows that a rule is about, and ``true`` if it is about all.
     """
     data = Dataset(spark, source)
     typed = {

@@ -86,7 +86,10 @@ def canonicalize_status(spark: SparkSession, source: str) -> DataFrame:
 
 
 def profile_value_shapes(spark: SparkSession, source: str) -> DataFrame:
-    """Count the formats in which the register's ids, dates and numbers are written, with an example each."""
+    """Count the formats in which the register's ids, dates and numbers are written, with an example each.
+
+    A shape writes each run of letters as A and each run of digits as 9, so £1,250.50 is £9,9.9.
+    """
     return (
         Dataset(spark, source)
         .raw("projects_register")
@@ -126,7 +129,10 @@ def unreadable_values(spark: SparkSession, source: str) -> DataFrame:
 
 
 def null_recovery_report(spark: SparkSession, source: str) -> DataFrame:
-    """Show what recovery achieves for each pattern of recorded Budget, Actual, Variance and Percentage."""
+    """Show what recovery achieves for each pattern of recorded Budget, Actual, Variance and Percentage.
+
+    A pattern has a letter for each readable measure: B--P lacks the actual and the variance.
+    """
     letters = [F.when(F.isnotnull(name), letter).otherwise("-") for name, letter in zip(FINANCE_COLUMNS, "BAVP")]
     known = add_up(F.isnotnull(name).cast("int") for name in FINANCE_COLUMNS)
     recorded = Dataset(spark, source).recorded_finances

@@ -54,7 +54,11 @@ def _date_orders(cells: DataFrame) -> DataFrame:
 
 
 def date_order_by_council(spark: SparkSession, source: str) -> DataFrame:
-    """Decide from its unambiguous dates whether each council writes the day or the month first."""
+    """Decide from its unambiguous dates whether each council writes the day or the month first.
+
+    ``day_first`` and ``month_first`` count the dates that can only be read that way, and ``ambiguous`` those
+    that give two different dates, which cleaning always reads day first.
+    """
     return _date_orders(_date_cells(Dataset(spark, source)))
 
 

@@ -26,7 +26,11 @@ PEER_GROUPS = {"peers": PEER_COLUMNS, "region": ("region_name",), "all": ()}
 
 
 def recover_finance(spark: SparkSession, source: str) -> DataFrame:
-    """Work out each spending line's missing budget, actual, variance or utilisation from two known ones."""
+    """Work out each spending line's missing budget, actual, variance or utilisation from two known ones.
+
+    ``candidate_actual_gbp`` is the actual that the other measures imply, even where one is recorded. Spend per
+    head is derived from it.
+    """
     recovered = recovered_spending(Dataset(spark, source).recorded_finances)
     return recovered.select("spend_id", *FINANCE_COLUMNS, "candidate_actual_gbp")
 
@@ -67,7 +71,10 @@ def merge_council_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def impute_population_median(spark: SparkSession, source: str) -> DataFrame:
-    """Replace missing or non-positive populations by the median of the most similar councils."""
+    """Replace missing or non-positive populations by the median of the most similar councils.
+
+    ``basis`` says which were used: ``peers`` of the same region and class, else the ``region``, else ``all``.
+    """
     usable = F.when(F.col("population_2021") > 0, F.col("population_2021")).alias("recorded")
     councils = materialize(Dataset(spark, source).listed_councils.select("council_id", *PEER_COLUMNS, usable))
     memberships = {
@@ -89,7 +96,11 @@ def impute_population_median(spark: SparkSession, source: str) -> DataFrame:
 
 
 def carry_forward_road_length(spark: SparkSession, source: str) -> DataFrame:
-    """Fill missing road lengths with the council's last known length for that type of road."""
+    """Fill missing road lengths with the council's last known length for that type of road.
+
+    The donor is the latest record on or before the gap's own date, and on a tie the longest. Every record
+    without a length is listed, with null where there is no donor.
+    """
     road = ["council_id", "road_type"]
     day = [*road, "survey_date"]
     records = Dataset(spark, source).roads.withColumnRenamed("total_road_length_km", "length")

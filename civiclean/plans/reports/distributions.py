@@ -20,7 +20,10 @@ FENCE = 3
 
 
 def spending_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """Find spending per head that lies far outside the quartiles of its category and year."""
+    """Find spending per head that lies far outside the quartiles of its category and year.
+
+    Far means more than three interquartile ranges. The quartiles are exact.
+    """
     group, value = ["spend_category", "spend_year"], "spend_per_capita_gbp"
     rows = materialize(Dataset(spark, source).spending.select("spend_id", "council_id", *group, value))
     quartiles = exact_quantiles(rows.dropna(subset=group), group, value, q1=Fraction(1, 4), q3=Fraction(3, 4))
@@ -31,7 +34,10 @@ def spending_outliers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def spending_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how far each category's utilisation moved since the year before (Kolmogorov-Smirnov distance)."""
+    """Measure how far each category's utilisation moved since the year before (Kolmogorov-Smirnov distance).
+
+    0 means the same distribution and 1 no overlap. A jump suggests that councils changed how they report.
+    """
     group, value = ["spend_category", "spend_year"], "pct_budget_utilised"
     roles = one_row_each(
         "role", now={"spend_year": "spend_year"}, before={"spend_year": F.try_add("spend_year", F.lit(1))}

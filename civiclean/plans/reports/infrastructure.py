@@ -20,7 +20,10 @@ def _sound_roads(data: Dataset, *columns: str) -> DataFrame:
 
 
 def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Track road condition, weighted by length, and the repair backlog, using only sound records."""
+    """Track road condition, weighted by length, and the repair backlog, using only sound records.
+
+    Gives one row per region, road type and year, with the score of the year just before if it has one.
+    """
     road, year = ["region_name", "road_type"], "survey_year"
     length, score, backlog = "total_road_length_km", "avg_condition_score", "maintenance_backlog_gbp"
     yearly = (
@@ -38,7 +41,10 @@ def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def contractor_overrun_ranking(spark: SparkSession, source: str) -> DataFrame:
-    """Rank firms by how much their completed projects cost beyond budget, and count the late ones."""
+    """Rank firms by how much their completed projects cost beyond budget, and count the late ones.
+
+    Spellings that differ only in case, punctuation or legal form count as one firm. Ties share a rank.
+    """
     completed = Dataset(spark, source).flagged_projects.where("status = 'Completed'")
     columns = firm_key("contractor").alias("firm_key"), "budget_gbp", "actual_cost_gbp", "delay_months"
     overrun = F.sum("actual_cost_gbp") - F.sum("budget_gbp")

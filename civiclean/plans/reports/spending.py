@@ -22,7 +22,11 @@ def _yearly_spend(data: Dataset, councils: DataFrame) -> DataFrame:
 
 
 def regional_spending_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Total budget, actual and variance by region, year and category, with subtotals at every depth."""
+    """Total budget, actual and variance by region, year and category, with subtotals at every depth.
+
+    Only lines with both amounts count. ``depth`` is the number of columns grouped by, which tells a subtotal
+    from a group whose own value is null.
+    """
     levels = ["region_name", "spend_year", "spend_category"]
     amounts = ["budget_gbp", "actual_spend_gbp"]
     # Summing the finest groups first spares the rollup from copying every row once per depth.
@@ -71,7 +75,10 @@ def per_capita_spending_gini(spark: SparkSession, source: str) -> DataFrame:
 
 
 def spending_by_deprivation_band(spark: SparkSession, source: str) -> DataFrame:
-    """Compare spending per head between deprivation bands, by each council's most recent band."""
+    """Compare spending per head between deprivation bands, by each council's most recent band.
+
+    A year's population is that of the band's councils which reported spending in it, each counted once.
+    """
     data = Dataset(spark, source)
     banded = data.deprivation.select("council_id", "reference_year", "deprivation_band")
     latest = preference(["reference_year"], ["deprivation_band"])

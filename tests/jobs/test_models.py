@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from civiclean.plans.dataset import Dataset
 from civiclean.plans.models import deprivation, projects, spending
 from civiclean.plans.profiling.columns import suggest_quality_rules
 from civiclean.sources.schemas import SUBSCORES
-from tests.support import assert_same_rows, specified, write_tables
+from tests.support import assert_same_rows, rounded, specified, write_tables
 
 
 @pytest.fixture(params=["typical_source", "awkward_source"])
@@ -61,6 +62,17 @@ def test_hidden_subscores_are_estimated_far_better_than_by_the_mean(spark, large
     assert filled["imputed_columns"].tolist() == [",".join(truth.columns[gaps]) for gaps in hidden]
 
 
+def test_every_gap_is_filled_within_range_and_no_recorded_subscore_changes(spark, awkward_source):
+    filled = deprivation.impute_subscores_jointly(spark, awkward_source).collect()
+    as_recorded = []
+    for row in filled:
+        gaps = set(filter(None, row.imputed_columns.split(",")))
+        assert all(0 <= row[name] <= 100 for name in gaps)
+        assert None not in [row[name] for name in SUBSCORES]
+        as_recorded.append([row.council_id, *[None if name in gaps else row[name] for name in SUBSCORES]])
+    assert_same_rows(as_recorded, specified(awkward_source, "clean_deprivation").select(["council_id", *SUBSCORES]))
+
+
 def test_peer_groups_are_as_good_as_repeated_k_means(spark, source):
     points = subscores(with_unique(frame(source, "clean_deprivation"), "council_id"))
     points = points.fillna(points.mean()).fillna(0)
@@ -83,6 +95,12 @@ def test_peer_groups_are_as_good_as_repeated_k_means(spark, source):
     assert (result["distance"] ** 2).sum() <= 1.1 * min(map(plain_k_means, range(10)))
 
 
+def test_councils_that_differ_only_by_gaps_share_a_peer_group(spark, tmp_path):
+    rows = [{"council_id": str(number), "crime": "0.1" if number else None} for number in range(4)]
+    groups = deprivation.cluster_deprivation_profiles(spark, write_tables(tmp_path, deprivation_score=rows))
+    assert_same_rows(groups, [(str(number), 0, 0.0) for number in range(4)])
+
+
 def test_project_types_are_those_of_naive_bayes(spark, source):
     named = with_unique(frame(source, "stage_projects"), "project_id").dropna(subset="project_name")
     words = named["project_name"].map(lambda name: re.findall("[a-z]+", name.lower()))
@@ -124,6 +142,29 @@ def test_delay_risk_beats_a_regression_on_type_and_budget_on_later_projects(spar
     assert area_under_curve(risk) > area_under_curve(design @ weights)
 
 
+def test_delay_risk_follows_a_contractors_record_and_never_the_outcome_itself(spark, tmp_path):
+    def project(name: str, year: int, contractor: str | None, delay: int) -> dict:
+        facts = {"project_type": "Roads", "budget_gbp": "£1,000", "status": "completed", "delay_months": str(delay)}
+        return {"project_id": name, "start_date": f"1/1/{year}", "contractor": contractor, **facts}
+
+    earlier = [project(f"old {n}", 2020, "Slow & Co Ltd" if n % 2 else "Swift", n % 2) for n in range(60)]
+    recent = [project("slow, on time", 2023, "SLOW AND CO", 0), project("slow, late", 2023, "Slow & Co", 9)]
+    recent += [project("swift", 2023, "Swift", 9), project("unknown", 2023, None, 0)]
+    recent += [project("repeated", 2023, "Swift", 0)] * 2
+    scored = projects.predict_project_delay(spark, write_tables(tmp_path, projects_register=earlier + recent))
+    risk = {row.project_id: row.risk for row in scored.collect()}
+    assert risk["swift"] < risk["unknown"] < risk["slow, on time"] == risk["slow, late"]
+    assert len(risk) == 4
+
+
+def test_every_eligible_awkward_project_gets_a_risk(spark, awkward_source):
+    staged = with_unique(frame(awkward_source, "stage_projects"), "project_id")
+    staged = staged.dropna(subset=["start_date", "project_type", "budget_gbp"]).query("budget_gbp > 0")
+    scored = projects.predict_project_delay(spark, awkward_source).collect()
+    assert sorted(row.project_id for row in scored) == sorted(staged.index[~starts_before(staged, 2022)])
+    assert all(0 <= row.risk <= 1 for row in scored)
+
+
 def test_without_training_rows_the_estimates_are_null(spark, tmp_path):
     project = {"project_id": "P", "project_name": "x", "project_type": "y", "start_date": "1/1/2024", "budget_gbp": "5"}
     source = write_tables(tmp_path, projects_register=[project], deprivation_score=[{"council_id": "A", "crime": "5"}])
@@ -198,6 +239,19 @@ def test_only_budgets_in_the_wrong_unit_are_converted(spark, planted_source):
     assert repaired.where("repaired_budget_gbp NOT BETWEEN 1e6 AND 1e7").isEmpty()
 
 
+def test_unit_repairs_are_those_that_the_expected_budgets_imply(spark, source):
+    expected = {tuple(row[:3]): row.expected_budget for row in spending.expected_budgets(spark, source).collect()}
+    implied = []
+    for line in specified(source, "clean_spending").to_pylist():
+        usual = expected.get(tuple(line[name] for name in spending.BUDGET_CELL))
+        for unit, worth in spending.WRONG_UNITS.items():
+            pounds = usual and line["budget_gbp"] and rounded(Fraction(line["budget_gbp"] * worth), 18, 2)
+            if pounds and 1 / 5 <= float(pounds) / usual <= 5:
+                implied.append((line["spend_id"], unit, pounds))
+    repaired = spending.repair_budget_units(spark, source)
+    assert_same_rows(repaired.select("spend_id", "entered_in", "repaired_budget_gbp"), implied)
+
+
 def test_suggested_rules_rediscover_the_known_ones(spark, typical_source):
     suggested = suggest_quality_rules(spark, typical_source).where("table_name = 'projects_register'").collect()
     assert {(row.applies_to, row.rule) for row in suggested} >= {
