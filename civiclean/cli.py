@@ -30,6 +30,7 @@ OPTION_HELP = {
     "mode": "what to do about existing clean tables: error (the default), overwrite or resume",
     "schema": "also offer the clean tables to SQL, as views in this catalog schema",
     "line_end": "how the lines of the files end: crlf (the default) or lf",
+    "tables": "load only these tables, separated by commas",
     "size": "how many rows to draw from each group",
     "seed": "fixes the random choices",
     "train_before": "learn from the projects that start before this year",
@@ -44,10 +45,12 @@ def _run_batch(spark: SparkSession, job: Callable, save: str | None, show: int,
         result.show(show, truncate=80)
 
 
-def _run_stream(spark: SparkSession, job: Callable, landing: str, files_per_batch: int | None, **parameters) -> None:
+def _run_stream(
+    spark: SparkSession, job: Callable, landing: str, files_per_batch: int | None, file_format: str, **parameters
+) -> None:
     if "councils" in parameters:
         parameters["councils"] = scan_table(spark, parameters["councils"], COUNCILS)
-    job(stream_raw(spark, landing, STREAMS[job], files_per_batch), **parameters).awaitTermination()
+    job(stream_raw(spark, landing, STREAMS[job], files_per_batch, file_format), **parameters).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -76,10 +79,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for job, table in STREAMS.items():
         command = add_command(job, _run_stream)
-        command.add_argument("landing", help=f"the folder in which Parquet files of {table} arrive")
+        command.add_argument("landing", help=f"the folder in which files of {table} arrive")
+        command.add_argument("--file-format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--output", required=True, help="the folder for the tables and the saved progress")
         command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")
-        command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--files-per-batch", type=int, help="take a backlog in steps of this many files")
         if "councils" in inspect.signature(job).parameters:
             command.add_argument("--councils", required=True, help="a clean namespace with the council list")
     return parser

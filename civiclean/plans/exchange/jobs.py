@@ -32,21 +32,26 @@ def _control_totals(tables: Mapping[str, DataFrame], is_null: Column) -> DataFra
 
 
 def load_raw_tables(
-    spark: SparkSession, source: str, output: str | None = None, line_end: str = csv.EXTRACT_LINE_END
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    line_end: str = csv.EXTRACT_LINE_END,
+    tables: str | None = None,
 ) -> DataFrame:
-    """Load the six CSV extracts into a new raw layer unchanged, and give control totals per column.
+    """Load the CSV extracts into a raw layer unchanged, and give control totals per column.
 
-    ``source`` holds a file ``<table>.csv`` or a folder ``<table>`` for each. ``output`` can then be the
-    source of any other job.
+    ``source`` holds a file ``<table>.csv`` or a folder ``<table>`` for each of the six tables, or for those
+    that ``tables`` names. ``output`` can then be the source of any other job.
     """
     raw_layer = output_location(spark, output)
+    names = tables.split(",") if tables else list(RAW_SCHEMAS)
 
     def load(table: str) -> None:
         extract = csv.read_raw_csv(spark, f"{source}/{{{table},{table}.csv}}", RAW_SCHEMAS[table], line_end)
         write_raw(extract, raw_layer, table)
 
-    run_concurrently(spark, [partial(load, table) for table in RAW_SCHEMAS])
-    return _control_totals(Dataset(spark, raw_layer).raw_tables(), F.isnull("value"))
+    run_concurrently(spark, [partial(load, table) for table in names])
+    return _control_totals(Dataset(spark, raw_layer).raw_tables(names), F.isnull("value"))
 
 
 def write_clean_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ LATERAL (
     FROM ${clean_spending} WHERE council_id = c.council_id
 ) s,
 LATERAL (
-    SELECT count(*) AS good_surveys, avg(avg_condition_score) AS mean_road_score
+    SELECT count(*) AS good_surveys, sum(avg_condition_score) / count(*) AS mean_road_score
     FROM ${clean_road_conditions} WHERE council_id = c.council_id AND survey_quality_flag = 'Good'
 ) r,
 LATERAL (

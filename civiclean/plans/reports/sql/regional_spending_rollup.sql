@@ -5,7 +5,7 @@ SELECT
     sum(s.budget_gbp)::DECIMAL(28, 2) AS budget_gbp,
     sum(s.actual_spend_gbp)::DECIMAL(28, 2) AS actual_spend_gbp,
     (sum(s.actual_spend_gbp) - sum(s.budget_gbp))::DECIMAL(28, 2) AS variance_gbp,
-    100 * sum(s.actual_spend_gbp) / nullif(sum(s.budget_gbp), 0) AS pct_utilised
+    100 * (sum(s.actual_spend_gbp) / nullif(sum(s.budget_gbp), 0)) AS pct_utilised
 FROM ${clean_spending} s
 WHERE s.budget_gbp IS NOT NULL AND s.actual_spend_gbp IS NOT NULL
 GROUP BY ROLLUP (region_name, spend_year, spend_category)

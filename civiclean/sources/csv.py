@@ -17,30 +17,25 @@ EXPORT_NULL = "NULL"
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def extract_options(line_end: str = EXTRACT_LINE_END, multiline: bool = True) -> dict[str, str | bool]:
+    """Reader options under which an empty field is null, and padding, backslashes and the text NULL stay.
+
+    A file whose header doesn't name the schema's columns, or that holds a malformed record, fails the read.
+    """
+    options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+    # Naming the line end stops the parser from rewriting line breaks inside quoted values.
+    return options | {"multiLine": True, "lineSep": LINE_ENDS[line_end]} if multiline else options
+
+
 def read_raw_csv(
-    spark: SparkSession,
-    location: str,
-    schema: StructType,
-    line_end: str = EXTRACT_LINE_END,
-    multiline: bool = True,
+    spark: SparkSession, location: str, schema: StructType, line_end: str = EXTRACT_LINE_END, multiline: bool = True
 ) -> DataFrame:
-    """Read CSV files as text. An empty field is null; padding, backslashes and the text NULL stay.
+    """Read CSV files with a declared schema.
 
-    A file whose header doesn't name the schema's columns, or that holds a malformed record, fails the
-    read. Spark can't split a file whose values may hold line breaks, so a large extract should come as
-    many files; where no value does, ``multiline=False`` lets Spark split each file.
+    Spark can't split a file whose values may hold line breaks, so a large extract should come as many
+    files. Where no value does, ``multiline=False`` lets Spark split each file.
     """
-    return spark.read.csv(
-        location,
-        schema=schema,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        multiLine=multiline,
-        # Naming the line end stops the parser from rewriting line breaks inside quoted values.
-        lineSep=LINE_ENDS[line_end] if multiline else None,
-    )
+    return spark.read.schema(schema).options(**extract_options(line_end, multiline)).csv(location)
 
 
 def write_clean_csv(rows: DataFrame, location: str) -> None:

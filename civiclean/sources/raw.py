@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclean.sources.csv import extract_options
 from civiclean.sources.schemas import SCHEMAS
 
 
@@ -30,11 +31,13 @@ def write_raw(rows: DataFrame, location: str, table: str) -> None:
 
 
 def stream_raw(
-    spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the Parquet files that arrive in a landing folder as a stream, with the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Read the Parquet or CSV files that arrive in a landing folder as a stream, with the table's schema."""
+    reader = spark.readStream.format(file_format).schema(SCHEMAS[table])
+    if file_format == "csv":
+        reader = reader.options(**extract_options())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file whose timestamp is a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(landing)
+    return reader.option("maxFileAge", "36500d").load(landing)

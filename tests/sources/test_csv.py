@@ -7,10 +7,13 @@ from decimal import Decimal
 import pytest
 
 from civiclean.operators.frames import literal_rows
+from civiclean.plans.cleaning.jobs import clean_region
 from civiclean.plans.exchange.jobs import load_raw_tables
 from civiclean.sources.csv import parse_csv_lines, read_raw_csv, write_clean_csv
-from civiclean.sources.raw import read_raw
-from civiclean.sources.schemas import RAW_SCHEMAS, text_schema
+from civiclean.sources.raw import read_raw, stream_raw
+from civiclean.sources.schemas import RAW_SCHEMAS, REGION_COLUMNS, text_schema
+from civiclean.sources.tables import scan_table
+from civiclean.streaming.cleaning import stream_clean_spending
 from tests import awkward
 from tests.support import assert_same_rows
 
@@ -56,6 +59,25 @@ def test_loaded_tables_equal_their_extracts(spark, tmp_path):
     assert_same_rows(totals, expected)
 
 
+def test_single_extracts_can_be_loaded_and_cleaned_but_never_replaced(spark, tmp_path):
+    source, raw = tmp_path / "in", str(tmp_path / "raw")
+    write_extract(source / "raw_region.csv", REGION_COLUMNS, [["R1", " North ", "England", "1,200", "30", "2", None]])
+    assert load_raw_tables(spark, str(source), raw, tables="raw_region").count() == len(REGION_COLUMNS)
+    assert_same_rows(clean_region(spark, raw), [("R1", "North", "England", 1200, 30, 2, None)])
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        load_raw_tables(spark, str(source), raw, tables="raw_region")
+
+
+def test_a_stream_reads_landed_csv_files_as_the_loader_does(spark, tmp_path):
+    schema, landing = RAW_SCHEMAS["infrastructure_spending"], tmp_path / "landing"
+    rows = [[text, *[None] * (len(schema) - 1)] for text in TEXTS]
+    write_extract(landing / "returns.csv", schema.names, rows)
+    stream = stream_raw(spark, str(landing), "infrastructure_spending", file_format="csv")
+    councils = literal_rows(spark, [], "council_id string, population_2021 int")
+    stream_clean_spending(stream, councils, str(tmp_path / "out")).awaitTermination()
+    assert_same_rows(scan_table(spark, str(tmp_path / "out"), "clean_spending"), rows)
+
+
 def test_exports_keep_text_scale_and_nulls(spark, tmp_path):
     rows = [(text, Decimal("-12"), date(1, 2, 3)) for text in [*TEXTS, ""]] + [(None, None, None)]
     write_clean_csv(literal_rows(spark, rows, "a string, b decimal(18,2), c date"), str(tmp_path / "out"))
