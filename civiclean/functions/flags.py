@@ -77,9 +77,7 @@ def flag_duration_gap(start: ColumnOrName, end: ColumnOrName, gap: ColumnOrName)
     return first_match(grades, "Date Error")
 
 
-def flag_status_consistency(
-    status: ColumnOrName, actual_months: ColumnOrName, actual_end: ColumnOrName
-) -> Column:
+def flag_status_consistency(status: ColumnOrName, actual_months: ColumnOrName, actual_end: ColumnOrName) -> Column:
     """Whether a project has the actuals that its status calls for, and none that it rules out."""
     planning = equals_ignore_case(status, "Planning")
     faults = [

@@ -16,9 +16,7 @@ from civiclean.operators.joins import matching_rows, orphan_rows
 from civiclean.operators.ordered import rows_before, running
 
 
-def preference(
-    largest_first: Iterable[ColumnOrName] = (), then_ascending: Iterable[ColumnOrName] = ()
-) -> Column:
+def preference(largest_first: Iterable[ColumnOrName] = (), then_ascending: Iterable[ColumnOrName] = ()) -> Column:
     """One value per row that sorts the most preferred row first. Nulls come last in every column.
 
     ``largest_first`` takes integer columns. With all other columns in ``then_ascending``, only exact

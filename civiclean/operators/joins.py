@@ -4,7 +4,7 @@ No side is ever forced into a broadcast: Spark broadcasts the lookup if it measu
 otherwise. In a shuffle, adaptive execution splits an oversized partition over many tasks, but only if both
 sides come straight from an exchange. A lookup that was just aggregated by the join key doesn't, because
 Spark reuses its partitioning, and the hot key would land in one task. Null-safe equality hashes keys
-differently from an aggregation, so it always gets its own exchange. All joins here use it for that reason.
+differently from an aggregation, so it always gets its own exchange. Every lookup here uses it for that reason.
 """
 
 from __future__ import annotations
@@ -30,9 +30,7 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def matching_rows(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False
-) -> DataFrame:
+def matching_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi", nulls_match)
 

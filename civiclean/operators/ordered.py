@@ -28,6 +28,7 @@ class Measure:
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
+    # Where the frame ends, counted from the current row. It always starts with the group.
     last_row: int = -1
 
     def over(self, value: ColumnOrName, window: WindowSpec) -> Column:

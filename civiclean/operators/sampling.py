@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from civiclean.functions.columns import ColumnOrName
 from civiclean.operators.joins import lookup_join
 
+# The largest row number up to which Spark limits a window's input within each task, before the shuffle.
+_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def uniform_hash(*values: ColumnOrName) -> Column:
     """A number strictly between 0 and 1 that the values fix, so a retried task draws it again."""
@@ -21,6 +24,8 @@ def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int = 0)
     the same hash but must wait independently. So they are counted, and only the arrivals of their first
     ``size`` are worked out: while n copies wait, the next one comes n times as fast as a single row.
     """
+    if size > int(rows.sparkSession.conf.get(_TOP_K_SETTING)):
+        raise ValueError(f"raise {_TOP_K_SETTING} to {size}, or each stratum would be sorted by a single task")
     values = [name for name in rows.columns if name != stratum]
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     # Hashes skip nulls, so without their positions two different rows could share a fingerprint.

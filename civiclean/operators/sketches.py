@@ -70,9 +70,7 @@ def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def decimal_percentiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, percentiles: Sequence[int]
-) -> DataFrame:
+def decimal_percentiles(rows: DataFrame, group_by: Sequence[str], value: str, percentiles: Sequence[int]) -> DataFrame:
     """Per group and percentile, one of the group's own values that lies near that rank.
 
     The sketch holds whole units such as pence. Doubles would blur amounts of more than 15 digits.

@@ -149,9 +149,7 @@ FEED_SCHEMAS = {
         received_at=TimestampNTZType(),
         change_type=StringType(),
     ),
-    "spending_csv_lines": text_schema(
-        ["line_text"], line_id=LongType(), file_name=StringType(), line_no=IntegerType()
-    ),
+    "spending_csv_lines": text_schema(["line_text"], line_id=LongType(), file_name=StringType(), line_no=IntegerType()),
 }
 
 SCHEMAS = RAW_SCHEMAS | FEED_SCHEMAS

@@ -72,8 +72,10 @@ def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
     def peak(known: str) -> Column:
         return F.array_max(F.filter("firsts", lambda first: first[known] < position)["pct_complete"])
 
+    # A new reading can't affect one made before it, so older files needn't be read a second time.
+    earliest_new = readings.where(is_new).agg(F.min("changed_at")).scalar()
     return (
-        lookup_join(readings, firsts, PROJECT_KEY, "inner")
+        lookup_join(readings.where(F.col("changed_at") >= earliest_new), firsts, PROJECT_KEY, "inner")
         .withColumn("earlier_peak", peak("now"))
         .where("pct_complete < earlier_peak")
         .where(is_new | ~F.equal_null("earlier_peak", peak("previously")))

@@ -37,10 +37,11 @@ def test_audit_counts_both_directions(children, parents):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, as_if_large, how):
-    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 2000).alias("key")
+@pytest.mark.parametrize("as_key", [F.hex, F.xxhash64], ids=["nullable", "never null"])
+def test_a_hot_key_is_split_even_when_the_lookup_was_just_aggregated(spark, as_if_large, how, as_key):
+    key = as_key(F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 2000)).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    lookup = spark.range(3000).groupBy((F.col("id") % 1500).alias("key")).count()
+    lookup = spark.range(3000).groupBy(as_key(F.col("id") % 1500).alias("key")).count()
     with session_settings(spark, SPLIT_SMALL_SKEW):
         assert "skew=true" in final_plan(joins.lookup_join(rows, lookup, ["key"], how))
 

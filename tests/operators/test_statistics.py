@@ -102,6 +102,11 @@ def test_samples_ignore_row_order_and_weigh_copies_like_any_other_rows(spark):
     assert all(160 <= thirds[third] <= 240 for third in (-1, 0, 1))
 
 
+def test_a_sample_too_large_to_be_cut_down_in_each_task_is_refused(spark):
+    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
+        sample_per_stratum(spark.range(1), "id", 1001)
+
+
 def test_labels_that_look_like_sql_are_only_data(spark):
     rows = literal_rows(spark, [("${env:HOME}",), ("') OR true --\\",)] * 10, "label string")
     (rule,) = suggest_rules(rows).where("rule_kind = 'labels'").collect()
