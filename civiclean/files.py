@@ -27,6 +27,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

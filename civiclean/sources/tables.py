@@ -25,8 +25,10 @@ from civiclean.workspace import output_location
 
 logger = logging.getLogger(__name__)
 
-# Each pending patch makes reading a little dearer, so beyond this many the table is written out afresh.
+# Each pending patch makes reading a little dearer, so beyond this many they are folded together.
 MAX_PATCHES = 32
+# The rest of the table is folded in with them only once they amount to this share of it.
+REWRITE_SHARE = 0.25
 
 _PATCH = "_patch"
 
@@ -95,12 +97,9 @@ class Table:
         commit = self._next_commit(rows, batch)
         if commit.patches and list(key) != list(commit.key):
             raise ValueError(f"{self.location} is maintained by {commit.key}, not by {key}")
-        patch = self._store(rows.withColumn(_PATCH, F.lit(commit.version).cast("long")), commit.version)
+        patch = self._store_patch(rows, commit.version)
         commit = replace(commit, patches=[*commit.patches, patch], key=list(key))
-        if len(commit.patches) > MAX_PATCHES:
-            self.write(self._rows(commit), commit.batch)
-        else:
-            self._publish(commit)
+        self._publish(self._folded(commit) if len(commit.patches) > MAX_PATCHES else commit)
         return self._scan([patch], rows.schema)
 
     def folders(self) -> list[str]:
@@ -131,6 +130,16 @@ class Table:
         rows.write.parquet(f"{self.location}/{name}")
         return name
 
+    def _store_patch(self, rows: DataFrame, version: int) -> str:
+        return self._store(rows.withColumn(_PATCH, F.lit(version).cast("long")), version)
+
+    def _folded(self, commit: Commit) -> Commit:
+        """The same rows in fewer folders."""
+        size_of = Folder(self.spark, self.location).size_of
+        if sum(map(size_of, commit.patches)) < REWRITE_SHARE * sum(map(size_of, commit.parts)):
+            return replace(commit, patches=[self._store_patch(self._rows(replace(commit, parts=())), commit.version)])
+        return replace(commit, parts=[self._store(self._rows(commit), commit.version)], patches=())
+
     def _publish(self, commit: Commit) -> None:
         self._commits.add(commit.version, json.dumps(asdict(commit)))
         logger.info("published version %d of %s", commit.version, self.location)

@@ -61,6 +61,20 @@ def test_many_patches_are_folded_into_one_version(table, things, monkeypatch):
     assert_same_rows(table.read(), [("same", 2), ("new 0", 0), ("new 1", 1), ("new 2", 2)])
 
 
+def test_small_patches_are_folded_without_rewriting_a_large_table(table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    expected = {str(number): number for number in range(20_000)}
+    table.write(things(*expected.items()))
+    (untouched,) = table.folders()
+    for batch in range(1, 5):
+        changes = {"0": -batch, str(batch): -batch, f"new {batch}": batch}
+        table.upsert(things(*changes.items()), ["key"])
+        expected |= changes
+    assert table.folders()[0] == untouched
+    assert len(table.folders()) == 3
+    assert_same_rows(table.read(), expected.items())
+
+
 def test_changes_that_dont_fit_the_table_are_refused(table, things):
     table.append(things(("a", 1)))
     table.upsert(things(("a", 2)), ["key"])
