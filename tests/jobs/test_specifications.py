@@ -1,9 +1,11 @@
 """Every job that SQL can state is compared with its specification, and every job copes with empty tables."""
 
+import re
+
 import pytest
 
 from civiclean.catalog import batch_jobs
-from tests.support import SPECS, assert_as_specified
+from tests.support import SPECS, assert_as_specified, final_plan
 
 JOBS = batch_jobs()
 SPECIFIED = [name for name in JOBS if name in SPECS]
@@ -11,7 +13,9 @@ SPECIFIED = [name for name in JOBS if name in SPECS]
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_typical_tables(spark, typical_source, name):
-    assert_as_specified(JOBS[name](spark, typical_source), typical_source, name)
+    result = JOBS[name](spark, typical_source)
+    assert_as_specified(result, typical_source, name)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
