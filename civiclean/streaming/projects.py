@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civiclean.functions.flags import PERCENT_RANGE
 from civiclean.operators.checks import ACCEPTED
-from civiclean.operators.frames import with_raw_values
+from civiclean.operators.frames import filter_rows, with_raw_values
 from civiclean.operators.joins import lookup_join, matching_rows
 from civiclean.plans.cleaning.projects import PROJECT_KEY, judged_projects, staged_projects
 from civiclean.plans.incremental.projects import CHANGE_ORDER, is_delete
@@ -54,34 +54,47 @@ def stream_validate_updates(
     return start_batches(staged, output, "validated_updates", route, interval)
 
 
+def _record_highs(reported: str) -> Column:
+    """Aggregates a project's percentages, each with when it was first reported, to those that set a peak."""
+    firsts = F.collect_list(F.when(F.isnotnull(reported), F.struct("pct_complete", F.col(reported).alias("at"))))
+
+    def sets_peak(first: Column) -> Column:
+        return ~F.exists(firsts, lambda other: (other.pct_complete > first.pct_complete) & (other.at < first.at))
+
+    return F.filter(firsts, sets_peak)
+
+
 def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
     """The alerts that the new readings raise or amend. A reading may be there several times.
 
-    Each project with a new reading is summed up by when it first reported each percentage. That is at most
-    101 entries however many readings it has, and the peak before any reading can be read off them.
+    Each project with a new reading is summed up by its record highs, with and without the new readings. That
+    is at most 101 entries however many readings it has, and the peak before any reading can be read off them.
     """
     position = F.struct(*CHANGE_ORDER)
-    firsts = (
+    highs = (
         matching_rows(readings, readings.where(is_new), PROJECT_KEY)
         .groupBy("project_id", "pct_complete")
         .agg(F.min(position).alias("now"), F.min(F.when(~is_new, position)).alias("previously"))
         .groupBy("project_id")
-        .agg(F.collect_list(F.struct("pct_complete", "now", "previously")).alias("firsts"))
+        .agg(_record_highs("now").alias("highs"), _record_highs("previously").alias("old_highs"))
     )
 
-    def peak(known: str) -> Column:
-        return F.array_max(F.filter("firsts", lambda first: first[known] < position)["pct_complete"])
+    def peak(records: str) -> Column:
+        return F.array_max(F.filter(records, lambda record: record.at < position).pct_complete)
 
     # A new reading can't affect one made before it, so older files needn't be read a second time.
     earliest_new = readings.where(is_new).agg(F.min("changed_at")).scalar()
-    return (
-        lookup_join(readings.where(F.col("changed_at") >= earliest_new), firsts, PROJECT_KEY, "inner")
-        .withColumn("earlier_peak", peak("now"))
-        .where("pct_complete < earlier_peak")
-        .where(is_new | ~F.equal_null("earlier_peak", peak("previously")))
-        .select("update_id", "project_id", "changed_at", "pct_complete", "earlier_peak")
-        .distinct()
+    alerts = filter_rows(
+        lookup_join(readings.where(F.col("changed_at") >= earliest_new), highs, PROJECT_KEY, "inner"),
+        "pct_complete < earlier_peak AND earlier_peak IS DISTINCT FROM stored_peak",
+        "update_id",
+        "project_id",
+        "changed_at",
+        "pct_complete",
+        peak("highs").alias("earlier_peak"),
+        F.when(~is_new, peak("old_highs")).alias("stored_peak"),
     )
+    return alerts.drop("stored_peak").distinct()
 
 
 def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
