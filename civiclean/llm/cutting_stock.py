@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 # The linear program is solved until it is provably within this share of its optimum.
-GAP = 5e-4
+GAP = 2e-3
 _EPSILON = 1e-7
 
 
@@ -44,37 +44,6 @@ def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
     return patterns
 
 
-def solve_relaxation(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns, one per row, and their fractional uses that meet the counts with the fewest sequences.
-
-    This is the revised simplex method. The dual prices of the basis go to the knapsack, and any pattern worth more
-    than the one sequence that it costs enters the basis.
-    """
-    # A tiny disturbance rules out ties in the ratio test, on which the simplex method could cycle.
-    demand = counts + np.random.default_rng(0).uniform(1e-6, 1e-5, len(counts))
-    basis, inverse = np.diag(capacity // lengths).astype(float), np.diag(1 / (capacity // lengths))
-    lower_bound = demand @ lengths / capacity
-    while True:
-        # One Newton step removes the rounding error that the pivots have left in the inverse.
-        inverse = 2 * inverse - inverse @ basis.T @ inverse
-        uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
-        offers = best_patterns(lengths, prices, capacity)
-        worth = offers @ prices
-        lower_bound = max(lower_bound, uses.sum() / worth.max())
-        if uses.sum() <= lower_bound * (1 + GAP):
-            return basis.astype(np.int64), uses
-        while worth.max() > 1 + GAP / 2:
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
-            falling = np.flatnonzero(direction > _EPSILON)
-            leaving = falling[np.argmin(uses[falling] / direction[falling])]
-            row, amount = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            uses = np.maximum(uses - amount * direction, 0)
-            basis[leaving], inverse[leaving], uses[leaving] = entering, row, amount
-            worth = offers @ inverse.sum(axis=0)
-
-
 def _longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
     pattern = np.zeros_like(counts)
     for piece in np.flatnonzero(counts)[::-1]:
@@ -83,6 +52,62 @@ def _longest_first(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> np
     return pattern
 
 
+class _Basis:
+    """As many patterns as there are lengths, one per row, with the uses that meet the demand exactly."""
+
+    def __init__(self, demand: np.ndarray):
+        self.patterns, self.inverse, self.uses = np.eye(len(demand)), np.eye(len(demand)), demand.copy()
+
+    def prices(self) -> np.ndarray:
+        """The dual solution, at which each pattern of the basis is worth the one sequence that it costs."""
+        return self.inverse.sum(axis=0)
+
+    def enter(self, pattern: np.ndarray) -> int:
+        """One simplex pivot: use the pattern until another isn't needed any more. Returns that one's row."""
+        direction = self.inverse @ pattern
+        falling = np.flatnonzero(direction > _EPSILON)
+        leaving = falling[np.argmin(self.uses[falling] / direction[falling])]
+        row, amount = self.inverse[leaving] / direction[leaving], self.uses[leaving] / direction[leaving]
+        self.inverse -= np.outer(direction, row)
+        self.uses = np.maximum(self.uses - amount * direction, 0)
+        self.patterns[leaving], self.inverse[leaving], self.uses[leaving] = pattern, row, amount
+        return leaving
+
+    def improve(self, offers: np.ndarray) -> None:
+        """Enter the offers that are worth more than they cost, the steepest edges first."""
+        # One Newton step removes the rounding error that earlier pivots have left in the inverse.
+        self.inverse = 2 * self.inverse - self.inverse @ self.patterns.T @ self.inverse
+        edges = np.linalg.norm(offers @ self.inverse.T, axis=1)
+        while (gains := offers @ self.prices() - (1 + GAP / 2)).max() > 0:
+            self.enter(offers[np.argmax(gains / edges)])
+
+
+def solve_relaxation(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns, one per row, and their fractional uses that meet the counts with the fewest sequences.
+
+    The revised simplex method starts from greedy patterns. Its dual prices go to the knapsack, and any pattern worth
+    more than a sequence enters the basis. The same prices give a lower bound, which tells when to stop.
+    """
+    # A tiny disturbance rules out ties in the ratio test, on which the simplex method could cycle.
+    demand = counts + np.random.default_rng(0).uniform(1e-6, 1e-5, len(counts))
+    basis, unplaced = _Basis(demand), np.full(len(counts), capacity)
+    while unplaced.any():
+        unplaced[basis.enter(_longest_first(lengths, unplaced, capacity))] = 0
+
+    # No pattern is worth more than 1 at these prices, so the demand's worth at them is a lower bound.
+    bounding = lengths / capacity
+    while basis.uses.sum() > demand @ bounding * (1 + GAP):
+        # Dual prices swing wildly from basis to basis. Patterns priced nearer to the bound stay useful for longer.
+        for weight in (0.1, 0.5, 1.0):
+            prices = bounding + weight * (basis.prices() - bounding)
+            offers = best_patterns(lengths, prices, capacity)
+            bounding = max(bounding, prices / (offers @ prices).max(), key=demand.dot)
+            if (offers @ basis.prices()).max() > 1 + GAP / 2:
+                basis.improve(offers)
+                break
+    return basis.patterns.astype(np.int64), basis.uses
+
+
 def cutting_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, with exactly one place for every piece. ``lengths`` ascend.
 
