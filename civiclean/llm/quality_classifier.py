@@ -99,7 +99,7 @@ def fit_quality_model(
     max_examples: int = 3000,
     width: int = 8,
     epochs: int = 8,
-    learning_rate: float = 0.2,
+    learning_rate: float = 1.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from the whole texts of at most ``max_examples`` documents that ``labels`` gives a ``quality`` of 0 or 1.
