@@ -15,7 +15,8 @@ class Folder:
         self.location = location
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(location)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path.getFileSystem(self._settings)
 
     def full_name(self) -> str:
         """The absolute location with its scheme, which means the same to every application."""
@@ -35,6 +36,12 @@ class Folder:
         with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def parquet_columns(self, name: str) -> list[str]:
+        """The columns of one Parquet file, from its footer. Unlike Spark's schema inference, this starts no job."""
+        reader_type = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader_type.open(self._settings, self._child(name))) as reader:
+            return [column.getName() for column in reader.getFileMetaData().getSchema().getFields().toArray()]
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._child(f".draft-{uuid.uuid4().hex}")
@@ -79,6 +86,9 @@ class Journal:
                 absent = middle
         return present
 
+    def current(self) -> str | None:
+        return self.read(number) if (number := self.last_number()) else None
+
     def read(self, number: int) -> str:
         return self._folder.read_text(self._name(number))
 

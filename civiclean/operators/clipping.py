@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from civiclean.functions.numbers import from_units, to_units
 from civiclean.operators.frames import union_all
 from civiclean.operators.joins import lookup_join
-from civiclean.workspace import materialize
+from civiclean.workspace import Iteration, materialize
 
 # Values that agree in their first 14 bits share a block, so no group has even a million blocks.
 BLOCK_BITS = 14
@@ -67,16 +67,16 @@ def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: int = 3) -> Data
     """
     decimal_type = rows.schema[value].dataType
     counts = materialize(rows.groupBy(group, to_units(value, decimal_type).alias("units")).count()).dropna()
-    remaining, outcomes = counts.withColumn("rounds", F.lit(0)), []
+    remaining, settled, steps = counts.withColumn("rounds", F.lit(0)), [], Iteration()
     while True:
-        clipped = materialize(_clip(_blocks(remaining, group), group, sigmas))
-        outcomes.append(clipped.where("settled"))
+        clipped = steps.advance(union_all([*settled, _clip(_blocks(remaining, group), group, sigmas)]))
+        settled = [clipped.where("settled")]
         bounds = clipped.where("NOT settled").select(group, "rounds", "low", "high")
         if bounds.isEmpty():
             break
         remaining = lookup_join(counts, bounds, [group], "inner").where("units BETWEEN low AND high")
     sizes = counts.groupBy(group).agg(F.sum("count").alias("size"))
-    return union_all(outcomes).join(sizes, group).select(
+    return clipped.join(sizes, group).select(
         group,
         "rounds",
         "kept",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclean.operators.frames import one_row_each
 from civiclean.operators.joins import lookup_join
-from civiclean.workspace import materialize
+from civiclean.workspace import Iteration
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -40,8 +40,9 @@ def _only_stars(edges: DataFrame) -> bool:
 def label_components(nodes: DataFrame, node: str, pairs: DataFrame) -> DataFrame:
     """Add ``component``: the smallest node that a chain of ``pairs`` (two columns) links this one to."""
     ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
-    edges = materialize(pairs.select(*ends).where("high <> low"))
+    steps = Iteration()
+    edges = steps.advance(pairs.select(*ends).where("high <> low"))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = steps.advance(_small_star(_large_star(edges)).distinct())
     labelled = lookup_join(nodes, edges.toDF(node, "component"), [node])
     return labelled.withColumn("component", F.coalesce("component", node))

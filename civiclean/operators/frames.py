@@ -72,6 +72,17 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def row_digest(*columns: str) -> Column:
+    """Aggregates to a short text that changes with the rows' values and repeats, but not with their order."""
+    # Hashes skip nulls, so their positions are hashed as well.
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashes))
+
+
+def content_digest(rows: DataFrame) -> str:
+    return rows.agg(row_digest(*rows.columns)).first()[0]
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use every shuffle partition, ahead of a step that costs far more than the rows' size suggests."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))

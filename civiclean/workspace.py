@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 from collections.abc import Iterator
@@ -17,15 +19,17 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. A local session may leave it unset, and gets a temporary one."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclean-"))
+        temporary = tempfile.mkdtemp(prefix="civiclean-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
@@ -54,6 +58,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+class Iteration:
+    """Stores the states of a loop one after the other, and drops each as soon as the next is stored."""
+
+    def __init__(self) -> None:
+        self._current: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. What the previous call returned can't be read any more afterwards."""
+        superseded, self._current = self._current, scratch_folder(rows.sparkSession, "iteration")
+        stored = _write_and_reread(rows, self._current, rows.sparkSession)
+        self._current.remove_at_exit()
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 @contextmanager
 def stage_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Hold the rows in a staging table for the length of a ``with`` block, then drop it.

@@ -16,6 +16,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    folder, steps, rows = Path(workspace.shared_folder(spark)), workspace.Iteration(), spark.range(1)
+    before = set(folder.iterdir())
+    for _ in range(3):
+        rows = steps.advance(rows.selectExpr("id + 1 AS id"))
+    assert rows.first().id == 3
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
