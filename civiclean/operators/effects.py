@@ -1,125 +1,104 @@
 """Least-squares fit of a value as a sum of one effect per factor, such as council + category + year.
 
 The input is a table of cells: the factors, the cell's ``weight`` (its number of rows) and its mean ``value``.
+
+The factor with the most levels is absorbed: given the other effects, its own are weighted means. The normal equations
+that remain are solved by conjugate gradients. The cells are summed up once, and each step stores only one row per
+level of the other factors, so these may have any number of levels too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclean.functions.columns import add_up
-from civiclean.operators.frames import derive_in_stages, literal_rows, one_row_each
+from civiclean.operators.frames import union_all
 from civiclean.operators.joins import lookup_join
-from civiclean.workspace import materialize
-
-# Up to this many levels of the smaller factors, their normal equations are a matrix of at most 2 MB.
-MAX_DIRECT_LEVELS = 500
-TOLERANCE = 1e-10
-
-
-def _with_level_means(cells: DataFrame, factors: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the sum, over the factors, of the column's weighted mean on the cell's level."""
-    mean = F.sum(F.col("weight") * F.col(column)) / F.sum("weight")
-    means, joined = [f"_{factor}_mean" for factor in factors], cells
-    for factor, alias in zip(factors, means):
-        joined = lookup_join(joined, cells.groupBy(factor).agg(mean.alias(alias)), [factor], nulls_match=True)
-    return joined.withColumn(name, add_up(means)).drop(*means)
-
-
-def _iterate(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Conjugate gradients, until no level has a mean residual. Works for any number of levels."""
-    gradient, direction, response = F.col("_gradient"), F.col("_direction"), F.col("_response")
-    pairs = [(gradient, gradient), (direction, response), (gradient, response), (response, response)]
-    products = [F.sum(F.col("weight") * first * second) for first, second in pairs]
-    cells = materialize(_with_level_means(cells, factors, "residual", "_gradient")).withColumn("_direction", gradient)
-    while True:
-        cells = materialize(_with_level_means(cells, factors, "_direction", "_response"))
-        largest, size, curvature, overlap, response_size = cells.agg(F.max(F.abs(gradient)), *products).first()
-        if largest is None or largest <= TOLERANCE:
-            return cells
-        step = size / curvature
-        next_size = size - 2 * step * overlap + step**2 * response_size
-        cells = derive_in_stages(
-            cells,
-            {"residual": F.col("residual") - step * direction, "_gradient": gradient - step * response},
-            {"_direction": gradient + next_size / size * direction},
-        )
-
-
-def _solve_levels(numbered: DataFrame, absorbed: str, numbers: Sequence[str], size: int) -> np.ndarray:
-    """The effects of the smaller factors' levels, with the absorbed factor eliminated from the equations.
-
-    The equations are a sum of outer products of sparse vectors, no longer than ``size``: one added per
-    combination of levels and one subtracted per absorbed level. Each task sums its own before the shuffle.
-    """
-    sums = F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("residual")).alias("total")
-
-    def entry(level: str, load: Column) -> Column:
-        return F.struct(F.col(level).alias("level"), load.cast("double").alias("load"))
-
-    added = numbered.groupBy(*numbers).agg(*sums)
-    added = added.select(F.array(*[entry(number, F.lit(1)) for number in numbers]), "weight", "total")
-    subtracted = (
-        numbered.withColumn("level", F.explode(F.array(*numbers)))
-        .groupBy(absorbed, "level")
-        .agg(*sums)
-        .groupBy(absorbed)
-        .agg(
-            F.collect_list(entry("level", F.col("weight"))),
-            -len(numbers) / F.sum("weight"),
-            -F.sum("total") / F.sum("weight"),
-        )
-        .drop(absorbed)
-    )
-    terms = (
-        added.toDF("vector", "scale", "target")
-        .union(subtracted)
-        .select("*", F.inline("vector").alias("row", "row_load"))
-        .select("*", F.inline("vector").alias("column", "column_load"))
-        .groupBy("row", "column")
-        .agg(F.expr("sum(scale * row_load * column_load) AS left"), F.expr("sum(target * row_load) AS right"))
-    )
-    matrix, targets = np.zeros((size, size)), np.zeros(size)
-    for term in terms.collect():
-        matrix[term.row, term.column] = term.left
-        if term.row == term.column:
-            targets[term.row] = term.right
-    # Levels differ greatly in weight, and the equations are singular: only sums of effects are determined.
-    scale = np.maximum(np.diag(matrix), 1.0) ** -0.5
-    return scale * np.linalg.lstsq(matrix * np.outer(scale, scale), targets * scale, rcond=1e-11)[0]
-
-
-def _direct(cells: DataFrame, absorbed: str, factors: Sequence[str], levels: Sequence[tuple]) -> DataFrame:
-    numbers = [f"_{factor}_no" for factor in factors]
-    for factor, number in zip(factors, numbers):
-        own = [(level, position) for position, (name, level) in enumerate(levels) if name == factor]
-        numbering = F.broadcast(literal_rows(cells.sparkSession, own, f"_level string, {number} int"))
-        as_text = cells.withColumn("_level", F.col(factor).cast("string"))
-        cells = lookup_join(as_text, numbering, ["_level"], nulls_match=True)
-    effects = F.lit(_solve_levels(cells, absorbed, numbers, len(levels)))
-    explained = add_up(F.get(effects, number) for number in numbers)
-    cells = cells.withColumn("residual", F.col("residual") - explained)
-    cells = _with_level_means(cells, [absorbed], "residual", "_effect")
-    return cells.withColumn("residual", F.col("residual") - F.col("_effect"))
-
-
-def fit_additive(
-    cells: DataFrame, absorbed: str, factors: Sequence[str], max_direct_levels: int = MAX_DIRECT_LEVELS
-) -> DataFrame:
-    """Add ``fitted`` to the cells. ``absorbed`` is the factor with the most levels; null is a level.
-
-    If the other factors have few levels, as is usual, the fit is solved directly from one aggregation.
-    """
+from civiclean.session import run_concurrently
+from civiclean.workspace import Iteration, materialize
+
+# The fit is done when no level has a larger mean residual.
+TOLERANCE = 1e-11
+# In exact arithmetic it takes one step per level at most. Rounding may cost so many more.
+SPARE_STEPS = 100
+
+
+def _level(factor: str) -> Column:
+    return F.xxhash64(F.lit(factor), F.isnull(factor), factor)
+
+
+def _less_own_mean(cells: DataFrame, absorbed: str, column: str) -> DataFrame:
+    means = cells.groupBy(absorbed).agg((F.sum(F.col("weight") * F.col(column)) / F.sum("weight")).alias("_mean"))
+    return lookup_join(cells, means, [absorbed], nulls_match=True).withColumn(column, F.col(column) - F.col("_mean"))
+
+
+class _Equations:
+    """The normal equations of the other factors' levels, as tables of the weights that levels share."""
+
+    def __init__(self, cells: DataFrame, absorbed: str, factors: Sequence[str]):
+        each_level = F.explode(F.array(*map(_level, factors)))
+        weight, total = F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("value")).alias("total")
+        by_level = cells.withColumn("level", each_level).withColumn("unit", _level(absorbed))
+        units = cells.groupBy(_level(absorbed).alias("unit")).agg(weight, total).toDF("unit", "unit_weight", "unit_total")
+        # What each level shares with each level of the absorbed factor, and with each of the others.
+        loads = lookup_join(by_level.groupBy("unit", "level").agg(weight, total), units, ["unit"])
+        pairs = by_level.withColumn("other", each_level).groupBy("level", "other").agg(weight)
+        self._loads, self._pairs = run_concurrently(cells.sparkSession, [lambda: materialize(loads), lambda: materialize(pairs)])
+
+    def right_side(self) -> DataFrame:
+        residual = F.sum(F.expr("total - weight * (unit_total / unit_weight)")).alias("residual")
+        return self._loads.groupBy("level").agg(F.sum("weight").alias("weight"), residual)
+
+    def with_response(self, levels: DataFrame) -> DataFrame:
+        """Add the left side of the equations, taken at ``direction``."""
+        directions = levels.select("level", "direction")
+        unit_mean = F.sum(F.expr("weight * direction / unit_weight")).alias("mean")
+        means = lookup_join(self._loads, directions, ["level"]).groupBy("unit").agg(unit_mean)
+        terms = [
+            lookup_join(self._pairs, directions, ["level"]).selectExpr("other AS level", "weight * direction AS response"),
+            lookup_join(self._loads, means, ["unit"]).selectExpr("level", "-weight * mean AS response"),
+        ]
+        summed = [F.sum(name).alias(name) for name in (*levels.drop("level").columns, "response")]
+        return union_all([levels, *terms]).groupBy("level").agg(*summed)
+
+
+def _solve(equations: _Equations) -> DataFrame:
+    """The ``effect`` of each ``level``, by conjugate gradients with the levels' weights as preconditioner."""
+    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    mean_residual = residual / F.col("weight")
+    measures = {
+        "levels": F.count("*"),
+        "largest": F.max(F.abs(mean_residual)),
+        "size": F.sum(mean_residual * residual),
+        "curvature": F.sum(direction * response),
+        "overlap": F.sum(mean_residual * response),
+        "response_size": F.sum(response * response / F.col("weight")),
+    }
+    steps = Iteration()
+    levels = steps.advance(equations.right_side().withColumns({"effect": F.lit(0.0), "direction": mean_residual}))
+    for taken in count():
+        levels = steps.advance(equations.with_response(levels))
+        now = levels.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
+        if not now.levels or now.largest <= TOLERANCE:
+            return levels.select("level", "effect")
+        if taken > now.levels + SPARE_STEPS or not now.curvature > 0:
+            raise ArithmeticError(f"the additive fit doesn't converge: a mean residual of {now.largest} is left")
+        step = now.size / now.curvature
+        next_size = now.size - 2 * step * now.overlap + step**2 * now.response_size
+        moved = levels.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * response})
+        levels = moved.withColumn("direction", mean_residual + next_size / now.size * direction).drop("response")
+
+
+def fit_additive(cells: DataFrame, absorbed: str, factors: Sequence[str]) -> DataFrame:
+    """Add ``fitted`` to the cells. ``absorbed`` is the factor with the most levels; null is a level."""
     cells = materialize(cells)
-    each_level = one_row_each("factor", **{name: {"level": F.col(name).cast("string")} for name in factors})
-    levels = cells.select(each_level).distinct().take(max_direct_levels + 1)
-    unexplained = cells.withColumn("residual", F.col("value"))
-    if 0 < len(levels) <= max_direct_levels:
-        unexplained = _direct(unexplained, absorbed, factors, levels)
-    else:
-        unexplained = _iterate(unexplained, [absorbed, *factors])
-    return unexplained.select(*cells.columns, (F.col("value") - F.col("residual")).alias("fitted"))
+    effects = _solve(_Equations(cells, absorbed, factors))
+    rest = cells.withColumn("_residual", F.col("value"))
+    for factor in factors:
+        joined = lookup_join(rest.withColumn("level", _level(factor)), effects, ["level"])
+        rest = joined.withColumn("_residual", F.col("_residual") - F.col("effect")).drop("effect")
+    fitted = F.col("value") - F.col("_residual")
+    return _less_own_mean(rest, absorbed, "_residual").select(*cells.columns, fitted.alias("fitted"))

@@ -1,20 +1,22 @@
-"""K-means that needs only a few passes over the data and never leaves a group empty.
+"""K-means that never leaves a group empty.
 
-Many starts are tried on a small weighted sample. The best is then refined by Spark on all points.
+Several starts are run on all points by Spark's k-means||. The cheapest is then refined until it settles.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclean.operators.sampling import uniform_hash
+from civiclean.session import run_concurrently
 from civiclean.workspace import materialize
 
-SEED_POINTS = 1024
-STARTS = 10
-STEPS_PER_START = 30
+STARTS = 8
 # Refining ends when no more than this share of the points would change group.
 SETTLED_SHARE = 0.005
 
@@ -32,31 +34,20 @@ def _nearest(distances: str) -> Column:
 
 
 def _seed_centres(points: DataFrame, groups: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts on a priority sample, in which heavy points are sure to be."""
-    priority = (F.col("count") / uniform_hash(F.lit(seed), "point")).alias("priority")
-    drawn = points.select("point", "count", priority).orderBy(F.desc("priority")).take(SEED_POINTS)
-    sample = np.array([row["point"] for row in drawn])
-    if len(drawn) <= groups:
-        return sample
-    least_weight = drawn[-1]["priority"] if len(drawn) == SEED_POINTS else 0
-    weights = np.maximum([row["count"] for row in drawn], least_weight)
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def start() -> np.ndarray:
-        centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
-        while len(centres) < groups:
-            odds = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-        for _ in range(STEPS_PER_START):
-            members = np.eye(groups)[distances(centres).argmin(axis=1)].T * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            centres = np.divide(members @ sample, sizes, out=centres, where=sizes > 0)
-        return centres
-
-    return min((start() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    """The centres of the start with the least squared distance over all points, or the points if they are so few."""
+    some = points.take(groups + 1)
+    if len(some) <= groups:
+        return np.array([row["point"] for row in some])
+    vectors = points.withColumn("point", array_to_vector(F.col("point")))
+
+    def start(number: int) -> tuple[float, list[np.ndarray]]:
+        model = KMeans(featuresCol="point", weightCol="count", k=groups, seed=seed * STARTS + number).fit(vectors)
+        return model.summary.trainingCost, model.clusterCenters()
+
+    starts = run_concurrently(points.sparkSession, [partial(start, number) for number in range(STARTS)])
+    _, centres = min(starts, key=lambda found: found[0])
+    # If a start lost a centre, a repeated one stands in for it, which refining moves to the farthest point.
+    return np.resize(centres, (groups, len(centres[0])))
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

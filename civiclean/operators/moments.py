@@ -19,11 +19,14 @@ from civiclean.operators.joins import lookup_join
 
 # Bounds what is collected and broadcast: at most 2 ** 12 patterns, each with a 12 by 12 matrix.
 MAX_COLUMNS = 12
-TOLERANCE = 1e-7
-MAX_ITERATIONS = 1000
+# A model has settled when a step moves it by less than this, measured in its own deviations.
+TOLERANCE = 1e-8
+REFIT_TOLERANCE = 0.01
+# A model that hasn't settled after so many steps is an error, never a result.
+MAX_ITERATIONS = 200_000
+MAX_REFITS = 200
 # Rows further out than this are left out when the model is fitted again.
 ORDINARY_DISTANCE = 2.0
-REFITS = 2
 
 
 def _pattern(columns: Sequence[str]) -> Column:
@@ -121,9 +124,15 @@ class Gaussian:
             step = np.einsum("pij,pj->i", completers, sums) / rows
             scatter = (completers @ products @ completers.mT + unknown).sum(axis=0)
             previous, model = model, model_of(model.mean + step, scatter / rows - np.outer(step, step))
-            if max(abs(step).max(), abs(model.covariance - previous.covariance).max()) <= TOLERANCE:
-                break
-        return model
+            if model.distance_to(previous) <= TOLERANCE:
+                return model
+        raise ArithmeticError(f"the model of {moments.columns} didn't settle in {MAX_ITERATIONS} steps")
+
+    def distance_to(self, other: Gaussian) -> float:
+        """The largest difference in any mean or covariance, in units of this model's deviations."""
+        deviations = np.sqrt(np.diag(self.covariance))
+        in_covariance = abs(self.covariance - other.covariance) / np.outer(deviations, deviations)
+        return max((abs(self.mean - other.mean) / deviations).max(), in_covariance.max())
 
     @property
     def precisions(self) -> np.ndarray:
@@ -165,10 +174,16 @@ class Gaussian:
 
 
 def score_outliers(rows: DataFrame, columns: Sequence[str], noise: float, distance: str, cause: str) -> DataFrame:
-    """Measure each row against a joint model of the ordinary ones, so that errors don't set the norm."""
+    """Measure each row against a joint model of the ordinary ones, so that errors don't set the norm.
+
+    The model is fitted again on the rows that it finds ordinary, until that gives a model it has had before.
+    """
     everything = Moments.of(rows, columns)
-    scored = Gaussian.fit(everything, noise).with_surprise(rows, distance, cause)
-    for _ in range(REFITS):
+    models = [Gaussian.fit(everything, noise)]
+    while len(models) <= MAX_REFITS:
+        scored = models[-1].with_surprise(rows, distance, cause)
+        if any(models[-1].distance_to(earlier) <= REFIT_TOLERANCE for earlier in models[:-1]):
+            return scored
         ordinary = Moments.of(scored.where(F.col(distance) <= ORDINARY_DISTANCE), columns)
-        scored = replace(Gaussian.fit(ordinary, noise), moments=everything).with_surprise(rows, distance, cause)
-    return scored
+        models.append(replace(Gaussian.fit(ordinary, noise), moments=everything))
+    raise ArithmeticError(f"the ordinary rows of {columns} didn't settle in {MAX_REFITS} fits")

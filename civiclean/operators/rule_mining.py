@@ -27,9 +27,10 @@ MIN_ROWS = 10
 RANGE_QUANTILES = [0.025, 0.5, 0.975]
 NATURAL_FLOORS = (0,)
 NATURAL_CEILINGS = (1, 100)
-# A column is a label if at most this many values, each with at least this share, make up most of it.
-MAX_LABELS = 20
+# A column is a label if the values that each have at least this share make up most of it.
 MIN_LABEL_SHARE = 0.005
+# As many as can have that share, and null.
+_POSSIBLE_LABELS = math.ceil(1 / MIN_LABEL_SHARE) + 1
 # Through misspellings, a column may have this many times the distinct values of one that determines it.
 SPELLINGS_PER_VALUE = 3
 # More rules at once would generate a method too long for the JVM to compile.
@@ -55,7 +56,7 @@ class Rule(NamedTuple):
         return F.when(F.expr(self.applies_to), holds)
 
 
-def _sketch_columns(rows: DataFrame, segments: Sequence[str]) -> dict[tuple[str, str], Row]:
+def _sketch_columns(rows: DataFrame, segments: Sequence[str], min_rows: int) -> dict[tuple[str, str], Row]:
     """A summary of fixed size per segment and column."""
     cells = {}
     for name, kind in rows.dtypes:
@@ -71,10 +72,10 @@ def _sketch_columns(rows: DataFrame, segments: Sequence[str]) -> dict[tuple[str,
             (F.count("number") + F.count("text")).alias("filled"),
             F.percentile_approx("number", RANGE_QUANTILES, 1000).alias("quantiles"),
             F.theta_sketch_estimate(F.theta_sketch_agg("text", THETA_BITS)).alias("distinct"),
-            F.expr(f"approx_top_k(text, {MAX_LABELS + 1}, {TRACKED_VALUES})").alias("top"),
+            F.expr(f"approx_top_k(text, {_POSSIBLE_LABELS}, {TRACKED_VALUES})").alias("top"),
         )
     )
-    return {(row["_segment"], row["name"]): row for row in summaries.where(F.col("rows") >= MIN_ROWS).collect()}
+    return {(row["_segment"], row["name"]): row for row in summaries.where(F.col("rows") >= min_rows).collect()}
 
 
 def _quoted(text: str) -> str:
@@ -111,7 +112,7 @@ def _column_rules(name: str, kind: str, summary: Row) -> Iterator[Rule]:
         yield Rule("forbidden", name, f"{name} IS NULL")
     elif kind != "string":
         yield Rule("range", name, f"{name} BETWEEN {_range(kind, summary['quantiles'])}")
-    elif 0 < len(labels := _labels(summary)) <= MAX_LABELS:
+    elif labels := _labels(summary):
         yield Rule("labels", name, f"{name} IN ({', '.join(map(_quoted, labels))})", labels=labels)
 
 
@@ -177,12 +178,13 @@ def _test_group_rules(rows: DataFrame, rules: Sequence[Rule], first_no: int) ->
     )
 
 
-def suggest_rules(rows: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
+def suggest_rules(rows: DataFrame, segments: Sequence[str] = (), min_rows: int = MIN_ROWS) -> DataFrame:
     """Rules that at least 90% of the rows they apply to obey. The table is read several times.
 
     ``segments`` are SQL conditions, such as one per status, for whose rows stricter rules are sought.
+    ``min_rows`` is the support that a rule needs: one that applies to fewer rows could hold by chance.
     """
-    summaries = _sketch_columns(rows, [_ALL_ROWS, *segments])
+    summaries = _sketch_columns(rows, [_ALL_ROWS, *segments], min_rows)
     row_rules, group_rules = list(_row_rules(dict(rows.dtypes), summaries)), list(_group_rules(summaries))
     tests = [literal_rows(rows.sparkSession, [], "rule_no int, rows_checked long, obeying long")]
     for first in range(0, len(row_rules), RULES_PER_SCAN):
@@ -198,6 +200,6 @@ def suggest_rules(rows: DataFrame, segments: Sequence[str] = ()) -> DataFrame:
         described.join(union_all(tests), "rule_no")
         .withColumn("violations", F.col("rows_checked") - F.col("obeying"))
         .withColumn("confidence", share("obeying", "rows_checked"))
-        .where((F.col("rows_checked") >= MIN_ROWS) & (F.col("confidence") >= MIN_CONFIDENCE))
+        .where((F.col("rows_checked") >= min_rows) & (F.col("confidence") >= MIN_CONFIDENCE))
         .drop("rule_no", "obeying")
     )

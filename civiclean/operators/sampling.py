@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclean.functions.columns import ColumnOrName
 from civiclean.operators.joins import lookup_join
-
-# The largest row number up to which Spark limits a window's input within each task, before the shuffle.
-_TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+from civiclean.operators.ordered import rows_before, running
+from civiclean.workspace import materialize
 
 
 def uniform_hash(*values: ColumnOrName) -> Column:
@@ -24,8 +23,6 @@ def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int = 0)
     the same hash but must wait independently. So they are counted, and only the arrivals of their first
     ``size`` are worked out: while n copies wait, the next one comes n times as fast as a single row.
     """
-    if size > int(rows.sparkSession.conf.get(_TOP_K_SETTING)):
-        raise ValueError(f"raise {_TOP_K_SETTING} to {size}, or each stratum would be sorted by a single task")
     values = [name for name in rows.columns if name != stratum]
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     # Hashes skip nulls, so without their positions two different rows could share a fingerprint.
@@ -37,13 +34,16 @@ def sample_per_stratum(rows: DataFrame, stratum: str, size: int, seed: int = 0)
 
     first_copies = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
     arrivals = F.aggregate(first_copies, F.array().cast("array<double>"), add_arrival)
-    # Spark applies the limit on the row number within each task first, so no stratum is shuffled whole.
-    drawn = (
-        counted.withColumn("_fingerprint", fingerprint)
+    # Only a task's own first arrivals can be among the first of all, so no stratum is ranked whole.
+    in_task = Window.partitionBy("_task", stratum).orderBy("_arrival", *values)
+    contenders = materialize(
+        counted.withColumns({"_fingerprint": fingerprint, "_task": F.spark_partition_id()})
         .withColumn("_arrival", F.explode(arrivals))
-        .withColumn("sample_no", F.row_number().over(Window.partitionBy(stratum).orderBy("_arrival", *values)))
-        .where(F.col("sample_no") <= size)
+        .withColumn("_place", F.row_number().over(in_task))
+        .where(F.col("_place") <= size)
     )
+    ranked = running(contenders, [stratum], ["_arrival", *values], _ahead=rows_before())
+    drawn = ranked.where(F.col("_ahead") < size).withColumn("sample_no", (F.col("_ahead") + 1).cast("int"))
     sizes = counted.groupBy(stratum).agg(F.sum("_copies").alias("stratum_rows"))
     sized = lookup_join(drawn, sizes, [stratum], nulls_match=True)
     return sized.select(stratum, "sample_no", "stratum_rows", *values)

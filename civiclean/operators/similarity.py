@@ -1,29 +1,23 @@
 """Pairs of texts in one group that share at least 80% of their trigrams.
 
-Texts meet only in buckets of bounded size. A small group is one bucket. A large group is divided by MinHash
-bands, and a band's bucket that is still crowded by rare trigrams. Only the MinHash step can lose a pair: one
-right at the threshold with a probability of 0.3%, one at 85% hardly ever. Pairs that meet are screened with a
-few bit operations and then measured exactly, so no false pair appears.
+With trigrams in order of rarity, two sets can reach the threshold only if the first few of the smaller one and of the
+larger one overlap; see Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). So texts meet
+only through a rare trigram, in tiles of bounded size. Pairs that meet are screened with a few bit operations and then
+measured exactly. No pair is lost and no false one appears, whatever the size of a group.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclean.operators.frames import filter_rows, spread, union_all
-from civiclean.operators.joins import lookup_join, matching_rows, orphan_rows, tiled_join
+from civiclean.operators.frames import filter_rows, spread
+from civiclean.operators.joins import lookup_join, tiled_join
 from civiclean.workspace import materialize
 
 THRESHOLD = Fraction(4, 5)
-BANDS = 32
-HASHES_PER_BAND = 8
-# A bucket with more texts than this is divided further before any two of them are compared.
-CROWD = 128
 
 
 def trigrams(text: str) -> Column:
@@ -59,73 +53,20 @@ def _screened(met: DataFrame) -> DataFrame:
     return met.where(in_order & possible).selectExpr("a.id AS id_a", "b.id AS id_b")
 
 
-def _band_hashes(text: str) -> Column:
-    """One number per band. A whole Arrow batch of texts is hashed at once, as a single run of code points."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def hash_batch(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        owners = np.repeat(np.arange(len(strings)), lengths)
-        grams = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[owners[:-2] == owners[2:]]
-        grams *= multipliers[0, 0]
-        grams ^= grams >> 32
-        starts = np.cumsum(lengths - 2) - (lengths - 2)
-
-        bands = np.zeros((len(strings), BANDS), np.uint64)
-        for (band, _), multiplier in np.ndenumerate(multipliers):
-            bands[:, band] = bands[:, band] * multiplier + np.minimum.reduceat(grams * multiplier, starts)
-        offsets = np.arange(len(strings) + 1, dtype=np.int32) * BANDS
-        return pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
-
-    return hash_batch(text)
-
-
-def _pairs_in_buckets(members: DataFrame, bucket: str) -> DataFrame:
-    a, b = (members.select(bucket, F.col("sketch").alias(side)) for side in "ab")
-    return _screened(a.join(b.hint("merge"), bucket))
-
-
-def _pairs_in_crowds(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs in crowded buckets that also share a rare trigram, as every true pair must.
-
-    With trigrams in order of rarity, two sets can reach the threshold only if the first few of the smaller
-    one and of the larger one overlap (Xiao et al., "Efficient Similarity Joins", 2008).
-    """
-    members = members.withColumn("id", F.col("sketch.id"))
-    crowded_texts = matching_rows(texts.withColumn("id", F.col("sketch.id")), members, ["id"])
-    grams = materialize(crowded_texts.select("id", "group", F.explode(trigrams("text")).alias("gram")))
-    counted = lookup_join(grams, grams.groupBy("group", "gram").count(), ["group", "gram"])
+def _candidates(texts: DataFrame) -> DataFrame:
+    """The pairs that share a rare trigram, as every true pair must, and pass the screen."""
+    grams = spread(texts, "group", "text").withColumn("gram", F.explode(trigrams("text")))
+    grams = grams.select(F.xxhash64("group", "gram").alias("gram"), "sketch")
+    shared = lookup_join(grams, grams.groupBy("gram").count().where("count > 1").hint("merge"), ["gram"], "inner")
     # The window is over the trigrams of one text.
-    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "gram"))
-    ranked = materialize(counted.select("id", "gram", from_here_on.alias("remaining")))
+    from_here_on = F.row_number().over(Window.partitionBy("sketch.id").orderBy(F.desc("count"), "gram"))
 
-    def by_rare_gram(overlap: Fraction, side: str) -> DataFrame:
-        rare = members.join(ranked, "id").where(_at_least(F.col("remaining"), overlap, F.col("sketch.size")))
-        return rare.select("bucket", "gram", F.col("sketch").alias(side))
+    def could_share(overlap: Fraction) -> Column:
+        return _at_least(F.col("remaining"), overlap, F.col("sketch.size"))
 
-    smaller, larger = by_rare_gram(2 * THRESHOLD / (1 + THRESHOLD), "a"), by_rare_gram(THRESHOLD, "b")
-    return _screened(tiled_join(smaller, larger, ["bucket", "gram"]))
-
-
-def _candidates(texts: DataFrame) -> DataFrame:
-    large = texts.groupBy("group").count().where(F.col("count") > CROWD)
-    in_large = spread(matching_rows(texts, large, ["group"]), "text")
-    banded = materialize(in_large.select("group", "sketch", _band_hashes("text").alias("bands")))
-    bucket = F.xxhash64("group", "band").alias("bucket")
-    members = banded.withColumn("band", F.explode("bands")).select(bucket, "sketch")
-    sizes = members.groupBy("bucket").count().where("count > 1")
-    shared = materialize(lookup_join(members, sizes.hint("merge"), ["bucket"], "inner"))
-    pairs = [
-        _pairs_in_buckets(orphan_rows(texts, large, ["group"]), "group"),
-        _pairs_in_buckets(shared.where(F.col("count") <= CROWD), "bucket"),
-    ]
-    crowded = shared.where(F.col("count") > CROWD)
-    if not crowded.isEmpty():
-        pairs.append(_pairs_in_crowds(crowded, texts))
-    return union_all(pairs).distinct()
+    rare = materialize(shared.withColumn("remaining", from_here_on).where(could_share(THRESHOLD)))
+    smaller = rare.where(could_share(2 * THRESHOLD / (1 + THRESHOLD))).selectExpr("gram", "sketch AS a")
+    return _screened(tiled_join(smaller, rare.selectExpr("gram", "sketch AS b"), ["gram"])).distinct()
 
 
 def _alike_texts(items: DataFrame) -> DataFrame:

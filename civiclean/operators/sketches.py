@@ -19,6 +19,8 @@ THETA_BITS = 14
 QUANTILE_SKETCH_SIZE = 8192
 # Tracking this many values keeps each count within 0.1% of all values.
 TRACKED_VALUES = 3000
+# The sketches of all tasks are merged in this many places before they meet in one.
+MERGERS = 256
 
 
 def _value_set(column: str) -> Column:
@@ -36,7 +38,9 @@ def distinct_estimates(tables: Mapping[str, DataFrame]) -> DataFrame:
 def key_overlaps(tables: Mapping[str, DataFrame], key: Column) -> DataFrame:
     """For every two tables, about how many different keys each has and how many they share."""
     keys = union_all(rows.select(key.alias(table)) for table, rows in tables.items())
-    sketches = keys.agg(*[_value_set(table).alias(table) for table in tables])
+    merged = keys.withColumn("_merger", F.spark_partition_id() % MERGERS).groupBy("_merger")
+    partial = merged.agg(*[_value_set(table).alias(table) for table in tables])
+    sketches = partial.agg(*[F.theta_union_agg(table, THETA_BITS).alias(table) for table in tables])
 
     def overlap(first: str, second: str) -> Column:
         sizes = F.theta_sketch_estimate(first), F.theta_sketch_estimate(second)

@@ -13,7 +13,7 @@ from civiclean.functions.numbers import MONEY, parse_currency, parse_grouped_int
 from civiclean.functions.text import STATUSES, canonicalize_status, trim_text, trim_whitespace
 from civiclean.operators.frames import preview, stack
 from civiclean.operators.profiling import Cells, infer_types, profile_columns
-from civiclean.operators.rule_mining import suggest_rules
+from civiclean.operators.rule_mining import MIN_ROWS, suggest_rules
 from civiclean.plans.cleaning.councils import typed_councils
 from civiclean.plans.cleaning.readings import as_decimal
 from civiclean.plans.dataset import Dataset
@@ -53,11 +53,12 @@ def infer_column_types(spark: SparkSession, source: str) -> DataFrame:
     return infer_types(Dataset(spark, source).raw_tables(), CANDIDATE_TYPES, TYPE_QUORUM)
 
 
-def suggest_quality_rules(spark: SparkSession, source: str) -> DataFrame:
+def suggest_quality_rules(spark: SparkSession, source: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Suggest checks that nearly all rows obey: presence, ranges, labels, keys, dependencies, per status.
 
     Rules are stated over the typed columns, with the exact number of rows that would break them today.
     ``applies_to`` is the SQL condition for the rows that a rule is about, and ``true`` if it is about all.
+    A rule must apply to ``min_rows`` rows or more.
     """
     data = Dataset(spark, source)
     typed = {
@@ -71,7 +72,8 @@ def suggest_quality_rules(spark: SparkSession, source: str) -> DataFrame:
 
     def mine(rows: DataFrame) -> DataFrame:
         values = materialize(rows.drop(*[name for name in rows.columns if name.endswith("_flag")]))
-        return suggest_rules(values, [f"status = '{status}'" for status in STATUSES if "status" in rows.columns])
+        segments = [f"status = '{status}'" for status in STATUSES if "status" in rows.columns]
+        return suggest_rules(values, segments, min_rows)
 
     suggestions = run_concurrently(spark, [partial(mine, rows) for rows in typed.values()])
     return stack(dict(zip(typed, suggestions)), "table_name")

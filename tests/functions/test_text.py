@@ -43,6 +43,23 @@ def test_text_rule(spark, rule):
 
 
 def test_every_region_name_and_alias_gives_the_name(spark):
-    names = {spelling.upper(): name for name, aliases in text.REGIONS.items() for spelling in (name, *aliases)}
-    assert len(names) == 17
+    names = {
+        "EAST MIDLANDS": "East Midlands",
+        "east of england": "East of England",
+        "eastern england": "East of England",
+        "london": "London",
+        "GREATER LONDON": "London",
+        "north east": "North East",
+        "ne england": "North East",
+        "north west": "North West",
+        "nw england": "North West",
+        "south east": "South East",
+        "se england": "South East",
+        "south west": "South West",
+        "sw england": "South West",
+        "west midlands": "West Midlands",
+        "w midlands": "West Midlands",
+        "yorkshire and the humber": "Yorkshire and The Humber",
+        "yorkshire & humber": "Yorkshire and The Humber",
+    }
     assert evaluate(spark, "value string", names, text.canonicalize_region("value")) == list(names.values())

@@ -85,21 +85,17 @@ def found_pairs(spark, rows: list[tuple]) -> set[tuple]:
     return set(found)
 
 
-def test_nearly_all_similar_texts_are_found_and_no_others(spark):
+def test_all_similar_texts_are_found_and_no_others(spark):
     names = families("abcdefghijklmnoé😀 ", [*range(3, 90, 2), 3000], 12) + ["ab", "ab", "abc"] + ["the same"] * 400
     rows = [(number, "hot" if number % 5 else "cold", name) for number, name in enumerate(names)]
-    found, expected = found_pairs(spark, rows), true_pairs(rows)
-    assert found <= expected
-    assert len(expected - found) <= 0.01 * sum(pair[-1] < 1 for pair in expected)
+    assert found_pairs(spark, rows) == true_pairs(rows)
 
 
-def test_a_small_group_loses_no_pair(spark):
-    names = families("abcdefghijklmnoé😀 ", [*range(3, 90, 2), 3000], 12)
-    rows = [(number, str(number // similarity.CROWD), name) for number, name in enumerate(names)]
+def test_a_group_with_thousands_of_texts_loses_no_pair(spark):
+    rows = [(number, "hot", f"mill lane bridge repairs, lot {number * 7919}") for number in range(2000)]
     assert found_pairs(spark, rows) == true_pairs(rows)
 
 
-def test_dividing_a_crowded_bucket_loses_no_pair(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_band_hashes", lambda _: F.lit([0]))
+def test_a_group_in_which_most_texts_are_alike_loses_no_pair(spark):
     rows = [(number, "hot", f"mill lane bridge repairs, lot {number * 7}") for number in range(500)]
     assert found_pairs(spark, rows) == true_pairs(rows)

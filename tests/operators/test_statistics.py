@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civiclean.operators import kmeans
+from civiclean.operators import kmeans, moments
 from civiclean.operators.clipping import sigma_clip
-from civiclean.operators.effects import MAX_DIRECT_LEVELS, fit_additive
+from civiclean.operators.effects import fit_additive
 from civiclean.operators.frames import literal_rows
 from civiclean.operators.moments import Gaussian, Moments
 from civiclean.operators.rule_mining import suggest_rules
@@ -42,8 +42,7 @@ def test_clipping_is_exact_even_when_bounds_fall_inside_blocks(spark):
     assert_same_rows(sigma_clip(table, "name", "value"), [(name, *clipped_slowly(groups[name])) for name in groups])
 
 
-@pytest.mark.parametrize("max_direct_levels", [MAX_DIRECT_LEVELS, 0], ids=["direct", "iterative"])
-def test_additive_fit_is_least_squares(spark, max_direct_levels):
+def test_additive_fit_is_least_squares(spark):
     chance = random.Random(6)
     keys = sorted({(f"c{chance.randint(0, 12)}", chance.choice("xy"), chance.randint(1, 3)) for _ in range(90)})
     keys += [("apart", "q", 9), ("apart", None, 9), ("c1", "rare", 1)]
@@ -54,7 +53,7 @@ def test_additive_fit_is_least_squares(spark, max_direct_levels):
     fitted = design @ np.linalg.lstsq(design * roots[:, None], values * roots, rcond=1e-10)[0]
 
     table = literal_rows(spark, cells, "council string, kind string, year int, weight long, value double")
-    actual = fit_additive(table, "council", ["kind", "year"], max_direct_levels)
+    actual = fit_additive(table, "council", ["kind", "year"])
     assert_same_rows(actual, [(*cell, fit) for cell, fit in zip(cells, fitted.tolist())])
 
 
@@ -102,9 +101,25 @@ def test_samples_ignore_row_order_and_weigh_copies_like_any_other_rows(spark):
     assert all(160 <= thirds[third] <= 240 for third in (-1, 0, 1))
 
 
-def test_a_sample_too_large_to_be_cut_down_in_each_task_is_refused(spark):
-    with pytest.raises(ValueError, match="windowGroupLimitThreshold"):
-        sample_per_stratum(spark.range(1), "id", 1001)
+def test_a_sample_may_be_of_any_size(spark, as_if_large):
+    drawn = sample_per_stratum(spark.range(5000).withColumn("grade", F.lit("a")), "grade", 1500).collect()
+    assert sorted(row.sample_no for row in drawn) == list(range(1, 1501))
+    assert len({row.id for row in drawn}) == 1500
+
+
+def test_a_model_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(moments, "MAX_ITERATIONS", 2)
+    table = literal_rows(spark, [(1.0, 2.0), (2.0, 5.0), (3.0, 5.0), (9.0, None)], "x double, y double")
+    with pytest.raises(ArithmeticError, match="settle"):
+        Gaussian.fit(Moments.of(table, ["x", "y"]), noise=0.01)
+
+
+def test_a_rule_names_all_common_labels(spark):
+    labels = [f"Label {number}" for number in range(30)]
+    rows = literal_rows(spark, [(label,) for label in [*labels * 10, "LABEL 1", "LABEL 1", "typo"]], "label string")
+    (rule,) = suggest_rules(rows).where("rule_kind = 'labels'").collect()
+    assert all(f"'{label}'" in rule.rule for label in labels)
+    assert rule.violations == 3
 
 
 def test_labels_that_look_like_sql_are_only_data(spark):
