@@ -16,13 +16,14 @@ from civiclean.sources.raw import stream_raw
 from civiclean.sources.tables import scan_table
 from civiclean.streaming import cleaning, projects
 
-# Each stream with the raw table whose rows it takes.
+# Each stream with the raw tables whose rows it takes.
 STREAMS = {
-    cleaning.stream_best_council: "council_updates",
-    cleaning.stream_clean_spending: "infrastructure_spending",
-    cleaning.stream_survey_quality: "road_conditions",
-    projects.stream_progress_alerts: "project_updates",
-    projects.stream_validate_updates: "project_updates",
+    cleaning.stream_best_council: ["council_updates"],
+    cleaning.stream_clean_spending: ["infrastructure_spending"],
+    cleaning.stream_survey_quality: ["road_conditions"],
+    projects.stream_progress_alerts: ["project_updates"],
+    projects.stream_release_orphans: ["project_updates", "council_updates"],
+    projects.stream_validate_updates: ["project_updates"],
 }
 
 OPTION_HELP = {
@@ -31,6 +32,9 @@ OPTION_HELP = {
     "schema": "also offer the clean tables to SQL, as views in this catalog schema",
     "line_end": "how the lines of the files end: crlf (the default) or lf",
     "tables": "load only these tables, separated by commas",
+    "single_line": "the tables whose values never hold a line break, separated by commas",
+    "layer": "whether the source holds the raw tables (the default) or the published clean ones: raw or clean",
+    "min_rows": "suggest only rules that at least this many rows support",
     "size": "how many rows to draw from each group",
     "seed": "fixes the random choices",
     "train_before": "learn from the projects that start before this year",
@@ -45,12 +49,11 @@ def _run_batch(spark: SparkSession, job: Callable, save: str | None, show: int,
         result.show(show, truncate=80)
 
 
-def _run_stream(
-    spark: SparkSession, job: Callable, landing: str, files_per_batch: int | None, file_format: str, **parameters
-) -> None:
+def _run_stream(spark: SparkSession, job: Callable, files_per_batch: int | None, file_format: str, **parameters) -> None:
     if "councils" in parameters:
         parameters["councils"] = scan_table(spark, parameters["councils"], COUNCILS)
-    job(stream_raw(spark, landing, STREAMS[job], files_per_batch, file_format), **parameters).awaitTermination()
+    feeds = [stream_raw(spark, parameters.pop(table), table, files_per_batch, file_format) for table in STREAMS[job]]
+    job(*feeds, **parameters).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -66,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in batch_jobs().values():
         command = add_command(job, _run_batch)
-        command.add_argument("source", help="the folder with the raw tables, the clean ones, or both")
+        command.add_argument("source", help="the folder with the tables to read")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -77,9 +80,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
 
-    for job, table in STREAMS.items():
+    for job, tables in STREAMS.items():
         command = add_command(job, _run_stream)
-        command.add_argument("landing", help=f"the folder in which files of {table} arrive")
+        for table in tables:
+            command.add_argument(table, help=f"the folder in which files of {table} arrive")
         command.add_argument("--file-format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--output", required=True, help="the folder for the tables and the saved progress")
         command.add_argument("--interval", help="keep running, with a batch this often, such as '1 minute'")

@@ -14,7 +14,7 @@ from civiclean.operators.joins import audit_foreign_key, lookup_join
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, ranked_versions
 from civiclean.plans.cleaning.projects import PROJECT_KEY, orphan_projects, staged_projects
 from civiclean.plans.cleaning.run import repeated_keys
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.schemas import COUNCIL_CHILDREN, RAW_KEYS
 
 
@@ -51,7 +51,7 @@ def duplicate_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return duplicates.duplicate_conflicts(staged_projects(repeated), PROJECT_KEY)
 
 
-def double_counted_spending(spark: SparkSession, source: str) -> DataFrame:
+def double_counted_spending(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find spending lines that were sent again under a new id, and the amount counted too often.
 
     Lines are the same if council, year, category, budget and actual all agree. The key check can't see these,
@@ -59,7 +59,7 @@ def double_counted_spending(spark: SparkSession, source: str) -> DataFrame:
     """
     line = ["council_id", "spend_year", "spend_category", "budget_gbp", "actual_spend_gbp"]
     excess = fit(F.col("actual_spend_gbp") * (F.col("id_count") - 1), MONEY_TOTAL)
-    finances = Dataset(spark, source).finances.withColumn("spend_id", F.trim("spend_id"))
+    finances = Dataset(spark, source, layer).finances.withColumn("spend_id", F.trim("spend_id"))
     return (
         filter_rows(finances, all_present(*line, "spend_id"), *line, "spend_id")
         .distinct()
@@ -120,12 +120,12 @@ def council_attribute_mismatches(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def region_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def region_reconciliation(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Compare each region's declared council count and population with the councils listed in it.
 
     Where the region list repeats an id, its largest figures count. The gap is listed minus declared.
     """
-    data = Dataset(spark, source)
+    data = Dataset(spark, source, layer)
     declared = data.regions.select("region_id", "num_local_authorities", "total_population_2021")
     listed = data.councils.select("region_id", "population_2021", F.lit(True).alias("listed"))
     return (

@@ -12,7 +12,7 @@ from civiclean.functions.numbers import absolute_gap, fit
 from civiclean.functions.recovery import weighted_score
 from civiclean.operators.frames import filter_rows
 from civiclean.plans.cleaning.roads import CONDITION_SCORE, CONDITION_WEIGHTS, typed_roads
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 
 # Wide enough for a score that was written down with two decimals.
 SCORE_TOLERANCE = Decimal("0.01")
@@ -31,7 +31,7 @@ def check_condition_score(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def check_survey_year(spark: SparkSession, source: str) -> DataFrame:
+def check_survey_year(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find road records filed under another year than their date's, which exposes stand-in dates too."""
-    dated = Dataset(spark, source).roads.select("record_id", "council_id", "survey_year", "survey_date")
+    dated = Dataset(spark, source, layer).roads.select("record_id", "council_id", "survey_year", "survey_date")
     return dated.where(F.year("survey_date") != F.col("survey_year"))

@@ -13,7 +13,7 @@ from civiclean.operators.ordered import rank_largest_first
 from civiclean.plans.checks.values import flag_council_rank
 from civiclean.plans.cleaning.projects import duration_gaps
 from civiclean.plans.cleaning.spending import FINANCE_COLUMNS
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 
 
 def _label_counts(rows: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def council_quality_ranking(spark: SparkSession, source: str) -> DataFrame:
+def council_quality_ranking(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Rank each region's councils by the share of their rows that are faulty, worst first.
 
     A row is faulty if it is a spending line that recovery can't complete, a road record with unsound shares, or
     a project with a status or progress flag. A council that sent nothing gets no rank.
     """
-    data = Dataset(spark, source)
+    data = Dataset(spark, source, layer)
     bad_project = (F.col("status_duration_flag") != VALID) | (F.col("pct_complete_flag") != VALID)
     faults = {
         "bad_spending": (data.finances, ~all_present(*FINANCE_COLUMNS)),

@@ -14,7 +14,7 @@ from civiclean.operators.frames import one_row_each
 from civiclean.plans.cleaning.councils import padded_names
 from civiclean.plans.cleaning.deprivation import typed_deprivation
 from civiclean.plans.cleaning.spending import finance_columns
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.schemas import SUBSCORES
 
 # One unit in a column's last place is put down to the sender's rounding.
@@ -73,9 +73,9 @@ def finance_contradictions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def spending_year_gaps(spark: SparkSession, source: str) -> DataFrame:
+def spending_year_gaps(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find the stretches of years between two of a council's spending returns for which it sent none."""
-    years = Dataset(spark, source).finances.select("council_id", "spend_year").dropna().distinct()
+    years = Dataset(spark, source, layer).finances.select("council_id", "spend_year").dropna().distinct()
     # After distinct, even the busiest council has only one row per year in this window.
     previous = F.lag("spend_year").over(Window.partitionBy("council_id").orderBy("spend_year"))
     return (

@@ -1,60 +1,71 @@
 """The jobs that publish clean tables.
 
 ``output`` is the clean namespace and ``mode`` one of ``error``, ``overwrite`` and ``resume``. The raw
-tables are only read, and neither a bad value nor a finding stops a job.
+tables are only read, and neither a bad value nor a finding stops a job. With a ``schema`` such as ``clean``,
+plain SQL can then read the tables as ``clean.infrastructure_spending`` and so on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import add_up
 from civiclean.operators.frames import stack
 from civiclean.plans.cleaning.projects import staged_projects
-from civiclean.plans.cleaning.run import CHECKS, CLEAN_TABLES, CleaningRun, repeated_keys
+from civiclean.plans.cleaning.run import CHECKS, CLEAN_TABLES, SQL_NAMES, CleaningRun, repeated_keys
 from civiclean.sources.raw import read_raw
 from civiclean.sources.tables import Namespace
 
 
-def _publish(spark: SparkSession, source: str, output: str | None, mode: str, table: str) -> DataFrame:
+def _publish(
+    spark: SparkSession, source: str, output: str | None, mode: str, schema: str | None, table: str
+) -> DataFrame:
     run = CleaningRun(source, Namespace(spark, output), mode)
-    run.publish([table])
+    run.publish([table], schema)
     return run.result(table).read()
 
 
-def clean_region(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
+def clean_region(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
+) -> DataFrame:
     """Publish the region list with bounded text and typed counts."""
-    return _publish(spark, source, output, mode, "clean_region")
+    return _publish(spark, source, output, mode, schema, "clean_region")
 
 
 def clean_local_authorities(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
 ) -> DataFrame:
     """Publish exactly one typed row per council, after reporting repeated ids and padded names."""
-    return _publish(spark, source, output, mode, "clean_local_authorities")
+    return _publish(spark, source, output, mode, schema, "clean_local_authorities")
 
 
-def clean_spending(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
+def clean_spending(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
+) -> DataFrame:
     """Publish the spending returns with missing amounts, utilisation and spend per head recovered."""
-    return _publish(spark, source, output, mode, "clean_spending")
+    return _publish(spark, source, output, mode, schema, "clean_spending")
 
 
 def clean_road_conditions(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "error"
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
 ) -> DataFrame:
     """Publish the road records with dates read, bad shares flagged and missing scores filled."""
-    return _publish(spark, source, output, mode, "clean_road_conditions")
+    return _publish(spark, source, output, mode, schema, "clean_road_conditions")
 
 
-def clean_deprivation(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
+def clean_deprivation(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
+) -> DataFrame:
     """Publish the deprivation scores with missing or impossible overall scores and ranks flagged."""
-    return _publish(spark, source, output, mode, "clean_deprivation")
+    return _publish(spark, source, output, mode, schema, "clean_deprivation")
 
 
-def clean_projects(spark: SparkSession, source: str, output: str | None = None, mode: str = "error") -> DataFrame:
+def clean_projects(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
+) -> DataFrame:
     """Stage and check the project register, then publish it with flags and derived end dates."""
-    return _publish(spark, source, output, mode, "clean_projects")
+    return _publish(spark, source, output, mode, schema, "clean_projects")
 
 
 def stage_projects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -69,16 +80,9 @@ def stage_projects(spark: SparkSession, source: str, output: str | None = None)
 def clean_all(
     spark: SparkSession, source: str, output: str | None = None, mode: str = "error", schema: str | None = None
 ) -> DataFrame:
-    """Publish all six clean tables and thirteen check results, and count the rows of each as stored.
-
-    With a ``schema`` such as ``clean``, the tables can then be queried as ``clean.spending`` and so on.
-    """
+    """Publish all six clean tables and thirteen check results, and count the rows of each as stored."""
     run = CleaningRun(source, Namespace(spark, output), mode)
-    run.publish()
-    if schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        for name in CLEAN_TABLES:
-            run.result(name).create_view(f"{schema}.{name.removeprefix('clean_')}")
+    run.publish(schema=schema)
     kinds = dict.fromkeys(CLEAN_TABLES, "table") | dict.fromkeys(CHECKS, "check")
     counts = {
         name: run.result(name).read().agg(F.lit(kind).alias("kind"), F.count("*").alias("row_count"))
@@ -87,16 +91,33 @@ def clean_all(
     return stack(counts, "name")
 
 
+def _totals(rows: DataFrame, label: Column) -> DataFrame:
+    null_cells = F.count("*") * len(rows.columns) - add_up(map(F.count, rows.columns))
+    return rows.agg(label, F.count("*").alias("row_count"), null_cells.alias("null_cells"))
+
+
 def resume_clean_all(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Finish a cleaning job that stopped, and say which tables were kept and which had to be written."""
     run = CleaningRun(source, Namespace(spark, output), "resume")
     run.publish()
-    summaries = {}
-    for name in CLEAN_TABLES:
-        rows = run.result(name).read()
-        summaries[name] = rows.agg(
-            F.lit("written" if name in run.written else "kept").alias("outcome"),
-            F.count("*").alias("row_count"),
-            (F.count("*") * len(rows.columns) - add_up(map(F.count, rows.columns))).alias("null_cells"),
-        )
-    return stack(summaries, "name")
+    outcomes = {name: F.lit("written" if name in run.written else "kept").alias("outcome") for name in CLEAN_TABLES}
+    return stack({name: _totals(run.result(name).read(), outcome) for name, outcome in outcomes.items()}, "name")
+
+
+def named_table_totals(spark: SparkSession, schema: str) -> DataFrame:
+    """The columns, rows and nulls that a reader sees who knows only the schema and the tables' names."""
+    tables = {name: spark.sql(f"SELECT * FROM {schema}.{name}") for name in SQL_NAMES.values()}
+    totals = {name: _totals(rows, F.lit(len(rows.columns)).alias("column_count")) for name, rows in tables.items()}
+    return stack(totals, "table_name")
+
+
+def publish_named_tables(
+    spark: SparkSession, source: str, output: str | None = None, mode: str = "resume", schema: str = "clean"
+) -> DataFrame:
+    """Give the six clean tables names in a catalog schema, and measure each through plain SQL.
+
+    Tables that aren't there yet are cleaned first. A name stays with its table: from then on it shows the current
+    rows after every overwrite and every stream batch.
+    """
+    CleaningRun(source, Namespace(spark, output), mode).publish(schema=schema)
+    return named_table_totals(spark, schema)

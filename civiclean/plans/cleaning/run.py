@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclean.files import Journal
 from civiclean.operators.duplicates import duplicate_keys
+from civiclean.operators.frames import content_digest
 from civiclean.plans.cleaning.councils import cleaned_councils, padded_names, ranked_versions
 from civiclean.plans.cleaning.deprivation import cleaned_deprivation
 from civiclean.plans.cleaning.projects import cleaned_projects, project_findings, staged_projects
@@ -18,7 +19,7 @@ from civiclean.plans.cleaning.regions import cleaned_regions
 from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending
 from civiclean.session import run_concurrently
-from civiclean.sources.raw import read_verified_raw
+from civiclean.sources.raw import read_raw
 from civiclean.sources.schemas import RAW_KEYS
 from civiclean.sources.tables import Namespace, Table
 from civiclean.workspace import stage_table
@@ -47,6 +48,16 @@ CLEAN_TABLES = {
 }
 CHECKS = tuple(check for checks in CLEAN_TABLES.values() for check in checks)
 
+# What each clean table is called in a catalog schema.
+SQL_NAMES = {
+    "clean_region": "region",
+    COUNCILS: "local_authorities",
+    "clean_spending": "infrastructure_spending",
+    "clean_road_conditions": "road_conditions",
+    "clean_deprivation": "deprivation_score",
+    "clean_projects": "projects_register",
+}
+
 _NEED_COUNCILS = {"clean_spending", "clean_projects"}
 
 
@@ -59,7 +70,8 @@ class CleaningRun:
     """Writes clean tables into a namespace, and their check results into its ``checks`` folder.
 
     The mode says what becomes of clean tables that are already there: ``error`` refuses to start,
-    ``overwrite`` replaces them, and ``resume`` keeps whatever the last run finished.
+    ``overwrite`` replaces them, and ``resume`` keeps whatever the last run finished. Spending or projects
+    that are cleaned on their own never build on councils from another extract: in any mode, those are renewed first.
     """
 
     def __init__(self, raw_location: str, clean: Namespace, mode: str = "error"):
@@ -69,17 +81,19 @@ class CleaningRun:
         self._spark = clean.spark
         self._clean = clean
         self._mode = mode
-        self._raw = cache(partial(read_verified_raw, clean.spark, raw_location))
+        self._raw = cache(partial(read_raw, clean.spark, raw_location))
         self._outdated: dict[str, int] = {}
 
     def result(self, name: str) -> Table:
         """The stored form of a clean table or a check."""
         return self._clean.table(name if name in CLEAN_TABLES else f"checks/{name}")
 
-    def publish(self, tables: Sequence[str] = tuple(CLEAN_TABLES)) -> None:
-        """Write the tables and their checks, and before them the councils if they are needed and missing."""
+    def publish(self, tables: Sequence[str] = tuple(CLEAN_TABLES), schema: str | None = None) -> None:
+        """Write the tables and their checks, after the councils if they need them, and name them in a ``schema``."""
         self._begin(set(tables), [check for table in tables for check in CLEAN_TABLES[table]])
         targets = {*tables, COUNCILS} if _NEED_COUNCILS.intersection(tables) else set(tables)
+        if COUNCILS not in tables and any(map(self._pending, _NEED_COUNCILS.intersection(tables))):
+            self._outdate_changed_councils()
         lists = {
             "clean_region": self._regions,
             COUNCILS: partial(self._councils, with_checks=COUNCILS in tables),
@@ -92,6 +106,15 @@ class CleaningRun:
         }
         for steps in (lists, returns):
             run_concurrently(self._spark, [step for table, step in steps.items() if table in targets])
+        if schema:
+            for table in targets:
+                self.result(table).publish_as(schema, SQL_NAMES[table])
+
+    def _outdate_changed_councils(self) -> None:
+        published = self.result(COUNCILS)
+        if published.exists():
+            if content_digest(published.read()) != content_digest(cleaned_councils(self._raw("local_authorities"))):
+                self._outdated[COUNCILS] = published.version()
 
     def _begin(self, tables: set[str], checks: Sequence[str]) -> None:
         """Record which existing versions this run sets out to replace, so that resuming won't keep them."""

@@ -6,7 +6,7 @@ SELECT
     ${months_later: start_date, planned_duration_months} AS derived_planned_end_date,
     actual_end_date,
     ${months_later: start_date, actual_duration_months} AS derived_actual_end_date,
-    COLUMNS('_(gbp|months)$'),
+    budget_gbp, actual_cost_gbp, cost_variance_gbp, planned_duration_months, actual_duration_months, delay_months,
     ${as_status: status} AS status,
     coalesce(CASE lower(status)
         WHEN 'planning' THEN CASE

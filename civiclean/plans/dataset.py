@@ -15,20 +15,30 @@ from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending, recorded_spending, recovered_spending
 from civiclean.sources.raw import read_raw
 from civiclean.sources.schemas import RAW_SCHEMAS
-from civiclean.sources.tables import Namespace
+from civiclean.sources.tables import scan_table
+from civiclean.workspace import materialize
+
+RAW = "raw"
+CLEAN = "clean"
 
 
 class Dataset:
-    """A clean table is read as published if the location holds it, and is otherwise a view of the raw one.
+    """The tables of a location, in the layer that the caller names. The two are never mixed.
 
-    Spark prunes such a view, so even then a job reads and parses only the columns it uses.
+    In the ``raw`` layer a clean table is a view of the raw one, which Spark prunes to the columns that a job uses.
+    In the ``clean`` layer it is read as published, and there are no raw tables.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, layer: str = RAW):
+        if layer not in (RAW, CLEAN):
+            raise ValueError(f"layer must be {RAW} or {CLEAN}, not {layer!r}")
         self._spark = spark
         self._source = source
+        self._layer = layer
 
     def raw(self, table: str) -> DataFrame:
+        if self._layer != RAW:
+            raise ValueError(f"{table} is a raw table, and {self._source} was opened as the {self._layer} layer")
         return read_raw(self._spark, self._source, table)
 
     def raw_tables(self, tables: Iterable[str] = tuple(RAW_SCHEMAS)) -> dict[str, DataFrame]:
@@ -84,6 +94,18 @@ class Dataset:
         """Clean projects without the foreign-key flag, the one column that needs the councils."""
         return self._clean("clean_projects", lambda: flagged_projects(self.staged_projects)).drop("council_fk_flag")
 
+    def clean_tables(self) -> dict[str, DataFrame]:
+        """All six by their published names. The councils, which three of them need, are chosen once."""
+        if self._layer == RAW:
+            self.councils = materialize(self.councils)
+        return {
+            "clean_region": self.regions,
+            "clean_local_authorities": self.councils,
+            "clean_spending": self.spending,
+            "clean_road_conditions": self.roads,
+            "clean_deprivation": self.deprivation,
+            "clean_projects": self.projects,
+        }
+
     def _clean(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        published = Namespace(self._spark, self._source).table(name)
-        return published.read() if published.exists() else derive()
+        return derive() if self._layer == RAW else scan_table(self._spark, self._source, name)

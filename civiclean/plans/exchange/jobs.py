@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.operators.profiling import Cells
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.session import run_concurrently
 from civiclean.sources import csv
 from civiclean.sources.raw import read_raw, write_raw
@@ -37,34 +37,32 @@ def load_raw_tables(
     output: str | None = None,
     line_end: str = csv.EXTRACT_LINE_END,
     tables: str | None = None,
+    single_line: str | None = None,
 ) -> DataFrame:
     """Load the CSV extracts into a raw layer unchanged, and give control totals per column.
 
     ``source`` holds a file ``<table>.csv`` or a folder ``<table>`` for each of the six tables, or for those
-    that ``tables`` names. ``output`` can then be the source of any other job.
+    that ``tables`` names. ``output`` can then be the source of any other job. A large file is read by many
+    tasks. Name in ``single_line`` the tables whose values never hold a line break, to spare them a pass and a shuffle.
     """
     raw_layer = output_location(spark, output)
     names = tables.split(",") if tables else list(RAW_SCHEMAS)
 
     def load(table: str) -> None:
-        extract = csv.read_raw_csv(spark, f"{source}/{{{table},{table}.csv}}", RAW_SCHEMAS[table], line_end)
+        files = f"{source}/{{{table},{table}.csv}}"
+        if table in (single_line or "").split(","):
+            extract = csv.read_raw_csv(spark, files, RAW_SCHEMAS[table], multiline=False)
+        else:
+            extract = csv.read_large_csv(spark, files, RAW_SCHEMAS[table], line_end)
         write_raw(extract, raw_layer, table)
 
     run_concurrently(spark, [partial(load, table) for table in names])
     return _control_totals(Dataset(spark, raw_layer).raw_tables(names), F.isnull("value"))
 
 
-def write_clean_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def write_clean_csv(spark: SparkSession, source: str, output: str | None = None, layer: str = RAW) -> DataFrame:
     """Export the six clean tables as CSV folders, and give control totals measured on the files."""
-    data, location = Dataset(spark, source), output_location(spark, output)
-    tables = {
-        "clean_region": data.regions,
-        "clean_local_authorities": data.councils,
-        "clean_spending": data.spending,
-        "clean_road_conditions": data.roads,
-        "clean_deprivation": data.deprivation,
-        "clean_projects": data.projects,
-    }
+    tables, location = Dataset(spark, source, layer).clean_tables(), output_location(spark, output)
 
     def export(name: str) -> DataFrame:
         folder = f"{location}/{name}"

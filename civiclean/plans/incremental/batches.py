@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclean.sources.tables import Table
+from civiclean.operators.frames import row_digest
+from civiclean.sources.tables import Progress, Table
 
 
-def pending_months(feed: DataFrame, table: Table) -> dict[str, DataFrame]:
-    """The feed's rows per calendar month of ``received_at``, in order, from where the table left off.
+def pending_months(feed: DataFrame, table: Table) -> list[tuple[DataFrame, Progress]]:
+    """The rows of each calendar month of ``received_at`` that is new or has changed, and the note to store with it.
 
-    The last finished month comes again, as it may have grown since. Merges must therefore be repeatable.
+    The note is a digest of the month's update ids. So a file that arrives late is merged whichever month it belongs
+    to, and a redelivery is not. A changed month comes again whole, so merges must be repeatable.
     """
 
     def received_from(day: str, months_later: int = 0) -> Column:
         return F.col("received_at") >= F.add_months(F.lit(day), months_later).cast("timestamp_ntz")
 
-    finished = table.current().batch
-    unmerged = feed.where(received_from(finished)) if finished else feed
-    first_days = unmerged.select(F.trunc(F.to_date("received_at"), "month").cast("string")).distinct().collect()
-    return {day: feed.where(received_from(day) & ~received_from(day, 1)) for (day,) in sorted(first_days)}
+    first_day = F.trunc(F.to_date("received_at"), "month").cast("string").alias("first_day")
+    digests = feed.select(first_day, "update_id").distinct().groupBy("first_day").agg(row_digest("update_id"))
+    merged = table.current().progress
+    return [
+        (feed.where(received_from(day) & ~received_from(day, 1)), {day: digest})
+        for day, digest in sorted(digests.collect())
+        if merged.get(day) != digest
+    ]

@@ -9,10 +9,10 @@ from civiclean.operators.joins import matching_rows
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, cleaned_councils, council_preference
 from civiclean.plans.dataset import Dataset
 from civiclean.plans.incremental.batches import pending_months
-from civiclean.sources.tables import Namespace, Table
+from civiclean.sources.tables import Namespace, Progress, Table
 
 
-def merge_councils(table: Table, submissions: DataFrame, batch: str | None = None) -> DataFrame:
+def merge_councils(table: Table, submissions: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Insert new councils and replace those that a raw submission beats. Returns the rows it changed."""
     offered = cleaned_councils(submissions)
     held = matching_rows(table.read(), offered, COUNCIL_KEY, nulls_match=True).select(
@@ -24,7 +24,7 @@ def merge_councils(table: Table, submissions: DataFrame, batch: str | None = Non
         .where(F.isnull("outcome") | (council_preference() < F.col("held")))
         .select(*offered.columns, F.when(was_listed, "updated").otherwise("inserted").alias("outcome"))
     )
-    return table.upsert(changes, COUNCIL_KEY, batch)
+    return table.upsert(changes, COUNCIL_KEY, progress)
 
 
 def upsert_councils(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -37,8 +37,8 @@ def upsert_councils(spark: SparkSession, source: str, output: str | None = None)
     if not table.exists():
         table.write(data.councils.withColumn("outcome", F.lit("unchanged")))
     months = pending_months(data.raw("council_updates"), table)
-    for month, submissions in months.items():
-        merge_councils(table, submissions, month)
-    if months and not merge_councils(table, months[max(months)]).isEmpty():
-        raise RuntimeError(f"the submissions of {max(months)} changed while they were merged; run again")
+    for submissions, progress in months:
+        merge_councils(table, submissions, progress)
+    if months and not merge_councils(table, *months[-1]).isEmpty():
+        raise RuntimeError("the submissions changed while they were merged; run again")
     return table.read()

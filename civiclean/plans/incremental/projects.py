@@ -13,7 +13,7 @@ from civiclean.plans.cleaning.projects import PROJECT_KEY, staged_projects
 from civiclean.plans.dataset import Dataset
 from civiclean.plans.incremental.batches import pending_months
 from civiclean.sources.schemas import PROJECT_COLUMNS
-from civiclean.sources.tables import Namespace, Table, materialize_table
+from civiclean.sources.tables import Namespace, Progress, Table, materialize_table
 
 # The order in which changes were made, which needn't be the order in which they arrive.
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -35,7 +35,7 @@ def starting_projects(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_project_changes(table: Table, staged_updates: DataFrame, batch: str | None = None) -> DataFrame:
+def merge_project_changes(table: Table, staged_updates: DataFrame, progress: Progress | None = None) -> DataFrame:
     """Store each project's latest update, unless a later one is stored already. Returns the rows changed.
 
     A delete stays in the table as a ``deleted`` row, so that an older change arriving late can't undo it.
@@ -45,21 +45,21 @@ def merge_project_changes(table: Table, staged_updates: DataFrame, batch: str |
     sequence = F.struct(*CHANGE_ORDER)
     held = matching_rows(table.read(), offered, PROJECT_KEY).select("project_id", sequence.alias("held"))
     newer = lookup_join(offered, held, PROJECT_KEY).where(F.isnull("held") | (sequence > F.col("held")))
-    return table.upsert(newer.drop("held"), PROJECT_KEY, batch)
+    return table.upsert(newer.drop("held"), PROJECT_KEY, progress)
 
 
 def upsert_projects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply the project change feed to the stored register month by month, resuming after a stop.
 
-    Updates that name no project can't be applied, and are set aside in ``unkeyed_project_updates``.
+    Updates that name no project can't be applied, and are added to ``unkeyed_project_updates``.
     """
     data, namespace = Dataset(spark, source), Namespace(spark, output)
     table, feed = namespace.table("current_projects"), data.raw("project_updates")
     if not table.exists():
         table.write(starting_projects(data.staged_projects))
-    namespace.table("unkeyed_project_updates").write(feed.where("project_id IS NULL").distinct())
-    for month, updates in pending_months(staged_projects(feed), table).items():
-        merge_project_changes(table, updates, month)
+    namespace.table("unkeyed_project_updates").upsert(feed.where("project_id IS NULL").distinct(), ["update_id"])
+    for updates, progress in pending_months(staged_projects(feed), table):
+        merge_project_changes(table, updates, progress)
     return table.read().where("NOT deleted").select(*PROJECT_COLUMNS, "update_id")
 
 

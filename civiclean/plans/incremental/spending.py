@@ -1,8 +1,12 @@
 """Keeping the stored clean spending current as corrections and council changes arrive.
 
 Both jobs maintain the table ``current_spending``. Beside the clean columns it has ``spend_key`` (the trimmed
-id), ``line_id`` (the correction a row came from) and ``per_capita_basis_gbp`` (the amount that a derived
-spend per head is worked out from; null where the council stated its own).
+id), ``unkeyed_council`` (which groups the rows without an id, so that they aren't all rewritten together),
+``line_id`` (the correction a row came from) and ``per_capita_basis_gbp`` (the amount that a derived spend per
+head is worked out from; null where the council stated its own).
+
+The councils whose populations the table reflects are kept beside it in ``spending_councils``. Both jobs use
+those, so it doesn't matter in which order they run.
 """
 
 from __future__ import annotations
@@ -11,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.recovery import per_capita
-from civiclean.operators.duplicates import dedup_keep_latest
+from civiclean.operators.duplicates import dedup_keep_best, dedup_keep_latest
 from civiclean.operators.frames import union_all
 from civiclean.operators.joins import lookup_join, matching_rows
 from civiclean.plans.cleaning import spending
-from civiclean.plans.cleaning.councils import COUNCIL_KEY, cleaned_councils, populations
+from civiclean.plans.cleaning.councils import COUNCIL_KEY, council_preference, populations, typed_councils
 from civiclean.plans.dataset import Dataset
 from civiclean.plans.exchange.jobs import LINE_ORIGIN, parsed_spending_lines
 from civiclean.sources.schemas import SPENDING_COLUMNS
@@ -23,22 +27,30 @@ from civiclean.sources.tables import Namespace, Table
 from civiclean.workspace import materialize
 
 SPEND_KEY = ["spend_key"]
+_STORED_KEY = [*SPEND_KEY, "unkeyed_council"]
 
 
 def storable_spending(raw: DataFrame, councils: DataFrame) -> DataFrame:
     """Raw spending rows that have a ``line_id``, cleaned and in the shape of the stored table."""
     basis = F.when(F.isnull("spend_per_capita_gbp"), F.col("candidate_actual_gbp"))
     recovered = spending.recovered_spending(spending.recorded_spending(raw.select(*SPENDING_COLUMNS, "line_id")))
-    tracked = recovered.withColumns({"spend_key": F.trim("spend_id"), "per_capita_basis_gbp": basis})
+    tracked = recovered.withColumns(
+        {
+            "spend_key": F.trim("spend_id"),
+            "unkeyed_council": F.when(F.isnull("spend_id"), F.col("council_id")),
+            "per_capita_basis_gbp": basis,
+        }
+    )
     return spending.with_per_capita(tracked, councils).drop("candidate_actual_gbp")
 
 
-def _current_spending(data: Dataset, namespace: Namespace) -> Table:
-    table = namespace.table("current_spending")
+def _stored_tables(data: Dataset, namespace: Namespace) -> tuple[Table, Table]:
+    """The spending table and its councils, which start as the extracts give them."""
+    table, councils = namespace.table("current_spending"), namespace.table("spending_councils")
     if not table.exists():
         extract = data.raw("infrastructure_spending").withColumn("line_id", F.lit(None).cast("long"))
-        table.write(storable_spending(extract, data.councils))
-    return table
+        table.write(storable_spending(extract, councils.write(data.councils)))
+    return table, councils
 
 
 def merge_corrections(table: Table, corrections: DataFrame, councils: DataFrame) -> DataFrame:
@@ -47,33 +59,34 @@ def merge_corrections(table: Table, corrections: DataFrame, councils: DataFrame)
     offered = dedup_keep_latest(keyed, SPEND_KEY, ["line_id"])
     held = table.read().where("line_id IS NOT NULL").select("spend_key", F.col("line_id").alias("held"))
     newer = lookup_join(offered, held, SPEND_KEY).where("held IS NULL OR line_id > held")
-    return table.upsert(storable_spending(materialize(newer), councils), SPEND_KEY)
+    return table.upsert(storable_spending(materialize(newer), councils), _STORED_KEY)
 
 
 def merge_spending_corrections(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the delivered correction files and merge them into the stored spending table.
 
-    Lines that are malformed or have no id go to ``rejected_corrections``, with the reason.
+    Lines that are malformed or have no id are added to ``rejected_corrections``, with the reason.
     """
     data, namespace = Dataset(spark, source), Namespace(spark, output)
-    table = _current_spending(data, namespace)
+    table, councils = _stored_tables(data, namespace)
     reason = F.when(~F.col("well_formed"), "malformed").when(F.isnull("column1"), "no id")
     lines = materialize(parsed_spending_lines(data.raw("spending_csv_lines")).withColumn("reason", reason))
-    namespace.table("rejected_corrections").write(lines.where("reason IS NOT NULL").select(*LINE_ORIGIN, "reason"))
-    merge_corrections(table, lines.where("reason IS NULL"), data.councils)
+    rejected = lines.where("reason IS NOT NULL").select(*LINE_ORIGIN, "reason")
+    namespace.table("rejected_corrections").upsert(rejected, ["line_id"])
+    merge_corrections(table, lines.where("reason IS NULL"), councils.read())
     return table.read().select(*spending.CLEAN_SPENDING_COLUMNS, "line_id")
 
 
 def refresh_derived_values(table: Table, councils: DataFrame) -> DataFrame:
     """Work out derived spend per head anew and store the rows that differ. Returns old and new values."""
-    population = materialize(populations(councils))
+    population = populations(councils)
     basis, stored = F.col("per_capita_basis_gbp"), F.col("spend_per_capita_gbp")
     fresh = F.when(F.isnull(basis), stored).otherwise(per_capita(basis, F.col("population_2021")))
     rows = table.read()
     changes = materialize(
         lookup_join(rows.where(F.isnotnull(basis)), population, COUNCIL_KEY)
         .select(
-            "spend_key",
+            *_STORED_KEY,
             "spend_id",
             "council_id",
             stored.alias("old_per_capita_gbp"),
@@ -83,10 +96,10 @@ def refresh_derived_values(table: Table, councils: DataFrame) -> DataFrame:
     )
     if not changes.isEmpty():
         # Ids can repeat, so every row that shares an id with a changed one is written again.
-        affected = matching_rows(rows, changes, SPEND_KEY, nulls_match=True)
+        affected = matching_rows(rows, changes, _STORED_KEY, nulls_match=True)
         refreshed = lookup_join(affected, population, COUNCIL_KEY).withColumn("spend_per_capita_gbp", fresh)
-        table.upsert(refreshed.drop("population_2021"), SPEND_KEY)
-    return changes.drop("spend_key")
+        table.upsert(refreshed.drop("population_2021"), _STORED_KEY)
+    return changes.drop(*_STORED_KEY)
 
 
 def refresh_per_capita(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -95,5 +108,6 @@ def refresh_per_capita(spark: SparkSession, source: str, output: str | None = No
     The populations are those of the council list with all submissions merged in, as ``upsert_councils`` ends.
     """
     data = Dataset(spark, source)
-    councils = cleaned_councils(union_all([data.raw("local_authorities"), data.raw("council_updates")]))
-    return refresh_derived_values(_current_spending(data, Namespace(spark, output)), councils)
+    table, councils = _stored_tables(data, Namespace(spark, output))
+    versions = union_all([councils.read(), typed_councils(data.raw("council_updates"))])
+    return refresh_derived_values(table, councils.write(dedup_keep_best(versions, COUNCIL_KEY, council_preference())))

@@ -13,7 +13,7 @@ from civiclean.operators.joins import lookup_join, matching_rows, orphan_rows
 from civiclean.operators.profiling import most_frequent
 from civiclean.operators.similarity import similar_rows
 from civiclean.plans.cleaning.projects import PROJECT_KEY, orphan_projects
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.workspace import materialize
 
 
@@ -24,18 +24,18 @@ def _firms(data: Dataset) -> DataFrame:
     return materialize(firms).dropna()
 
 
-def similar_contractor_names(spark: SparkSession, source: str) -> DataFrame:
+def similar_contractor_names(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find every two contractor names that are one or two typing errors apart, legal form aside."""
-    firms = _firms(Dataset(spark, source))
+    firms = _firms(Dataset(spark, source, layer))
     pairs = close_pairs(firms.select("firm_key")).toDF("key_a", "key_b", "distance")
     for side in "ab":
         pairs = lookup_join(pairs, firms.toDF(f"key_{side}", f"projects_{side}"), [f"key_{side}"])
     return pairs
 
 
-def cluster_contractor_names(spark: SparkSession, source: str) -> DataFrame:
+def cluster_contractor_names(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Join chains of similar contractor names into firms, each named by its most used spelling."""
-    firms = _firms(Dataset(spark, source))
+    firms = _firms(Dataset(spark, source, layer))
     linked = label_components(firms, "firm_key", close_pairs(firms.select("firm_key")).drop("distance"))
     clusters = linked.groupBy("component").agg(
         most_frequent("firm_key", "projects").alias("standard_key"), F.count("*").alias("cluster_keys")
@@ -43,12 +43,12 @@ def cluster_contractor_names(spark: SparkSession, source: str) -> DataFrame:
     return lookup_join(linked, clusters, ["component"]).drop("component")
 
 
-def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
+def repair_orphan_keys(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Suggest a council for each orphan project: the only one with the closest name, within two edits.
 
     ``candidates`` counts the councils at that distance. If there are several, none is suggested.
     """
-    data = Dataset(spark, source)
+    data = Dataset(spark, source, layer)
     name = F.nullif(F.lower(F.trim("council_name")), F.lit("")).alias("name")
     orphans = materialize(orphan_projects(data.flagged_projects, data.councils).select("*", name))
     bearers = F.count("*").alias("councils"), F.min("council_id").alias("first_id")
@@ -73,14 +73,14 @@ def repair_orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def near_duplicate_projects(spark: SparkSession, source: str) -> DataFrame:
+def near_duplicate_projects(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find pairs of one council's projects whose names are so alike that they are probably the same.
 
     ``similarity`` is the share of three-character runs that the two names have in common, case and spacing
     aside, and is at least 0.8.
     """
     columns = ["project_id", "council_id", "project_name"]
-    named = Dataset(spark, source).flagged_projects.select(*columns).dropna()
+    named = Dataset(spark, source, layer).flagged_projects.select(*columns).dropna()
     projects = dedup_keep_best(named, PROJECT_KEY, F.struct("council_id", "project_name"))
     pairs = similar_rows(projects.withColumn("project_name", fold_spelling("project_name")), *columns)
     return pairs.withColumnsRenamed({"key_a": "project_a", "key_b": "project_b"})

@@ -13,7 +13,7 @@ from civiclean.operators.duplicates import rows_with_unique_key
 from civiclean.operators.kmeans import cluster_points
 from civiclean.operators.moments import Gaussian, Moments, ridge_estimate
 from civiclean.plans.cleaning.councils import COUNCIL_KEY
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.schemas import SUBSCORES
 from civiclean.workspace import materialize
 
@@ -29,9 +29,9 @@ def _with_features(scores: DataFrame) -> DataFrame:
     return scores.withColumns({feature: clamp(name, *SCORE_RANGE) for feature, name in zip(_FEATURES, SUBSCORES)})
 
 
-def learn_missing_imd_score(spark: SparkSession, source: str) -> DataFrame:
+def learn_missing_imd_score(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Estimate missing or invalid overall scores by a ridge regression on the ten sub-scores."""
-    scores = _with_features(Dataset(spark, source).deprivation)
+    scores = _with_features(Dataset(spark, source, layer).deprivation)
     valid = F.col("imd_score_quality_flag") == VALID
     estimate = ridge_estimate(scores.where(valid), _FEATURES, "overall_imd_score")
     return (
@@ -41,13 +41,13 @@ def learn_missing_imd_score(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def impute_subscores_jointly(spark: SparkSession, source: str) -> DataFrame:
+def impute_subscores_jointly(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Fill every missing sub-score with the value to expect from the row's other sub-scores.
 
     The expectations come from a joint model that is refitted on its own estimates until it settles.
     Recorded values stay as they are, and ``imputed_columns`` names the filled ones.
     """
-    scores = _with_features(Dataset(spark, source).deprivation.select("council_id", "reference_year", *SUBSCORES))
+    scores = _with_features(Dataset(spark, source, layer).deprivation.select("council_id", "reference_year", *SUBSCORES))
     model = Gaussian.fit(Moments.of(scores, _FEATURES), SCORE_NOISE)
     filled = []
     for position, name in enumerate(SUBSCORES):
@@ -57,12 +57,12 @@ def impute_subscores_jointly(spark: SparkSession, source: str) -> DataFrame:
     return model.with_expected(scores, "expected").select("council_id", "reference_year", *filled, gaps)
 
 
-def cluster_deprivation_profiles(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
+def cluster_deprivation_profiles(spark: SparkSession, source: str, seed: int = 0, layer: str = RAW) -> DataFrame:
     """Put councils with similar sub-scores into five peer groups. Councils with several rows are left out.
 
     A missing sub-score counts as the average one. ``distance`` is how far a council is from its group's mean.
     """
-    scores = rows_with_unique_key(Dataset(spark, source).deprivation, COUNCIL_KEY)
+    scores = rows_with_unique_key(Dataset(spark, source, layer).deprivation, COUNCIL_KEY)
     features = materialize(_with_features(scores).select("council_id", *_FEATURES))
     # Rounded, the mean of equal scores is that score again, and not a second point a hair away from it.
     means = features.agg(*[F.zeroifnull(F.round(F.avg(name), 10)).alias(name) for name in _FEATURES]).first().asDict()

@@ -13,7 +13,7 @@ from civiclean.operators.duplicates import rows_with_unique_key
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.naive_bayes import predict_labels
 from civiclean.plans.cleaning.projects import PROJECT_KEY
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.workspace import materialize
 
 # Hashing keeps the delay model this size however many project types the register spells.
@@ -22,11 +22,11 @@ FEATURE_SLOTS = 4096
 RECORD_SHRINKAGE = 5
 
 
-def _unambiguous_projects(spark: SparkSession, source: str) -> DataFrame:
-    return rows_with_unique_key(Dataset(spark, source).flagged_projects, PROJECT_KEY)
+def _unambiguous_projects(data: Dataset) -> DataFrame:
+    return rows_with_unique_key(data.flagged_projects, PROJECT_KEY)
 
 
-def learn_project_type(spark: SparkSession, source: str, train_before: int = 2023) -> DataFrame:
+def learn_project_type(spark: SparkSession, source: str, train_before: int = 2023, layer: str = RAW) -> DataFrame:
     """Predict each project's type from the words of its name, for recent projects and untyped ones.
 
     The model is naive Bayes, trained on typed projects that start before ``train_before``. ``known_type`` lets
@@ -34,7 +34,7 @@ def learn_project_type(spark: SparkSession, source: str, train_before: int = 202
     """
     training = F.isnotnull("project_type") & (F.year("start_date") < train_before)
     projects = materialize(
-        _unambiguous_projects(spark, source)
+        _unambiguous_projects(Dataset(spark, source, layer))
         .dropna(subset="project_name")
         .select(
             "project_id",
@@ -52,14 +52,14 @@ def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def predict_project_delay(spark: SparkSession, source: str, train_before: int = 2022) -> DataFrame:
+def predict_project_delay(spark: SparkSession, source: str, train_before: int = 2022, layer: str = RAW) -> DataFrame:
     """Give recent projects a probability of finishing late, from what is known at their start.
 
     A logistic regression on type and budget sets the odds. They are then moved by the contractor's record:
     how much more often its earlier projects were late than that regression expects.
     """
     projects = materialize(
-        _unambiguous_projects(spark, source).select(
+        _unambiguous_projects(Dataset(spark, source, layer)).select(
             "project_id",
             F.when(F.col("status") == "Completed", F.col("delay_months") > 0).alias("was_late"),
             (F.year("start_date") < train_before).alias("early"),

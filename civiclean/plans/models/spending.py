@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import add_up
-from civiclean.functions.numbers import MONEY, fit, share
+from civiclean.functions.numbers import share
 from civiclean.functions.recovery import impute_budget
 from civiclean.operators.effects import fit_additive
-from civiclean.operators.frames import derive_in_stages, one_row_each
+from civiclean.operators.frames import derive_in_stages
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.moments import score_outliers
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, populations
 from civiclean.plans.cleaning.spending import FINANCE_COLUMNS, finance_columns
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.workspace import materialize
 
 BUDGET_CELL = ["council_id", "spend_category", "spend_year"]
@@ -25,11 +23,6 @@ SIGNALS = ("budget_size", "share_spent", "actual", "variance", "utilisation", "p
 # Figures that disagree by less than this, about 3% of the budget, are taken to agree.
 SIGNAL_NOISE = 0.02
 
-# The units that amounts get entered in by mistake, each with its worth in pounds.
-WRONG_UNITS = {"pence": Decimal("0.01"), "thousands": Decimal("1000")}
-# A converted budget is believed if it is within this factor of the expected one.
-BELIEVABLE_FACTOR = 5
-
 
 def _cells(rows: DataFrame, factors: list[str], value: Column) -> DataFrame:
     return rows.groupBy(*factors).agg(F.count(value).alias("weight"), F.avg(value).alias("value")).where("weight > 0")
@@ -40,13 +33,13 @@ def _budget_fit(finances: DataFrame) -> DataFrame:
     return fit_additive(_cells(finances, BUDGET_CELL, F.log("budget_gbp")).dropna(), BUDGET_CELL[0], BUDGET_CELL[1:])
 
 
-def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
+def expected_budgets(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Set each council's typical budget per category and year beside the one to expect from all others.
 
     Log budgets are fitted by least squares as a council effect plus a category effect plus a year effect. The
     typical budget is the geometric mean; an amount in the wrong unit pulls it far from the expected one.
     """
-    return _budget_fit(Dataset(spark, source).finances).select(
+    return _budget_fit(Dataset(spark, source, layer).finances).select(
         *BUDGET_CELL,
         F.col("weight").alias("row_count"),
         F.exp("value").alias("typical_budget"),
@@ -54,18 +47,10 @@ def expected_budgets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def repair_budget_units(spark: SparkSession, source: str) -> DataFrame:
-    """Find budgets that only make sense as pence or as thousands of pounds, and convert them to pounds."""
-    lines = materialize(Dataset(spark, source).finances.select("spend_id", *BUDGET_CELL, "budget_gbp"))
+def with_expected_budget(lines: DataFrame) -> DataFrame:
+    """Add to clean lines the ``expected_budget`` that ``expected_budgets`` would give for them. They are read twice."""
     expected = _budget_fit(lines).select(*BUDGET_CELL, F.exp("fitted").alias("expected_budget"))
-    conversions = {
-        unit: {"repaired_budget_gbp": fit(F.col("budget_gbp") * worth, MONEY)} for unit, worth in WRONG_UNITS.items()
-    }
-    return (
-        lookup_join(lines, expected, BUDGET_CELL, "inner")
-        .select("*", one_row_each("entered_in", **conversions))
-        .where(share("repaired_budget_gbp", "expected_budget").between(1 / BELIEVABLE_FACTOR, BELIEVABLE_FACTOR))
-    )
+    return lookup_join(lines, expected, BUDGET_CELL)
 
 
 def _damped(ratio: Column) -> Column:

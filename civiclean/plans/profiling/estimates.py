@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.operators import sketches
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.schemas import COUNCIL_TABLES
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -28,8 +28,8 @@ def approx_key_overlap(spark: SparkSession, source: str) -> DataFrame:
     return sketches.key_overlaps(Dataset(spark, source).raw_tables(COUNCIL_TABLES), F.trim("council_id"))
 
 
-def approx_spending_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_spending_quantiles(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Estimate five percentiles of actual spend in each category, as a basis for range checks."""
-    amounts = Dataset(spark, source).finances.withColumnRenamed("actual_spend_gbp", "amount_gbp")
+    amounts = Dataset(spark, source, layer).finances.withColumnRenamed("actual_spend_gbp", "amount_gbp")
     categorised = amounts.where("spend_category IS NOT NULL")
     return sketches.decimal_percentiles(categorised, ["spend_category"], "amount_gbp", PERCENTILES)

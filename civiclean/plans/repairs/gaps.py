@@ -16,7 +16,7 @@ from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import exact_quantiles
 from civiclean.plans.cleaning.councils import COUNCIL_KEY, council_preference, typed_councils
 from civiclean.plans.cleaning.spending import FINANCE_COLUMNS, recorded_spending, recovered_spending, with_per_capita
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.tables import materialize_table
 from civiclean.workspace import materialize
 
@@ -56,12 +56,12 @@ def filled_costs() -> dict[str, Column]:
     return {name: fill_missing(name, fit(value, MONEY)) for name, value in implied.items()}
 
 
-def recover_project_costs(spark: SparkSession, source: str) -> DataFrame:
+def recover_project_costs(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Work out a project's budget, cost or cost variance where it alone is missing, and name it."""
     filled = filled_costs()
     recovered = first_match([(~F.equal_null(name, value), name) for name, value in filled.items()])
     columns = {"project_id": "project_id", **filled, "recovered": recovered}
-    return project_columns(Dataset(spark, source).flagged_projects, columns)
+    return project_columns(Dataset(spark, source, layer).flagged_projects, columns)
 
 
 def merge_council_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -70,13 +70,13 @@ def merge_council_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return merge_duplicates(versions, COUNCIL_KEY, council_preference())
 
 
-def impute_population_median(spark: SparkSession, source: str) -> DataFrame:
+def impute_population_median(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Replace missing or non-positive populations by the median of the most similar councils.
 
     ``basis`` says which were used: ``peers`` of the same region and class, else the ``region``, else ``all``.
     """
     usable = F.when(F.col("population_2021") > 0, F.col("population_2021")).alias("recorded")
-    councils = materialize(Dataset(spark, source).listed_councils.select("council_id", *PEER_COLUMNS, usable))
+    councils = materialize(Dataset(spark, source, layer).listed_councils.select("council_id", *PEER_COLUMNS, usable))
     memberships = {
         basis: {name: name if name in shared else F.lit(None) for name in PEER_COLUMNS}
         for basis, shared in PEER_GROUPS.items()
@@ -95,7 +95,7 @@ def impute_population_median(spark: SparkSession, source: str) -> DataFrame:
     return kept.union(filled).toDF("council_id", "population_2021", "basis")
 
 
-def carry_forward_road_length(spark: SparkSession, source: str) -> DataFrame:
+def carry_forward_road_length(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Fill missing road lengths with the council's last known length for that type of road.
 
     The donor is the latest record on or before the gap's own date, and on a tie the longest. Every record
@@ -103,7 +103,7 @@ def carry_forward_road_length(spark: SparkSession, source: str) -> DataFrame:
     """
     road = ["council_id", "road_type"]
     day = [*road, "survey_date"]
-    records = Dataset(spark, source).roads.withColumnRenamed("total_road_length_km", "length")
+    records = Dataset(spark, source, layer).roads.withColumnRenamed("total_road_length_km", "length")
     measured = F.when(F.isnotnull("length"), F.struct("length", "survey_date"))
     # With one row per day, the calendar bounds this window however many records a council sends.
     so_far = Window.partitionBy(*road).orderBy("survey_date").rowsBetween(Window.unboundedPreceding, 0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.text import trim_text, trim_whitespace
@@ -13,16 +13,21 @@ from civiclean.plans.dataset import Dataset
 from civiclean.sources.schemas import COUNCIL_CHILDREN
 
 
+def with_listed_id(ids: DataFrame, councils: DataFrame, plain_id: Column) -> DataFrame:
+    """The rows with an unlisted ``council_id`` that has the same ``plain_id`` as exactly one ``listed_id``."""
+    plain = plain_id.alias("plain")
+    listed = councils.groupBy(plain).agg(F.min("council_id").alias("listed_id"), F.count("*").alias("bearers"))
+    unlisted = orphan_rows(ids, councils, COUNCIL_KEY).select("*", plain)
+    return lookup_join(unlisted, listed.where("bearers = 1"), ["plain"], "inner").drop("plain", "bearers")
+
+
 def repair_council_ids(spark: SparkSession, source: str) -> DataFrame:
     """Map each table's unlisted council ids to the one listed id that differs only in case or white space."""
     data = Dataset(spark, source)
-    plain = F.upper(trim_whitespace("council_id")).alias("plain")
     stated = {
         table: raw.select(trim_text("council_id").alias("council_id"))
         for table, raw in data.raw_tables(COUNCIL_CHILDREN).items()
     }
     uses = stack(stated, "table_name").groupBy("table_name", "council_id").agg(F.count("*").alias("row_count"))
-    unlisted = orphan_rows(uses, data.councils, COUNCIL_KEY).select("*", plain)
-    listed = data.councils.groupBy(plain).agg(F.min("council_id").alias("listed_id"), F.count("*").alias("bearers"))
-    matched = lookup_join(unlisted, listed.where("bearers = 1"), ["plain"], "inner")
+    matched = with_listed_id(uses, data.councils, F.upper(trim_whitespace("council_id")))
     return matched.select("table_name", "council_id", "listed_id", "row_count")

@@ -12,20 +12,20 @@ from civiclean.operators.clipping import sigma_clip
 from civiclean.operators.frames import one_row_each
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import exact_quantiles, group_sum, running, sum_before
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.workspace import materialize
 
 # How many interquartile ranges beyond a quartile a value must lie to be an outlier.
 FENCE = 3
 
 
-def spending_outliers(spark: SparkSession, source: str) -> DataFrame:
+def spending_outliers(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find spending per head that lies far outside the quartiles of its category and year.
 
     Far means more than three interquartile ranges. The quartiles are exact.
     """
     group, value = ["spend_category", "spend_year"], "spend_per_capita_gbp"
-    rows = materialize(Dataset(spark, source).spending.select("spend_id", "council_id", *group, value))
+    rows = materialize(Dataset(spark, source, layer).spending.select("spend_id", "council_id", *group, value))
     quartiles = exact_quantiles(rows.dropna(subset=group), group, value, q1=Fraction(1, 4), q3=Fraction(3, 4))
     reach = FENCE * (F.col("q3") - F.col("q1"))
     # Stored, the quartiles have a known size, so the rows aren't shuffled just to learn that it is small.
@@ -33,7 +33,7 @@ def spending_outliers(spark: SparkSession, source: str) -> DataFrame:
     return judged.where(~F.col(value).between(F.col("q1") - reach, F.col("q3") + reach))
 
 
-def spending_drift(spark: SparkSession, source: str) -> DataFrame:
+def spending_drift(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Measure how far each category's utilisation moved since the year before (Kolmogorov-Smirnov distance).
 
     0 means the same distribution and 1 no overlap. A jump suggests that councils changed how they report.
@@ -43,7 +43,7 @@ def spending_drift(spark: SparkSession, source: str) -> DataFrame:
         "role", now={"spend_year": "spend_year"}, before={"spend_year": F.try_add("spend_year", F.lit(1))}
     )
     counts = (
-        Dataset(spark, source)
+        Dataset(spark, source, layer)
         .finances.select("spend_category", value, roles)
         .dropna()
         .groupBy(*group, value)
@@ -66,7 +66,7 @@ def spending_drift(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def settle_utilisation_ranges(spark: SparkSession, source: str) -> DataFrame:
+def settle_utilisation_ranges(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Find each category's plausible utilisation by discarding values over 3 deviations out until none is."""
-    ranges = sigma_clip(Dataset(spark, source).finances, "spend_category", "pct_budget_utilised")
+    ranges = sigma_clip(Dataset(spark, source, layer).finances, "spend_category", "pct_budget_utilised")
     return ranges.withColumnRenamed("mean", "mean_pct")

@@ -11,7 +11,7 @@ from civiclean.functions.numbers import MONEY_TOTAL, fit, share
 from civiclean.functions.text import firm_key
 from civiclean.operators.frames import filter_rows, one_row_each
 from civiclean.operators.ordered import rank_largest_first
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 from civiclean.sources.tables import materialize_table
 
 
@@ -19,7 +19,7 @@ def _sound_roads(data: Dataset, *columns: str) -> DataFrame:
     return filter_rows(data.roads, F.col("survey_quality_flag") == GOOD_SURVEY, "survey_quality_flag", *columns)
 
 
-def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
+def road_condition_trend(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Track road condition, weighted by length, and the repair backlog, using only sound records.
 
     Gives one row per region, road type and year, with the score of the year just before if it has one.
@@ -27,7 +27,7 @@ def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
     road, year = ["region_name", "road_type"], "survey_year"
     length, score, backlog = "total_road_length_km", "avg_condition_score", "maintenance_backlog_gbp"
     yearly = (
-        _sound_roads(Dataset(spark, source), *road, year, length, score, backlog)
+        _sound_roads(Dataset(spark, source, layer), *road, year, length, score, backlog)
         .where(all_present(*road, year) & (F.col(length) > 0))
         .groupBy(*road, year)
         .agg(
@@ -40,12 +40,12 @@ def road_condition_trend(spark: SparkSession, source: str) -> DataFrame:
     return yearly.withColumn("previous_score", F.max("weighted_score").over(year_before))
 
 
-def contractor_overrun_ranking(spark: SparkSession, source: str) -> DataFrame:
+def contractor_overrun_ranking(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Rank firms by how much their completed projects cost beyond budget, and count the late ones.
 
     Spellings that differ only in case, punctuation or legal form count as one firm. Ties share a rank.
     """
-    completed = Dataset(spark, source).flagged_projects.where("status = 'Completed'")
+    completed = Dataset(spark, source, layer).flagged_projects.where("status = 'Completed'")
     columns = firm_key("contractor").alias("firm_key"), "budget_gbp", "actual_cost_gbp", "delay_months"
     overrun = F.sum("actual_cost_gbp") - F.sum("budget_gbp")
     firms = (
@@ -61,7 +61,7 @@ def contractor_overrun_ranking(spark: SparkSession, source: str) -> DataFrame:
     return rank_largest_first(firms, [], "overrun_gbp", "overrun_rank")
 
 
-def open_projects_by_month(spark: SparkSession, source: str) -> DataFrame:
+def open_projects_by_month(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Show per region how many projects, and how much budget, are planned to be under way over time.
 
     Each project adds to the month it starts in and subtracts from the month it ends in, and the balance
@@ -71,7 +71,7 @@ def open_projects_by_month(spark: SparkSession, source: str) -> DataFrame:
     scheduled = F.isnotnull("region_name") & (F.col(end) > F.col(start))
     events = one_row_each("event", start={"day": start, "change": F.lit(1)}, end={"day": end, "change": F.lit(-1)})
     months = (
-        filter_rows(Dataset(spark, source).flagged_projects, scheduled, "region_name", "budget_gbp", start, end)
+        filter_rows(Dataset(spark, source, layer).flagged_projects, scheduled, "region_name", "budget_gbp", start, end)
         .select("region_name", "budget_gbp", events)
         .groupBy("region_name", F.trunc("day", "month").alias("month_start"))
         .agg(
@@ -90,12 +90,8 @@ def open_projects_by_month(spark: SparkSession, source: str) -> DataFrame:
     ).drop("budget_change")
 
 
-def council_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store one row per council with its spending, road condition, deprivation and projects.
-
-    Every table is reduced to one row per council before the joins, so none can multiply another.
-    """
-    data = Dataset(spark, source)
+def _profiles(data: Dataset) -> DataFrame:
+    """Every table is reduced to one row per council before the joins, so none can multiply another."""
     rows = F.count("*")
     spending = data.finances.groupBy("council_id").agg(
         rows.alias("spending_rows"), F.sum("actual_spend_gbp").alias("actual_spend_gbp")
@@ -114,5 +110,48 @@ def council_profile(spark: SparkSession, source: str, output: str | None = None)
     profile = data.listed_councils.select("council_id", "region_name", "population_2021")
     for summary in (spending, roads, deprivation, projects):
         profile = profile.join(summary, "council_id", "left")
-    counted = profile.fillna(0, ["spending_rows", "good_surveys", "projects", "delayed_projects"])
-    return materialize_table(counted, output, "council_profile")
+    return profile.fillna(0, ["spending_rows", "good_surveys", "projects", "delayed_projects"])
+
+
+def council_profile(spark: SparkSession, source: str, output: str | None = None, layer: str = RAW) -> DataFrame:
+    """Store one row per council with its spending, road condition, deprivation and projects."""
+    return materialize_table(_profiles(Dataset(spark, source, layer)), output, "council_profile")
+
+
+def deprivation_gradient(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
+    """Measure the gap in roads, delays and spend per head from the least to the most deprived councils.
+
+    For each region and for all, people are lined up from 0 to 1 by their council's deprivation score. ``gap`` is the
+    slope of the population-weighted least-squares line of a measure along that order: the slope index of inequality.
+    """
+    measures = one_row_each(
+        "measure",
+        road_score={"value": "mean_road_score"},
+        delayed_share={"value": share("delayed_projects", "projects")},
+        spend_per_head={"value": share("actual_spend_gbp", "population_2021")},
+    )
+    scopes = one_row_each("scope", region={"region_name": "region_name"}, all={"region_name": F.lit(None).cast("string")})
+    group, people = ["measure", "scope", "region_name"], F.col("people")
+    by_score = (
+        _profiles(Dataset(spark, source, layer))
+        .where("imd_score IS NOT NULL AND population_2021 > 0")
+        .select("region_name", "imd_score", F.col("population_2021").alias("people"), measures)
+        .where("value IS NOT NULL")
+        .select("measure", "imd_score", "people", "value", scopes)
+        .groupBy(*group, "imd_score")
+        .agg(F.count("*").alias("councils"), F.sum(people).alias("people"), F.sum(people * F.col("value")).alias("total"))
+    )
+    # A group has a row for each score from 0.00 to 100.00 at most. Weighted by people, its mean position is one half.
+    reached = F.sum(people).over(Window.partitionBy(*group).orderBy("imd_score"))
+    position = (reached - people / 2) / F.sum(people).over(Window.partitionBy(*group))
+    offset = F.col("offset")
+    return (
+        by_score.withColumn("offset", position - 0.5)
+        .groupBy(*group)
+        .agg(
+            F.sum("councils").alias("councils"),
+            F.sum(people).alias("population"),
+            share(F.sum("total"), F.sum(people)).alias("mean_value"),
+            share(F.sum(offset * F.col("total")), F.sum(offset * offset * people)).alias("gap"),
+        )
+    )

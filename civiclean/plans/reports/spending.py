@@ -12,7 +12,7 @@ from civiclean.operators.frames import filter_rows
 from civiclean.operators.joins import lookup_join
 from civiclean.operators.ordered import rows_before, running
 from civiclean.plans.cleaning.councils import COUNCIL_KEY
-from civiclean.plans.dataset import Dataset
+from civiclean.plans.dataset import RAW, Dataset
 
 
 def _yearly_spend(data: Dataset, councils: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def _yearly_spend(data: Dataset, councils: DataFrame) -> DataFrame:
     return lookup_join(totals.dropna(), councils.where("population_2021 > 0"), COUNCIL_KEY, "inner")
 
 
-def regional_spending_rollup(spark: SparkSession, source: str) -> DataFrame:
+def regional_spending_rollup(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Total budget, actual and variance by region, year and category, with subtotals at every depth.
 
     Only lines with both amounts count. ``depth`` is the number of columns grouped by, which tells a subtotal
@@ -31,7 +31,7 @@ def regional_spending_rollup(spark: SparkSession, source: str) -> DataFrame:
     amounts = ["budget_gbp", "actual_spend_gbp"]
     # Summing the finest groups first spares the rollup from copying every row once per depth.
     finest = (
-        filter_rows(Dataset(spark, source).finances, all_present(*amounts), *levels, *amounts)
+        filter_rows(Dataset(spark, source, layer).finances, all_present(*amounts), *levels, *amounts)
         .groupBy(*levels)
         .agg(F.count("*").alias("row_count"), *[F.sum(name).alias(name) for name in amounts])
     )
@@ -53,12 +53,12 @@ def regional_spending_rollup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def per_capita_spending_gini(spark: SparkSession, source: str) -> DataFrame:
+def per_capita_spending_gini(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Give the Gini coefficient of spending per head across each region's councils, year by year.
 
     It is worked out from each council's rank, which equals summing the differences between all pairs.
     """
-    data, group = Dataset(spark, source), ["region_name", "spend_year"]
+    data, group = Dataset(spark, source, layer), ["region_name", "spend_year"]
     values = (
         _yearly_spend(data, data.councils)
         .where("spent > 0")
@@ -74,12 +74,12 @@ def per_capita_spending_gini(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def spending_by_deprivation_band(spark: SparkSession, source: str) -> DataFrame:
+def spending_by_deprivation_band(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
     """Compare spending per head between deprivation bands, by each council's most recent band.
 
     A year's population is that of the band's councils which reported spending in it, each counted once.
     """
-    data = Dataset(spark, source)
+    data = Dataset(spark, source, layer)
     banded = data.deprivation.select("council_id", "reference_year", "deprivation_band")
     latest = preference(["reference_year"], ["deprivation_band"])
     bands = dedup_keep_best(banded.dropna(subset="deprivation_band"), COUNCIL_KEY, latest)

@@ -5,10 +5,14 @@ The dialect is RFC 4180: commas, a header, and double quotes that are doubled in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civiclean.operators.frames import filter_rows
+from civiclean.operators.joins import lookup_join
+from civiclean.workspace import materialize
+
 LINE_ENDS = {"crlf": "\r\n", "lf": "\n"}
 EXTRACT_LINE_END = "crlf"
 EXPORT_LINE_END = "lf"
@@ -32,12 +36,67 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read CSV files with a declared schema.
 
-    Spark can't split a file whose values may hold line breaks, so a large extract should come as many
-    files. Where no value does, ``multiline=False`` lets Spark split each file.
+    Spark can't split a file whose values may hold line breaks, so each file is one task; ``read_large_csv``
+    has no such limit. Where no value does, ``multiline=False`` lets Spark split each file.
     """
     return spark.read.schema(schema).options(**extract_options(line_end, multiline)).csv(location)
 
 
+def _records(spark: SparkSession, location: str) -> DataFrame:
+    """The files' records as ``text``, without their last line feed, and whether each ``is_header``.
+
+    A line break lies inside a value exactly if an odd number of quotes comes before it in its file. So one pass counts,
+    for each block of each file, the lines that flip this; then every block knows how it begins and is read on its own.
+    """
+    line = F.col("value")
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        line.alias("text"),
+        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2).alias("flips"),
+    )
+    blocks = lines.groupBy("file", "block").agg(F.sum("flips").alias("flips"))
+    carried = F.sum("flips").over(Window.partitionBy("file").orderBy("block")) - F.col("flips")
+    closed = F.sum("flips").over(Window.partitionBy("file")) % 2 == 0
+    checked = F.when(closed, carried).otherwise(F.raise_error(f"a file in {location} has an unclosed quote"))
+    starts = materialize(blocks.select("file", "block", checked.alias("carried")))
+
+    in_block = Window.partitionBy("file", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lookup_join(lines, starts, ["file", "block"]).withColumns(
+        {
+            "before": F.col("carried") + F.sum("flips").over(in_block) - F.col("flips"),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+    whole = (F.col("flips") == 0) & (F.col("before") % 2 == 0)
+    # A record of several lines runs from one flip to the next.
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "text")))["text"]
+    rejoined = (
+        placed.where(~whole)
+        .groupBy("file", F.shiftright("before", 1))
+        .agg(F.array_join(in_order, "\n").alias("text"), F.bool_or("is_header").alias("is_header"))
+    )
+    return placed.where(whole).select("text", "is_header").union(rejoined.select("text", "is_header"))
+
+
+def read_large_csv(
+    spark: SparkSession, location: str, schema: StructType, line_end: str = EXTRACT_LINE_END
+) -> DataFrame:
+    """Read CSV files of any size with a task per block, although quoted values may hold line breaks.
+
+    The values are those of ``read_raw_csv``. A wrong header, an unclosed quote or a malformed record fails the read.
+    """
+    text = F.regexp_replace("text", r"\r\z", "") if LINE_ENDS[line_end] == "\r\n" else F.col("text")
+    records = _records(spark, location).select(text.alias("_record"), F.col("is_header").alias("_is_header"))
+    parsed = parse_csv_lines(records.where("_is_header OR _record <> ''"), "_record", schema)
+    names_fit = F.lower(F.concat_ws(",", *schema.names)) == ",".join(schema.names).lower()
+    sound = F.col("well_formed") & (~F.col("_is_header") | names_fit)
+    refusal = F.raise_error(F.concat(F.lit(f"not a header or record of {schema.names}: "), F.left("_record", F.lit(200))))
+    kept = F.when(sound, ~F.col("_is_header")).otherwise(refusal)
+    return filter_rows(parsed, "_kept", *schema.names, kept.alias("_kept")).drop("_kept")
+
+
 def write_clean_csv(rows: DataFrame, location: str) -> None:
     """Export to a new folder with headers, ``NULL`` for null, full decimal scale and padding kept."""
     rows.write.csv(

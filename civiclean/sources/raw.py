@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclean.files import Folder
 from civiclean.sources.csv import extract_options
 from civiclean.sources.schemas import SCHEMAS
 
@@ -13,16 +16,17 @@ def _path(location: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Read a raw table or feed with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(_path(location, table))
-
-
-def read_verified_raw(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """Like ``read_raw``, but refuse a table that lacks a declared column, which would read as all null."""
-    stored = {name.lower() for name in spark.read.parquet(_path(location, table)).columns}
-    if missing := [name for name in SCHEMAS[table].names if name not in stored]:
-        raise ValueError(f"{_path(location, table)} lacks the columns {missing}")
-    return read_raw(spark, location, table)
+    """Read a raw table or feed with its declared schema.
+
+    A table whose first file lacks a declared column is refused, as the column would read as all null.
+    """
+    rows = spark.read.schema(SCHEMAS[table]).parquet(_path(location, table))
+    files = rows._jdf.inputFiles()
+    if len(files):
+        stored = {name.lower() for name in Folder(spark, location).parquet_columns(unquote(files[0]))}
+        if missing := [name for name in SCHEMAS[table].names if name not in stored]:
+            raise ValueError(f"{_path(location, table)} lacks the columns {missing}")
+    return rows
 
 
 def write_raw(rows: DataFrame, location: str, table: str) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -25,14 +25,15 @@ from civiclean.workspace import output_location
 
 logger = logging.getLogger(__name__)
 
-# Each pending patch makes reading a little dearer, so beyond this many they are folded together.
-MAX_PATCHES = 32
-# The rest of the table is folded in with them only once they amount to this share of it.
+# Each folder makes reading a little dearer, so beyond this many of a kind the small ones are folded together.
+MAX_FOLDERS = 32
+# The rest of the table is folded in with its patches only once they amount to this share of it.
 REWRITE_SHARE = 0.25
 
 _PATCH = "_patch"
 
-Batch = int | str
+# The writer's own note of the work that the table includes, to resume from.
+Progress = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,7 @@ class Commit:
     # Folders whose rows replace all earlier rows with the same key.
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
-    # The writer's name for the last unit of work that the table includes, to resume from.
-    batch: Batch | None = None
+    progress: Progress = field(default_factory=dict)
 
 
 class Table:
@@ -65,41 +65,41 @@ class Table:
         return self.version() > 0
 
     def current(self) -> Commit:
-        version = self.version()
-        return Commit(**json.loads(self._commits.read(version))) if version else Commit()
+        return Commit(**json.loads(self._commits.current() or "{}"))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change what this DataFrame returns."""
-        commit = self.current()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as a version left it. Later writes don't change what this DataFrame returns."""
+        commit = self.current() if version is None else Commit(**json.loads(self._commits.read(version)))
         if not commit.version:
             raise FileNotFoundError(f"no complete table at {self.location}")
         return self._rows(commit)
 
-    def write(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def write(self, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
         version = self.version() + 1
-        commit = Commit(version, rows.schema.jsonValue(), [self._store(rows, version)], batch=batch)
+        commit = Commit(version, rows.schema.jsonValue(), [self._store(rows, version)])
         self._publish(commit)
         return self._rows(commit)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        commit = self._next_commit(rows, batch)
-        if commit.patches:
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        commit = self._next_commit(rows, progress)
+        if commit.key:
             raise ValueError(f"{self.location} is maintained by key and can't be appended to")
-        self._publish(replace(commit, parts=[*commit.parts, self._store(rows, commit.version)]))
+        self._publish(self._with_parts_folded(replace(commit, parts=[*commit.parts, self._store(rows, commit.version)])))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> DataFrame:
         """Replace all stored rows that share a key with the given ones, null being a key like any other.
 
         Only the given rows are written, so the cost follows the change and not the size of the table.
         Returns those rows as read back.
         """
-        commit = self._next_commit(rows, batch)
-        if commit.patches and list(key) != list(commit.key):
+        commit = self._next_commit(rows, progress)
+        if commit.key and list(key) != list(commit.key):
             raise ValueError(f"{self.location} is maintained by {commit.key}, not by {key}")
+        if name := self._names().current():
+            raise ValueError(f"{self.location} is read as {name}, which can't show changes by key")
         patch = self._store_patch(rows, commit.version)
-        commit = replace(commit, patches=[*commit.patches, patch], key=list(key))
-        self._publish(self._folded(commit) if len(commit.patches) > MAX_PATCHES else commit)
+        self._publish(self._with_patches_folded(replace(commit, patches=[*commit.patches, patch], key=list(key))))
         return self._scan([patch], rows.schema)
 
     def folders(self) -> list[str]:
@@ -107,23 +107,33 @@ class Table:
         commit = self.current()
         return [f"{self.location}/{name}" for name in (*commit.parts, *commit.patches)]
 
-    def create_view(self, name: str) -> None:
-        """Offer the table's current version to SQL as a catalog view, replacing an earlier view."""
-        commit = self.current()
-        if commit.patches:
+    def publish_as(self, schema: str, name: str) -> None:
+        """Let plain SQL read the table as ``schema.name``. Every later write, by any job, keeps the name current."""
+        if self.current().key:
             raise ValueError(f"{self.location} is maintained by key; read it with scan_table")
-        root = Folder(self.spark, self.location).full_name().replace("`", "``")
-        query = f"SELECT * FROM parquet.`{root}/{{{','.join(commit.parts)}}}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-
-    def _next_commit(self, rows: DataFrame, batch: Batch | None) -> Commit:
+        names = self._names()
+        if names.current() != f"{schema}.{name}":
+            names.add(names.last_number() + 1, f"{schema}.{name}")
+        self.refresh_name()
+
+    def refresh_name(self) -> None:
+        """Point the table's catalog view, if it has one, at the current version."""
+        if name := self._names().current():
+            root = Folder(self.spark, self.location).full_name().replace("`", "``")
+            folders = f"{root}/{{{','.join(self.current().parts)}}}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folders}`")
+
+    def _names(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/_names")
+
+    def _next_commit(self, rows: DataFrame, progress: Progress | None) -> Commit:
         commit = self.current()
         schema = commit.schema or rows.schema.jsonValue()
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
-        batch = commit.batch if batch is None else batch
-        return replace(commit, version=commit.version + 1, schema=schema, batch=batch)
+        return replace(commit, version=commit.version + 1, schema=schema, progress={**commit.progress, **(progress or {})})
 
     def _store(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -133,15 +143,39 @@ class Table:
     def _store_patch(self, rows: DataFrame, version: int) -> str:
         return self._store(rows.withColumn(_PATCH, F.lit(version).cast("long")), version)
 
-    def _folded(self, commit: Commit) -> Commit:
-        """The same rows in fewer folders."""
-        size_of = Folder(self.spark, self.location).size_of
-        if sum(map(size_of, commit.patches)) < REWRITE_SHARE * sum(map(size_of, commit.parts)):
-            return replace(commit, patches=[self._store_patch(self._rows(replace(commit, parts=())), commit.version)])
-        return replace(commit, parts=[self._store(self._rows(commit), commit.version)], patches=())
+    def _sizes(self, names: Sequence[str]) -> list[int]:
+        return list(map(Folder(self.spark, self.location).size_of, names))
+
+    def _settled(self, names: Sequence[str]) -> int:
+        """How many of the oldest folders are each larger than all later ones together.
+
+        Folding only the others at least doubles the folder that a row lies in, so no row is rewritten often.
+        """
+        sizes = self._sizes(names)
+        return next((i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+
+    def _with_parts_folded(self, commit: Commit) -> Commit:
+        if len(commit.parts) <= MAX_FOLDERS:
+            return commit
+        settled = self._settled(commit.parts)
+        folded = self._store(self._rows(replace(commit, parts=commit.parts[settled:])), commit.version)
+        return replace(commit, parts=[*commit.parts[:settled], folded])
+
+    def _with_patches_folded(self, commit: Commit) -> Commit:
+        # As long as Spark can broadcast the patches' keys, they cost a reader no shuffle.
+        harmless = self.spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        patched = sum(self._sizes(commit.patches))
+        if patched > harmless and patched >= REWRITE_SHARE * sum(self._sizes(commit.parts)):
+            return replace(commit, parts=[self._store(self._rows(commit), commit.version)], patches=())
+        if len(commit.patches) <= MAX_FOLDERS:
+            return commit
+        settled = self._settled(commit.patches)
+        folded = self._store_patch(self._rows(replace(commit, parts=(), patches=commit.patches[settled:])), commit.version)
+        return replace(commit, patches=[*commit.patches[:settled], folded])
 
     def _publish(self, commit: Commit) -> None:
         self._commits.add(commit.version, json.dumps(asdict(commit)))
+        self.refresh_name()
         logger.info("published version %d of %s", commit.version, self.location)
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:

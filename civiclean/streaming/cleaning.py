@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from civiclean.plans.cleaning.councils import COUNCIL_KEY, cleaned_councils
 from civiclean.plans.cleaning.roads import cleaned_roads
 from civiclean.plans.cleaning.spending import cleaned_spending
 from civiclean.sources.tables import Namespace
-from civiclean.streaming.sinks import append_once, keep_current, start_batches
+from civiclean.streaming.sinks import keep_current, start_batches
 
 
 def stream_clean_spending(
@@ -22,7 +20,7 @@ def stream_clean_spending(
     """Clean spending returns exactly as the batch job does, and append them to ``clean_spending``."""
     table = Namespace(returns.sparkSession, output).table("clean_spending")
     cleaned = cleaned_spending(returns, councils)
-    return start_batches(cleaned, output, "clean_spending", partial(append_once, table), interval)
+    return start_batches(cleaned, output, "clean_spending", lambda rows, batch: batch.append(table, rows), interval)
 
 
 def stream_best_council(submissions: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:

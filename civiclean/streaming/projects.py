@@ -6,31 +6,40 @@ streams store each micro-batch first, and join it in the caller's session.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civiclean.functions.flags import PERCENT_RANGE
 from civiclean.operators.checks import ACCEPTED
-from civiclean.operators.frames import filter_rows, with_raw_values
-from civiclean.operators.joins import lookup_join, matching_rows
+from civiclean.operators.frames import union_all, with_raw_values
+from civiclean.operators.joins import lookup_join, matching_rows, orphan_rows
+from civiclean.plans.cleaning.councils import COUNCIL_KEY
 from civiclean.plans.cleaning.projects import PROJECT_KEY, judged_projects, staged_projects
 from civiclean.plans.incremental.projects import CHANGE_ORDER, is_delete
-from civiclean.sources.tables import Namespace
-from civiclean.streaming.sinks import append_once, start_batches
+from civiclean.sources.tables import Namespace, Table
+from civiclean.streaming.sinks import MicroBatch, start_batches
 from civiclean.workspace import stage_table
 
-SALTS = 64
+UPDATE_KEY = ["update_id"]
 
 
 def first_deliveries(updates: DataFrame) -> DataFrame:
     """Each update of a stream once, however far apart its deliveries are.
 
-    Dropping duplicates from a stream combines nothing before its shuffle. So copies are first thinned out in
-    several places, chosen by where they were read, and a flood of one update can't fall on a single task.
+    Dropping duplicates from a stream combines nothing before its shuffle. So copies are first thinned out where
+    they are read, which needs no state, and a flood of one update can't fall on a single task.
     """
-    salted = updates.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates(["update_id", "_salt"]).drop("_salt").dropDuplicates(["update_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
+
+    return updates.mapInArrow(thin_out, updates.schema).dropDuplicates(UPDATE_KEY)
 
 
 def stream_validate_updates(
@@ -44,71 +53,80 @@ def stream_validate_updates(
     tables = Namespace(spark, output)
     accepted = F.col("verdict") == ACCEPTED
 
-    def route(rows: DataFrame, batch: int) -> None:
-        with stage_table(rows, spark) as arrived:
-            judged = judged_projects(arrived, councils, exempt=is_delete())
-            append_once(tables.table("accepted_updates"), judged.where(accepted).drop("raw"), batch)
-            append_once(tables.table("quarantined_updates"), judged.where(~accepted), batch)
+    def route(rows: DataFrame, batch: MicroBatch) -> None:
+        with (
+            stage_table(rows, spark) as arrived,
+            stage_table(judged_projects(staged_projects(with_raw_values(arrived)), councils, is_delete())) as judged,
+        ):
+            batch.append(tables.table("accepted_updates"), judged.where(accepted).drop("raw"))
+            batch.append(tables.table("quarantined_updates"), judged.where(~accepted))
+
+    return start_batches(first_deliveries(updates), output, "validated_updates", route, interval)
 
-    staged = staged_projects(with_raw_values(first_deliveries(updates)))
-    return start_batches(staged, output, "validated_updates", route, interval)
 
+def _stored_for(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
+    """What a table that may not exist yet holds under the keys of some rows, in those rows' columns."""
+    return matching_rows(table.read().select(*rows.columns), rows, key) if table.exists() else rows.limit(0)
 
-def _record_highs(reported: str) -> Column:
-    """Aggregates a project's percentages, each with when it was first reported, to those that set a peak."""
-    firsts = F.collect_list(F.when(F.isnotnull(reported), F.struct("pct_complete", F.col(reported).alias("at"))))
 
-    def sets_peak(first: Column) -> Column:
-        return ~F.exists(firsts, lambda other: (other.pct_complete > first.pct_complete) & (other.at < first.at))
+def _record_highs(reports: Column) -> Column:
+    """Of an array of percentages with when they were reported, those that were higher than all before them."""
 
-    return F.filter(firsts, sets_peak)
+    def sets_peak(own: Column) -> Column:
+        return ~F.exists(reports, lambda other: (other.pct_complete >= own.pct_complete) & (other.at < own.at))
 
+    return F.array_distinct(F.filter(reports, sets_peak))
 
-def changed_alerts(readings: DataFrame, is_new: Column) -> DataFrame:
-    """The alerts that the new readings raise or amend. A reading may be there several times.
 
-    Each project with a new reading is summed up by its record highs, with and without the new readings. That
-    is at most 101 entries however many readings it has, and the peak before any reading can be read off them.
+def _advanced_peaks(peaks: Table, readings: DataFrame) -> DataFrame:
+    """For each project with a new reading, its record ``highs`` and ``latest`` change, now and before.
+
+    The highs are at most 101 however many readings a project has, and the peak before any reading can be read off
+    them. ``amend_from`` is set if a new high came late, so that earlier arrivals may now lie below it.
     """
-    position = F.struct(*CHANGE_ORDER)
-    highs = (
-        matching_rows(readings, readings.where(is_new), PROJECT_KEY)
-        .groupBy("project_id", "pct_complete")
-        .agg(F.min(position).alias("now"), F.min(F.when(~is_new, position)).alias("previously"))
+    fresh = (
+        readings.groupBy("project_id", "pct_complete")
+        .agg(F.min(F.struct(*CHANGE_ORDER)).alias("at"), F.max("changed_at").alias("latest"))
         .groupBy("project_id")
-        .agg(_record_highs("now").alias("highs"), _record_highs("previously").alias("old_highs"))
+        .agg(F.collect_list(F.struct("pct_complete", "at")).alias("highs"), F.max("latest").alias("latest"))
     )
+    before = _stored_for(peaks, fresh, PROJECT_KEY).toDF("project_id", "old_highs", "old_latest")
+    both = lookup_join(fresh, before, PROJECT_KEY).withColumn("highs", F.coalesce(F.concat("old_highs", "highs"), "highs"))
+    merged = both.withColumns({"highs": _record_highs(F.col("highs")), "latest": F.greatest("latest", "old_latest")})
+    first_new_high = F.array_min(F.array_except("highs", "old_highs")["at"]["changed_at"])
+    return merged.withColumn("amend_from", F.when(first_new_high <= F.col("old_latest"), first_new_high))
 
-    def peak(records: str) -> Column:
-        return F.array_max(F.filter(records, lambda record: record.at < position).pct_complete)
-
-    # A new reading can't affect one made before it, so older files needn't be read a second time.
-    earliest_new = readings.where(is_new).agg(F.min("changed_at")).scalar()
-    alerts = filter_rows(
-        lookup_join(readings.where(F.col("changed_at") >= earliest_new), highs, PROJECT_KEY, "inner"),
-        "pct_complete < earlier_peak AND earlier_peak IS DISTINCT FROM stored_peak",
-        "update_id",
-        "project_id",
-        "changed_at",
-        "pct_complete",
-        peak("highs").alias("earlier_peak"),
-        F.when(~is_new, peak("old_highs")).alias("stored_peak"),
-    )
-    return alerts.drop("stored_peak").distinct()
+
+def _alerts(readings: DataFrame, peaks: DataFrame, only_amended: bool = False) -> DataFrame:
+    def peak(highs: str) -> Column:
+        return F.array_max(F.filter(highs, lambda high: high.at < F.struct(*CHANGE_ORDER)).pct_complete)
+
+    joined = lookup_join(readings, peaks, PROJECT_KEY, "inner").withColumn("earlier_peak", peak("highs"))
+    if only_amended:
+        joined = joined.where(~F.equal_null("earlier_peak", peak("old_highs")))
+    alerts = joined.where("pct_complete < earlier_peak")
+    return alerts.select("update_id", "project_id", "changed_at", "pct_complete", "earlier_peak")
 
 
 def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep in ``progress_alerts`` every update that reports less progress than an earlier one did.
 
-    A late update can put earlier arrivals in the wrong, so all readings are kept in ``progress_readings``.
-    A redelivery moves no peak, and only stores its own alert again.
+    New readings are judged by each project's record highs in ``progress_peaks``. Only a late update that sets a high
+    can put earlier arrivals in the wrong. Then, and only back to the time of that update, ``progress_readings`` is read.
     """
-    tables = Namespace(updates.sparkSession, output)
-    readings, alerts = tables.table("progress_readings"), tables.table("progress_alerts")
-
-    def raise_alerts(rows: DataFrame, batch: int) -> None:
-        append_once(readings, rows.distinct().withColumn("batch", F.lit(batch).cast("long")), batch)
-        alerts.upsert(changed_alerts(readings.read(), F.col("batch") == batch), ["update_id"], batch)
+    spark = updates.sparkSession
+    readings, peaks, alerts = (Namespace(spark, output).table(f"progress_{name}") for name in ("readings", "peaks", "alerts"))
+
+    def raise_alerts(rows: DataFrame, batch: MicroBatch) -> None:
+        with stage_table(rows.distinct(), spark) as arrived, stage_table(_advanced_peaks(peaks, arrived)) as advanced:
+            raised = _alerts(arrived, advanced)
+            if amend_from := advanced.agg(F.min("amend_from").cast("string")).first()[0]:
+                recent = readings.read().where(F.col("changed_at") >= F.lit(amend_from).cast("timestamp_ntz"))
+                raised = raised.union(_alerts(recent, advanced.dropna(subset="amend_from"), only_amended=True)).distinct()
+            batch.upsert(alerts, raised, UPDATE_KEY)
+            batch.append(readings, arrived)
+            # The peaks go last: until they are stored, a restart works out the same alerts again.
+            batch.upsert(peaks, advanced.select("project_id", "highs", "latest"), PROJECT_KEY)
 
     progress = (
         staged_projects(updates.where(~is_delete()))
@@ -116,3 +134,39 @@ def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None
         .where(F.isnotnull("project_id") & F.col("pct_complete").between(*PERCENT_RANGE))
     )
     return start_batches(progress, output, "progress_alerts", raise_alerts, interval)
+
+
+def stream_release_orphans(
+    updates: DataFrame, submissions: DataFrame, councils: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep in ``orphan_updates`` the changes whose council isn't listed, ``held`` until it is submitted.
+
+    A change is then ``released`` as of the later of its own receipt and the council's first, which is kept in
+    ``council_arrivals``. Nothing expires, deletes aren't held, and the struct ``raw`` has the change as delivered.
+    A redelivery only stores the same row again, so the stream needs no state besides the two tables.
+    """
+    spark = updates.sparkSession
+    orphans, arrivals = map(Namespace(spark, output).table, ("orphan_updates", "council_arrivals"))
+
+    def hold_and_release(rows: DataFrame, batch: MicroBatch) -> None:
+        with stage_table(rows, spark) as arrived, stage_table(orphan_rows(arrived, councils, COUNCIL_KEY)) as unlisted:
+            affected = unlisted.where("raw IS NOT NULL")
+            submitted = unlisted.where("raw IS NULL").selectExpr("council_id", "received_at AS arrived_at").dropna()
+            if orphans.exists() and not submitted.isEmpty():
+                affected = affected.union(matching_rows(orphans.read().select(*affected.columns), submitted, COUNCIL_KEY))
+            known = _stored_for(arrivals, unlisted.selectExpr("council_id", "received_at AS arrived_at"), COUNCIL_KEY)
+            first = known.union(submitted).groupBy("council_id").agg(F.min("arrived_at").alias("arrived_at"))
+            has_arrived = F.isnotnull("arrived_at")
+            judged = lookup_join(affected.distinct(), first, COUNCIL_KEY).select(
+                *affected.drop("raw").columns,
+                F.when(has_arrived, "released").otherwise("held").alias("state"),
+                F.when(has_arrived, F.greatest("received_at", "arrived_at")).alias("released_at"),
+                "raw",
+            )
+            batch.upsert(orphans, judged, UPDATE_KEY)
+            batch.upsert(arrivals, matching_rows(first, submitted, COUNCIL_KEY), COUNCIL_KEY)
+
+    ids = [F.trim(name).alias(name) for name in ("project_id", "council_id")]
+    changes = with_raw_values(updates.where(~is_delete())).select("update_id", *ids, "received_at", "raw")
+    both = union_all([changes, submissions.select(ids[1], "received_at")])
+    return start_batches(both, output, "orphan_updates", hold_and_release, interval)

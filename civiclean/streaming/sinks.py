@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from civiclean.files import Folder
 from civiclean.sources.tables import Namespace, Table
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """A batch's number means something only within one stream: with fresh progress, numbers start again at 0."""
+
+    stream: str
+    number: int
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has this batch, as it may when a restart repeats the last one."""
+        stored = table.current().progress
+        if stored.get("stream", self.stream) != self.stream or stored.get("number", -1) > self.number:
+            raise RuntimeError(
+                f"{table.location} was written by a stream with other progress, so rows could be lost or doubled; "
+                "restore that stream's _progress folder or choose a new output"
+            )
+        return stored.get("number") == self.number
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        if self.is_in(table):
+            table.refresh_name()
+        else:
+            table.append(rows, asdict(self))
+
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+        if not self.is_in(table):
+            table.upsert(rows, key, asdict(self))
+
+
 def start_batches(
     rows: DataFrame,
     output: str,
     name: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: Callable[[DataFrame, MicroBatch], None],
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -22,16 +53,14 @@ def start_batches(
 
     With an ``interval`` such as "1 minute" the query keeps running; without, it stops once it has caught up.
     """
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output}/_progress/{name}")
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle).start()
+    progress = Folder(rows.sparkSession, f"{output}/_progress/{name}")
 
+    def identify_and_handle(batch: DataFrame, number: int) -> None:
+        handle(batch, MicroBatch(json.loads(progress.read_text("metadata"))["id"], number))
 
-def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a micro-batch unless the table has it, as it may when a restart repeats the last one."""
-    stored = table.current().batch
-    if stored is None or stored < batch:
-        table.append(rows, batch)
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress.location)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.foreachBatch(identify_and_handle).start()
 
 
 def keep_current(
@@ -39,8 +68,4 @@ def keep_current(
 ) -> StreamingQuery:
     """Mirror a streaming aggregation in a table, writing only the groups that a micro-batch changed."""
     table = Namespace(aggregate.sparkSession, output).table(name)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, key, batch)
-
-    return start_batches(aggregate, output, name, store, interval, "update")
+    return start_batches(aggregate, output, name, lambda rows, batch: batch.upsert(table, rows, key), interval, "update")

@@ -5,14 +5,16 @@ from pathlib import Path
 import pytest
 
 from civiclean.catalog import batch_jobs
-from civiclean.plans.checks.projects import quarantine_projects
+from civiclean.plans.checks.projects import check_out_of_range, quarantine_projects
 from civiclean.plans.cleaning import jobs
 from civiclean.plans.cleaning.run import CHECKS, CLEAN_TABLES
-from civiclean.sources.raw import read_raw, write_raw
+from civiclean.plans.dataset import Dataset
+from civiclean.sources.raw import read_raw, stream_raw, write_raw
 from civiclean.sources.schemas import PROJECT_COLUMNS
 from civiclean.sources.tables import scan_table
+from civiclean.streaming.cleaning import stream_clean_spending
 from civiclean.workspace import shared_folder
-from tests.support import SPECS, Stopped, assert_as_specified, stopping_before_commit
+from tests.support import SPECS, Stopped, assert_as_specified, stopping_before_commit, write_rows, write_tables
 
 LATE_TABLES = ("clean_road_conditions", "clean_deprivation", "clean_projects")
 
@@ -75,6 +77,47 @@ def test_resuming_a_stopped_overwrite_doesnt_keep_the_old_table(spark, awkward_s
     assert_as_specified(resumed, typical_source, "clean_region")
 
 
+@pytest.mark.parametrize("second_job", [jobs.clean_spending, jobs.clean_projects])
+def test_single_tables_never_build_on_councils_from_an_older_extract(spark, tmp_path, second_job):
+    def extract(name: str, **populations: str) -> str:
+        return write_tables(
+            tmp_path / name,
+            local_authorities=[{"council_id": key, "population_2021": value} for key, value in populations.items()],
+            infrastructure_spending=[{"council_id": "A", "actual_spend_gbp": "1000"}],
+            projects_register=[{"council_id": "B"}],
+        )
+
+    old = second_job(spark, extract("old", A="10"), str(tmp_path / "out")).first().asDict()
+    new = second_job(spark, extract("new", A="100", B="5"), str(tmp_path / "out"), "overwrite").first().asDict()
+    changed = [(old[name], new[name]) for name in old if old[name] != new[name]]
+    assert changed == [(100, 10) if second_job is jobs.clean_spending else ("Invalid - Broken FK", "Valid")]
+
+
+def test_a_name_shows_the_current_rows_after_an_overwrite_and_a_stream_batch(spark, tmp_path):
+    def ids() -> list[str]:
+        return sorted(row.spend_id for row in spark.sql("SELECT * FROM named.infrastructure_spending").collect())
+
+    output = str(tmp_path / "out")
+    first, second = (write_tables(tmp_path / name, infrastructure_spending=[{"column1": name}]) for name in "ab")
+    jobs.clean_spending(spark, first, output, schema="named")
+    assert ids() == ["a"]
+    jobs.clean_spending(spark, second, output, "overwrite")
+    assert ids() == ["b"]
+    write_rows(tmp_path / "landing" / "0.parquet", "infrastructure_spending", [{"column1": "c"}])
+    returns = stream_raw(spark, str(tmp_path / "landing"), "infrastructure_spending")
+    stream_clean_spending(returns, spark.table("named.local_authorities"), output).awaitTermination()
+    assert ids() == ["b", "c"]
+
+
+def test_the_layer_is_the_one_that_the_caller_names(spark, awkward_source, tmp_path):
+    both = write_tables(tmp_path / "100% both", raw_region=[{"region_id": "fresh"}])
+    jobs.clean_region(spark, awkward_source, both)
+    assert [row.region_id for row in Dataset(spark, both).regions.collect()] == ["fresh"]
+    assert_as_specified(Dataset(spark, both, "clean").regions, awkward_source, "clean_region")
+    with pytest.raises(ValueError, match="raw table"):
+        Dataset(spark, both, "clean").raw("raw_region")
+
+
 @pytest.fixture(scope="module")
 def published(spark, awkward_source, tmp_path_factory) -> str:
     location = str(tmp_path_factory.mktemp("published") / "two words")
@@ -84,18 +127,20 @@ def published(spark, awkward_source, tmp_path_factory) -> str:
 
 def test_clean_tables_can_be_queried_in_a_catalog_schema(spark, awkward_source, published):
     assert len(spark.catalog.listTables("clean")) == len(CLEAN_TABLES)
-    assert_as_specified(spark.sql("SELECT * FROM clean.spending"), awkward_source, "clean_spending")
+    assert_as_specified(spark.sql("SELECT * FROM clean.infrastructure_spending"), awkward_source, "clean_spending")
 
 
 @pytest.mark.parametrize("name", [name for name, job in batch_jobs().items() if ".reports." in job.__module__])
 def test_reports_need_only_the_published_tables(spark, awkward_source, published, name):
-    assert_as_specified(batch_jobs()[name](spark, published), awkward_source, name)
+    assert_as_specified(batch_jobs()[name](spark, published, layer="clean"), awkward_source, name)
 
 
-def test_a_raw_table_without_a_declared_column_is_refused(spark, awkward_source, tmp_path):
-    write_raw(read_raw(spark, awkward_source, "raw_region").drop("country"), str(tmp_path), "raw_region")
-    with pytest.raises(ValueError, match="country"):
-        jobs.clean_region(spark, str(tmp_path))
+@pytest.mark.parametrize("job", [jobs.stage_projects, check_out_of_range, jobs.clean_region])
+def test_a_raw_table_without_a_declared_column_is_refused(spark, awkward_source, tmp_path, job):
+    for table in ("raw_region", "projects_register"):
+        write_raw(read_raw(spark, awkward_source, table).drop("region_name"), str(tmp_path), table)
+    with pytest.raises(ValueError, match="region_name"):
+        job(spark, str(tmp_path))
 
 
 def test_quarantine_keeps_every_row_once_and_the_raw_text_of_bad_ones(spark, awkward_source, tmp_path):

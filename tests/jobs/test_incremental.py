@@ -11,20 +11,44 @@ from civiclean.plans.incremental.projects import merge_project_changes, upsert_p
 from civiclean.plans.incremental.spending import merge_spending_corrections, refresh_per_capita
 from civiclean.sources.raw import read_raw
 from civiclean.sources.tables import Namespace, scan_table
+from tests import awkward
 from tests.support import Stopped, assert_as_specified, assert_same_rows, stopping_before_commit, write_tables
 
 
 @pytest.mark.parametrize("job", [upsert_councils, upsert_projects])
 def test_a_merge_resumes_from_its_last_finished_month(spark, awkward_source, tmp_path, job):
-    with pytest.raises(Stopped), stopping_before_commit(lambda _, commit: commit.batch == "2025-09-01"):
+    with pytest.raises(Stopped), stopping_before_commit(lambda _, commit: "2025-09-01" in commit.progress):
         job(spark, awkward_source, str(tmp_path))
     table = Namespace(spark, str(tmp_path)).table(job.__name__.replace("upsert", "current"))
-    assert table.current().batch == "2025-08-01"
+    assert sorted(table.current().progress) == ["2025-07-01", "2025-08-01"]
     assert table.read().count()
-    with stopping_before_commit(lambda _, commit: commit.batch == "2025-07-01"):
+    with stopping_before_commit(lambda _, commit: 0 < len(commit.progress) < 3):
         assert_as_specified(job(spark, awkward_source, str(tmp_path)), awkward_source, job.__name__)
 
 
+@pytest.mark.parametrize(("job", "feed"), [(upsert_councils, "council_updates"), (upsert_projects, "project_updates")])
+def test_files_that_arrive_after_a_later_month_are_merged(spark, awkward_source, tmp_path, job, feed):
+    tables = awkward.tables(seed=1)
+    # July is missing, and half of August.
+    tables[feed] = [row for row in tables[feed] if row["received_at"].month + row["update_id"] % 2 > 8]
+    job(spark, write_tables(tmp_path / "early", **tables), str(tmp_path / "out"))
+    assert_as_specified(job(spark, awkward_source, str(tmp_path / "out")), awkward_source, job.__name__)
+
+
+def test_rejects_of_earlier_deliveries_are_kept(spark, tmp_path):
+    output, day = str(tmp_path / "out"), datetime(2025, 7, 1)
+    for number in (1, 2):
+        source = write_tables(
+            tmp_path / str(number),
+            project_updates=[{"update_id": number, "changed_at": day, "received_at": day, "change_type": "upsert"}],
+            spending_csv_lines=[{"line_id": number, "file_name": "x.csv", "line_no": 2, "line_text": "cut short"}],
+        )
+        upsert_projects(spark, source, output)
+        merge_spending_corrections(spark, source, output)
+    assert_same_rows(scan_table(spark, output, "unkeyed_project_updates").select("update_id"), [(1,), (2,)])
+    assert_same_rows(scan_table(spark, output, "rejected_corrections").select("line_id"), [(1,), (2,)])
+
+
 def test_replaying_old_batches_changes_nothing(spark, awkward_source, tmp_path):
     upsert_councils(spark, awkward_source, str(tmp_path))
     upsert_projects(spark, awkward_source, str(tmp_path))
@@ -60,3 +84,7 @@ def test_corrections_and_refreshes_share_one_table_and_can_be_repeated(spark, tm
     assert_same_rows(merged_again.select("spend_id", "spend_per_capita_gbp", "line_id"), final)
     rejected = scan_table(spark, output, "rejected_corrections").select("line_no", "line_text", "reason")
     assert_same_rows(rejected, [(4, lines[3], "no id"), (5, lines[4], "malformed")])
+
+    refresh_per_capita(spark, source, str(tmp_path / "other order"))
+    merged_last = merge_spending_corrections(spark, source, str(tmp_path / "other order"))
+    assert_same_rows(merged_last, merged_again)

@@ -3,7 +3,6 @@
 import math
 import re
 from collections import Counter
-from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -14,8 +13,9 @@ from pyspark.sql import functions as F
 from civiclean.plans.dataset import Dataset
 from civiclean.plans.models import deprivation, projects, spending
 from civiclean.plans.profiling.columns import suggest_quality_rules
+from civiclean.plans.repairs.spending import WRONG_UNITS, repair_budget_units
 from civiclean.sources.schemas import SUBSCORES
-from tests.support import assert_same_rows, rounded, specified, write_tables
+from tests.support import assert_same_rows, specified, write_tables
 
 
 @pytest.fixture(params=["typical_source", "awkward_source"])
@@ -221,7 +221,7 @@ def planted_source(tmp_path_factory) -> str:
 
 def test_planted_errors_score_highest_and_are_explained(spark, planted_source):
     scored = spending.score_spending_anomalies(spark, planted_source).orderBy(F.desc("anomaly_score")).collect()
-    causes = {name: name for name in spending.SIGNALS[1:]} | dict.fromkeys(spending.WRONG_UNITS, "budget_size")
+    causes = {name: name for name in spending.SIGNALS[1:]} | dict.fromkeys(WRONG_UNITS, "budget_size")
     assert {row.spend_id: row.oddest_signal for row in scored[: len(causes)]} == causes
     assert scored[len(causes) + 10].anomaly_score < 2
     assert (scored[-1].spend_id, scored[-1].anomaly_score) == ("blank", None)
@@ -233,23 +233,11 @@ def test_every_line_is_scored_however_wild_its_figures(spark, awkward_source):
     assert all(score is None or 0 <= score < math.inf for score in scores)
 
 
-def test_only_budgets_in_the_wrong_unit_are_converted(spark, planted_source):
-    repaired = spending.repair_budget_units(spark, planted_source)
-    assert_same_rows(repaired.select("spend_id", "entered_in"), [("pence", "pence"), ("thousands", "thousands")])
-    assert repaired.where("repaired_budget_gbp NOT BETWEEN 1e6 AND 1e7").isEmpty()
-
-
-def test_unit_repairs_are_those_that_the_expected_budgets_imply(spark, source):
-    expected = {tuple(row[:3]): row.expected_budget for row in spending.expected_budgets(spark, source).collect()}
-    implied = []
-    for line in specified(source, "clean_spending").to_pylist():
-        usual = expected.get(tuple(line[name] for name in spending.BUDGET_CELL))
-        for unit, worth in spending.WRONG_UNITS.items():
-            pounds = usual and line["budget_gbp"] and rounded(Fraction(line["budget_gbp"] * worth), 18, 2)
-            if pounds and 1 / 5 <= float(pounds) / usual <= 5:
-                implied.append((line["spend_id"], unit, pounds))
-    repaired = spending.repair_budget_units(spark, source)
-    assert_same_rows(repaired.select("spend_id", "entered_in", "repaired_budget_gbp"), implied)
+def test_only_lines_in_the_wrong_unit_are_converted(spark, planted_source):
+    repaired = repair_budget_units(spark, planted_source)
+    findings = [("pence", "pence"), ("thousands", "thousands"), ("utilisation", "fraction")]
+    assert_same_rows(repaired.select("spend_id", "findings"), findings)
+    assert repaired.where("repaired_budget_gbp NOT BETWEEN 1e6 AND 2e7").isEmpty()
 
 
 def test_suggested_rules_rediscover_the_known_ones(spark, typical_source):

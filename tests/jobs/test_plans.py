@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from civiclean.operators import sampling
 from civiclean.plans.checks.projects import check_out_of_range, review_sample
 from civiclean.plans.cleaning.projects import cleaned_projects, staged_projects
 from civiclean.plans.dataset import Dataset
@@ -49,11 +50,14 @@ def test_a_report_parses_each_column_once(spark, typical_source):
 
 def test_a_monthly_batch_is_filtered_in_the_scan(spark, data):
     months = pending_months(data.raw("project_updates"), Namespace(spark).table("new"))
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at", final_plan(months["2025-08-01"]))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at", final_plan(months[1][0]))
 
 
-def test_a_sample_is_cut_down_before_its_shuffle(spark, typical_source):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(review_sample(spark, typical_source)))
+def test_a_sample_is_cut_down_before_its_shuffle(spark, typical_source, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sampling, "materialize", lambda rows: plans.append(final_plan(rows)) or rows)
+    review_sample(spark, typical_source)
+    assert re.search("WindowGroupLimit .* Partial", plans[0])
 
 
 def test_the_busiest_council_is_split_over_tasks(spark, data, as_if_large):

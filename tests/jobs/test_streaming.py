@@ -1,6 +1,7 @@
 """Each stream must equal the batch answer, although it is killed after storing a batch and restarted."""
 
 from collections import Counter
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from civiclean.operators.frames import literal_rows
 from civiclean.plans.cleaning.councils import cleaned_councils
 from civiclean.plans.cleaning.projects import judged_projects, staged_projects
 from civiclean.plans.dataset import Dataset
@@ -31,7 +33,7 @@ def run(spark, tmp_path: Path, monkeypatch):
 
     def publish_and_die(table, commit):
         publish(table, commit)
-        if commit.batch == 1:
+        if commit.progress.get("number") == 1:
             raise Stopped
 
     def run_stream(table: str, start):
@@ -87,3 +89,58 @@ def test_late_updates_add_and_amend_alerts(run, data):
     expected = readings.select("update_id", "project_id", "changed_at", "pct_complete", peak)
     read = run("project_updates", projects.stream_progress_alerts)
     assert_same_rows(read("progress_alerts"), expected.where("pct_complete < peak"))
+
+
+def test_a_stream_with_fresh_progress_is_refused_instead_of_losing_rows(spark, data, tmp_path):
+    def run_on(landing: str) -> None:
+        write_rows(tmp_path / landing / "0.parquet", "infrastructure_spending", [{"column1": landing}])
+        returns = stream_raw(spark, str(tmp_path / landing), "infrastructure_spending")
+        cleaning.stream_clean_spending(returns, data.councils, str(tmp_path / "out")).awaitTermination()
+
+    run_on("first")
+    (tmp_path / "out" / "_progress").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="a stream with other progress"):
+        run_on("second")
+
+
+def update(number: int, day: int, **values: str | None) -> dict:
+    moment = datetime(2025, 7, day)
+    return {"update_id": number, "changed_at": moment, "received_at": moment, "change_type": "upsert", **values}
+
+
+def test_old_readings_are_read_only_for_a_late_record_high(spark, tmp_path, monkeypatch):
+    read, tables_read = Table.read, []
+    monkeypatch.setattr(Table, "read", lambda table: tables_read.append(Path(table.location).name) or read(table))
+
+    def deliver(*readings: tuple[int, int]) -> list[tuple]:
+        rows = [update(day, day, project_id="P", pct_complete=str(percent)) for day, percent in readings]
+        write_rows(tmp_path / "landing" / f"{readings[0][0]}.parquet", "project_updates", rows)
+        updates = stream_raw(spark, str(tmp_path / "landing"), "project_updates")
+        projects.stream_progress_alerts(updates, str(tmp_path)).awaitTermination()
+        return sorted(scan_table(spark, str(tmp_path), "progress_alerts").select("update_id", "earlier_peak").collect())
+
+    assert deliver((1, 50), (5, 40), (6, 60)) == [(5, 50)]
+    assert deliver((7, 55), (8, 90), (2, 10), (5, 40)) == [(2, 50), (5, 50), (7, 60)]
+    assert "progress_readings" not in tables_read
+    assert deliver((3, 70)) == [(2, 50), (5, 70), (6, 70), (7, 70)]
+
+
+def test_held_changes_are_released_as_of_their_councils_first_receipt(spark, tmp_path):
+    councils = literal_rows(spark, [("listed",)], "council_id string")
+    feeds = ["project_updates", "council_updates"]
+
+    def deliver(name: str, *rows: list[dict]) -> list[tuple]:
+        for feed, own in zip(feeds, rows):
+            write_rows(tmp_path / feed / f"{name}.parquet", feed, own)
+        streams = [stream_raw(spark, str(tmp_path / feed), feed) for feed in feeds]
+        projects.stream_release_orphans(*streams, councils, str(tmp_path / "out")).awaitTermination()
+        stored = scan_table(spark, str(tmp_path / "out"), "orphan_updates").collect()
+        assert all((row.state == "held") == (row.released_at is None) and row.raw.status == " raw" for row in stored)
+        return sorted((row.update_id, row.released_at and row.released_at.day) for row in stored)
+
+    stated = [(1, 2, " new"), (2, 20, "new"), (3, 2, None), (4, 2, "listed"), (5, 2, "NEW")]
+    changes = [update(number, day, council_id=council, status=" raw") for number, day, council in stated]
+    deleted = update(6, 2, change_type="delete")
+    assert deliver("a", [*changes, deleted], [update(1, 1)]) == [(1, None), (2, None), (3, None), (5, None)]
+    assert deliver("b", changes[:1], [update(2, 10, council_id="new ")]) == [(1, 10), (2, 20), (3, None), (5, None)]
+    assert deliver("c", [], [update(3, 5, council_id="new")]) == [(1, 5), (2, 20), (3, None), (5, None)]

@@ -9,13 +9,13 @@ import pytest
 from civiclean.operators.frames import literal_rows
 from civiclean.plans.cleaning.jobs import clean_region
 from civiclean.plans.exchange.jobs import load_raw_tables
-from civiclean.sources.csv import parse_csv_lines, read_raw_csv, write_clean_csv
+from civiclean.sources.csv import parse_csv_lines, read_large_csv, read_raw_csv, write_clean_csv
 from civiclean.sources.raw import read_raw, stream_raw
 from civiclean.sources.schemas import RAW_SCHEMAS, REGION_COLUMNS, text_schema
 from civiclean.sources.tables import scan_table
 from civiclean.streaming.cleaning import stream_clean_spending
 from tests import awkward
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 SCHEMA = text_schema(["a", "b"])
 TEXTS = [" padded ", "  ", "NULL", "a,b", '"', ' "a" ', 'a\\"b', "\\", "#", "a\nb", "a\r\nb", "a\rb", "£😀" * 25_000]
@@ -45,6 +45,27 @@ def test_a_wrong_header_or_record_is_refused(spark, tmp_path, header, row):
         read_raw_csv(spark, write_extract(tmp_path / "x.csv", header, [row]), SCHEMA).collect()
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, as_if_large, encoding):
+    across_blocks = 'looks,"like"\r\n\r\na record\n' * 500
+    rows = [(first, second) for first in TEXTS[:-1] for second in [*TEXTS[:-1], None]] * 10
+    rows[700:700] = [(across_blocks, across_blocks), (None, None), (TEXTS[-1], "\n")]
+    path = write_extract(tmp_path / "x.csv", ["A", "b"], rows, encoding)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        assert_same_rows(read_large_csv(spark, path, SCHEMA), rows)
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [("b,a\n1,2\n", "not a header"), ("a,b\n1,2,3\n", "not a header or record"), ('a,b\n1,"2\n3,4\n', "unclosed quote")],
+)
+def test_a_damaged_large_file_is_refused(spark, tmp_path, text, reason):
+    (tmp_path / "x.csv").write_text(text)
+    with pytest.raises(Exception, match=reason):
+        read_large_csv(spark, str(tmp_path), SCHEMA, "lf").collect()
+
+
 def test_loaded_tables_equal_their_extracts(spark, tmp_path):
     tables = {name: [list(row.values()) for row in awkward.tables(seed=2)[name]] for name in RAW_SCHEMAS}
     for name, rows in tables.items():

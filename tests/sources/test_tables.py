@@ -30,16 +30,17 @@ def test_readers_keep_the_version_they_started_with(table, things):
     first = table.write(things(("a", 1)))
     table.write(first.withColumn("value", F.col("value") + 1))
     assert_same_rows(first, [("a", 1)])
+    assert_same_rows(table.read(version=1), [("a", 1)])
     assert_same_rows(table.read(), [("a", 2)])
 
 
 def test_a_write_that_fails_leaves_the_previous_table(spark, table, things):
-    table.write(things(("a", 1)), batch="first")
+    table.append(things(("a", 1)), {"batch": "first"})
     failing = spark.range(4).select(F.lit("a").alias("key"), (F.lit(1) / (F.col("id") - 3)).cast("int").alias("value"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.upsert(failing, ["key"], batch="second")
+        table.upsert(failing, ["key"], {"batch": "second"})
     assert_same_rows(table.read(), [("a", 1)])
-    assert table.current().batch == "first"
+    assert table.current().progress == {"batch": "first"}
 
 
 def test_upserts_replace_all_rows_of_a_key_and_leave_the_rest_unwritten(table, things):
@@ -53,16 +54,16 @@ def test_upserts_replace_all_rows_of_a_key_and_leave_the_rest_unwritten(table, t
 
 
 def test_many_patches_are_folded_into_one_version(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     for batch in range(3):
-        table.upsert(things(("same", batch), (f"new {batch}", batch)), ["key"], batch)
+        table.upsert(things(("same", batch), (f"new {batch}", batch)), ["key"], {"batch": batch})
     assert len(table.folders()) == 1
-    assert table.current().batch == 2
+    assert table.current().progress == {"batch": 2}
     assert_same_rows(table.read(), [("same", 2), ("new 0", 0), ("new 1", 1), ("new 2", 2)])
 
 
 def test_small_patches_are_folded_without_rewriting_a_large_table(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
     expected = {str(number): number for number in range(20_000)}
     table.write(things(*expected.items()))
     (untouched,) = table.folders()
@@ -75,6 +76,24 @@ def test_small_patches_are_folded_without_rewriting_a_large_table(table, things,
     assert_same_rows(table.read(), expected.items())
 
 
+def test_one_large_patch_is_folded_in_at_once(table, things, as_if_large):
+    table.write(things(*[(str(number), number) for number in range(20_000)]))
+    table.upsert(things(("0", -1)), ["key"])
+    assert len(table.folders()) == 2
+    table.upsert(things(*[(str(number), -number) for number in range(1, 10_000)]), ["key"])
+    assert len(table.folders()) == 1
+    assert table.read().selectExpr("count(*)", "count_if(value < 0)").first() == (20_000, 10_000)
+
+
+def test_appends_leave_few_folders_and_rewrite_each_row_rarely(table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 8)
+    for batch in range(100):
+        table.append(things(("a", batch)))
+        assert len(table.folders()) <= 8
+    assert_same_rows(table.read(), [("a", batch) for batch in range(100)])
+    assert table.spark.read.parquet(f"{table.location}/v*").count() < 1000
+
+
 def test_changes_that_dont_fit_the_table_are_refused(table, things):
     table.append(things(("a", 1)))
     table.upsert(things(("a", 2)), ["key"])
