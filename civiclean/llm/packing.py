@@ -75,30 +75,39 @@ def _places(plan: list[tuple[np.ndarray, int]]) -> Iterator[tuple[int, ...]]:
         first_sequence += times
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, classes: int = 256) -> DataFrame:
-    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``start`` and ``length``.
-
-    Lengths are rounded up to ``classes`` values for the linear program; more of them waste less and take longer. The
-    pieces of a class are ranked by a hash of their id and start, so the same pieces always give the same sequences,
-    and repeated pieces are each packed. Other columns are carried along, but for any with the two new names.
-    """
-    rows = materialize(wrap(pieces, length="length", turn=F.xxhash64("doc_id", "start")))
-    histogram = sorted(rows.groupBy("length").count().collect())
+def _assign(pieces: DataFrame, capacity: int, classes: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``piece``, which has a ``length`` and a ``turn`` to be ranked by."""
+    spark, histogram = pieces.sparkSession, sorted(pieces.groupBy("length").count().collect())
     if histogram and not 0 < histogram[0].length <= histogram[-1].length <= capacity:
         raise ValueError(f"piece lengths must be from 1 to {capacity}")
     lengths, counts = length_classes(*np.array(histogram, np.int64).reshape(-1, 2).T, classes)
-    places = literal_rows(pieces.sparkSession, list(_places(cutting_plan(lengths, counts, capacity))), _PLACES)
+    places = literal_rows(spark, list(_places(cutting_plan(lengths, counts, capacity))), _PLACES)
     class_of = [(bar.length, int(np.searchsorted(lengths, bar.length))) for bar in histogram]
 
-    classed = rows.join(F.broadcast(literal_rows(rows.sparkSession, class_of, "length long, length_class int")), "length")
+    classed = pieces.join(F.broadcast(literal_rows(spark, class_of, "length long, length_class int")), "length")
     ranked = running(classed, ["length_class"], ["turn", "length"], rank=rows_before())
     placed = ranked.join(F.broadcast(places), "length_class").where("rank BETWEEN first_rank AND last_rank")
     # Neighbours in rank go to different sequences, which keeps the copies of a document apart.
     sequence_id = F.expr("first_sequence + (rank - first_rank) % ((last_rank - first_rank + 1) DIV per_sequence)")
     # A sequence has at most as many pieces as its capacity.
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("length_class"), "rank"))
-    packed = placed.withColumn("sequence_id", sequence_id)
-    return unwrap(packed, sequence_id="sequence_id", offset=filled - F.col("length"))
+    offset = (filled - F.col("length")).alias("offset")
+    return placed.withColumn("sequence_id", sequence_id).select("piece", "sequence_id", offset)
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, classes: int = 256) -> DataFrame:
+    """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces with ``doc_id``, ``start`` and ``length``.
+
+    Lengths are rounded up to ``classes`` values for the linear program; more of them waste less and take longer. The
+    pieces of a class are ranked by a hash of their id and start, so the same pieces always give the same sequences,
+    and repeated pieces are each packed. Other columns, such as the ids, are carried along and shuffled once; any with
+    the two new names are replaced.
+    """
+    # The numbers are stored with the pieces, so they stay the same if a later task is run again.
+    numbered = wrap(pieces, piece=F.monotonically_increasing_id(), length="length", turn=F.xxhash64("doc_id", "start"))
+    stored = materialize(numbered)
+    packed = stored.join(_assign(stored.drop("row"), capacity, classes), "piece")
+    return unwrap(packed, sequence_id="sequence_id", offset="offset")
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
