@@ -29,6 +29,8 @@ from civiclean.workspace import materialize
 
 # No word is empty, so this can stand for the end of a document.
 END_TOKEN = ""
+# Longer words are never listed, which bounds the bytes that tasks are sent.
+LISTED_WORD_BYTES = 64
 SPELLING_BITS = 9
 CLASSES = 32
 # The network needs many documents side by side, so texts are taken in larger chunks than elsewhere.
@@ -105,13 +107,20 @@ def _vocabulary(word_counts: DataFrame, documents: int, word_symbols: int, liste
         return pa.array(spelling_classes(words))
 
     words = word_counts.where(F.col("word") != END_TOKEN)
-    masses = np.ones(1 << SPELLING_BITS, np.int64)
-    by_class = words.select(F.arrow_udf(spelling, "int")("word").alias("class"), "count").groupBy("class")
-    for spelling_class, mass in by_class.agg(F.sum(F.col("count") + 1)).collect():
-        masses[spelling_class] += mass
-
-    commonest = words.orderBy(F.desc("count"), "word").limit(max(listed_words, word_symbols))
-    listed, counts = (column.combine_chunks() for column in materialize(commonest).toArrow().columns)
+    magnitude = F.when(F.octet_length("word") <= LISTED_WORD_BYTES, F.length(F.bin("count"))).otherwise(0)
+    cells = words.select(F.arrow_udf(spelling, "int")("word").alias("class"), magnitude.alias("magnitude"), "count")
+    summary = cells.groupBy("class", "magnitude").agg(F.sum("count"), F.count("*")).collect()
+    masses, by_magnitude = np.ones(1 << SPELLING_BITS, np.int64), np.zeros(64, np.int64)
+    for spelling_class, bits, tokens, distinct in summary:
+        masses[spelling_class] += tokens + distinct
+        by_magnitude[bits] += distinct
+
+    # Only words whose count is of the right magnitude compete for the list, or every task would offer a full one.
+    size = max(listed_words, word_symbols)
+    contenders = words.where(magnitude >= max(int((np.cumsum(by_magnitude[::-1]) >= size).sum()) - 1, 1))
+    commonest = materialize(contenders.orderBy(F.desc("count"), "word").limit(size)).toArrow()
+    commonest = commonest.sort_by([("count", "descending"), ("word", "ascending")])
+    listed, counts = (column.combine_chunks() for column in commonest.columns)
     own = slice(word_symbols - 1)
     np.subtract.at(masses, spelling_classes(listed[own]), counts[own].to_numpy() + 1)
     listed = pa.concat_arrays([pa.array([END_TOKEN], pa.large_string()), listed.cast(pa.large_string())])
