@@ -41,7 +41,8 @@ def mean_over_partitions(
             yield _as_batch(dict(enumerate(np.array_split(np.append(vector.astype(float), 1) * weight, SEGMENTS))))
 
     partial = rows.mapInArrow(weighted, _SCHEMA).repartition("segment", F.spark_partition_id() % GROUPS)
-    segments = sorted(partial.mapInArrow(_add_up, _SCHEMA).repartition("segment").mapInArrow(_add_up, _SCHEMA).collect())
+    subtotals = partial.mapInArrow(_add_up, _SCHEMA).repartition("segment")
+    segments = sorted(subtotals.mapInArrow(_add_up, _SCHEMA).collect())
     if not segments:
         return None
     total = np.frombuffer(b"".join(segment.total for segment in segments))

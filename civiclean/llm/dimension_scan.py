@@ -3,7 +3,8 @@
 After a random rotation, the first d of D coordinates hold a share of a squared distance that follows the
 Beta(d/2, (D-d)/2) distribution, whatever the vectors. If the partial distance is too large for a candidate that is
 near enough to count, that hypothesis is rejected and the rest of the candidate is never read. See Gao and Long,
-"High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Comparison Operations" (2023).
+"High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient Distance Comparison
+Operations" (2023).
 """
 
 from __future__ import annotations

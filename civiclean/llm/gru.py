@@ -47,8 +47,9 @@ class Network:
         self.class_bounds, self.width = class_bounds, width
         symbols, classes = class_bounds[-1], len(class_bounds) - 1
         self.class_of = np.repeat(np.arange(classes, dtype=np.uint16), np.diff(class_bounds))
-        # The last column of the two output layers is their bias.
-        shapes = [(symbols, width), *[(3 * width, n) for n in (width, width, 1)], (classes, width + 1), (symbols, width + 1)]
+        # The cell has rows for the update gate, the reset gate and the candidate. The output layers end in a bias.
+        cell = [(3 * width, width), (3 * width, width), (3 * width, 1)]
+        shapes = [(symbols, width), *cell, (classes, width + 1), (symbols, width + 1)]
         ends = np.cumsum([math.prod(shape) for shape in shapes])
         self.values = np.zeros(ends[-1], np.float32) if values is None else values.astype(np.float32)
         views = [part.reshape(shape) for part, shape in zip(np.split(self.values, ends[:-1]), shapes)]

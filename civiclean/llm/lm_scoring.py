@@ -56,7 +56,8 @@ def spelling_classes(words: pa.Array) -> np.ndarray:
     _, offsets, data = words.buffers()
     offsets = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
     data, first, last = np.frombuffer(data, np.uint8), offsets[:-1], offsets[1:] - 1
-    spelling = data[first].astype(np.uint64) << 16 | data[np.minimum(first + 1, last)].astype(np.uint64) << 8 | data[last]
+    initial, second, final = data[np.stack([first, np.minimum(first + 1, last), last])].astype(np.uint64)
+    spelling = initial << 16 | second << 8 | final
     return (spelling * GOLDEN >> (64 - SPELLING_BITS)).astype(np.int32)
 
 

@@ -87,8 +87,8 @@ def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     Such a pair shares at most this shingle and the commoner ones, which limits the partner's size to ``reach``.
     """
     shingles = text_function(similarity.shingles, "array<long>")("text")
-    sets = materialize(nodes.join(texts, "node").select("node", "component", shingles.alias("set")))
-    postings = sets.select("node", "component", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle"))
+    sets = materialize(nodes.join(texts, "node").select("node", "component", shingles.alias("shingles")))
+    postings = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     overlap = F.row_number().over(commonest_first).cast("long")
     shared, union = similarity.threshold.as_integer_ratio()
@@ -121,7 +121,8 @@ def _remaining_pairs(prefixes: DataFrame) -> DataFrame:
     groups = partners.groupBy("shingle", "other_component").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    hopeful = materialize(tiled_join(prefixes, groups, ["shingle"]).where(_could_match()).drop("other_size", "other_reach"))
+    met = tiled_join(prefixes, groups, ["shingle"])
+    hopeful = materialize(met.where(_could_match()).drop("other_size", "other_reach"))
     return tiled_join(hopeful, partners, ["shingle", "other_component"]).where(_could_match())
 
 
@@ -155,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty("text").alias("text"))
     sketch = text_function(similarity.sketch, "n_shingles long, fingerprint binary, buckets array<long>")
-    sketches = materialize(texts.select(F.col("node").alias("doc_id"), sketch("text").alias("s")).select("doc_id", "s.*"))
+    sketches = materialize(texts.withColumn("sketch", sketch("text")).selectExpr("node AS doc_id", "sketch.*"))
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     equal_sets = sketches.where(linkable).groupBy("fingerprint")
     nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))

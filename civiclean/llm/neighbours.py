@@ -119,11 +119,11 @@ def recall_by_probes(index: VectorIndex, trial: pa.Table, k: int) -> np.ndarray:
             scores = queries @ _matrix(batch["vector"], queries.shape[1]).T
             row = np.argpartition(-scores, min(k, len(batch) - 1), axis=1)[:, : k + 1]
             query, row = np.repeat(np.arange(len(queries)), row.shape[1]), row.ravel()
-            found = batch.select(["vec_id", "list"]).take(row)
-            found = found.append_column("query_id", pa.array(query)).append_column("score", pa.array(scores[query, row]))
-            yield found.filter(found["vec_id"].to_numpy() != query_ids[query])
+            ids, lists = (batch[name].to_numpy()[row] for name in ("vec_id", "list"))
+            found = pa.record_batch({"query_id": query, "vec_id": ids, "score": scores[query, row], "list": lists})
+            yield found.filter(ids != query_ids[query])
 
-    true = _best(index.rows.mapInArrow(best_of_batch, "vec_id long, list int, query_id long, score double"), k).toArrow()
+    true = _best(index.rows.mapInArrow(best_of_batch, f"{_FOUND}, list int"), k).toArrow()
     turn_of_list = np.argsort(np.argsort(-queries @ index.centres.T, axis=1), axis=1)
     turns = turn_of_list[true["query_id"].to_numpy(), true["list"].to_numpy()]
     return np.cumsum(np.bincount(turns, minlength=len(index.centres))) / max(len(turns), 1)

@@ -40,8 +40,8 @@ def group_links(links: DataFrame) -> DataFrame:
 
     Each task reduces its links to a forest, however dense they are, and star contraction joins the forests.
     """
+    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     # Links to one node meet in one task, unless there are so many that adaptive execution has to split them.
-    gathered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low").hint("rebalance", "low")
-    forests = materialize(gathered.mapInArrow(_forests, "node long, root long"))
+    forests = materialize(ordered.hint("rebalance", "low").mapInArrow(_forests, "node long, root long"))
     nodes = forests.select(F.explode(F.array("node", "root")).alias("node")).distinct()
     return materialize(label_components(nodes, "node", forests))

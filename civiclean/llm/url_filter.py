@@ -32,7 +32,8 @@ def _with_rule(places: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)]))
     lengths = rules.select("domain", F.length("prefix").alias("length")).distinct()
-    probes = lookup_join(places.select("host", "path", F.explode(domains).alias("domain")), lengths, ["domain"], "inner")
+    by_domain = places.select("host", "path", F.explode(domains).alias("domain"))
+    probes = lookup_join(by_domain, lengths, ["domain"], "inner")
     fitting = lookup_join(probes.withColumn("prefix", F.left("path", "length")), rules, ["domain", "prefix"], "inner")
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), F.col("action") == ALLOW, rule.alias("rule"), "action")

@@ -25,7 +25,8 @@ def test_gradients_equal_finite_differences(network):
     window = *rng.integers(12, size=(2, 6, 3)), rng.normal(size=(4, 3)).astype(np.float32)
     gradient = network.backpropagate(*window)[1].values
     for weight, nudge in enumerate(np.eye(len(gradient)) * 0.01):
-        above, below = (network.with_values(network.values + sign * nudge).backpropagate(*window)[0] for sign in (1, -1))
+        nudged = [network.with_values(network.values + sign * nudge) for sign in (1, -1)]
+        above, below = (other.backpropagate(*window)[0] for other in nudged)
         assert (above - below) / 0.02 == pytest.approx(gradient[weight], abs=0.01)
 
 
@@ -59,7 +60,8 @@ def counting(seed: int, step: int = 1) -> str:
 
 def test_the_model_learns_word_order(spark):
     model = fit_recurrent_model(documents(spark, map(counting, range(150))))
-    ordered, backwards = score_likelihood(documents(spark, [counting(999), counting(999, -1)]), model).sort("doc_id").collect()
+    unseen = documents(spark, [counting(999), counting(999, -1)])
+    ordered, backwards = score_likelihood(unseen, model).sort("doc_id").collect()
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert backwards.score < ordered.base_score < 4 * ordered.score < 0
 

@@ -63,7 +63,8 @@ def test_no_link_inside_a_bucket_is_lost(spark, as_if_large):
 
 def test_signatures_are_unbiased_and_vary_less_than_minhash():
     elements = np.random.default_rng(0).integers(2**64, size=(2000, 40), dtype=np.uint64)
-    first, second = (signatures(part.ravel(), bounds_of([30] * 2000), 128) for part in (elements[:, :30], elements[:, 10:]))
+    half_shared = elements[:, :30], elements[:, 10:]
+    first, second = (signatures(sets.ravel(), bounds_of([30] * 2000), 128) for sets in half_shared)
     estimates = (first == second).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 128

@@ -47,7 +47,8 @@ def test_far_candidates_are_abandoned_after_the_first_block_and_near_ones_are_no
     query = rng.normal(size=(1, 256))
     vectors = np.vstack([query + 0.5 * rng.normal(size=(500, 256)), rng.normal(size=(5000, 256))])
     radius = ((directions(vectors[:500]) - directions(query)) ** 2).sum(axis=1).max()
-    _, alive = scan.survivors(scan.column_blocks(query)[:1], scan.column_blocks(vectors)[:1], np.full((1, 5500), radius))
+    first_blocks = scan.column_blocks(query)[:1], scan.column_blocks(vectors)[:1]
+    _, alive = scan.survivors(*first_blocks, np.full((1, 5500), radius))
     assert (alive < 500).sum() >= 495 and (alive >= 500).sum() < 50
 
 

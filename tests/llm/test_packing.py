@@ -54,7 +54,8 @@ def test_forgetting_words_changes_no_id(tokenizer_file, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 5)
     tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
     for texts in ([" "], [""], [prose(0, 50), prose(1, 50)], [prose(0, 80)]):
-        by_word, whole = tokens.encode_by_word(tokenizer, pa.array(texts), known), tokens.encode_whole(tokenizer, pa.array(texts))
+        by_word = tokens.encode_by_word(tokenizer, pa.array(texts), known)
+        whole = tokens.encode_whole(tokenizer, pa.array(texts))
         assert all(map(np.array_equal, by_word, whole)) and len(known) <= 5
 
 
@@ -73,7 +74,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, as_if_large,
         assert piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    assert rebuilt == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    encoded = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    assert rebuilt == dict(enumerate(encoded))
 
 
 @pytest.mark.parametrize("words, padded", [(3, 4), (4, 16)])

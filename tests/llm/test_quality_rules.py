@@ -38,7 +38,8 @@ def test_the_same_text_is_judged_by_its_own_source(spark):
     rows += [(1000, marked_up(0), "north", "news", 0), (1001, marked_up(0), "north", None, 0)]
     rows += [(1002, marked_up(0), None, "small", 0), (1003, marked_up(0), "rare", "news", 0)]
     judged = judge_measures(measure_texts(literal_rows(spark, rows, DOCUMENTS)))
-    assert_same_rows(judged.where("NOT kept").selectExpr("doc_id", "array_contains(outlying, 'symbols')"), [(1000, True), (1002, True)])
+    rejected = judged.where("NOT kept").selectExpr("doc_id", "array_contains(outlying, 'symbols')")
+    assert_same_rows(rejected, [(1000, True), (1002, True)])
 
 
 def test_the_base_rules_at_their_limits(spark):

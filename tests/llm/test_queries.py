@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from civiclean.llm import queries
+from civiclean.llm.__main__ import main
 from civiclean.workspace import materialize
 from tests.llm.test_near_dedup import brute_force
 from tests.llm.test_neighbours import recall
@@ -58,21 +59,25 @@ def test_duplicates(spark, source, texts):
 
 
 def test_neighbours(spark, source):
-    vectors = np.array([row.embedding for row in queries.read_table(spark, source, "embeddings").sort("vec_id").collect()])
+    embeddings = queries.read_table(spark, source, "embeddings").sort("vec_id")
+    vectors = np.array([row.embedding for row in embeddings.collect()])
     assert recall(queries.embedding_neighbours(spark, source).collect(), vectors, range(0, len(vectors), 20), 20) >= 0.9
 
 
 def test_every_page_is_judged_and_loses_only_boilerplate(spark, typical_source):
     ids = queries.read_table(spark, typical_source, "pages").select("page_id")
-    verdicts, pages = queries.url_verdicts(spark, typical_source), queries.pages_without_boilerplate(spark, typical_source)
+    verdicts = queries.url_verdicts(spark, typical_source)
+    pages = queries.pages_without_boilerplate(spark, typical_source)
     assert_same_rows(verdicts.select("page_id"), ids)
     assert {row.rule for row in verdicts.collect()} == {None, *[host + path for _, host, path in queries.URL_RULES]}
     assert_same_rows(pages.where("text <> ''").select("page_id"), ids)
     assert pages.where("dropped_lines > 0").count()
 
 
-def test_the_mix_is_as_large_as_the_corpus(spark, source):
-    assert queries.source_mix(spark, source).selectExpr("sum(taken) / sum(size)").first()[0] == pytest.approx(1, abs=0.1)
+def test_the_mix_is_as_large_as_the_corpus(spark, source, tmp_path):
+    main(["source_mix", source, str(tmp_path / "mix")])
+    mix = spark.read.parquet(str(tmp_path / "mix"))
+    assert mix.selectExpr("sum(taken) / sum(size)").first()[0] == pytest.approx(1, abs=0.1)
 
 
 def test_sequences_are_nearly_full(spark, source):

@@ -41,7 +41,8 @@ def test_the_longest_rule_decides(spark, rules, as_if_large):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ] * 2
-    pages = with_clashes(literal_rows(spark, [(row[0], None) for row in expected], PAGES), ["host", "action", "address"])
+    pages = literal_rows(spark, [(row[0], None) for row in expected], PAGES)
+    pages = with_clashes(pages, ["host", "action", "address"])
     judged = judge_urls(pages, rules, alias_links(pages)).where("action = 'mine'")
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), expected)
 
