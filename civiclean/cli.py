@@ -49,7 +49,9 @@ def _run_batch(spark: SparkSession, job: Callable, save: str | None, show: int,
         result.show(show, truncate=80)
 
 
-def _run_stream(spark: SparkSession, job: Callable, files_per_batch: int | None, file_format: str, **parameters) -> None:
+def _run_stream(
+    spark: SparkSession, job: Callable, files_per_batch: int | None, file_format: str, **parameters
+) -> None:
     if "councils" in parameters:
         parameters["councils"] = scan_table(spark, parameters["councils"], COUNCILS)
     feeds = [stream_raw(spark, parameters.pop(table), table, files_per_batch, file_format) for table in STREAMS[job]]

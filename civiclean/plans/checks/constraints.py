@@ -60,7 +60,8 @@ def _enforce(name: str, rows: DataFrame, namespace: Namespace) -> DataFrame:
         first = F.min_by("_row", preference(keys.largest_first, rows.columns)).alias("_first")
         winners = rows_with_duplicate_key(staged.where("_fault IS NULL"), ["_key"]).groupBy("_key").agg(first)
         outcome = F.coalesce("_fault", F.when(F.col("_row") != F.col("_first"), "duplicate"), F.lit(KEPT))
-        with stage_table(lookup_join(staged, winners, ["_key"]).select(*rows.columns, outcome.alias("outcome"))) as judged:
+        outcomes = lookup_join(staged, winners, ["_key"]).select(*rows.columns, outcome.alias("outcome"))
+        with stage_table(outcomes) as judged:
             trimmed = {column: F.trim(column) for column in (keys.key, keys.link) if column}
             is_kept = F.col("outcome") == KEPT
             kept = namespace.table(f"kept/{name}").write(judged.where(is_kept).drop("outcome").withColumns(trimmed))

@@ -12,8 +12,7 @@ FROM (
     FROM (
         SELECT
             t, $5 AS newest, trim($2, ' ') AS row_key, trim($3, ' ') AS parent_key,
-            (len(list_value(UNPACK(COLUMNS(*)::VARCHAR))) - list_count(list_value(UNPACK(COLUMNS(*)::VARCHAR))))::INTEGER
-                AS null_cells
+            list_sum(list_value(UNPACK((COLUMNS(*) IS NULL)::INTEGER)))::INTEGER AS null_cells
         FROM $1 t
     )
 )

@@ -3,7 +3,9 @@ WITH
     stacked AS (
         SELECT 'old' AS version, trim($3, ' ') AS row_key, COLUMNS(*)::VARCHAR FROM $1
         UNION ALL BY NAME
-        SELECT 'new' AS version, trim($3, ' ') AS row_key, COLUMNS(lambda c: c NOT IN ('outcome', 'line_id', 'update_id'))::VARCHAR
+        SELECT
+            'new' AS version, trim($3, ' ') AS row_key,
+            COLUMNS(lambda c: c NOT IN ('outcome', 'line_id', 'update_id'))::VARCHAR
         FROM $2
     ),
     whole_rows AS (

@@ -47,7 +47,8 @@ def impute_subscores_jointly(spark: SparkSession, source: str, layer: str = RAW)
     The expectations come from a joint model that is refitted on its own estimates until it settles.
     Recorded values stay as they are, and ``imputed_columns`` names the filled ones.
     """
-    scores = _with_features(Dataset(spark, source, layer).deprivation.select("council_id", "reference_year", *SUBSCORES))
+    recorded = Dataset(spark, source, layer).deprivation.select("council_id", "reference_year", *SUBSCORES)
+    scores = _with_features(recorded)
     model = Gaussian.fit(Moments.of(scores, _FEATURES), SCORE_NOISE)
     filled = []
     for position, name in enumerate(SUBSCORES):

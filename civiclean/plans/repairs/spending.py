@@ -81,7 +81,8 @@ def _with_repaired_names(recorded: DataFrame, councils: DataFrame) -> DataFrame:
     plain_id = F.lower(without_symbols("council_id", " \t\u00a0"))
     better = {"council_id": materialize(with_listed_id(recorded.select("council_id").distinct(), councils, plain_id))}
     labels = LABEL_COLUMNS["infrastructure_spending"]
-    spellings = materialize(label_map(recorded.unpivot([], labels, "column_name", "value")).where("spelling <> standard"))
+    cells = recorded.unpivot([], labels, "column_name", "value")
+    spellings = materialize(label_map(cells).where("spelling <> standard"))
     for name in labels:
         better[name] = spellings.where(F.col("column_name") == name).select("spelling", "standard")
     for name, replacements in better.items():

@@ -130,7 +130,7 @@ def deprivation_gradient(spark: SparkSession, source: str, layer: str = RAW) ->
         delayed_share={"value": share("delayed_projects", "projects")},
         spend_per_head={"value": share("actual_spend_gbp", "population_2021")},
     )
-    scopes = one_row_each("scope", region={"region_name": "region_name"}, all={"region_name": F.lit(None).cast("string")})
+    scopes = one_row_each("scope", region={"region_name": "region_name"}, all={"region_name": F.lit(None)})
     group, people = ["measure", "scope", "region_name"], F.col("people")
     by_score = (
         _profiles(Dataset(spark, source, layer))
@@ -139,7 +139,7 @@ def deprivation_gradient(spark: SparkSession, source: str, layer: str = RAW) ->
         .where("value IS NOT NULL")
         .select("measure", "imd_score", "people", "value", scopes)
         .groupBy(*group, "imd_score")
-        .agg(F.count("*").alias("councils"), F.sum(people).alias("people"), F.sum(people * F.col("value")).alias("total"))
+        .agg(F.count("*").alias("councils"), F.sum(people).alias("people"), F.expr("sum(people * value) AS total"))
     )
     # A group has a row for each score from 0.00 to 100.00 at most. Weighted by people, its mean position is one half.
     reached = F.sum(people).over(Window.partitionBy(*group).orderBy("imd_score"))

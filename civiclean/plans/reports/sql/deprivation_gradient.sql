@@ -6,8 +6,8 @@ FROM (
     FROM (
         SELECT
             *,
-            (sum(w) OVER (whole ORDER BY imd_score) - sum(w) OVER (PARTITION BY measure, scope, region_name, imd_score) / 2)
-                / sum(w) OVER whole AS x
+            (sum(w) OVER (whole ORDER BY imd_score)
+                - sum(w) OVER (PARTITION BY measure, scope, region_name, imd_score) / 2) / sum(w) OVER whole AS x
         FROM (
             SELECT
                 measure, scope, if(scope = 'all', NULL, region_name) AS region_name, imd_score, population_2021 AS w,

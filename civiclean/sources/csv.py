@@ -92,8 +92,8 @@ def read_large_csv(
     parsed = parse_csv_lines(records.where("_is_header OR _record <> ''"), "_record", schema)
     names_fit = F.lower(F.concat_ws(",", *schema.names)) == ",".join(schema.names).lower()
     sound = F.col("well_formed") & (~F.col("_is_header") | names_fit)
-    refusal = F.raise_error(F.concat(F.lit(f"not a header or record of {schema.names}: "), F.left("_record", F.lit(200))))
-    kept = F.when(sound, ~F.col("_is_header")).otherwise(refusal)
+    refusal = F.concat(F.lit(f"not a header or record of {schema.names}: "), F.left("_record", F.lit(200)))
+    kept = F.when(sound, ~F.col("_is_header")).otherwise(F.raise_error(refusal))
     return filter_rows(parsed, "_kept", *schema.names, kept.alias("_kept")).drop("_kept")
 
 

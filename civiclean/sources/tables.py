@@ -85,7 +85,8 @@ class Table:
         commit = self._next_commit(rows, progress)
         if commit.key:
             raise ValueError(f"{self.location} is maintained by key and can't be appended to")
-        self._publish(self._with_parts_folded(replace(commit, parts=[*commit.parts, self._store(rows, commit.version)])))
+        part = self._store(rows, commit.version)
+        self._publish(self._with_parts_folded(replace(commit, parts=[*commit.parts, part])))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], progress: Progress | None = None) -> DataFrame:
         """Replace all stored rows that share a key with the given ones, null being a key like any other.
@@ -133,7 +134,8 @@ class Table:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(schema)}
         if stored != dict(rows.dtypes):
             raise ValueError(f"{self.location} has the columns {stored}, not {dict(rows.dtypes)}")
-        return replace(commit, version=commit.version + 1, schema=schema, progress={**commit.progress, **(progress or {})})
+        progress = {**commit.progress, **(progress or {})}
+        return replace(commit, version=commit.version + 1, schema=schema, progress=progress)
 
     def _store(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -170,8 +172,8 @@ class Table:
         if len(commit.patches) <= MAX_FOLDERS:
             return commit
         settled = self._settled(commit.patches)
-        folded = self._store_patch(self._rows(replace(commit, parts=(), patches=commit.patches[settled:])), commit.version)
-        return replace(commit, patches=[*commit.patches[:settled], folded])
+        recent = self._rows(replace(commit, parts=(), patches=commit.patches[settled:]))
+        return replace(commit, patches=[*commit.patches[:settled], self._store_patch(recent, commit.version)])
 
     def _publish(self, commit: Commit) -> None:
         self._commits.add(commit.version, json.dumps(asdict(commit)))

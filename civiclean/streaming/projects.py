@@ -91,7 +91,8 @@ def _advanced_peaks(peaks: Table, readings: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("pct_complete", "at")).alias("highs"), F.max("latest").alias("latest"))
     )
     before = _stored_for(peaks, fresh, PROJECT_KEY).toDF("project_id", "old_highs", "old_latest")
-    both = lookup_join(fresh, before, PROJECT_KEY).withColumn("highs", F.coalesce(F.concat("old_highs", "highs"), "highs"))
+    reports = F.coalesce(F.concat("old_highs", "highs"), "highs")
+    both = lookup_join(fresh, before, PROJECT_KEY).withColumn("highs", reports)
     merged = both.withColumns({"highs": _record_highs(F.col("highs")), "latest": F.greatest("latest", "old_latest")})
     first_new_high = F.array_min(F.array_except("highs", "old_highs")["at"]["changed_at"])
     return merged.withColumn("amend_from", F.when(first_new_high <= F.col("old_latest"), first_new_high))
@@ -112,17 +113,19 @@ def stream_progress_alerts(updates: DataFrame, output: str, interval: str | None
     """Keep in ``progress_alerts`` every update that reports less progress than an earlier one did.
 
     New readings are judged by each project's record highs in ``progress_peaks``. Only a late update that sets a high
-    can put earlier arrivals in the wrong. Then, and only back to the time of that update, ``progress_readings`` is read.
+    can put earlier arrivals in the wrong. Only then is ``progress_readings`` read, back to the time of that update.
     """
     spark = updates.sparkSession
-    readings, peaks, alerts = (Namespace(spark, output).table(f"progress_{name}") for name in ("readings", "peaks", "alerts"))
+    tables = Namespace(spark, output)
+    readings, peaks, alerts = map(tables.table, ("progress_readings", "progress_peaks", "progress_alerts"))
 
     def raise_alerts(rows: DataFrame, batch: MicroBatch) -> None:
         with stage_table(rows.distinct(), spark) as arrived, stage_table(_advanced_peaks(peaks, arrived)) as advanced:
             raised = _alerts(arrived, advanced)
             if amend_from := advanced.agg(F.min("amend_from").cast("string")).first()[0]:
                 recent = readings.read().where(F.col("changed_at") >= F.lit(amend_from).cast("timestamp_ntz"))
-                raised = raised.union(_alerts(recent, advanced.dropna(subset="amend_from"), only_amended=True)).distinct()
+                amended = _alerts(recent, advanced.dropna(subset="amend_from"), only_amended=True)
+                raised = raised.union(amended).distinct()
             batch.upsert(alerts, raised, UPDATE_KEY)
             batch.append(readings, arrived)
             # The peaks go last: until they are stored, a restart works out the same alerts again.
@@ -153,7 +156,8 @@ def stream_release_orphans(
             affected = unlisted.where("raw IS NOT NULL")
             submitted = unlisted.where("raw IS NULL").selectExpr("council_id", "received_at AS arrived_at").dropna()
             if orphans.exists() and not submitted.isEmpty():
-                affected = affected.union(matching_rows(orphans.read().select(*affected.columns), submitted, COUNCIL_KEY))
+                stored = orphans.read().select(*affected.columns)
+                affected = affected.union(matching_rows(stored, submitted, COUNCIL_KEY))
             known = _stored_for(arrivals, unlisted.selectExpr("council_id", "received_at AS arrived_at"), COUNCIL_KEY)
             first = known.union(submitted).groupBy("council_id").agg(F.min("arrived_at").alias("arrived_at"))
             has_arrived = F.isnotnull("arrived_at")

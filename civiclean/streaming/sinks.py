@@ -20,15 +20,18 @@ class MicroBatch:
     stream: str
     number: int
 
-    def is_in(self, table: Table) -> bool:
-        """Whether the table has this batch, as it may when a restart repeats the last one."""
+    def must_follow(self, table: Table) -> None:
         stored = table.current().progress
         if stored.get("stream", self.stream) != self.stream or stored.get("number", -1) > self.number:
             raise RuntimeError(
                 f"{table.location} was written by a stream with other progress, so rows could be lost or doubled; "
                 "restore that stream's _progress folder or choose a new output"
             )
-        return stored.get("number") == self.number
+
+    def is_in(self, table: Table) -> bool:
+        """Whether the table has this batch, as it may when a restart repeats the last one."""
+        self.must_follow(table)
+        return table.current().progress.get("number") == self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
         if self.is_in(table):
@@ -68,4 +71,10 @@ def keep_current(
 ) -> StreamingQuery:
     """Mirror a streaming aggregation in a table, writing only the groups that a micro-batch changed."""
     table = Namespace(aggregate.sparkSession, output).table(name)
-    return start_batches(aggregate, output, name, lambda rows, batch: batch.upsert(table, rows, key), interval, "update")
+
+    def store(changed: DataFrame, batch: MicroBatch) -> None:
+        # A repeated batch is stored again too: Spark saves the aggregation's state only if its rows are computed.
+        batch.must_follow(table)
+        table.upsert(changed, key, asdict(batch))
+
+    return start_batches(aggregate, output, name, store, interval, "update")

@@ -117,7 +117,8 @@ SPENDING_IN_ODD_UNITS = {
         "column1 council_id spend_category spend_year "
         "budget_gbp actual_spend_gbp variance_gbp pct_budget_utilised spend_per_capita_gbp",
         *[("sound", "LA1", "Roads", "2020", "1000", "900", "-7", "90", "3")] * 50,
-        ("pence", "la\t1", "ROADS", "2020", "100049", "90050", "-9999", "90", "3"),
+        ("sound", "la\t1", "ROADS", "2020", "1000", "900", "-7", "90", "3"),
+        ("pence", "LA1", "Roads", "2020", "100049", "90050", "-9999", "90", "3"),
         ("thousands", "LA1", "Roads", "2020", "1.2", None, "-0.2", None, None),
         ("fraction", "LA1", "Roads", "2020", None, "900", None, "0.9", None),
         ("barely begun", "LA1", "Roads", "2020", "1000", "9", None, "0.9", None),
@@ -137,7 +138,7 @@ def test_repair_budget_units(run):
 
 def test_repair_spending_returns(run):
     repaired = run("repair_spending_returns", **SPENDING_IN_ODD_UNITS)
-    assert repaired.where("council_id = 'LA1' AND spend_category = 'Roads'").count() == 54
+    assert repaired.where("council_id = 'LA1' AND spend_category = 'Roads'").count() == 55
     shown = ["spend_id", "recorded_unit", "budget_gbp", "actual_spend_gbp", "variance_gbp", "spend_per_capita_gbp"]
     expected = [
         ("sound", "pounds", 1000, 900, -7, 3),
