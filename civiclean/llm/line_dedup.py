@@ -22,6 +22,17 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))))
 
 
+def _is_among(ascending: Column, key: Column) -> Column:
+    """A binary search, so that a long page which is all boilerplate doesn't take quadratic time."""
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.pow(2, bit).cast("int")
+        return F.when(F.get(ascending, further) <= key, further).otherwise(found)
+
+    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == key
+
+
 def boilerplate_lines(
     pages: DataFrame, site: ColumnOrName, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
@@ -62,10 +73,10 @@ def drop_boilerplate_lines(
     joined = lookup_join(wrap(pages, site=site), per_site, ["site"], nulls_match=True)
 
     def without(keys: Column) -> Column:
-        remaining = F.filter("lines", lambda line: ~F.array_contains(keys, _line_key(line)))
+        remaining = F.filter("lines", lambda line: ~let(_line_key(line), lambda key: _is_among(keys, key)))
         return F.when(F.size(keys) > 0, remaining).otherwise(F.col("lines"))
 
-    present = F.array_intersect(F.transform("lines", _line_key), "boilerplate")
+    present = F.sort_array(F.array_intersect(F.transform("lines", _line_key), "boilerplate"))
     cut = joined.withColumn("lines", F.split("row.text", "\n")).withColumn("kept", let(present, without))
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0))
     return unwrap(cut, text=F.array_join("kept", "\n"), dropped_lines=dropped.cast("long"))

@@ -25,6 +25,7 @@ def test_equals_brute_force(spark, as_if_large):
     lines = ["menu", " menu\r", "", " ", "footer", *[f"line {n}" for n in range(30)]]
     pages = [(rng.choice(["a", "a", "b", None]), "\n".join(rng.choices(lines, k=n % 12))) for n in range(300)]
     pages += [(host, text) for text in ODD_TEXTS for host in ("a", "odd", "odd", "odd")]
+    pages += [("long", "\n".join(map(str, range(first, 40_000)))) for first in range(3)]
     given = with_clashes(literal_rows(spark, pages, PAGES), ["kept", "boilerplate", "dropped_lines"])
     for share in (0.05, 0.15):
         result = drop_boilerplate_lines(given, "host", share).where("kept = 'mine'")
