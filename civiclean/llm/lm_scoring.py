@@ -155,7 +155,7 @@ def fit_recurrent_model(
     warmed up on a sample of about ``warm_up_tokens``. The weights depend a little on how the input is partitioned.
     ``listed_words`` trades the tasks' memory against the size of a join, and has no effect on any score.
     """
-    texts = docs.select(text_or_empty("text").alias("text"), uniform("doc_id", seed=seed).alias("draw"))
+    texts = docs.select(text_or_empty("text").alias("text"), uniform("doc_id", "text", seed=seed).alias("draw"))
     counted = texts.select("text").mapInArrow(_count_tokens, "word string, count long")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
     totals = word_counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == END_TOKEN, F.col("count"))))

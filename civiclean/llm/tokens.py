@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from civiclean.llm.batches import Words, bounds_of, ranges
 
 ID_TYPE = np.dtype("<u4")
-# A process remembers the ids of about this many words, which takes some 100 MB.
+# A process remembers the ids of so many words of up to so many characters, which usually takes some 100 MB.
 REMEMBERED_WORDS = 690_000
+REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 512
 
 
@@ -33,8 +34,12 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes
     words = Words(texts)
     numbered = words.strings().dictionary_encode()
     distinct, uses = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
-    _learn(tokenizer, [word for word in distinct if word not in known], known)
+    new = [word for word in distinct if word not in known]
+    _learn(tokenizer, new, known)
     spellings = [known[word] for word in distinct]
+    for word in new:
+        if len(word) > REMEMBERED_LENGTH:
+            del known[word]
     # Common words turn up early, so it is the latest arrivals that are forgotten.
     for _ in range(len(known) - REMEMBERED_WORDS):
         known.popitem()
