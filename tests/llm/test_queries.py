@@ -2,6 +2,7 @@
 
 import zlib
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from civiclean.workspace import materialize
 from tests.llm.test_near_dedup import brute_force
 from tests.llm.test_neighbours import recall
 from tests.llm.test_quality_rules import COUNTS, counted
-from tests.support import assert_same_rows
+from tests.support import SPECS, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,8 +55,11 @@ def test_rules(spark, source, texts):
     assert labelled.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.9
 
 
-def test_duplicates(spark, source, texts):
-    assert_same_rows(queries.word_pair_duplicates(spark, source), brute_force(texts, 2))
+def test_duplicates(spark, typical_source):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{typical_source}/documents.parquet").create_view("documents")
+        expected = connection.sql(SPECS.statement("word_pair_duplicates")).fetchall()
+    assert_same_rows(queries.word_pair_duplicates(spark, typical_source), expected)
 
 
 def test_neighbours(spark, source):
