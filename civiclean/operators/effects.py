@@ -10,6 +10,7 @@ level of the other factors, so these may have any number of levels too.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -40,55 +41,55 @@ class _Equations:
 
     def __init__(self, cells: DataFrame, absorbed: str, factors: Sequence[str]):
         each_level = F.explode(F.array(*map(_level, factors)))
-        weight, total = F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("value")).alias("total")
-        by_level = cells.withColumn("level", each_level).withColumn("unit", _level(absorbed))
-        units = cells.groupBy(_level(absorbed).alias("unit")).agg(weight, total).toDF("unit", "unit_weight", "unit_total")
+        weight, total = F.sum("weight"), F.sum(F.col("weight") * F.col("value"))
+        cells = cells.withColumn("unit", _level(absorbed))
+        units = cells.groupBy("unit").agg(weight.alias("unit_weight"), (total / weight).alias("unit_mean"))
+        by_level = cells.withColumn("level", each_level)
         # What each level shares with each level of the absorbed factor, and with each of the others.
-        loads = lookup_join(by_level.groupBy("unit", "level").agg(weight, total), units, ["unit"])
-        pairs = by_level.withColumn("other", each_level).groupBy("level", "other").agg(weight)
-        self._loads, self._pairs = run_concurrently(cells.sparkSession, [lambda: materialize(loads), lambda: materialize(pairs)])
+        loads = by_level.groupBy("unit", "level").agg(weight.alias("weight"), total.alias("total"))
+        pairs = by_level.withColumn("other", each_level).groupBy("level", "other").agg(weight.alias("weight"))
+        writes = [partial(materialize, rows) for rows in (lookup_join(loads, units, ["unit"]), pairs)]
+        self._loads, self._pairs = run_concurrently(cells.sparkSession, writes)
 
     def right_side(self) -> DataFrame:
-        residual = F.sum(F.expr("total - weight * (unit_total / unit_weight)")).alias("residual")
+        residual = F.sum(F.expr("total - weight * unit_mean")).alias("residual")
         return self._loads.groupBy("level").agg(F.sum("weight").alias("weight"), residual)
 
     def with_response(self, levels: DataFrame) -> DataFrame:
         """Add the left side of the equations, taken at ``direction``."""
         directions = levels.select("level", "direction")
-        unit_mean = F.sum(F.expr("weight * direction / unit_weight")).alias("mean")
-        means = lookup_join(self._loads, directions, ["level"]).groupBy("unit").agg(unit_mean)
-        terms = [
-            lookup_join(self._pairs, directions, ["level"]).selectExpr("other AS level", "weight * direction AS response"),
-            lookup_join(self._loads, means, ["unit"]).selectExpr("level", "-weight * mean AS response"),
-        ]
+        loads, pairs = (lookup_join(rows, directions, ["level"]) for rows in (self._loads, self._pairs))
+        means = loads.groupBy("unit").agg(F.sum(F.expr("weight * direction / unit_weight")).alias("mean"))
+        direct = pairs.selectExpr("other AS level", "weight * direction AS response")
+        absorbed = lookup_join(self._loads, means, ["unit"]).selectExpr("level", "-weight * mean AS response")
         summed = [F.sum(name).alias(name) for name in (*levels.drop("level").columns, "response")]
-        return union_all([levels, *terms]).groupBy("level").agg(*summed)
+        return union_all([levels, direct, absorbed]).groupBy("level").agg(*summed)
 
 
 def _solve(equations: _Equations) -> DataFrame:
     """The ``effect`` of each ``level``, by conjugate gradients with the levels' weights as preconditioner."""
-    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
+    effect, residual, direction, response = map(F.col, ("effect", "residual", "direction", "response"))
     mean_residual = residual / F.col("weight")
-    measures = {
-        "levels": F.count("*"),
-        "largest": F.max(F.abs(mean_residual)),
-        "size": F.sum(mean_residual * residual),
-        "curvature": F.sum(direction * response),
-        "overlap": F.sum(mean_residual * response),
-        "response_size": F.sum(response * response / F.col("weight")),
-    }
+    measures = [
+        F.count("*").alias("levels"),
+        F.max(F.abs(mean_residual)).alias("largest"),
+        F.sum(mean_residual * residual).alias("size"),
+        F.sum(direction * response).alias("curvature"),
+        F.sum(mean_residual * response).alias("overlap"),
+        F.sum(response * response / F.col("weight")).alias("response_size"),
+    ]
     steps = Iteration()
     levels = steps.advance(equations.right_side().withColumns({"effect": F.lit(0.0), "direction": mean_residual}))
     for taken in count():
         levels = steps.advance(equations.with_response(levels))
-        now = levels.agg(*[measure.alias(name) for name, measure in measures.items()]).first()
+        now = levels.agg(*measures).first()
         if not now.levels or now.largest <= TOLERANCE:
             return levels.select("level", "effect")
         if taken > now.levels + SPARE_STEPS or not now.curvature > 0:
             raise ArithmeticError(f"the additive fit doesn't converge: a mean residual of {now.largest} is left")
         step = now.size / now.curvature
         next_size = now.size - 2 * step * now.overlap + step**2 * now.response_size
-        moved = levels.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * response})
+        moved = levels.withColumns({"effect": effect + step * direction, "residual": residual - step * response})
         levels = moved.withColumn("direction", mean_residual + next_size / now.size * direction).drop("response")
 
 
