@@ -15,16 +15,15 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Column) -> DataFrame:
     """Each ``row_key`` whose rows differ, counting repeats and ignoring order; null is a key and a value.
 
     Gives its ``change_kind``, its ``old_rows`` and ``new_rows``, and for a changed key the ``changed_columns`` whose
-    sets of values differ. Only the old version's columns count. Keys are first compared by the sum of their rows'
-    hashes, so only the rows of keys that differ are shuffled whole.
+    sets of values differ. Only the old version's columns count. Equal rows are counted within each task first, so the
+    two versions are shuffled once and a key with very many rows is spread like any other.
     """
-    names = old.columns
+    names, is_old = old.columns, F.col("_version") == "old"
     both = stack({"old": old, "new": new.select(*names)}, "_version").withColumn("row_key", key)
-    is_old = F.col("_version") == "old"
-    row_hash = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
-    counts = F.count_if(is_old).alias("old_rows"), F.count_if(~is_old).alias("new_rows")
-    balance = F.sum(F.when(is_old, row_hash).otherwise(-row_hash)).alias("balance")
-    changed = materialize(both.groupBy("row_key").agg(*counts, balance).where("balance <> 0 OR old_rows <> new_rows"))
+    copies = both.groupBy("row_key", *names).agg(F.count_if(is_old).alias("_old"), F.count_if(~is_old).alias("_new"))
+    totals = F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows")
+    differs = F.bool_or(F.col("_old") != F.col("_new")).alias("differs")
+    changed = materialize(copies.groupBy("row_key").agg(*totals, differs).where("differs"))
 
     cells = F.explode(F.map_from_arrays(F.lit(names), F.array(*[F.col(name).cast("string") for name in names])))
     columns = (
