@@ -1,6 +1,6 @@
 -- The rows of $1 with key $2 and parent key $3, of which those with $4 have a parent. $5 sorts before the columns.
 SELECT
-    row_key, parent_key, null_cells,
+    row_key, parent_key, (len(cells) - list_count(cells))::INTEGER AS null_cells,
     CASE
         WHEN row_key IS NULL THEN 'no_key'
         WHEN NOT linked THEN 'orphan'
@@ -12,7 +12,7 @@ FROM (
     FROM (
         SELECT
             t, $5 AS newest, trim($2, ' ') AS row_key, trim($3, ' ') AS parent_key,
-            list_sum(list_value(UNPACK((COLUMNS(*) IS NULL)::INTEGER)))::INTEGER AS null_cells
+            list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS cells
         FROM $1 t
     )
 )
