@@ -4,7 +4,8 @@ The input is a table of cells: the factors, the cell's ``weight`` (its number of
 
 The factor with the most levels is absorbed: given the other effects, its own are weighted means. The normal equations
 that remain are solved by conjugate gradients. The cells are summed up once, and each step stores only one row per
-level of the other factors, so these may have any number of levels too.
+level of the other factors, so these may have any number of levels too. The preconditioner inverts the equations of the
+heaviest levels, so a fit usually takes only a step or two.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from civiclean.workspace import Iteration, materialize
 TOLERANCE = 1e-11
 # In exact arithmetic it takes one step per level at most. Rounding may cost so many more.
 SPARE_STEPS = 100
+# The preconditioner treats so many levels together and the others one by one. It affects only the number of steps.
+COUPLED_LEVELS = 128
 
 
 def _level(factor: str) -> Column:
@@ -55,6 +59,18 @@ class _Equations:
         residual = F.sum(F.expr("total - weight * unit_mean")).alias("residual")
         return self._loads.groupBy("level").agg(F.sum("weight").alias("weight"), residual)
 
+    def block(self, levels: Sequence[int]) -> np.ndarray:
+        """The coefficients between a few levels. Each task sums its own before the shuffle."""
+        load = F.struct("level", (F.col("weight") / F.sqrt("unit_weight")).alias("load"))
+        by_unit = self._loads.where(F.col("level").isin(levels)).groupBy("unit").agg(F.collect_list(load).alias("own"))
+        products = by_unit.select("own", F.inline("own")).select("*", F.inline("own").alias("other", "other_load"))
+        direct = self._pairs.where(F.col("level").isin(levels) & F.col("other").isin(levels))
+        terms = direct.union(products.selectExpr("level", "other", "-load * other_load"))
+        place, matrix = {level: i for i, level in enumerate(levels)}, np.zeros((len(levels), len(levels)))
+        for level, other, coefficient in terms.groupBy("level", "other").sum("weight").collect():
+            matrix[place[level], place[other]] = coefficient
+        return matrix
+
     def with_response(self, levels: DataFrame) -> DataFrame:
         """Add the left side of the equations, taken at ``direction``."""
         directions = levels.select("level", "direction")
@@ -66,31 +82,44 @@ class _Equations:
         return union_all([levels, direct, absorbed]).groupBy("level").agg(*summed)
 
 
+def _inverse(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The equations are singular, as only sums of effects are determined. Such directions are left as they are."""
+    scale = np.outer(weights, weights) ** -0.5
+    sizes, directions = np.linalg.eigh(block * scale)
+    return directions / np.where(sizes > 1e-9, sizes, 1) @ directions.T * scale
+
+
 def _solve(equations: _Equations) -> DataFrame:
-    """The ``effect`` of each ``level``, by conjugate gradients with the levels' weights as preconditioner."""
+    """The ``effect`` of each ``level``, by preconditioned conjugate gradients."""
     effect, residual, direction, response = map(F.col, ("effect", "residual", "direction", "response"))
-    mean_residual = residual / F.col("weight")
+    steps = Iteration()
+    levels = steps.advance(equations.right_side().withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}))
+    heaviest = dict(levels.select("level", "weight").orderBy(F.desc("weight"), "level").take(COUPLED_LEVELS))
+    coupled = list(heaviest)
+    inverse = _inverse(equations.block(coupled), np.array([*heaviest.values()], float))
+
+    mean_residual, is_coupled = residual / F.col("weight"), F.col("level").isin(coupled)
     measures = [
         F.count("*").alias("levels"),
         F.max(F.abs(mean_residual)).alias("largest"),
-        F.sum(mean_residual * residual).alias("size"),
-        F.sum(direction * response).alias("curvature"),
-        F.sum(mean_residual * response).alias("overlap"),
-        F.sum(response * response / F.col("weight")).alias("response_size"),
+        F.map_from_entries(F.collect_list(F.when(is_coupled, F.struct("level", residual)))).alias("coupled"),
+        F.sum(F.when(is_coupled, 0).otherwise(mean_residual * residual)).alias("size_of_rest"),
     ]
-    steps = Iteration()
-    levels = steps.advance(equations.right_side().withColumns({"effect": F.lit(0.0), "direction": mean_residual}))
+    size = np.inf
     for taken in count():
-        levels = steps.advance(equations.with_response(levels))
         now = levels.agg(*measures).first()
         if not now.levels or now.largest <= TOLERANCE:
             return levels.select("level", "effect")
-        if taken > now.levels + SPARE_STEPS or not now.curvature > 0:
+        if taken > now.levels + SPARE_STEPS:
             raise ArithmeticError(f"the additive fit doesn't converge: a mean residual of {now.largest} is left")
-        step = now.size / now.curvature
-        next_size = now.size - 2 * step * now.overlap + step**2 * now.response_size
-        moved = levels.withColumns({"effect": effect + step * direction, "residual": residual - step * response})
-        levels = moved.withColumn("direction", mean_residual + next_size / now.size * direction).drop("response")
+        residuals = np.array([now.coupled[level] for level in coupled])
+        previous_size, size = size, float(residuals @ inverse @ residuals + now.size_of_rest)
+        solved = F.map_from_arrays(F.lit(np.array(coupled)), F.lit(inverse @ residuals))
+        turned = F.coalesce(F.try_element_at(solved, "level"), mean_residual) + size / previous_size * direction
+        levels = steps.advance(equations.with_response(levels.withColumn("direction", turned)))
+        step = size / levels.agg(F.sum(direction * response)).first()[0]
+        moved = {"effect": effect + step * direction, "residual": residual - step * response}
+        levels = levels.withColumns(moved).drop("response")
 
 
 def fit_additive(cells: DataFrame, absorbed: str, factors: Sequence[str]) -> DataFrame:

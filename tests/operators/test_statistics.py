@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civiclean.operators import kmeans, moments
+from civiclean.operators import effects, kmeans, moments
 from civiclean.operators.clipping import sigma_clip
 from civiclean.operators.effects import fit_additive
 from civiclean.operators.frames import literal_rows
@@ -42,7 +42,9 @@ def test_clipping_is_exact_even_when_bounds_fall_inside_blocks(spark):
     assert_same_rows(sigma_clip(table, "name", "value"), [(name, *clipped_slowly(groups[name])) for name in groups])
 
 
-def test_additive_fit_is_least_squares(spark):
+@pytest.mark.parametrize("coupled_levels", [effects.COUPLED_LEVELS, 2])
+def test_additive_fit_is_least_squares(spark, monkeypatch, coupled_levels):
+    monkeypatch.setattr(effects, "COUPLED_LEVELS", coupled_levels)
     chance = random.Random(6)
     keys = sorted({(f"c{chance.randint(0, 12)}", chance.choice("xy"), chance.randint(1, 3)) for _ in range(90)})
     keys += [("apart", "q", 9), ("apart", None, 9), ("c1", "rare", 1)]
