@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from civiclean.llm.batches import as_lists, bounds_of, owners_of, text_function
 from civiclean.llm.columns import text_or_empty, unwrap, wrap
 from civiclean.llm.cutting_stock import cutting_plan, length_classes
-from civiclean.llm.tokens import ID_TYPE, encode_by_word, encode_whole
+from civiclean.llm.tokens import ID_TYPE, encode_by_word, encode_whole, word_ends
 from civiclean.operators.frames import literal_rows
 from civiclean.operators.ordered import rows_before, running
 from civiclean.workspace import materialize
@@ -49,15 +49,15 @@ def token_pieces(
     A piece has ``doc_id``, its ``start`` among the document's ``doc_tokens``, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is the end id alone. Every row is encoded, even if it
     is repeated or its id is null; other columns are ignored. ``tokenizer_file`` is read once, by the calling process.
-    Set ``by_word`` for speed if the tokenizer treats each word between white space on its own.
+    Set ``by_word`` for speed if the tokenizer splits at white space and punctuation and marks the ends of words.
     """
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_file), {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, word_ends(tokenizer), {}) if by_word else [tokenizer])
+    encode = encode_by_word if by_word else encode_whole
 
     def pieces(texts: pa.Array) -> pa.ListArray:
-        tokenizer, known = shared.value
-        encoded = encode_by_word(tokenizer, texts, known) if by_word else encode_whole(tokenizer, texts)
-        return _cut(*encoded, end_id, capacity)
+        return _cut(*encode(*shared.value, texts), end_id, capacity)
 
     cut = text_function(pieces, _PIECES, size=1 << 21)(text_or_empty("text"))
     return docs.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline("pieces"))

@@ -6,46 +6,77 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from civiclean.llm.batches import Words, bounds_of, ranges
+from civiclean.llm.batches import Words, bounds_of
 
 ID_TYPE = np.dtype("<u4")
-# A process remembers the ids of so many words of up to so many characters, which usually takes some 100 MB.
+# A process remembers the ids of so many words of up to so many bytes, which usually takes some 100 MB.
 REMEMBERED_WORDS = 690_000
 REMEMBERED_LENGTH = 40
 _WORDS_PER_CALL = 512
 
 
-def _learn(tokenizer: Tokenizer, words: list[str], known: dict[str, bytes]) -> None:
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        known.update(zip(some, [ids[start:stop] for start, stop in pairwise(cuts.tolist())]))
+def _split_off_stops(words: Words) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Make a word of each full stop or comma that ends one after a letter, so that its stem is looked up alone."""
+    _, offsets, data = words.strings().buffers()
+    offsets, codes = np.frombuffer(offsets, np.int64), np.frombuffer(data, np.uint8)
+    last = codes.take(offsets[1:] - 1)
+    stopped = np.flatnonzero(((last == ord(".")) | (last == ord(","))) & (np.diff(offsets) > 1))
+    before = codes.take(offsets[stopped + 1] - 2)
+    stopped = stopped[(before >= ord("a")) & (before <= ord("z"))]
+    offsets = np.insert(offsets, stopped + 1, offsets[stopped + 1] - 1)
+    split = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+    return split, words.bounds + np.searchsorted(stopped, words.bounds)
 
 
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' ids and their bounds, for a tokenizer that drops white space and never looks across it.
+def word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether it carries the vocabulary's mark for the end of a word."""
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not mark:
+        raise ValueError("only a vocabulary that marks the ends of words can be applied word by word")
+    return np.array([tokenizer.id_to_token(token).endswith(mark) for token in range(tokenizer.get_vocab_size())])
+
+
+def _spell(tokenizer: Tokenizer, ends: np.ndarray, words: list[str]) -> list[bytes]:
+    """The ids of each word. Words of letters alone are encoded as one text and cut at their marks, which is faster."""
+    cuts = ()
+    if all(map(str.isalpha, words)):
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, ID_TYPE)
+        cuts = np.append(0, np.flatnonzero(ends[ids]) + 1)
+    if len(cuts) != len(words) + 1:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, cuts = np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    encoded = ids.tobytes()
+    return [encoded[start:stop] for start, stop in pairwise((cuts * ID_TYPE.itemsize).tolist())]
+
+
+def encode_by_word(
+    tokenizer: Tokenizer, ends: np.ndarray, known: dict[str, bytes], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' ids and their bounds, for a tokenizer that marks ``word_ends`` and splits at spaces and punctuation.
 
     Each distinct word is encoded once and remembered in ``known``, which is several times faster on natural text.
     """
-    words = Words(texts)
-    numbered = words.strings().dictionary_encode()
-    distinct, uses = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
-    new = [word for word in distinct if word not in known]
-    _learn(tokenizer, new, known)
-    spellings = [known[word] for word in distinct]
-    for word in new:
-        if len(word) > REMEMBERED_LENGTH:
-            del known[word]
-    # Common words turn up early, so it is the latest arrivals that are forgotten.
-    for _ in range(len(known) - REMEMBERED_WORDS):
-        known.popitem()
-    sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // ID_TYPE.itemsize
-    ids = np.frombuffer(b"".join(spellings), ID_TYPE).take(ranges(bounds_of(sizes)[uses], sizes[uses]))
-    return ids, bounds_of(sizes[uses])[words.bounds]
+    words, bounds = _split_off_stops(Words(texts))
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+    spellings = np.fromiter(map(known.get, distinct), object, len(distinct))
+    new = np.flatnonzero(np.equal(spellings, None))
+    plain = np.fromiter(map(str.isalpha, distinct[new]), bool, len(new))
+    for alike in (new[plain], new[~plain]):
+        for first in range(0, len(alike), _WORDS_PER_CALL):
+            some = alike[first : first + _WORDS_PER_CALL]
+            spellings[some] = np.fromiter(_spell(tokenizer, ends, distinct[some].tolist()), object, len(some))
+    # Common words turn up early, so once the memory is full it is left as it is.
+    short = new[pc.binary_length(numbered.dictionary).to_numpy()[new] <= REMEMBERED_LENGTH]
+    remembered = short[: REMEMBERED_WORDS - len(known)]
+    known.update(zip(distinct[remembered], spellings[remembered]))
+
+    _, offsets, ids = pa.array(spellings, pa.large_binary()).take(numbered.indices).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[bounds] // ID_TYPE.itemsize
+    return np.frombuffer(ids, ID_TYPE, bounds[-1]), bounds
 
 
 def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

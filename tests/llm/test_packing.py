@@ -50,13 +50,20 @@ def test_a_plan_has_exactly_one_place_for_each_piece(histogram):
     assert (sum(pattern * times for pattern, times in plan) == counts).all()
 
 
-def test_forgetting_words_changes_no_id(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 5)
+def test_encoding_by_word_changes_no_id(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
-    for texts in ([" "], [""], [prose(0, 50), prose(1, 50)], [prose(0, 80)]):
-        by_word = tokens.encode_by_word(tokenizer, pa.array(texts), known)
-        whole = tokens.encode_whole(tokenizer, pa.array(texts))
-        assert all(map(np.array_equal, by_word, whole)) and len(known) <= 5
+    ends = tokens.word_ends(tokenizer)
+    parts = [*"ab.,.,  \n'sJİΣ1é!\u030c\u00a0\u3000\x1c", "<|endoftext|>", "word"]
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=30).map("".join), min_size=1, max_size=4))
+    def agree(texts):
+        by_word = tokens.encode_by_word(tokenizer, ends, known, pa.array(texts))
+        assert all(map(np.array_equal, by_word, tokens.encode_whole(tokenizer, pa.array(texts))))
+        assert len(known) <= 20
+
+    agree()
 
 
 @pytest.mark.parametrize("by_word", [True, False])
