@@ -35,8 +35,13 @@ def test_councils_are_reduced_before_their_only_shuffle(data):
 
 def test_only_rows_without_a_stated_spend_per_head_are_shuffled(data, as_if_large):
     stated, derived = final_plan(data.spending).split("SortMergeJoin")
-    assert "FileScan" in stated and "Exchange" not in stated
-    assert "Exchange" in derived
+    assert stated.count("FileScan") == 1 and "Exchange" not in stated
+    assert derived.count("FileScan") == 2 and "Exchange" in derived
+
+
+def test_the_six_clean_tables_share_one_pass_over_the_raw_councils(data):
+    scanned = [file for rows in data.clean_tables().values() for file in rows.inputFiles()]
+    assert not any("local_authorities" in file for file in scanned)
 
 
 def test_a_check_reads_only_its_own_columns(spark, typical_source):
