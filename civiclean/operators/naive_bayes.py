@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclean.operators.frames import union_all
 from civiclean.operators.joins import lookup_join, matching_rows
 from civiclean.workspace import materialize
 
@@ -22,19 +23,24 @@ def predict_labels(training: DataFrame, rows: DataFrame, words: str, label: str,
     counts = materialize(training.select(label, each_word).groupBy(label, "word").count())
     vocabulary_size = max(counts.where(real).select("word").distinct().count(), 1)
     smoothed_total = F.sum(F.when(real, F.col("count")).otherwise(0)) + vocabulary_size
-    word_costs = counts.groupBy(label).agg(F.log(smoothed_total).alias("word_cost"))
+    prior = F.log(F.sum(F.when(~real, F.col("count"))))
+    labels = materialize(counts.groupBy(label).agg(prior.alias("prior"), F.log(smoothed_total).alias("word_cost")))
     # A word that a label never had would weigh log(0 + 1) = 0, so the model needs no row for it.
-    model = lookup_join(counts, word_costs, [label]).withColumn("weight", F.log(F.col("count") + real.cast("int")))
+    model = lookup_join(counts.where(real), labels, [label]).withColumn("weight", F.log1p("count"))
 
-    rows = rows.withColumn("_text", F.xxhash64(words))
+    def standing(evidence: Column) -> Column:
+        score = evidence + F.col("prior") - F.col("known_words") * F.col("word_cost")
+        return F.struct((-F.round(score, 9)).alias("cost"), label).alias("standing")
+
+    rows = materialize(rows.withColumn("_text", F.xxhash64(words)))
     known = matching_rows(rows.select("_text", words).distinct().select("_text", each_word), counts, ["word"])
     known = known.withColumn("known_words", F.count_if(real).over(Window.partitionBy("_text")))
-    score = F.round(F.sum("weight") - F.first("known_words") * F.first("word_cost"), 9)
-    best = (
-        lookup_join(known, model, ["word"])
-        .groupBy("_text", label)
-        .agg(score.alias("score"))
-        .groupBy("_text")
-        .agg(F.min_by(label, F.struct(-F.col("score"), label)).alias(prediction))
-    )
+    by_label = lookup_join(known, model, ["word"], "inner").groupBy("_text", "known_words", *labels.columns)
+
+    # Among the labels that share no word with a text, the best depends only on how many known words it has.
+    lengths = F.sequence(F.lit(0), F.lit(rows.agg(F.max(F.size(words))).first()[0] or 0))
+    by_length = labels.withColumn("known_words", F.explode(lengths)).groupBy("known_words")
+    fallbacks = by_length.agg(F.min(standing(F.lit(0))).alias("standing"))
+    candidates = [by_label.agg(standing(F.sum("weight"))), lookup_join(known.where(~real), fallbacks, ["known_words"])]
+    best = union_all(candidates).groupBy("_text").agg(F.min("standing")[label].alias(prediction))
     return lookup_join(rows, best, ["_text"]).drop("_text")

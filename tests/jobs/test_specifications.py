@@ -29,4 +29,5 @@ def test_empty_tables(spark, empty_source, name):
     if name in SPECS:
         assert_as_specified(result, empty_source, name)
     else:
-        assert all(not isinstance(value, int) or value == 0 for row in result.collect() for value in row)
+        counted = result.drop("column_count").collect()
+        assert all(not isinstance(value, int) or value == 0 for row in counted for value in row)

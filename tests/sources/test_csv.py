@@ -80,10 +80,12 @@ def test_loaded_tables_equal_their_extracts(spark, tmp_path):
     assert_same_rows(totals, expected)
 
 
-def test_single_extracts_can_be_loaded_and_cleaned_but_never_replaced(spark, tmp_path):
+@pytest.mark.parametrize("single_line", [None, "raw_region"])
+def test_single_extracts_can_be_loaded_and_cleaned_but_never_replaced(spark, tmp_path, single_line):
     source, raw = tmp_path / "in", str(tmp_path / "raw")
     write_extract(source / "raw_region.csv", REGION_COLUMNS, [["R1", " North ", "England", "1,200", "30", "2", None]])
-    assert load_raw_tables(spark, str(source), raw, tables="raw_region").count() == len(REGION_COLUMNS)
+    totals = load_raw_tables(spark, str(source), raw, tables="raw_region", single_line=single_line)
+    assert totals.count() == len(REGION_COLUMNS)
     assert_same_rows(clean_region(spark, raw), [("R1", "North", "England", 1200, 30, 2, None)])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         load_raw_tables(spark, str(source), raw, tables="raw_region")
