@@ -34,12 +34,17 @@ def test_recovery_trail(run):
             ("hopeless", "A", "100", None, None, None, None),
         ),
     )
-    recovered = [("budget_gbp", "n/a", 100), ("pct_budget_utilised", None, 90), ("spend_per_capita_gbp", None, Decimal("22.5"))]
+    recovered = [
+        ("budget_gbp", "n/a", 100),
+        ("pct_budget_utilised", None, 90),
+        ("spend_per_capita_gbp", None, Decimal("22.5")),
+    ]
     assert_same_rows(trail, [("gaps", "A", *cell) for cell in recovered])
 
 
 def test_unreadable_values(run):
-    lines = rows("spend_year budget_gbp variance_gbp", ("2021/22", "£1,000", "£5"), ("2021/22", None, "5"), ("2021", "1e3", None))
+    texts = ("2021/22", "£1,000", "£5"), ("2021/22", None, "5"), ("2021", "1e3", None)
+    lines = rows("spend_year budget_gbp variance_gbp", *texts)
     lost = [("spend_year", "2021/22", 2), ("variance_gbp", "£5", 1), ("budget_gbp", "1e3", 1)]
     assert_same_rows(run("unreadable_values", infrastructure_spending=lines).drop("table_name"), lost)
 
@@ -68,8 +73,9 @@ def test_check_survey_year(run):
 
 
 def test_profile_hidden_whitespace(run):
-    regions = rows("region_name country", (" \tNorth", " plain "), ("South  ", "in\tside"), (None, None))
-    assert_same_rows(run("profile_hidden_whitespace", raw_region=regions), [("raw_region", "region_name", 2, " \tNorth")])
+    regions = rows("region_name country", (" \tNorth", " plain "), ("South\u00a0 ", "in\tside"), (None, None))
+    profile = run("profile_hidden_whitespace", raw_region=regions)
+    assert_same_rows(profile, [("raw_region", "region_name", 2, " \tNorth")])
 
 
 def test_repair_council_ids(run):
@@ -158,7 +164,11 @@ def test_deprivation_gradient(run):
         infrastructure_spending=rows("council_id actual_spend_gbp", ("A", "1000"), ("B", "6000")),
     )
     # The two councils stand at 1/8 and 5/8 of the population, and spend 10 and 20 a head.
-    expected = [("all", None, 2, 400, 17.5, 20.0), ("region", "London", 1, 100, 10.0, None), ("region", None, 1, 300, 20.0, None)]
+    expected = [
+        ("all", None, 2, 400, 17.5, 20.0),
+        ("region", "London", 1, 100, 10.0, None),
+        ("region", None, 1, 300, 20.0, None),
+    ]
     assert_same_rows(gradient, [("spend_per_head", *row) for row in expected])
 
 
@@ -179,8 +189,9 @@ def test_enforce_table_keys(spark, run, tmp_path):
 
 def test_changes_between_versions(spark):
     table = Namespace(spark).table("things")
-    old = [("same", 1, "x"), ("gone", 1, "x"), ("twice", 1, "x"), ("swap", 1, "x"), ("swap", 2, "y"), (None, 1, "x"), ("pad", 1, "x")]
-    new = [("same", 1, "x"), ("new", 1, "x"), *[("twice", 1, "x")] * 2, ("swap", 1, "y"), ("swap", 2, "x"), (None, 2, None), ("pad ", 1, "x")]
+    old = [(key, 1, "x") for key in ("same", "gone", "twice", "pad", None)] + [("swap", 1, "x"), ("swap", 2, "y")]
+    new = [(key, 1, "x") for key in ("same", "new", "twice", "twice", "pad ")]
+    new += [("swap", 1, "y"), ("swap", 2, "x"), (None, 2, None)]
     for version in (old, new):
         table.write(literal_rows(spark, version, "id string, number int, label string"))
     expected = [

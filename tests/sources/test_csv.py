@@ -58,7 +58,11 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path,
 
 @pytest.mark.parametrize(
     ("text", "reason"),
-    [("b,a\n1,2\n", "not a header"), ("a,b\n1,2,3\n", "not a header or record"), ('a,b\n1,"2\n3,4\n', "unclosed quote")],
+    [
+        ("b,a\n1,2\n", "not a header"),
+        ("a,b\n1,2,3\n", "not a header or record"),
+        ('a,b\n1,"2\n3,4\n', "unclosed quote"),
+    ],
 )
 def test_a_damaged_large_file_is_refused(spark, tmp_path, text, reason):
     (tmp_path / "x.csv").write_text(text)
