@@ -65,6 +65,8 @@ def drop_boilerplate_lines(
     boilerplate becomes empty. Each row is a page of its site, even if it is repeated or has no text, and the rows with
     a null site form one site. A column called ``dropped_lines`` is replaced.
 
+    Copies of a page count like any others, so a group that makes up over ``max_share`` of a site loses its lines.
+
     However many pages a site has, its list holds at most their mean number of lines over ``max_share``. Texts are
     shuffled only if the lists of all sites together are too large for Spark to broadcast.
     """

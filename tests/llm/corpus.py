@@ -28,8 +28,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two words",
-    "no break space \x00 nul \x1f \x85 unit",
-    "İstanbul ÉCOLE ΟΔΟΣ 漢字かな 😀😀 é ́",
+    "no\u00a0break\u2003space \x00 nul \x1f \x85 unit",
+    "İstanbul ÉCOLE ΟΔΟΣ 漢字かな 😀😀 e\u0301 \u0301",
     "1234 5678 !!! ...",
     "x" * 70_000,
     "it's <|endoftext|> they'll 42\n\nend\n",
