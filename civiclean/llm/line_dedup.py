@@ -34,30 +34,44 @@ def _is_among(ascending: Column, key: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, site: ColumnOrName, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: ColumnOrName,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """``site``, ``line_key``, ``pages`` and ``share`` for each line that is on over ``max_share`` of a site's pages.
 
     It must also be on ``min_pages`` pages, since every line of a site with a single page is on all of them. A page
-    counts once however often it has the line. Blank lines are never boilerplate.
+    counts once however often it has the line. Blank lines are never boilerplate. With ``copies_count_once``, the pages
+    of a site that have the same lines are one page, both in a line's count and in the site's total.
     """
     if not 0 < max_share <= 1:
         raise ValueError(f"max_share must be above 0 and at most 1, not {max_share}")
     texts = pages.select(as_column(site).alias("site"), "text")
     keys = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)), _line_key)
+    keyed = texts.select("site", F.array_distinct(keys).alias("keys"))
+    if copies_count_once:
+        keyed = materialize(keyed.distinct())
     repeated = (
-        texts.select("site", F.explode(F.array_distinct(keys)).alias("line_key"))
+        # A plain explode would make Spark compute the keys once more, to filter out the pages without any.
+        keyed.select("site", F.explode_outer("keys").alias("line_key"))
+        .where(F.isnotnull("line_key"))
         .groupBy("site", "line_key")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    counted = lookup_join(repeated, texts.groupBy("site").count(), ["site"], "inner", nulls_match=True)
+    counted = lookup_join(repeated, keyed.groupBy("site").count(), ["site"], "inner", nulls_match=True)
     shares = counted.select("site", "line_key", "pages", (F.col("pages") / F.col("count")).alias("share"))
     return shares.where(F.col("share") > max_share)
 
 
 def drop_boilerplate_lines(
-    pages: DataFrame, site: ColumnOrName, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: ColumnOrName,
+    max_share: float = MAX_SHARE,
+    min_pages: int = MIN_PAGES,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Take the ``boilerplate_lines`` of its site out of each ``text``, and count them in ``dropped_lines``.
 
@@ -65,12 +79,13 @@ def drop_boilerplate_lines(
     boilerplate becomes empty. Each row is a page of its site, even if it is repeated or has no text, and the rows with
     a null site form one site. A column called ``dropped_lines`` is replaced.
 
-    Copies of a page count like any others, so a group that makes up over ``max_share`` of a site loses its lines.
+    Copies of a page count like any others, so a group that makes up over ``max_share`` of a site loses all its lines.
+    Set ``copies_count_once`` if duplicates are removed afterwards, so that there is a whole copy left to keep.
 
     However many pages a site has, its list holds at most their mean number of lines over ``max_share``. Texts are
     shuffled only if the lists of all sites together are too large for Spark to broadcast.
     """
-    found = boilerplate_lines(pages, site, max_share, min_pages)
+    found = boilerplate_lines(pages, site, max_share, min_pages, copies_count_once)
     per_site = materialize(found.groupBy("site").agg(F.collect_list("line_key").alias("boilerplate")))
     joined = lookup_join(wrap(pages, site=site), per_site, ["site"], nulls_match=True)
 

@@ -40,6 +40,13 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
     assert_same_rows(result.where("dropped_lines > 0"), [("small", f"page {n}", 2) for n in range(3)])
 
 
+def test_copies_that_count_once_keep_their_text_and_hide_no_footer(spark):
+    stories = ["copied\nstory"] * 500 + [f"story {n}" for n in range(9)]
+    pages = [("a", story + "\nfooter" * story.startswith("story")) for story in stories] + [("a", None)] * 500
+    result = drop_boilerplate_lines(literal_rows(spark, pages, PAGES), "host", copies_count_once=True)
+    assert_same_rows(result.select("text"), [(text,) for text in stories + [None] * 500])
+
+
 def test_markup_becomes_lines(spark):
     markup = '<html><script>x="</p>"</script><ul><li><a href="/">Home</a></li></ul><!-- ad --><p>1 < 2 <b>so</b></p>'
     assert evaluate(spark, "html string", [markup, None], page_lines("html")) == ["Home\n1 < 2 so", None]
