@@ -23,8 +23,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats, the source being a document's site, and recount ``n_chars``."""
-    cut = drop_boilerplate_lines(docs.select(F.struct("*").alias("doc"), "source", "text"), "source")
+    """Take out the lines that a source repeats, the source being a document's site, and recount ``n_chars``.
+
+    Exact copies count as one page here: the next stage keeps one of them, which must still have its text.
+    """
+    pages = docs.select(F.struct("*").alias("doc"), "source", "text")
+    cut = drop_boilerplate_lines(pages, "source", copies_count_once=True)
     doc = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cut.select(doc.alias("doc")).select("doc.*")
 
