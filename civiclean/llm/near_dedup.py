@@ -27,9 +27,12 @@ from civiclean.llm.batches import as_lists, rows_as_lists, text_function
 from civiclean.llm.columns import text_or_empty, wrap
 from civiclean.llm.superminhash import band_keys, shingle_sets, signatures
 from civiclean.llm.union_find import group_links
+from civiclean.operators.frames import project_columns
 from civiclean.operators.joins import lookup_join, matching_rows, tiled_join
 from civiclean.workspace import materialize
 
+_ROW_KEY = ("doc_id", "text_hash")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -147,31 +150,58 @@ def _connect(nodes: DataFrame, all_texts: DataFrame, similarity: Similarity) ->
     return groups
 
 
+def _as_nodes(rows: DataFrame, reused_ids: DataFrame) -> DataFrame:
+    """Add ``node``: the id, unless that stands for several texts and so can't tell them apart."""
+    node = F.when(F.col("reused"), F.xxhash64(*_ROW_KEY)).otherwise(F.col("doc_id"))
+    return lookup_join(rows, reused_ids, ["doc_id"]).withColumn("node", node)
+
+
+def _with_first_of_group(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each row: its key, ``n_shingles``, and as the struct ``first`` the smallest key in its group."""
+    key = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+    texts = docs.select(*key, text_or_empty("text").alias("text"))
+    sketch = text_function(similarity.sketch, "n_shingles long, fingerprint binary, buckets array<long>")
+    sketches = materialize(texts.withColumn("sketch", sketch("text")).select(*_ROW_KEY, "sketch.*"))
+    reused = (F.min("text_hash") != F.max("text_hash")).alias("reused")
+    reused_ids = materialize(sketches.groupBy("doc_id").agg(reused).where("reused"))
+
+    own, linkable = F.struct(*_ROW_KEY), F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
+    nodes = materialize(
+        _as_nodes(sketches.where(linkable), reused_ids)
+        .groupBy("fingerprint")
+        .agg(F.min("node").alias("node"), F.min(own).alias("first_equal"), F.first("buckets").alias("buckets"))
+    )
+    groups = _connect(nodes, _as_nodes(texts, reused_ids), similarity)
+    firsts = nodes.join(groups, "node").groupBy("component").agg(F.min("first_equal").alias("first_linked"))
+    sets = lookup_join(_labelled(nodes, groups), firsts, ["component"]).drop("buckets")
+    first = F.when(linkable, F.coalesce("first_linked", "first_equal")).otherwise(own)
+    return lookup_join(sketches, sets, ["fingerprint"]).select(*_ROW_KEY, "n_shingles", first.alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id linked to it) and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their whole texts' shingle sets reaches the threshold;
     shingles are compared by 64-bit hashes. A null text or one without words is linked with nothing. So is a row with a
-    null id, which has a null component and is kept. Repeated rows get the same answer. Other columns are ignored.
+    null id, which has a null component and is kept. Repeated rows get the same answer, and different texts under one
+    id are each judged for themselves. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty("text").alias("text"))
-    sketch = text_function(similarity.sketch, "n_shingles long, fingerprint binary, buckets array<long>")
-    sketches = materialize(texts.withColumn("sketch", sketch("text")).selectExpr("node AS doc_id", "sketch.*"))
-    linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    equal_sets = sketches.where(linkable).groupBy("fingerprint")
-    nodes = materialize(equal_sets.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
-
-    components = _labelled(nodes.select("fingerprint", "node"), _connect(nodes, texts, similarity))
-    component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
-    return lookup_join(sketches, components, ["fingerprint"]).select(
+    component = F.col("first.doc_id")
+    return _with_first_of_group(docs, similarity).select(
         "doc_id", "n_shingles", component.alias("component_id"), F.equal_null("doc_id", component).alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The row, unchanged, with the smallest id of each of the ``near_duplicate_groups``. A repeated row stays once."""
-    id_hash = F.xxhash64(F.col("doc_id").cast("long"))
-    copies = near_duplicate_groups(docs, similarity).where("NOT kept").select(id_hash.alias("key"))
-    # Rows without an id are told apart by their text.
-    rows = wrap(docs, key=F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(id_hash))
-    return rows.dropDuplicates(["key"]).join(copies, "key", "left_anti").select("row.*")
+    """The row, unchanged, with the smallest id of each of the ``near_duplicate_groups``.
+
+    A tie goes to the smaller hash of the text. Of rows that agree in id and text, one stays at most.
+    """
+
+    def key(text_hash: Column) -> dict[str, Column]:
+        return {"id_hash": F.xxhash64(F.col("doc_id").cast("long")), "text_hash": text_hash}
+
+    followers = _with_first_of_group(docs, similarity).where(F.struct(*_ROW_KEY) != F.col("first"))
+    copies = project_columns(followers, key(F.col("text_hash"))).distinct()
+    rows = wrap(docs, **key(F.xxhash64("text"))).dropDuplicates(copies.columns)
+    return rows.join(copies, copies.columns, "left_anti").select("row.*")

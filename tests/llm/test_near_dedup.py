@@ -93,3 +93,15 @@ def test_one_row_of_each_group_stays(spark):
     )
     assert_same_rows(drop_near_duplicates(docs), expected)
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second, third, fourth = (prose(seed, 100 + 10 * seed) for seed in range(4))
+    rows = [(0, first), (1, f"{first} more"), (1, second), (1, third), (2, f"{second} more"), (3, f"{third} more")]
+    docs = literal_rows(spark, [*rows, (4, fourth), (4, f"{fourth} more")], "doc_id long, text string")
+    assert_same_rows(
+        near_duplicate_groups(docs).drop("kept"),
+        [(0, 96, 0), (1, 97, 0), (1, 106, 1), (1, 116, 1), (2, 107, 1), (3, 117, 1), (4, 126, 4), (4, 127, 4)],
+    )
+    kept = drop_near_duplicates(docs).selectExpr("doc_id", "replace(text, ' more')")
+    assert_same_rows(kept, [(0, first), (1, second), (1, third), (4, fourth)])
