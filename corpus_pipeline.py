@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes all that the one before it kept, and all but the last return the columns of the documents.
+Extra columns pass through those unchanged, whatever their names. Texts are read whole however long they are, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,14 +20,18 @@ from civiclean.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``.
+
+    Only the text counts, and a null one scores as the empty one. Repeated rows stay or go together.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a source repeats, the source being a document's site, and recount ``n_chars``.
 
-    Exact copies count as one page here: the next stage keeps one of them, which must still have its text.
+    Exact copies count as one page here: the next stage keeps one of them, which must still have its text. Every row
+    stays, a null text stays null, and the rows with a null source form one site.
     """
     pages = docs.select(F.struct("*").alias("doc"), "source", "text")
     cut = drop_boilerplate_lines(pages, "source", copies_count_once=True)
@@ -34,17 +40,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A repeated row stays once. A row without an id or without words is a duplicate of no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their target weights. Copies keep their id."""
+    """Leave out and repeat documents until the sources have their target weights. Copies keep their id.
+
+    Null is a source like any other, a null text has no words, and each of repeated rows is drawn for itself.
+    """
     return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, even if it is repeated or has no id. A null or empty text is the end id alone.
+    """
     return pack_pieces(encoded_pieces(docs))
 
 
