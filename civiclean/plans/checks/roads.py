@@ -1,21 +1,30 @@
-"""Checks on road records whose own columns contradict each other. Cleaning keeps both values."""
+"""Checks on road records that contradict themselves or the council's other records. Cleaning keeps their values."""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import all_present
 from civiclean.functions.flags import GOOD_SURVEY, flag_parts_sum
 from civiclean.functions.numbers import absolute_gap, fit
 from civiclean.functions.recovery import weighted_score
 from civiclean.operators.frames import filter_rows
+from civiclean.operators.joins import lookup_join
+from civiclean.operators.ordered import exact_quantiles
 from civiclean.plans.cleaning.roads import CONDITION_SCORE, CONDITION_WEIGHTS, typed_roads
 from civiclean.plans.dataset import RAW, Dataset
+from civiclean.workspace import materialize
 
 # Wide enough for a score that was written down with two decimals.
 SCORE_TOLERANCE = Decimal("0.01")
+# Networks grow slowly, and a length given in miles is off by a factor of 1.6.
+LENGTH_FACTOR = Decimal("1.5")
+# Of two lengths that disagree, either could be the wrong one.
+MIN_LENGTHS = 3
 
 
 def check_condition_score(spark: SparkSession, source: str) -> DataFrame:
@@ -35,3 +44,18 @@ def check_survey_year(spark: SparkSession, source: str, layer: str = RAW) -> Dat
     """Find road records filed under another year than their date's, which exposes stand-in dates too."""
     dated = Dataset(spark, source, layer).roads.select("record_id", "council_id", "survey_year", "survey_date")
     return dated.where(F.year("survey_date") != F.col("survey_year"))
+
+
+def check_road_lengths(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
+    """Find road lengths that are off by over a factor of 1.5 from the council's median for that type of road.
+
+    Such a record is in another unit or filed under the wrong council or type, and distorts scores weighted by
+    length. Only positive lengths count, and only where there are three or more; the median is the lower middle one.
+    """
+    road, length = ["council_id", "road_type"], "total_road_length_km"
+    is_measured = all_present(*road) & (F.col(length) > 0)
+    records = materialize(filter_rows(Dataset(spark, source, layer).roads, is_measured, "record_id", *road, length))
+    well_known = records.groupBy(*road).count().where(F.col("count") >= MIN_LENGTHS)
+    usual = exact_quantiles(records, road, length, usual_length_km=Fraction(1, 2)).join(well_known, road, "left_semi")
+    both = length, "usual_length_km"
+    return lookup_join(records, usual, road, "inner").where(F.greatest(*both) > F.least(*both) * LENGTH_FACTOR)

@@ -22,12 +22,13 @@ CONDITION_WEIGHTS = {
     "pct_poor": Decimal("0.25"),
     "pct_very_poor": Decimal("0"),
 }
+CONDITION_SHARE = DecimalType(10, 2)
 CONDITION_SCORE = DecimalType(17, 3)
 
 ROAD_READINGS = {
     "survey_year": to_int,
     "total_road_length_km": as_decimal(DecimalType(10, 2)),
-    **dict.fromkeys(CONDITION_WEIGHTS, as_decimal(DecimalType(10, 2))),
+    **dict.fromkeys(CONDITION_WEIGHTS, as_decimal(CONDITION_SHARE)),
     "avg_condition_score": as_decimal(DecimalType(21, 8)),
     "maintenance_backlog_gbp": as_decimal(MONEY),
     "survey_date": parse_mixed_date,
@@ -38,8 +39,12 @@ def typed_roads(raw: DataFrame) -> DataFrame:
     return raw.withColumns(read_columns(ROAD_COLUMNS, ROAD_READINGS))
 
 
-def cleaned_roads(raw: DataFrame) -> DataFrame:
-    """Type the records, fill missing scores from the condition shares, and flag shares that miss 100."""
+def scored_roads(typed: DataFrame) -> DataFrame:
+    """Fill missing scores from the condition shares, and flag shares that miss 100."""
     score = impute_weighted_score("avg_condition_score", CONDITION_WEIGHTS, CONDITION_SCORE)
     flag = flag_parts_sum(CONDITION_WEIGHTS).alias("survey_quality_flag")
-    return insert_after(typed_roads(raw).withColumn("avg_condition_score", score), pct_very_poor=flag)
+    return insert_after(typed.withColumn("avg_condition_score", score), pct_very_poor=flag)
+
+
+def cleaned_roads(raw: DataFrame) -> DataFrame:
+    return scored_roads(typed_roads(raw))
