@@ -21,6 +21,7 @@ STREAMS = {
     cleaning.stream_best_council: ["council_updates"],
     cleaning.stream_clean_spending: ["infrastructure_spending"],
     cleaning.stream_survey_quality: ["road_conditions"],
+    projects.stream_current_projects: ["project_updates"],
     projects.stream_progress_alerts: ["project_updates"],
     projects.stream_release_orphans: ["project_updates", "council_updates"],
     projects.stream_validate_updates: ["project_updates"],
@@ -37,6 +38,7 @@ OPTION_HELP = {
     "min_rows": "suggest only rules that at least this many rows support",
     "size": "how many rows to draw from each group",
     "seed": "fixes the random choices",
+    "as_of": "the day on which the register was extracted, such as 2025-06-30",
     "train_before": "learn from the projects that start before this year",
 }
 

@@ -48,23 +48,40 @@ def merge_project_changes(table: Table, staged_updates: DataFrame, progress: Pro
     return table.upsert(newer.drop("held"), PROJECT_KEY, progress)
 
 
+def project_table(namespace: Namespace, staged_register: DataFrame) -> Table:
+    """The table ``current_projects``. If it doesn't exist yet, it is started from the register."""
+    table = namespace.table("current_projects")
+    if not table.exists():
+        table.write(starting_projects(staged_register.select(*PROJECT_COLUMNS)))
+    return table
+
+
+def set_aside_unkeyed(namespace: Namespace, updates: DataFrame) -> None:
+    namespace.table("unkeyed_project_updates").upsert(updates.where("project_id IS NULL").distinct(), ["update_id"])
+
+
+def live_projects(table: Table) -> DataFrame:
+    return table.read().where("NOT deleted").select(*PROJECT_COLUMNS, "update_id")
+
+
 def upsert_projects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Apply the project change feed to the stored register month by month, resuming after a stop.
 
     Updates that name no project can't be applied, and are added to ``unkeyed_project_updates``.
     """
     data, namespace = Dataset(spark, source), Namespace(spark, output)
-    table, feed = namespace.table("current_projects"), data.raw("project_updates")
-    if not table.exists():
-        table.write(starting_projects(data.staged_projects))
-    namespace.table("unkeyed_project_updates").upsert(feed.where("project_id IS NULL").distinct(), ["update_id"])
+    table, feed = project_table(namespace, data.staged_projects), data.raw("project_updates")
+    set_aside_unkeyed(namespace, feed)
     for updates, progress in pending_months(staged_projects(feed), table):
         merge_project_changes(table, updates, progress)
-    return table.read().where("NOT deleted").select(*PROJECT_COLUMNS, "update_id")
+    return live_projects(table)
 
 
-def status_periods(updates: DataFrame) -> DataFrame:
-    """One row per unbroken run of a project's updates with one status. A delete ends a period."""
+def state_changes(updates: DataFrame) -> DataFrame:
+    """The updates that give a project another ``state``, a status or its deletion, than the ``previous`` one did.
+
+    Each has its ``position`` among the ``total`` of the project's updates, with redeliveries counted once.
+    """
     state = F.struct(is_delete().alias("deleted"), F.when(~is_delete(), canonicalize_status("status")).alias("status"))
     changes = updates.select(F.trim("project_id").alias("project_id"), *CHANGE_ORDER, state.alias("state"))
     numbered = running(
@@ -75,7 +92,12 @@ def status_periods(updates: DataFrame) -> DataFrame:
         total=group_sum(F.lit(1)),
         previous=max_before(F.struct(*CHANGE_ORDER, "state")),
     )
-    starts = numbered.where(~F.equal_null("state", "previous.state")).drop("previous")
+    return numbered.where(~F.equal_null("state", "previous.state"))
+
+
+def status_periods(updates: DataFrame) -> DataFrame:
+    """One row per unbroken run of a project's updates with one status. A delete ends a period."""
+    starts = state_changes(updates).drop("previous")
     periods = running(starts, PROJECT_KEY, [F.desc("position")], next=min_before(F.struct("position", "changed_at")))
     return periods.where("NOT state.deleted").select(
         F.col("update_id").alias("first_update_id"),

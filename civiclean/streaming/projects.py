@@ -20,7 +20,13 @@ from civiclean.operators.frames import union_all, with_raw_values
 from civiclean.operators.joins import lookup_join, matching_rows, orphan_rows
 from civiclean.plans.cleaning.councils import COUNCIL_KEY
 from civiclean.plans.cleaning.projects import PROJECT_KEY, judged_projects, staged_projects
-from civiclean.plans.incremental.projects import CHANGE_ORDER, is_delete
+from civiclean.plans.incremental.projects import (
+    CHANGE_ORDER,
+    is_delete,
+    merge_project_changes,
+    project_table,
+    set_aside_unkeyed,
+)
 from civiclean.sources.tables import Namespace, Table
 from civiclean.streaming.sinks import MicroBatch, start_batches
 from civiclean.workspace import stage_table
@@ -64,6 +70,24 @@ def stream_validate_updates(
     return start_batches(first_deliveries(updates), output, "validated_updates", route, interval)
 
 
+def stream_current_projects(updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+    """Apply project changes to ``current_projects`` as they arrive, by the rules of ``upsert_projects``.
+
+    The stream carries on with the table that the batch job left in ``output``, or else starts an empty one. A change
+    that isn't newer than the stored one is ignored, so a redelivery or a repeated batch does no harm.
+    """
+    spark = updates.sparkSession
+    tables = Namespace(spark, output)
+
+    def merge(rows: DataFrame, _: MicroBatch) -> None:
+        with stage_table(rows, spark) as arrived:
+            staged = staged_projects(arrived)
+            set_aside_unkeyed(tables, arrived)
+            merge_project_changes(project_table(tables, staged.limit(0)), staged)
+
+    return start_batches(updates, output, "current_projects", merge, interval)
+
+
 def _stored_for(table: Table, rows: DataFrame, key: list[str]) -> DataFrame:
     """What a table that may not exist yet holds under the keys of some rows, in those rows' columns."""
     return matching_rows(table.read().select(*rows.columns), rows, key) if table.exists() else rows.limit(0)

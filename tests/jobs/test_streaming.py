@@ -14,11 +14,12 @@ from civiclean.operators.frames import literal_rows
 from civiclean.plans.cleaning.councils import cleaned_councils
 from civiclean.plans.cleaning.projects import judged_projects, staged_projects
 from civiclean.plans.dataset import Dataset
+from civiclean.plans.incremental.projects import live_projects, project_table
 from civiclean.sources.raw import stream_raw
-from civiclean.sources.tables import Table, scan_table
+from civiclean.sources.tables import Namespace, Table, scan_table
 from civiclean.streaming import cleaning, projects
 from tests import awkward
-from tests.support import Stopped, assert_as_specified, assert_same_rows, write_rows
+from tests.support import Stopped, assert_as_specified, assert_same_rows, specified, stopping_before_commit, write_rows
 
 
 @pytest.fixture
@@ -144,3 +145,27 @@ def test_held_changes_are_released_as_of_their_councils_first_receipt(spark, tmp
     assert deliver("a", [*changes, deleted], [update(1, 1)]) == [(1, None), (2, None), (3, None), (5, None)]
     assert deliver("b", changes[:1], [update(2, 10, council_id="new ")]) == [(1, 10), (2, 20), (3, None), (5, None)]
     assert deliver("c", [], [update(3, 5, council_id="new")]) == [(1, 5), (2, 20), (3, None), (5, None)]
+
+
+@pytest.mark.parametrize("from_register", [True, False])
+def test_projects_are_kept_as_the_batch_job_keeps_them(spark, data, awkward_source, tmp_path, from_register):
+    updates, output = awkward.tables(seed=1)["project_updates"], Namespace(spark, str(tmp_path / "out"))
+    for part in range(2):
+        write_rows(tmp_path / "landing" / f"{part}.parquet", "project_updates", updates[part::2])
+    feed = stream_raw(spark, str(tmp_path / "landing"), "project_updates", 1)
+    if from_register:
+        project_table(output, data.staged_projects)
+
+    def is_second_merge(table, commit):
+        return table.location.endswith("current_projects") and commit.version == 3
+
+    with stopping_before_commit(is_second_merge), pytest.raises(StreamingQueryException, match="Stopped"):
+        projects.stream_current_projects(feed, output.location).awaitTermination()
+    projects.stream_current_projects(feed, output.location).awaitTermination()
+
+    expected = specified(awkward_source, "upsert_projects")
+    if not from_register:
+        expected = expected.filter(expected["update_id"].is_valid())
+    assert_same_rows(live_projects(output.table("current_projects")), expected)
+    unkeyed = data.raw("project_updates").where("project_id IS NULL").distinct()
+    assert_same_rows(output.table("unkeyed_project_updates").read(), unkeyed)
