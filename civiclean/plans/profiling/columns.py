@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import names_where
 from civiclean.functions.dates import parse_mixed_date
 from civiclean.functions.numbers import MONEY, parse_currency, parse_grouped_int, to_int
 from civiclean.functions.text import STATUSES, canonicalize_status, trim_text, trim_whitespace
@@ -18,6 +19,7 @@ from civiclean.plans.cleaning.councils import typed_councils
 from civiclean.plans.cleaning.readings import as_decimal
 from civiclean.plans.dataset import Dataset
 from civiclean.session import run_concurrently
+from civiclean.sources.schemas import SCHEMAS
 from civiclean.workspace import materialize
 
 # From the narrowest reading to the widest.
@@ -41,6 +43,22 @@ def profile_raw_columns(spark: SparkSession, source: str) -> DataFrame:
     return profile_columns(Dataset(spark, source).raw_tables())
 
 
+def profile_raw_files(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows in each file of every raw table and feed, and name the columns that it has no value for.
+
+    A table's columns are verified on its first file. One that a later delivery renamed or left out reads as null
+    there, and shows here in ``empty_columns``. Files without rows aren't listed.
+    """
+
+    def per_file(rows: DataFrame) -> DataFrame:
+        empty = names_where({name: F.count(name) == 0 for name in rows.columns})
+        files = rows.groupBy(F.col("_metadata.file_path").alias("file_path"))
+        return files.agg(F.count("*").alias("row_count"), empty.alias("empty_columns"))
+
+    tables = Dataset(spark, source).raw_tables(SCHEMAS)
+    return stack({name: per_file(rows) for name, rows in tables.items()}, "table_name")
+
+
 def profile_hidden_whitespace(spark: SparkSession, source: str) -> DataFrame:
     """Count per raw column the values edged with tabs or no-break spaces, which trimming doesn't remove."""
     cells = Cells(Dataset(spark, source).raw_tables())

@@ -1,14 +1,18 @@
-"""How punctually and how cleanly the change feed is delivered."""
+"""How the change feed is delivered, and what its changes do to projects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclean.functions.columns import first_match
 from civiclean.operators.ordered import max_before, running
 from civiclean.plans.cleaning.projects import PROJECT_KEY
 from civiclean.plans.dataset import Dataset
-from civiclean.plans.incremental.projects import CHANGE_ORDER
+from civiclean.plans.incremental.projects import CHANGE_ORDER, state_changes
+
+# How far a project with each standard status has come. One may be delayed and recover without going back.
+STAGES = {"Planning": 0, "Ongoing": 1, "Delayed": 1, "Completed": 2}
 
 
 def profile_project_feed(spark: SparkSession, source: str) -> DataFrame:
@@ -35,3 +39,22 @@ def profile_project_feed(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(F.isnotnull("project_id") & (F.col("newest_so_far") > change)).alias("overtaken"),
         )
     )
+
+
+def _stage(status: str) -> Column:
+    return first_match([(F.col(status) == name, stage) for name, stage in STAGES.items()])
+
+
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Count how often the change feed moves projects from each status to each other, and mark the moves backwards.
+
+    Changes are taken in the order they were made, and once however often they came. Deleting a project or creating
+    it again is no move. ``goes_back`` is null unless both statuses are standard ones.
+    """
+    return (
+        state_changes(Dataset(spark, source).raw("project_updates"))
+        .where("NOT state.deleted AND NOT previous.state.deleted")
+        .groupBy(F.col("previous.state.status").alias("from_status"), F.col("state.status").alias("to_status"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("project_id").alias("projects"))
+        .withColumn("goes_back", _stage("to_status") < _stage("from_status"))
+    )
