@@ -3,13 +3,16 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from civiclean.catalog import batch_jobs
 from civiclean.operators.frames import literal_rows
 from civiclean.plans.incremental.versions import changes_since
+from civiclean.sources.schemas import SCHEMAS
 from civiclean.sources.tables import Namespace, scan_table
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, write_rows, write_tables
 
 JOBS = batch_jobs()
 
@@ -204,3 +207,80 @@ def test_changes_between_versions(spark):
     ]
     assert_same_rows(changes_since(table, 1, "id"), expected)
     assert changes_since(table, 2, "id").isEmpty()
+
+
+def test_repair_road_shares(run):
+    records = rows(
+        "record_id pct_good_condition pct_satisfactory pct_poor pct_very_poor avg_condition_score",
+        ("one gap", "50", "n/a", "20", "5", None),
+        ("nothing left", "80", None, "20", "0", "0.1"),
+        ("over 100", "80", None, "20", "0.01", None),
+        ("negative", "80", None, "-20", "5", None),
+        ("two gaps", "50", None, None, "5", None),
+        ("no gap", "50", "20", "20", "5", None),
+    )
+    repaired = run("repair_road_shares", road_conditions=records)
+    expected = [
+        ("one gap", 25, "Good", Decimal("0.7"), "pct_satisfactory"),
+        ("nothing left", 0, "Good", Decimal("0.1"), "pct_satisfactory"),
+        *[(record, None, "Incomplete Data", None, None) for record in ("over 100", "negative", "two gaps")],
+        ("no gap", 20, "Bad Survey Input", Decimal("0.67"), None),
+    ]
+    shown = "record_id", "pct_satisfactory", "survey_quality_flag", "avg_condition_score", "recovered_share"
+    assert_same_rows(repaired.select(*shown), expected)
+
+
+def test_check_road_lengths(run):
+    lengths = {"A": ["62", "100", "100", "150", "150.01", "0", None], "too few": ["1", "9"], None: ["1", "1", "9"]}
+    records = [(council, "Motorway", length) for council, own in lengths.items() for length in own]
+    found = run("check_road_lengths", road_conditions=rows("council_id road_type total_road_length_km", *records))
+    assert_same_rows(found, [(None, "A", "Motorway", Decimal(length), 100) for length in ("62", "150.01")])
+
+
+def test_profile_raw_files(spark, tmp_path):
+    for table in SCHEMAS:
+        write_rows(tmp_path / f"{table}.parquet" / "0.parquet", table, [])
+    regions, whole = tmp_path / "raw_region.parquet", dict.fromkeys(SCHEMAS["raw_region"].names, "1")
+    write_rows(regions / "1.parquet", "raw_region", [whole, {}])
+    pq.write_table(pa.Table.from_pylist([whole]).rename_columns({"country": "nation"}), regions / "2.parquet")
+    profile = JOBS["profile_raw_files"](spark, str(tmp_path))
+    shown = profile.selectExpr("table_name", "right(file_path, 9)", "row_count", "empty_columns")
+    assert_same_rows(shown, [("raw_region", "1.parquet", 2, ""), ("raw_region", "2.parquet", 1, "country")])
+
+
+def test_status_transitions(run):
+    histories = {
+        "reopened": ["ongoing", "Completed", "COMPLETED", "Ongoing", "Completed"],
+        "recovered": ["Delayed", "Ongoing", "On Hold"],
+        "created again": ["Completed", "delete", "Planning"],
+        None: ["Completed", "Planning"],
+    }
+    changes = [(project, status) for project, statuses in histories.items() for status in statuses]
+    updates = [
+        (-day, datetime(2025, 7, day), "delete" if status == "delete" else "upsert", project, status)
+        for day, (project, status) in enumerate(changes, 1)
+    ]
+    feed = rows("update_id changed_at change_type project_id status", *updates * 2)
+    expected = [
+        ("Ongoing", "Completed", 2, 1, False),
+        ("Completed", "Ongoing", 1, 1, True),
+        ("Delayed", "Ongoing", 1, 1, False),
+        ("Ongoing", "On Hold", 1, 1, None),
+    ]
+    assert_same_rows(run("status_transitions", project_updates=feed), expected)
+
+
+def test_project_completion_curve(run):
+    register = rows(
+        "project_id status start_date planned_end_date planned_duration_months actual_end_date",
+        ("quick", "Completed", "2020-01-01", "2020-03-01", "2", "2020-03-15"),
+        ("running", "delayed", "2020-10-01", "2020-11-01", "1", None),
+        ("slow", "Completed", "2020-01-01", "2020-03-01", "2", "2020-07-01"),
+        ("finished later", "Completed", "2020-01-01", "2020-03-01", "2", "2021-05-01"),
+        ("not started", "Ongoing", "2021-01-01", "2021-03-01", "2", None),
+        ("stand-in start", "Ongoing", "01/01/1900", "2020-03-01", "2", None),
+        ("no end", "Completed", "2020-01-01", "2020-03-01", "2", None),
+        ("cancelled", "Cancelled", "2020-01-01", "2020-03-01", "2", None),
+    )
+    curve = run("project_completion_curve", "2020-12-31", projects_register=register)
+    assert_same_rows(curve.drop("project_type"), [(2, 4, 1, 1, 0.75), (6, 2, 1, 0, 0.375), (11, 1, 0, 1, 0.375)])
