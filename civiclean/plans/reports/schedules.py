@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import first_match
 from civiclean.functions.dates import month_boundaries_between
 from civiclean.functions.flags import ACCEPTABLE_GAP
-from civiclean.functions.numbers import absolute_gap
+from civiclean.functions.numbers import MONEY, absolute_gap, from_units
 from civiclean.operators.frames import filter_rows
 from civiclean.operators.survival import survival_curve
 from civiclean.plans.dataset import RAW, Dataset
@@ -19,6 +19,12 @@ from civiclean.plans.dataset import RAW, Dataset
 REGISTER_DATE = "2025-06-30"
 
 
+def _has_sound_plan() -> Column:
+    """Whether the planned dates and duration agree, which rules out stand-in dates and absurd durations."""
+    between_dates = month_boundaries_between("start_date", "planned_end_date")
+    return absolute_gap("planned_duration_months", between_dates) <= ACCEPTABLE_GAP
+
+
 def project_completion_curve(
     spark: SparkSession, source: str, as_of: str = REGISTER_DATE, layer: str = RAW
 ) -> DataFrame:
@@ -26,20 +32,55 @@ def project_completion_curve(
 
     The durations of completed projects alone look too short, since the slow ones are still running. Here a project
     that was under way on the day ``as_of`` counts for as long as it had run by then. Projects take part if they had
-    started by that day, their planned end and duration confirm the start, and, if completed, they ended after it.
+    started by that day and their planned dates and duration agree; completed ones need an end on or after their start.
     """
     day, start, end = F.lit(date.fromisoformat(as_of)), F.col("start_date"), F.col("actual_end_date")
     completed, under_way = F.col("status") == "Completed", F.col("status").isin("Ongoing", "Delayed")
     last_seen = first_match([(completed & (end >= start), F.least(end, day)), (under_way, day)])
-    plan_gap = absolute_gap("planned_duration_months", month_boundaries_between(start, "planned_end_date"))
     projects = filter_rows(
         Dataset(spark, source, layer).flagged_projects,
-        (start <= day) & (F.col("plan_gap") <= ACCEPTABLE_GAP) & F.isnotnull("months"),
+        (start <= day) & F.col("sound_plan") & F.isnotnull("months"),
         "project_type",
         "start_date",
-        plan_gap.alias("plan_gap"),
+        _has_sound_plan().alias("sound_plan"),
         month_boundaries_between(start, last_seen).alias("months"),
         (completed & (end <= day)).alias("finished"),
     )
     curve = survival_curve(projects, ["project_type"], "months", "finished")
     return curve.toDF("project_type", "months", "projects", "completed", "still_running", "unfinished_share")
+
+
+def project_budget_by_year(spark: SparkSession, source: str, layer: str = RAW) -> DataFrame:
+    """Spread each project's budget evenly over its planned months, and total it per region and calendar year.
+
+    The months count from that of the start. A year gets what is due by its end less what was due before it, in whole
+    pence, so a project's years add up to exactly its budget. Projects take part if they have a budget, and a planned
+    duration of a month or more that agrees with their planned dates.
+    """
+    months, year = F.col("months"), F.col("budget_year")
+    planned = filter_rows(
+        Dataset(spark, source, layer).flagged_projects,
+        F.col("sound_plan") & (months > 0) & F.isnotnull("budget_gbp"),
+        "region_name",
+        "budget_gbp",
+        "start_date",
+        F.col("planned_duration_months").alias("months"),
+        _has_sound_plan().alias("sound_plan"),
+    )
+
+    def months_before(new_year: Column) -> Column:
+        elapsed = (new_year - F.year("start_date")) * 12 - F.month("start_date") + 1
+        return F.least(F.greatest(elapsed, F.lit(0)), months)
+
+    years = F.sequence(F.year("start_date"), F.year(F.add_months("start_date", months - 1)))
+    pence = F.expr("budget_gbp * 100 * until DIV months - budget_gbp * 100 * since DIV months")
+    return (
+        planned.withColumn("budget_year", F.explode(years))
+        .withColumns({"since": months_before(year), "until": months_before(year + 1)})
+        .groupBy("region_name", "budget_year")
+        .agg(
+            F.count("*").alias("projects"),
+            F.sum(F.col("until") - F.col("since")).alias("project_months"),
+            F.sum(from_units(pence, MONEY)).alias("budget_gbp"),
+        )
+    )

@@ -14,6 +14,7 @@ from civiclean.plans.dataset import Dataset
 from civiclean.plans.models import deprivation, projects, spending
 from civiclean.plans.profiling.columns import suggest_quality_rules
 from civiclean.plans.repairs.spending import WRONG_UNITS, repair_budget_units
+from civiclean.plans.repairs.statuses import likeliest_statuses
 from civiclean.sources.schemas import SUBSCORES
 from tests.support import assert_same_rows, specified, write_tables
 
@@ -266,3 +267,11 @@ def test_suggested_rules_count_their_violations_exactly(spark, source):
         if row.rule_kind == "dependency":
             pairs = table.groupby([row.rule.split()[0], row.column_name]).size()
             assert row.violations == pairs.sum() - pairs.groupby(level=0).max().sum()
+
+
+def test_hidden_statuses_are_inferred(spark, typical_source):
+    register, hidden = Dataset(spark, typical_source).flagged_projects, F.xxhash64("project_id") % 5 == 0
+    # The true status stands in for the id, so that it comes back beside the proposal.
+    held_out = register.where(hidden).withColumn("project_id", F.col("status"))
+    proposed = likeliest_statuses(held_out, register.where(~hidden))
+    assert proposed.selectExpr("avg(int(project_id = proposed_status))").first()[0] > 0.9

@@ -284,3 +284,39 @@ def test_project_completion_curve(run):
     )
     curve = run("project_completion_curve", "2020-12-31", projects_register=register)
     assert_same_rows(curve.drop("project_type"), [(2, 4, 1, 1, 0.75), (6, 2, 1, 0, 0.375), (11, 1, 0, 1, 0.375)])
+
+
+def test_project_budget_by_year(run):
+    register = rows(
+        "region_name start_date planned_end_date planned_duration_months budget_gbp",
+        ("London", "2020-12-31", "2021-03-31", "3", "100"),
+        ("London", "2021-01-01", "2022-01-01", "12", "£1,200"),
+        ("London", "2021-01-01", "2022-01-01", "2147483647", "5"),
+        ("London", "2021-01-01", "2021-01-20", "0", "5"),
+        (None, "2020-11-01", "2022-02-01", "15", "-9999999999999999.90"),
+    )
+    expected = [
+        ("London", 2020, 1, 1, Decimal("33.33")),
+        ("London", 2021, 2, 14, Decimal("1266.67")),
+        (None, 2020, 1, 2, Decimal("-1333333333333333.32")),
+        (None, 2021, 1, 12, Decimal("-7999999999999999.92")),
+        (None, 2022, 1, 1, Decimal("-666666666666666.66")),
+    ]
+    assert_same_rows(run("project_budget_by_year", projects_register=register), expected)
+
+
+def test_infer_missing_status(run):
+    register = rows(
+        "project_id status pct_complete delay_months",
+        *[("late", status, "40", "2") for status in ("Delayed", "DELAYED", "delayed", "Ongoing", *["On Hold"] * 9)],
+        *[("idle", status, "0", None) for status in ("Planning", "Ongoing")],
+        ("clear", None, "99", "1"),
+        ("tied", " ", "0", "-3"),
+        ("alone", None, "250", None),
+    )
+    expected = [
+        ("clear", "some", False, True, "Delayed", 4, 0.75),
+        ("tied", "none", False, False, "Ongoing", 2, 0.5),
+        ("alone", "unknown", False, False, None, 0, None),
+    ]
+    assert_same_rows(run("infer_missing_status", projects_register=register), expected)
