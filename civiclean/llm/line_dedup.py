@@ -19,7 +19,7 @@ MIN_PAGES = 3
 
 
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))))
+    return F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r")))
 
 
 def _is_among(ascending: Column, key: Column) -> Column:

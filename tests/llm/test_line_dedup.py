@@ -40,6 +40,12 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
     assert_same_rows(result.where("dropped_lines > 0"), [("small", f"page {n}", 2) for n in range(3)])
 
 
+def test_only_the_white_space_around_a_line_is_ignored(spark):
+    padded = ["log in", " \tlog in\r", "\x0clog in", "log in\x0b "]
+    pages = literal_rows(spark, [("a", line) for line in (*padded, "log\tin")], PAGES)
+    assert_same_rows(drop_boilerplate_lines(pages, "host"), [("a", "", 1)] * len(padded) + [("a", "log\tin", 0)])
+
+
 def test_copies_that_count_once_keep_their_text_and_hide_no_footer(spark):
     stories = ["copied\nstory"] * 500 + [f"story {n}" for n in range(9)]
     pages = [("a", story + "\nfooter" * story.startswith("story")) for story in stories] + [("a", None)] * 500
