@@ -1,6 +1,6 @@
 """Lookups and referential checks that stay balanced when one key holds much of a table.
 
-No side is ever forced into a broadcast: Spark broadcasts the lookup if it measures small, and shuffles
+No table is ever forced into a broadcast: Spark broadcasts the lookup if it measures small, and shuffles
 otherwise. In a shuffle, adaptive execution splits an oversized partition over many tasks, but only if both
 sides come straight from an exchange. A lookup that was just aggregated by the join key doesn't, because
 Spark reuses its partitioning, and the hot key would land in one task. Null-safe equality hashes keys
@@ -10,13 +10,18 @@ differently from an aggregation, so it always gets its own exchange. Every looku
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import all_present
 from civiclean.functions.flags import BROKEN_KEY, VALID
 from civiclean.operators.frames import insert_after, literal_rows, one_row_each, stack, union_all
+from civiclean.workspace import materialize
+
+# Any number of keys is summed up in at most this many 64-bit words, which is why those can be broadcast.
+SUMMARY_WORDS = 2**18
 
 
 def lookup_join(
@@ -40,6 +45,23 @@ def orphan_rows(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(child, parent.select(*keys).distinct(), keys, "left_anti")
 
 
+def flag_possible_matches(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
+    """Say in ``flag``, without shuffling the rows, whether their key may occur in ``other``. Null is a key too.
+
+    It is true for every key that does occur and by chance for some others, the more the larger ``other`` is, so an
+    exact test of the flagged rows has to follow. The key must have the same type in both tables.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(SUMMARY_WORDS))
+    places = [F.shiftright(F.xxhash64(key), shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
+    summary = materialize(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return (
+        rows.join(F.broadcast(summary), word == F.col("_word"), "left")
+        .withColumn(flag, F.equal_null(F.col("_bits").bitwiseAND(bits), bits))
+        .drop("_word", "_bits")
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output and not the input is skewed.
 

@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.columns import add_up, first_match
-from civiclean.operators.duplicates import preference, rows_with_duplicate_key
+from civiclean.operators.duplicates import duplicate_keys, preference, rows_with_duplicate_key
 from civiclean.operators.frames import stack, union_all
-from civiclean.operators.joins import lookup_join
+from civiclean.operators.joins import flag_possible_matches, lookup_join, orphan_rows
 from civiclean.plans.cleaning.run import COUNCILS
 from civiclean.plans.dataset import RAW, Dataset
 from civiclean.session import run_concurrently
@@ -45,27 +45,56 @@ TABLE_KEYS = {
 }
 
 
+def _screened(rows: DataFrame, keys: Keys, parents: DataFrame | None) -> DataFrame:
+    """The rows with their trimmed ``_key`` and ``_link``, and ``_doubtful``, found by shuffling only those two.
+
+    A row that isn't doubtful has a key of its own and a parent, so it is kept and has no bearing on any other.
+    """
+    keyed = rows.withColumn("_key", F.trim(keys.key))
+    screened = flag_possible_matches(keyed, duplicate_keys(keyed, ["_key"]), "_key", "_may_repeat")
+    doubtful = F.isnull("_key") | F.col("_may_repeat")
+    if parents is not None:
+        link = F.trim(keys.link).alias("_link")
+        broken = orphan_rows(rows.select(link).distinct(), parents, ["_link"])
+        screened = flag_possible_matches(screened.select("*", link), broken, "_link", "_may_be_orphan")
+        doubtful |= F.col("_may_be_orphan")
+    return screened.withColumn("_doubtful", doubtful)
+
+
+def _with_faults(rows: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """Give an ``outcome`` to the rows that lack a key or a parent, and to all a ``_row`` that tells copies apart."""
+    faults = [(F.isnull("_key"), "no_key")]
+    if parents is not None:
+        rows = lookup_join(rows, parents.withColumn("_listed", F.lit(True)), ["_link"])
+        faults.append((F.isnull("_listed"), "orphan"))
+    return rows.withColumns({"outcome": first_match(faults), "_row": F.monotonically_increasing_id()})
+
+
+def _with_duplicates(rows: DataFrame, preferred: Column) -> DataFrame:
+    """Give stored, numbered rows their ``outcome``. Only rows whose key repeats are compared with each other."""
+    winners = rows_with_duplicate_key(rows, ["_key"]).groupBy("_key").agg(F.min_by("_row", preferred).alias("_first"))
+    outcome = F.when(F.col("_row") != F.col("_first"), "duplicate").otherwise(KEPT)
+    return lookup_join(rows, winners, ["_key"]).withColumn("outcome", outcome)
+
+
 def _enforce(name: str, rows: DataFrame, namespace: Namespace) -> DataFrame:
     """Store a table's kept and other rows, once its parent's are stored, and describe them as read back."""
-    keys = TABLE_KEYS[name]
-    checked, faults = rows.withColumn("_key", F.trim(keys.key)), [(F.isnull("_key"), "no_key")]
+    keys, parents = TABLE_KEYS[name], None
     if keys.parent:
-        parents = namespace.table(f"kept/{keys.parent}").read().selectExpr(f"{keys.link} AS _link", "true AS _listed")
-        checked = lookup_join(checked.withColumn("_link", F.trim(keys.link)), parents, ["_link"])
-        faults.append((F.isnull("_listed"), "orphan"))
-
-    # Stored row numbers tell exact copies apart. Only rows whose key repeats are compared with each other.
-    numbered = checked.withColumns({"_fault": first_match(faults), "_row": F.monotonically_increasing_id()})
-    with stage_table(numbered) as staged:
-        first = F.min_by("_row", preference(keys.largest_first, rows.columns)).alias("_first")
-        winners = rows_with_duplicate_key(staged.where("_fault IS NULL"), ["_key"]).groupBy("_key").agg(first)
-        outcome = F.coalesce("_fault", F.when(F.col("_row") != F.col("_first"), "duplicate"), F.lit(KEPT))
-        outcomes = lookup_join(staged, winners, ["_key"]).select(*rows.columns, outcome.alias("outcome"))
-        with stage_table(outcomes) as judged:
-            trimmed = {column: F.trim(column) for column in (keys.key, keys.link) if column}
-            is_kept = F.col("outcome") == KEPT
-            kept = namespace.table(f"kept/{name}").write(judged.where(is_kept).drop("outcome").withColumns(trimmed))
-            others = namespace.table(f"set_aside/{name}").write(judged.where(~is_kept))
+        parents = namespace.table(f"kept/{keys.parent}").read().select(F.col(keys.link).alias("_link"))
+    trimmed = {column: F.trim(column) for column in (keys.key, keys.link) if column}
+    preferred = preference(keys.largest_first, rows.columns)
+
+    with stage_table(rows) as staged:
+        screened = _screened(staged, keys, parents)
+        with (
+            stage_table(_with_faults(screened.where("_doubtful"), parents)) as checked,
+            stage_table(_with_duplicates(checked.where("outcome IS NULL"), preferred)) as compared,
+        ):
+            accepted = union_all([screened.where("NOT _doubtful"), compared.where(F.col("outcome") == KEPT)])
+            refused = union_all([checked, compared]).where(F.col("outcome") != KEPT)
+            kept = namespace.table(f"kept/{name}").write(accepted.select(*rows.columns).withColumns(trimmed))
+            others = namespace.table(f"set_aside/{name}").write(refused.select(*rows.columns, "outcome"))
 
     return union_all([kept.withColumn("outcome", F.lit(KEPT)), others]).select(
         F.trim(keys.key).alias("row_key"),

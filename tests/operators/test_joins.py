@@ -52,3 +52,14 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark, as_if_l
     tiled = joins.tiled_join(left, right, ["key"], tile_rows=20)
     assert_same_rows(tiled, left.join(right, "key"))
     assert tiled.where("key = 5").select(F.spark_partition_id()).distinct().count() > 4
+
+
+@pytest.mark.parametrize("words, most_flagged", [(joins.SUMMARY_WORDS, 1010), (1, 5001)])
+def test_no_match_goes_unflagged_however_full_the_summary_is(spark, as_if_large, monkeypatch, words, most_flagged):
+    monkeypatch.setattr(joins, "SUMMARY_WORDS", words)
+    rows = spark.range(5001).selectExpr("CAST(nullif(id, 0) AS string) AS key", "id % 5 = 0 AS listed")
+    flagged = joins.flag_possible_matches(rows, rows.where("listed"), "key", "flag")
+    assert "hashpartitioning" not in final_plan(flagged)
+    assert flagged.count() == 5001
+    assert flagged.where("flag AND listed").count() == 1001
+    assert flagged.where("flag").count() <= most_flagged

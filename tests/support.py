@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from fractions import Fraction
 from pathlib import Path
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from civiclean.operators.frames import literal_rows
@@ -116,6 +117,41 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+class Shuffle(NamedTuple):
+    """A shuffle that has run: its plan from the exchange down, and the rows and uncompressed bytes that it moved."""
+
+    plan: str
+    rows: int
+    size: int
+
+
+def _shuffles(node) -> Iterator[Shuffle]:
+    if node.nodeName() == "Exchange":
+        moved = [node.metrics().apply(name).value() for name in ("shuffleRecordsWritten", "dataSize")]
+        yield Shuffle(node.toString(), *moved)
+    elif node.nodeName() == "AdaptiveSparkPlan":
+        yield from _shuffles(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _shuffles(node.plan())
+    for position in range(node.children().size()):
+        yield from _shuffles(node.children().apply(position))
+
+
+@contextmanager
+def recorded_shuffles() -> Iterator[list[Shuffle]]:
+    """Gathers the shuffles behind every table that is written within this block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        shuffles.extend(_shuffles(plan))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield shuffles
+
+
 def stopping_before_commit(applies: Callable[[Table, Commit], bool]):
     """Within this block, the chosen writes stop when their files are on disk but not yet recorded."""
     publish = Table._publish
