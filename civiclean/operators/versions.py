@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from civiclean.functions.columns import first_match, names_where
 from civiclean.operators.frames import stack
-from civiclean.operators.joins import lookup_join, matching_rows
+from civiclean.operators.grouping import sum_by
+from civiclean.operators.joins import flag_possible_matches, lookup_join, matching_rows
 from civiclean.workspace import materialize
 
 
@@ -15,23 +16,25 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Column) -> DataFrame:
     """Each ``row_key`` whose rows differ, counting repeats and ignoring order; null is a key and a value.
 
     Gives its ``change_kind``, its ``old_rows`` and ``new_rows``, and for a changed key the ``changed_columns`` whose
-    sets of values differ. Only the old version's columns count. Equal rows are counted within each task first, so the
-    two versions are shuffled once and a key with very many rows is spread like any other.
+    sets of values differ. Only the old version's columns count. Rows and cells are compared by their values, in tasks
+    of a bounded size, and a key with very many rows is spread like any other.
     """
     names, is_old = old.columns, F.col("_version") == "old"
+    counts = {"_old": is_old.cast("long"), "_new": (~is_old).cast("long")}
     both = stack({"old": old, "new": new.select(*names)}, "_version").withColumn("row_key", key)
-    copies = both.groupBy("row_key", *names).agg(F.count_if(is_old).alias("_old"), F.count_if(~is_old).alias("_new"))
+    copies = sum_by(both.withColumns(counts), ["row_key", *names], list(counts))
     totals = F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows")
     differs = F.bool_or(F.col("_old") != F.col("_new")).alias("differs")
     changed = materialize(copies.groupBy("row_key").agg(*totals, differs).where("differs"))
 
-    cells = F.explode(F.map_from_arrays(F.lit(names), F.array(*[F.col(name).cast("string") for name in names])))
+    in_both = changed.where("old_rows > 0 AND new_rows > 0")
+    candidates = flag_possible_matches(both, in_both, "row_key", "_may_differ").where("_may_differ")
+    changed_rows = materialize(matching_rows(candidates, in_both, ["row_key"], nulls_match=True))
+    cell = F.explode(F.map_from_arrays(F.lit(names), F.array(*[F.col(name).cast("string") for name in names])))
+    cells = changed_rows.select("row_key", "_version", cell.alias("column", "value"))
     columns = (
-        matching_rows(both, changed.where("old_rows > 0 AND new_rows > 0"), ["row_key"], nulls_match=True)
-        .select("row_key", "_version", cells.alias("column", "value"))
-        .groupBy("row_key", "column", "value")
-        .agg((F.bool_and(is_old) == F.bool_or(is_old)).alias("one_sided"))
-        .where("one_sided")
+        sum_by(cells.withColumns(counts), ["row_key", "column", "value"], list(counts))
+        .where("_old = 0 OR _new = 0")
         .groupBy("row_key")
         .agg(names_where({name: F.bool_or(F.col("column") == name) for name in names}).alias("columns"))
     )
